@@ -21,6 +21,11 @@ def is_stamped() -> Column:
     return F.col("ingestion_timestamp").isNotNull()
 
 
+def is_measured() -> Column:
+    """Whether a movie has both figures that scores and exposure are judged by."""
+    return F.col("popularity").isNotNull() & F.col("vote_average").isNotNull()
+
+
 def has_text(text: Column | str) -> Column:
     """Whether a value holds something other than spaces."""
     return F.coalesce(F.trim(text) != "", F.lit(False))

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from filmstrata.functions.times import column
+from filmstrata.functions.columns import column
 from filmstrata.rules import UNKNOWN_GENRE
 
 

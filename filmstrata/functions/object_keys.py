@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from filmstrata.functions.times import column
+from filmstrata.functions.columns import column
 from filmstrata.rules import LISTING_PREFIX, LISTING_SUFFIX
 
 DATED_FOLDER_PATTERN = r"year=\d{4}/month=\d{2}/day=\d{2}"

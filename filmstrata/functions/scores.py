@@ -3,17 +3,17 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from filmstrata.functions.times import column
+from filmstrata.functions.columns import column
 from filmstrata.rules import SCORE_WEIGHTS, ScoreWeights
 
 
-def round_to_cents(value: Column) -> Column:
+def round_to_cents(value: Column | str) -> Column:
     """Scale by 100, take the nearest integer with halves away from zero, and scale back.
 
     Spark's `round(value, 2)` rounds the printed decimal instead, so it turns 1.005 (stored as
     1.00499...) into 1.01 where SQL engines that work on the double give 1.0.
     """
-    return F.round(value * 100) / 100
+    return F.round(column(value) * 100) / 100
 
 
 def audience_score(vote_average: Column | str = "vote_average") -> Column:
@@ -43,15 +43,18 @@ def recommendation_score(weights: ScoreWeights = SCORE_WEIGHTS) -> Column:
     return round_to_cents(movie_score(weights))
 
 
-def steady_mean(value: Column | str) -> Column:
-    """A mean to compare values with.
+def is_popular(mean_popularity: Column | str = "mean_popularity") -> Column:
+    """Whether a movie is strictly more popular than the given mean."""
+    return F.col("popularity") > column(mean_popularity)
 
-    The sum of equal doubles can drift, which would put every one of them strictly above or below
-    their own mean. Keeping the mean between the extremes prevents that.
-    """
-    return F.least(F.greatest(F.avg(value), F.min(value)), F.max(value))
+
+def is_poorly_rated(mean_rating: Column | str = "mean_rating") -> Column:
+    """Whether a movie is rated strictly below the given mean."""
+    return F.col("vote_average") < column(mean_rating)
 
 
-def is_overexposed(mean_popularity: Column, mean_rating: Column) -> Column:
+def is_overexposed(
+    mean_popularity: Column | str = "mean_popularity", mean_rating: Column | str = "mean_rating"
+) -> Column:
     """Whether a movie is more popular, yet worse rated, than the given means."""
-    return (F.col("popularity") > mean_popularity) & (F.col("vote_average") < mean_rating)
+    return is_popular(mean_popularity) & is_poorly_rated(mean_rating)

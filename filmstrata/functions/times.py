@@ -9,6 +9,8 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from filmstrata.functions.columns import column
+
 _EPOCH = datetime(1970, 1, 1)
 _MICROSECOND = timedelta(microseconds=1)
 
@@ -20,11 +22,6 @@ _ENGLISH_DATE = rf"^([A-Za-z]{{3}}) (\d{{1,2}}), {_YEAR}\z"
 _MONTHS = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
 
 
-def column(value: Column | str) -> Column:
-    """Accept a column or its name."""
-    return F.col(value) if isinstance(value, str) else value
-
-
 def naive_utc(moment: datetime) -> datetime:
     """`moment` in UTC without a zone; a value that has no zone is taken to be UTC already."""
     return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
@@ -71,6 +68,11 @@ def week_of(stamp: Column | str = "ingestion_timestamp") -> Column:
     return F.trunc(day_of(stamp), "week")
 
 
+def month_text(stamp: Column | str) -> Column:
+    """The month of a stamp or date as `2026-01`."""
+    return F.substring(column(stamp).cast("string"), 1, 7)
+
+
 def iso_text(stamp: Column | str) -> Column:
     """A stamp as `2026-01-05T19:30:00.000000`."""
     plain = column(stamp).cast("string")

@@ -1,6 +1,7 @@
-"""The two places where rows are brought together, each with the bound that makes it safe."""
+"""Results that are small by nature, each with the bound that makes it safe to handle whole."""
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import functions as F
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
@@ -17,3 +18,9 @@ def calendar_window(period: Column | str) -> WindowSpec:
     It runs in one task, whose size depends on the length of the history and not on its volume.
     """
     return Window.orderBy(period)
+
+
+def calendar_between(rows: DataFrame, day: str) -> DataFrame:
+    """Column `day` for every date from the earliest in `rows` to the latest."""
+    span = rows.agg(F.sequence(F.min(day), F.max(day)).alias("days"))
+    return span.select(F.explode("days").alias(day))

@@ -7,7 +7,7 @@ never grows, and a chain is shortened geometrically, so its length hardly matter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmstrata.operators.joins import lookup
+from filmstrata.operators.joins import Lookup
 from filmstrata.sources.workspace import write_scratch
 
 _EDGE_BYTES = 16
@@ -34,14 +34,14 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame, size: int) -> DataFrame:
     """Point each node's larger neighbours at its smallest neighbour."""
     smallest = _smallest_neighbours(edges).withColumnRenamed("high", "low")
-    joined = lookup(edges, smallest, ["low"], "left", spread_by=["high"], table_bytes=size)
+    joined = Lookup(smallest, ["low"], size).join(edges, "left", spread_by=["high"])
     return joined.select("high", F.coalesce("smallest", "low").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame, size: int) -> DataFrame:
     """Point each node and its smaller neighbours at the smallest of them."""
     smallest = _smallest_neighbours(edges)
-    joined = lookup(edges, smallest, ["high"], spread_by=["low"], table_bytes=size)
+    joined = Lookup(smallest, ["high"], size).join(edges, spread_by=["low"])
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
     return joined.select(moved.alias("high"), F.col("smallest").alias("low")).distinct()
 

@@ -7,45 +7,36 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from filmstrata.functions.columns import or_zero
 from filmstrata.sources.workspace import materialize
 
 _BYTE_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40, "p": 1 << 50}
 
 
-def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    *,
-    spread_by: Sequence[str],
-    table_bytes: int | None = None,
-) -> DataFrame:
-    """Join `rows` to `table`, which has one row per key and only flat columns.
-
-    The table is computed and measured first, unless `table_bytes` bounds its size. Up to the
-    session's broadcast threshold it is broadcast; beyond that the join is salted by the
-    `spread_by` columns, which must tell the rows of one key apart.
+class Lookup:
+    """A table with one row per key and only flat columns, ready to be joined to skewed rows.
+
+    The table is computed once and measured, unless `size_bytes` bounds it. Up to the session's
+    broadcast threshold it is broadcast; beyond that its joins are salted.
     """
-    if table_bytes is None:
-        table = materialize(table)
-        table_bytes = _measure(table)
-    if table_bytes <= _broadcast_limit(rows.sparkSession):
-        return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, how, spread_by=spread_by)
 
+    def __init__(self, table: DataFrame, keys: Sequence[str], size_bytes: int | None = None):
+        self.table = materialize(table) if size_bytes is None else table
+        self._keys = list(keys)
+        self._size_bytes = _measure(self.table) if size_bytes is None else size_bytes
 
-def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, *, spread_by: Sequence[str]
-) -> DataFrame:
-    """A shuffle join that spreads each key's rows over all shuffle partitions.
+    def is_empty(self) -> bool:
+        return self._size_bytes == 0
 
-    A row of `table` is repeated only for the salts that occur with its key, so rare keys cost
-    nothing extra and the repeated table is never larger than `rows`.
-    """
-    salted = rows.withColumn("_salt", salt(rows.sparkSession, spread_by))
-    repeated = salted.select(*keys, "_salt").distinct().join(table, list(keys))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    def join(self, rows: DataFrame, how: str = "inner", *, spread_by: Sequence[str]) -> DataFrame:
+        """Join `rows` to the table. The `spread_by` columns tell the rows of one key apart."""
+        if self._size_bytes <= _broadcast_limit(rows.sparkSession):
+            return rows.join(F.broadcast(self.table), self._keys, how)
+        # A row of the table is repeated only for the salts that occur with its key, so rare keys
+        # cost nothing extra and the repeated table is never larger than `rows`.
+        salted = rows.withColumn("_salt", salt(rows.sparkSession, spread_by))
+        repeated = salted.select(*self._keys, "_salt").distinct().join(self.table, self._keys)
+        return salted.join(repeated, [*self._keys, "_salt"], how).drop("_salt")
 
 
 def salt(spark: SparkSession, spread_by: Sequence[str]) -> Column:
@@ -58,7 +49,7 @@ def _measure(table: DataFrame) -> int:
     row_bytes = F.lit(8 * len(table.columns)).cast("bigint")
     for field in table.schema:
         if isinstance(field.dataType, StringType):
-            row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
+            row_bytes += or_zero(F.octet_length(field.name))
     return table.agg(F.sum(row_bytes)).first()[0] or 0
 
 

@@ -1,0 +1,36 @@
+"""Each row's neighbours in a sort order that is too large for one task."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from filmstrata.sources.workspace import materialize
+
+
+def neighbours_in_order(rows: DataFrame, group: str, order: Sequence[str], reach: int) -> DataFrame:
+    """Pairs of rows, as structs `earlier` and `later`, at most `reach` places apart in their group.
+
+    `order` must tell all rows of a group apart. The order is cut into ranges of equal size, which
+    are paired up on their own. The rows at the ends of the ranges are then paired once more, which
+    repeats a few pairs and adds a few that lie further apart.
+    """
+    ranged = materialize(
+        rows.repartitionByRange(group, *order).select(
+            group, *order, F.struct("*").alias("earlier"), F.spark_partition_id().alias("_range")
+        )
+    )
+    in_range = Window.partitionBy(group, "_range").orderBy(*order)
+    at_an_end = F.lag(group, reach).over(in_range).isNull() | F.lead(group, reach).over(in_range).isNull()
+    ends = ranged.withColumn("_at_an_end", at_an_end).where("_at_an_end")
+    across = _pairs(ends, Window.partitionBy(group).orderBy(*order), reach)
+    return _pairs(ranged, in_range, reach).unionByName(across)
+
+
+def _pairs(rows: DataFrame, in_order: WindowSpec, reach: int) -> DataFrame:
+    following = (F.lead("earlier", step).over(in_order) for step in range(1, reach + 1))
+    return (
+        rows.select("earlier", F.array(*following).alias("_following"))
+        .select("earlier", F.explode("_following").alias("later"))
+        .where(F.col("later").isNotNull())
+    )

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmstrata.operators.joins import lookup
+from filmstrata.operators.joins import Lookup
 
 _BANDS_PER_E_FOLD = 1024
 
@@ -57,7 +57,7 @@ def with_descending_rank(
     keyed = rows.withColumn("_value", F.coalesce(F.col(value), F.lit(float("-inf"))))
     above = F.col("total") - F.col("below") - F.col("ties")
     ranks = count_below(keyed, groups, "_value").select(*groups, "_value", (above + 1).alias(name))
-    ranked = lookup(keyed, ranks, [*groups, "_value"], spread_by=spread_by)
+    ranked = Lookup(ranks, [*groups, "_value"]).join(keyed, spread_by=spread_by)
     return ranked.select(*rows.columns, name)
 
 

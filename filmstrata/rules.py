@@ -1,6 +1,5 @@
 """Business rules shared by every layer of the lake."""
 
-from datetime import datetime
 from typing import NamedTuple
 
 # A rating is trusted once this many people have voted.
@@ -24,8 +23,8 @@ SCHEDULE_WEEKDAYS = (0, 4)
 SCHEDULE_LOCAL_HOUR = 8
 SCHEDULE_ZONE = "America/Mexico_City"
 
-# The refresh, in UTC, that the ready-made queries describe unless they are given another.
-DEFAULT_AS_OF = datetime(2026, 6, 1, 15, 0)
+# Gold is refreshed on the same days at this hour in UTC, one hour after the fetcher starts.
+REFRESH_UTC_HOUR = 15
 
 UNKNOWN_GENRE = "Unknown"
 
@@ -54,7 +53,7 @@ STANDARD_GENRES = {
 
 # Genres are a short, curated vocabulary. Code that holds one value per genre in memory checks
 # this bound first, so corrupt input fails with a clear message.
-MAX_GENRES = 4096
+MAX_GENRES = 1024
 
 
 class ScoreWeights(NamedTuple):

@@ -7,17 +7,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filmstrata.operators.bounded import collect_at_most
-from filmstrata.operators.joins import lookup
+from filmstrata.operators.joins import Lookup
 from filmstrata.rules import LISTING_PREFIX, LISTING_SUFFIX
 from filmstrata.schemas import BRONZE_LINES, BRONZE_RECORD, pick
 from filmstrata.sources import task_files
 from filmstrata.sources.files import Files
 from filmstrata.sources.table import empty_frame
-from filmstrata.sources.workspace import materialize
+from filmstrata.sources.workspace import unique_name, write_new
 
 WHOLE_FILE_BYTES = 8 << 20
 
 _MAX_FOLDERS = 100_000
+_LISTING_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{LISTING_SUFFIX}"}
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 class BronzeFiles(Protocol):
@@ -65,11 +67,12 @@ class BronzeFolder:
     def write(self, files: DataFrame) -> DataFrame:
         """Write column `text` to the file that `name` gives below the folder, unless it exists.
 
-        The executors write the files under their final names. Returns the other columns and the
-        `path` of each file; rows without a name are passed through unwritten.
+        The executors write the files under their final names; rows without a name are not written.
+        The other columns and each file's `path` are kept under `_reports` and returned.
         """
         located = files.withColumn("path", F.concat(F.lit(f"{self.folder}/"), "name")).drop("name")
-        return materialize(located.mapInArrow(task_files.write_texts, located.drop("text").schema))
+        report = located.mapInArrow(task_files.write_texts, located.drop("text").schema)
+        return write_new(report, f"{self.folder}/_reports/{unique_name('ingest')}")
 
     def records(self) -> DataFrame:
         """The records of files that the ingest wrote; raises on a damaged line."""
@@ -83,6 +86,12 @@ class BronzeFolder:
             return empty_frame(self._spark, pick(BRONZE_LINES, "source_file"))
         return self._reader().format("binaryFile").load(self.folder).select(self._source_file())
 
+    def new_names(self) -> DataFrame:
+        """A stream with the `source_file` of each file that appears."""
+        self._files.make_folder(self.folder)
+        reader = self._spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+        return reader.options(**_LISTING_OPTIONS).load(self.folder).select(self._source_file())
+
     def lines(self, names: DataFrame | None = None) -> DataFrame:
         wanted = [self.folder] if names is None else self._folders_of(names)
         folders = [folder for folder in wanted if self._files.exists(folder)]
@@ -105,7 +114,7 @@ class BronzeFolder:
     def _small_file_lines(self, folders: Sequence[str]) -> DataFrame:
         """Files read whole, whose lines are numbered without a shuffle."""
         files = self._reader().text(list(folders), wholetext=True)
-        text = F.regexp_replace("value", r"^﻿|\n\z", "")
+        text = F.regexp_replace("value", r"^\uFEFF|\n\z", "")
         return (
             files.where(F.col("_metadata.file_size") <= self._whole_file_bytes)
             .select(self._source_file(), F.posexplode(F.split(text, "\n")))
@@ -139,8 +148,7 @@ class BronzeFolder:
         )
 
     def _reader(self):
-        pattern = f"*{LISTING_SUFFIX}"
-        return self._spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
+        return self._spark.read.options(**_LISTING_OPTIONS)
 
     def _source_file(self) -> Column:
         # Spark reports the path as a URI, in which a plus sign stands for itself.
@@ -153,5 +161,5 @@ class BronzeFolder:
 
 
 def _only(lines: DataFrame, names: DataFrame) -> DataFrame:
-    wanted = names.select("source_file")
-    return lookup(lines, wanted, ["source_file"], "left_semi", spread_by=["line_no"])
+    wanted = Lookup(names.select("source_file"), ["source_file"])
+    return wanted.join(lines, "left_semi", spread_by=["line_no"])

@@ -2,68 +2,77 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from filmstrata.schemas import SILVER
+from filmstrata.schemas import INT, SILVER, STRING, struct
 from filmstrata.sources.files import Files
 from filmstrata.sources.silver_table import FOLDER_COLUMNS, SilverTable
 
 SILVER_TABLE = "silver_movies"
 
+_DESCRIPTION = struct(table_name=STRING, column_name=STRING, position=INT, data_type=STRING)
 
-def qualified_name(database: str | None, table: str) -> str:
-    """A quoted table name; without a database it refers to the session's current one."""
-    return ".".join(_quoted(part) for part in (database, table) if part)
 
+class Catalog:
+    """One database of the catalog, or the session's current one if none is named.
 
-def create_database(spark: SparkSession, database: str, location: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION {_literal(location)}")
-
-
-def sync_silver(silver: SilverTable, database: str | None = None) -> DataFrame:
-    """Register Silver if need be, bring its partitions in step with its folders, and read it."""
-    spark, name = silver.spark, qualified_name(database, SILVER_TABLE)
-    location = Files(spark, silver.path).qualified(silver.path)
-    silver.recover()
-    if spark.catalog.tableExists(name):
-        details = dict(row[:2] for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect())
-        if Files(spark, location).qualified(details["Location"]) != location:
-            raise ValueError(f"{name} is registered at {details['Location']}, not at {location}")
-    else:
-        folders = ", ".join(f"{column} STRING" for column in FOLDER_COLUMNS)
-        spark.sql(
-            f"CREATE TABLE {name} ({SILVER.toDDL()}) USING parquet "
-            f"PARTITIONED BY ({folders}) LOCATION {_literal(location)}"
-        )
-    spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
-    return spark.table(name)
-
-
-def describe_tables(
-    spark: SparkSession, tables: Sequence[str], database: str | None = None
-) -> DataFrame:
-    """The columns that the catalog holds for those of `tables` that are registered.
-
-    Columns that only name folders are left out, and both kinds of timestamp read `timestamp`.
+    A database that does not exist is created, at `location` if that is given.
     """
-    described = []
-    for table in tables:
-        name = qualified_name(database, table)
-        if spark.catalog.tableExists(name):
-            columns = [each for each in spark.catalog.listColumns(name) if not each.isPartition]
-            described += [
-                F.array(*map(F.lit, (table, each.name, str(place), each.dataType)))
-                for place, each in enumerate(columns, start=1)
-            ]
-    entry = F.col("entry")
-    listing = F.explode(F.array(*described).cast("array<array<string>>")).alias("entry")
-    return spark.range(1).select(listing).select(
-        entry[0].alias("table_name"),
-        entry[1].alias("column_name"),
-        entry[2].cast("int").alias("position"),
-        F.regexp_replace(entry[3], "_[nl]tz$", "").alias("data_type"),
-    )
+
+    def __init__(
+        self, spark: SparkSession, database: str | None = None, location: str | None = None
+    ):
+        self._spark = spark
+        self._database = database
+        if database:
+            placement = f"LOCATION {_literal(location)}" if location else ""
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} {placement}")
+
+    def name_of(self, table: str) -> str:
+        """The name by which SQL refers to `table`."""
+        return ".".join(_quoted(part) for part in (self._database, table) if part)
+
+    def has(self, table: str) -> bool:
+        return self._spark.catalog.tableExists(self.name_of(table))
+
+    def drop(self, table: str) -> None:
+        self._spark.sql(f"DROP TABLE IF EXISTS {self.name_of(table)}")
+
+    def sync_silver(self, silver: SilverTable) -> DataFrame:
+        """Register Silver if need be, bring its partitions in step with its folders, read it."""
+        name, files = self.name_of(SILVER_TABLE), Files(self._spark, silver.path)
+        location = files.qualified(silver.path)
+        silver.recover()
+        files.make_folder(location)
+        if self.has(SILVER_TABLE):
+            details = self._spark.sql(f"DESCRIBE EXTENDED {name}").collect()
+            registered = files.qualified(dict(row[:2] for row in details)["Location"])
+            if registered != location:
+                raise ValueError(f"{name} is registered at {registered}, not at {location}")
+        else:
+            folders = ", ".join(f"{column} STRING" for column in FOLDER_COLUMNS)
+            self._spark.sql(
+                f"CREATE TABLE {name} ({SILVER.toDDL()}) USING parquet "
+                f"PARTITIONED BY ({folders}) LOCATION {_literal(location)}"
+            )
+        self._spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+        return self._spark.table(name)
+
+    def describe(self, tables: Sequence[str]) -> DataFrame:
+        """The columns that the catalog holds for those of `tables` that are registered.
+
+        Columns that only name folders are left out, and both kinds of timestamp read `timestamp`.
+        """
+        described = []
+        for table in filter(self.has, tables):
+            columns = self._spark.catalog.listColumns(self.name_of(table))
+            stored = [column for column in columns if not column.isPartition]
+            for position, column in enumerate(stored, start=1):
+                entry = (table, column.name, position, column.dataType.removesuffix("_ntz"))
+                described.append(dict(zip(_DESCRIPTION.names, entry)))
+        rows = pa.Table.from_pylist(described) if described else []
+        return self._spark.createDataFrame(rows, _DESCRIPTION)
 
 
 def _quoted(identifier: str) -> str:

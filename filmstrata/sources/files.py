@@ -49,6 +49,9 @@ class Files:
         finally:
             stream.close()
 
+    def make_folder(self, path: str) -> None:
+        self._system.mkdirs(self._path(path))
+
     def rename(self, source: str, target: str) -> None:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
@@ -59,13 +62,13 @@ class Files:
             if self.is_folder(f"{target}/{name}"):
                 self.move_contents(f"{source}/{name}", f"{target}/{name}")
             else:
-                self._system.mkdirs(self._path(target))
+                self.make_folder(target)
                 self.rename(f"{source}/{name}", f"{target}/{name}")
 
     @contextmanager
     def staging_folder(self, parent: str) -> Iterator[str]:
         """A new folder under `parent`: removed after success, kept for recovery after an error."""
         folder = f"{parent}/{uuid.uuid4().hex}"
-        self._system.mkdirs(self._path(folder))
+        self.make_folder(folder)
         yield folder
         self._system.delete(self._path(folder), True)

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmstrata import schemas
-from filmstrata.sources.catalog import qualified_name
+from filmstrata.sources.catalog import Catalog
 from filmstrata.sources.files import Files
+from filmstrata.sources.table import read_parquet_or_empty
 from filmstrata.sources.workspace import run_together
 
 GENRE_PERFORMANCE = "gold_performance_genero"
@@ -28,26 +29,21 @@ GOLD_SCHEMAS = {
 
 
 class GoldTables:
-    """One Parquet folder per table under `folder`, registered in `database` or the current one."""
+    """One Parquet folder per table under `folder`, registered in `catalog`."""
 
-    def __init__(self, spark: SparkSession, folder: str, database: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, catalog: Catalog | None = None):
         self.spark = spark
         self._files = Files(spark, folder)
         self.folder = self._files.qualified(folder)
-        self.database = database
+        self.catalog = catalog or Catalog(spark)
 
     def publish(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace the given tables, files and catalog entries alike. Raises if any one fails."""
         run_together(self.spark, [partial(self._publish, *table) for table in tables.items()])
 
-    def drop_legacy_table(self) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {qualified_name(self.database, LEGACY_TABLE)}")
-
-    def is_published(self) -> bool:
-        return all(self._files.exists(self._path(name)) for name in GOLD_SCHEMAS)
-
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(GOLD_SCHEMAS[name]).parquet(self._path(name))
+        """A table's rows; none before its first refresh."""
+        return read_parquet_or_empty(self.spark, self._path(name), GOLD_SCHEMAS[name])
 
     def row_counts(self) -> DataFrame:
         """`table_name` and `row_count` of the four tables, as read back."""
@@ -62,12 +58,13 @@ class GoldTables:
         return self._files.read_text(f"{self.folder}/_SILVER_VERSION") or None
 
     def record_silver_version(self, version: str | None) -> None:
-        self._files.write_text(f"{self.folder}/_SILVER_VERSION", version or "")
+        if version != self.silver_version():
+            self._files.write_text(f"{self.folder}/_SILVER_VERSION", version or "")
 
     def _publish(self, name: str, rows: DataFrame) -> None:
         writer = rows.select(*GOLD_SCHEMAS[name].names).write.format("parquet").mode("overwrite")
-        writer.option("path", self._path(name)).saveAsTable(qualified_name(self.database, name))
-        self.spark.catalog.refreshTable(qualified_name(self.database, name))
+        writer.option("path", self._path(name)).saveAsTable(self.catalog.name_of(name))
+        self.spark.catalog.refreshTable(self.catalog.name_of(name))
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}"

@@ -35,6 +35,14 @@ class SilverTable(Table):
         """The folders that can hold rows stamped on `day` or later, and any undated files."""
         return self.read().where(filed_day().isNull() | (filed_day() >= F.lit(day)))
 
+    def folder_of(self, day: date) -> str:
+        """The location of a day's folder."""
+        return f"{self.path}/{day:year=%Y/month=%m/day=%d}/"
+
+    def append_load(self, rows: DataFrame, day: date, report: DataFrame | None = None) -> None:
+        """Add cleaned rows under the `day` of their load, together with the load's `report`."""
+        self.append(filed_on_load(rows, day), log=report)
+
     def import_history(self, snapshots: DataFrame) -> None:
         """Add rows that already have Silver's columns, each under the day of its stamp."""
         unknown = {field.name: F.lit(None).cast(field.dataType) for field in LINEAGE}
@@ -46,6 +54,11 @@ def filed_under(rows: DataFrame, day: Column) -> DataFrame:
     return rows.withColumns(folder_parts(day))
 
 
+def filed_on_load(rows: DataFrame, day: date) -> DataFrame:
+    """`rows` with the folder columns for a load on `day`, or for their stamp if that is later."""
+    return filed_under(rows, F.greatest(F.lit(day), day_of()))
+
+
 def filed_day() -> Column:
     """The date of the folder that a stored row is in; null for the folder of unstamped rows."""
     return F.concat_ws("-", *FOLDER_COLUMNS).try_cast("date")

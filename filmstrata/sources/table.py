@@ -18,6 +18,8 @@ from filmstrata.schemas import STRING, struct
 from filmstrata.sources.files import Files
 from filmstrata.sources.workspace import materialize
 
+DEFAULT_BUCKETS = 8
+
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _MAX_PARTITIONS = 100_000
 
@@ -55,6 +57,11 @@ class Table:
             rows = rows.where(~self.is_in(replaced)).unionByName(staged)
         return rows
 
+    def read_stream(self) -> DataFrame:
+        """The rows of a table that is only ever appended to, as they are added."""
+        self._files.make_folder(self.path)
+        return self.spark.readStream.schema(self.schema).parquet(self.path)
+
     def read_log(self) -> DataFrame:
         """The log rows of all changes."""
         log = self._scan(self._log_path, self._log_schema)
@@ -69,6 +76,11 @@ class Table:
         """A token that changes whenever the rows do; None before the first rows are written."""
         return self._files.read_text(f"{self.path}/_VERSION")
 
+    def is_new(self) -> bool:
+        """Whether no rows have been written yet. Finishes an interrupted change first."""
+        self.recover()
+        return self.version() is None
+
     def partitions(self) -> list[str]:
         """The table's partition folders, such as `year=2026/month=01/day=05`."""
         return self._partition_folders(self.path)
@@ -171,9 +183,7 @@ class Table:
         return writer.partitionBy(*self.partition_by) if self.partition_by else writer
 
     def _scan(self, path: str, schema: StructType) -> DataFrame:
-        if not self._files.exists(path):
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(path)
+        return read_parquet_or_empty(self.spark, path, schema)
 
     def _partition_folders(self, root: str) -> list[str]:
         folders = [""] if self.partition_by else []
@@ -206,7 +216,7 @@ class KeyedTable:
         path: str,
         schema: StructType,
         keys: Sequence[str],
-        buckets: int = 8,
+        buckets: int = DEFAULT_BUCKETS,
     ):
         self._table = Table(spark, path, schema, partition_by=["bucket"], sort_by=keys)
         self._keys = keys
@@ -216,10 +226,11 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self._table.read().drop("bucket")
 
-    def is_new(self) -> bool:
-        """Whether the table has never had a row. Finishes an interrupted change first."""
+    def recover(self) -> None:
         self._table.recover()
-        return self._table.version() is None
+
+    def is_new(self) -> bool:
+        return self._table.is_new()
 
     def upsert(self, changes: DataFrame) -> None:
         """Insert or replace one row per non-null key."""
@@ -230,6 +241,13 @@ class KeyedTable:
         self._table.upsert(changes.withColumn("bucket", bucket.cast("string")), self._keys)
 
 
+def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet files at `path` with a fixed schema; no rows if nothing is there yet."""
+    if not Files(spark, path).exists(path):
+        return empty_frame(spark, schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows that the optimizer knows to be empty."""
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)

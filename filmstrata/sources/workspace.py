@@ -11,6 +11,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from filmstrata.functions.times import utc_now
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 Result = TypeVar("Result")
@@ -33,9 +35,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def unique_name(label: str) -> str:
+    """A name for a folder or database that nothing else uses, and that sorts by time."""
+    return f"{label}_{utc_now():%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:16]}"
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """A new path in the shared folder."""
+    return f"{shared_folder(spark)}/{unique_name(label)}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -50,11 +57,21 @@ def write_scratch(rows: DataFrame) -> DataFrame:
     A checkpoint inherits the size estimate of its plan, and estimates multiply with every join of
     every iteration until planning stalls. A table has its true size.
     """
-    path = scratch_path(rows.sparkSession, "table")
+    return write_new(rows, scratch_path(rows.sparkSession, "table"))
+
+
+def write_new(rows: DataFrame, path: str) -> DataFrame:
+    """Write `rows` as Parquet to a path that does not exist yet, and read them back."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_over(rows: DataFrame, path: str) -> DataFrame:
+    """Replace a table that can always be computed again in full, and read it back."""
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side. All end before the first failure is raised."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
