@@ -1,0 +1,178 @@
+"""The lake's entry points. Each takes plain locations, and is also a command of the command line."""
+
+from collections.abc import Mapping
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from filmstrata import schemas
+from filmstrata.jobs import bronze_triage, gold_refresh, history_tables, silver_load, silver_upkeep
+from filmstrata.jobs.end_to_end import LayerCounts, run_lake
+from filmstrata.jobs.ingest import ingest_pages
+from filmstrata.plans.audits import daily_sizes
+from filmstrata.rules import STANDARD_GENRES
+from filmstrata.sources.bronze_files import BronzeFolder
+from filmstrata.sources.catalog import SILVER_TABLE, Catalog
+from filmstrata.sources.dataset import genre_names
+from filmstrata.sources.gold_tables import GOLD_SCHEMAS, GoldTables
+from filmstrata.sources.lake import Lake
+from filmstrata.sources.silver_table import SilverTable, filed_day
+from filmstrata.streaming import loads
+from filmstrata.streaming.pages import land_complete_runs
+from filmstrata.streaming.runner import StreamRunner
+
+
+def run(
+    spark: SparkSession,
+    pages: str,
+    lake: str,
+    as_of: datetime | None = None,
+    genre_map: str | None = None,
+    database: str | None = None,
+) -> LayerCounts:
+    """Take fetched pages through Bronze and Silver to the published Gold tables."""
+    responses = spark.read.schema(schemas.API_PAGES).parquet(pages)
+    return run_lake(responses, Lake(spark, lake, database), as_of, _genres(spark, genre_map))
+
+
+def ingest(spark: SparkSession, pages: str, bronze: str) -> DataFrame:
+    """Land each complete run as one NDJSON file, and report on every run."""
+    responses = spark.read.schema(schemas.API_PAGES).parquet(pages)
+    return ingest_pages(responses, BronzeFolder(spark, bronze))
+
+
+def load(spark: SparkSession, bronze: str, silver: str, genre_map: str | None = None) -> DataFrame:
+    """Load the Bronze files that Silver does not have yet, and report on each."""
+    files, table = BronzeFolder(spark, bronze), SilverTable(spark, silver)
+    return silver_load.load_files(files, table, _genres(spark, genre_map))
+
+
+def refresh(
+    spark: SparkSession,
+    silver: str,
+    gold: str,
+    as_of: datetime | None = None,
+    database: str | None = None,
+) -> DataFrame:
+    """Rebuild and publish the four Gold tables, and count their rows."""
+    tables = GoldTables(spark, gold, Catalog(spark, database))
+    gold_refresh.refresh_gold(SilverTable(spark, silver), tables, as_of)
+    return tables.row_counts()
+
+
+def export_feeds(spark: SparkSession, gold: str, target: str) -> None:
+    """Write the Gold tables in the order in which the dashboard shows them."""
+    gold_refresh.export_feeds(GoldTables(spark, gold), target)
+
+
+def quarantine(spark: SparkSession, bronze: str, target: str) -> DataFrame:
+    """Copy the Bronze files that cannot be read, and list their bad lines."""
+    return bronze_triage.quarantine_files(BronzeFolder(spark, bronze).lines(), target)
+
+
+def append(
+    spark: SparkSession, bronze: str, silver: str, rejects: str, genre_map: str | None = None
+) -> DataFrame:
+    """Append only those snapshots that Silver lacks, for files that may have been sent before."""
+    return silver_load.append_new_snapshots(
+        _records(spark, bronze, rejects),
+        SilverTable(spark, silver),
+        f"{rejects}/unstamped_records",
+        _genres(spark, genre_map),
+    )
+
+
+def reprocess(
+    spark: SparkSession, bronze: str, silver: str, rejects: str, genre_map: str | None = None
+) -> None:
+    """Replace what Silver holds for the runs that are found in a Bronze folder."""
+    records, table = _records(spark, bronze, rejects), SilverTable(spark, silver)
+    silver_upkeep.reprocess_runs(records, table, _genres(spark, genre_map))
+
+
+def compact(spark: SparkSession, silver: str, since: date | None = None) -> None:
+    """Rewrite Silver into few files per day, without the rows that replays doubled."""
+    silver_upkeep.compact(SilverTable(spark, silver), since)
+
+
+def adopt(spark: SparkSession, source: str, silver: str, database: str | None = None) -> None:
+    """Start Silver from existing Parquet files, even if their columns and types differ."""
+    silver_upkeep.adopt_mixed_files(source, SilverTable(spark, silver), Catalog(spark, database))
+
+
+def sync_catalog(spark: SparkSession, silver: str, database: str | None = None) -> DataFrame:
+    """Register Silver and its partitions in the catalog, and count what each holds."""
+    registered = Catalog(spark, database).sync_silver(SilverTable(spark, silver))
+    return daily_sizes(registered, filed_day())
+
+
+def describe(spark: SparkSession, database: str | None = None) -> DataFrame:
+    """List the columns of the lake's registered tables."""
+    return Catalog(spark, database).describe([SILVER_TABLE, *GOLD_SCHEMAS])
+
+
+def backfill(spark: SparkSession, silver: str, since: date, until: date, target: str) -> DataFrame:
+    """Store genre performance as it stood at each scheduled refresh between two days."""
+    history = SilverTable(spark, silver).read()
+    refreshes = history_tables.scheduled_refreshes(since, until)
+    return history_tables.backfill_genre_performance(history, refreshes, target)
+
+
+def follow_pages(spark: SparkSession, pages: str, lake: str, every: str | None = None) -> DataFrame:
+    """Land each run in Bronze as soon as its last page appears in a folder of responses."""
+    place = Lake(spark, lake)
+    responses = spark.readStream.schema(schemas.API_PAGES).parquet(pages)
+    runner = StreamRunner(place.checkpoint_path("pages"), every)
+    return land_complete_runs(responses, place.bronze, place.table_path("waiting_pages"), runner)
+
+
+def follow_notices(
+    spark: SparkSession,
+    notices: str,
+    lake: str,
+    every: str | None = None,
+    genre_map: str | None = None,
+) -> DataFrame:
+    """Load each Bronze file when its creation notice arrives, and request a Gold refresh."""
+    place = Lake(spark, lake)
+    events = spark.readStream.schema(schemas.FILE_EVENTS).parquet(notices)
+    runner = StreamRunner(place.checkpoint_path("notices"), every)
+    names = _genres(spark, genre_map)
+    return loads.load_announced_files(events, place.bronze, place, runner, names)
+
+
+def follow_requests(
+    spark: SparkSession,
+    lake: str,
+    every: str | None = None,
+    as_of: datetime | None = None,
+    database: str | None = None,
+) -> None:
+    """Refresh Gold whenever loads have asked for it."""
+    place = Lake(spark, lake, database)
+    runner = StreamRunner(place.checkpoint_path("refresh_requests"), every)
+    loads.serve_refresh_requests(place, runner, as_of)
+
+
+def follow_bronze(
+    spark: SparkSession,
+    lake: str,
+    every: str | None = None,
+    as_of: datetime | None = None,
+    genre_map: str | None = None,
+    database: str | None = None,
+) -> None:
+    """Load each file that appears in Bronze and refresh Gold, without any notices."""
+    place = Lake(spark, lake, database)
+    runner = StreamRunner(place.checkpoint_path("bronze"), every)
+    loads.follow_bronze_folder(place, runner, as_of, _genres(spark, genre_map))
+
+
+def _genres(spark: SparkSession, genre_map: str | None) -> Mapping[int, str]:
+    if genre_map is None:
+        return STANDARD_GENRES
+    return genre_names(spark.read.schema(schemas.GENRE_MAP).parquet(genre_map))
+
+
+def _records(spark: SparkSession, bronze: str, rejects: str) -> DataFrame:
+    return bronze_triage.read_records(BronzeFolder(spark, bronze).lines(), rejects)

@@ -3,10 +3,20 @@
 import inspect
 from collections.abc import Callable
 from importlib.resources import files
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from filmstrata.queries import bronze, genres, gold, history, predictions, promotion, silver, streams
+from filmstrata.queries import (
+    bronze,
+    genres,
+    gold,
+    history,
+    predictions,
+    promotion,
+    silver,
+    streams,
+)
 
 _MODULES = (bronze, silver, gold, genres, promotion, history, streams, predictions)
 _SQL_FOLDER = files("filmstrata.queries") / "sql"
@@ -15,21 +25,24 @@ _SHARED_SQL = "shared_relations.sql"
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every ready-made query, grouped by subject."""
-    return {
-        name: function
-        for module in _MODULES
-        for name, function in vars(module).items()
-        if inspect.isfunction(function)
-        and function.__module__ == module.__name__
-        and not name.startswith("_")
-    }
+    return {name: query for module in _MODULES for name, query in public_functions(module).items()}
 
 
 def all_sql() -> dict[str, str]:
     """A DuckDB statement over the dataset's tables for each query whose result SQL can state."""
     shared = (_SQL_FOLDER / _SHARED_SQL).read_text("utf-8")
+    statements = {name: _SQL_FOLDER / f"{name}.sql" for name in all_queries()}
+    return {
+        name: f"{shared}SELECT * FROM (\n{file.read_text('utf-8')})"
+        for name, file in statements.items()
+        if file.is_file()
+    }
+
+
+def public_functions(module: ModuleType) -> dict[str, Callable]:
+    """The public functions that `module` itself defines, in the order of its source."""
     return {
-        file.name.removesuffix(".sql"): f"{shared}SELECT * FROM (\n{file.read_text('utf-8')})"
-        for file in sorted(_SQL_FOLDER.iterdir(), key=lambda file: file.name)
-        if file.name != _SHARED_SQL
+        name: value
+        for name, value in vars(module).items()
+        if inspect.isfunction(value) and value.__module__ == module.__name__ and name[0] != "_"
     }
