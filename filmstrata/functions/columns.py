@@ -22,8 +22,13 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def evaluated_once(value: Column) -> Column:
+    """For `withColumn`: stop the optimizer from copying a costly value into every filter on it."""
+    return F.explode(F.array(value))
+
+
 def looked_up(key: Column | str, values: Mapping[str, object], value_type: str) -> Column:
-    """The entry for `key` in a small dictionary, which becomes a constant of the plan; else null."""
+    """The entry for `key`, or null, in a small dictionary that becomes a constant of the plan."""
     table = F.from_json(F.lit(json.dumps(values)), f"map<string, {value_type}>")
     return F.try_element_at(table, column(key))
 

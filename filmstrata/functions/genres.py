@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from filmstrata.functions.columns import column
 from filmstrata.rules import UNKNOWN_GENRE
 
 
@@ -29,7 +28,11 @@ def genres_text(genre_ids: Column | str, names: Mapping[int, str]) -> Column:
 
 def genre_mentions(genres: Column | str = "genres") -> Column:
     """Every piece of the text, repeats included. Empty text is the genre ''; null has none."""
-    return F.split(F.regexp_replace(F.trim(column(genres)), " *, *", ","), ",")
+    text = F.trim(genres)
+    # Text as the load writes it needs no regular expression, which would double the cost.
+    is_padded = text.contains(" ,") | text.contains(",  ")
+    tight = F.replace(text, F.lit(", "), F.lit(","))
+    return F.split(F.when(is_padded, F.regexp_replace(text, " *, *", ",")).otherwise(tight), ",")
 
 
 def distinct_genres(genres: Column | str = "genres") -> Column:

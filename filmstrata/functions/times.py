@@ -4,7 +4,7 @@ Several Spark functions, such as `date_format` and `unix_micros`, pass a zoneles
 the session's zone and so move it across daylight-saving gaps. The helpers here avoid them.
 """
 
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,10 +15,11 @@ _EPOCH = datetime(1970, 1, 1)
 _MICROSECOND = timedelta(microseconds=1)
 
 _YEAR = r"(?!0000)(\d{4})"
-_ZONE = r"(Z|[+-]\d{2}(:?\d{2})?)"
-_ISO_DATE_TIME = rf"^{_YEAR}-\d{{2}}-\d{{2}}[T ]\d{{2}}:\d{{2}}(:\d{{2}}(\.\d+)?)?{_ZONE}?\z"
+_DATE_TIME = rf"^{_YEAR}-\d{{2}}-\d{{2}}[T ]\d{{2}}:\d{{2}}(?::\d{{2}}(?:\.\d+)?)?"
+_TIME_IN_UTC = rf"{_DATE_TIME}(?=(?:Z|\+00:00)?\z)"
+_TIME_WITH_OFFSET = rf"{_DATE_TIME}[+-]\d{{2}}(?::?\d{{2}})?\z"
 _NUMERIC_DATE = rf"^{_YEAR}([-/]?)(\d{{2}})\2(\d{{2}})\z"
-_ENGLISH_DATE = rf"^([A-Za-z]{{3}}) (\d{{1,2}}), {_YEAR}\z"
+_ENGLISH_DATE = rf"^[A-Za-z]{{3}} (\d{{1,2}}), {_YEAR}\z"
 _MONTHS = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
 
 
@@ -32,6 +33,11 @@ def utc_now() -> datetime:
     return naive_utc(datetime.now(timezone.utc))
 
 
+def utc_today() -> date:
+    """The current day in UTC."""
+    return utc_now().date()
+
+
 def timestamp(moment: datetime) -> Column:
     """A literal UTC timestamp."""
     return F.lit(naive_utc(moment).isoformat()).cast("timestamp_ntz")
@@ -52,6 +58,11 @@ def from_instant(instant: Column) -> Column:
     return timestamp(_EPOCH) + F.lit(_MICROSECOND) * F.unix_micros(instant)
 
 
+def in_zone(stamp: Column | str, zone: str) -> Column:
+    """What the clocks of `zone` show at a stamp; `convert_timezone` looks the zone up per row."""
+    return from_instant(F.from_utc_timestamp(F.timestamp_micros(epoch_micros(stamp)), zone))
+
+
 def time_slice(stamp: Column | str, width: timedelta) -> Column:
     """The number of the slice that holds `stamp`, when time is cut into slices of `width`."""
     elapsed, size = epoch_micros(stamp), F.lit(micros(width))
@@ -82,22 +93,23 @@ def iso_text(stamp: Column | str) -> Column:
 
 
 def parse_stamp(text: Column | str = "ingestion_timestamp") -> Column:
-    """Read an ISO date-time as UTC; no offset means UTC, and anything unreadable gives null."""
+    """Read an ISO date-time as UTC; no offset means UTC, and anything unreadable gives null.
+
+    Resolving an offset costs Spark more than reading the rest, so times in UTC go without it.
+    """
     text = F.trim(text)
     with_seconds = F.regexp_replace(text, r"^(.{16})(?!:)", "$1:00")
-    has_zone = F.substr(text, F.lit(17)).rlike("[Z+-]")
-    zoned = F.concat(with_seconds, F.when(has_zone, "").otherwise("Z"))
-    return from_instant(F.when(text.rlike(_ISO_DATE_TIME), zoned.try_cast("timestamp")))
+    return F.coalesce(
+        F.regexp_substr(text, F.lit(_TIME_IN_UTC)).try_cast("timestamp_ntz"),
+        F.when(text.rlike(_TIME_WITH_OFFSET), from_instant(with_seconds.try_cast("timestamp"))),
+    )
 
 
 def parse_release_date(text: Column | str = "release_date") -> Column:
     """Read `2026-01-05`, `2026/01/05`, `20260105`, `Jan 5, 2026` or an ISO date-time, else null."""
     text = F.trim(text)
+    month = F.find_in_set(F.lower(F.substring(text, 1, 3)), F.lit(_MONTHS)).cast("string")
     numeric = F.regexp_replace(text, _NUMERIC_DATE, "$1-$3-$4")
-    month, day, year = (F.regexp_extract(text, _ENGLISH_DATE, group) for group in (1, 2, 3))
-    english = F.concat_ws("-", year, F.find_in_set(F.lower(month), F.lit(_MONTHS)), day)
-    return (
-        F.when(text.rlike(_NUMERIC_DATE), numeric.try_cast("timestamp_ntz"))
-        .when(text.rlike(_ENGLISH_DATE), english.try_cast("timestamp_ntz"))
-        .otherwise(parse_stamp(text))
-    )
+    english = F.regexp_replace(text, _ENGLISH_DATE, F.concat(F.lit("$2-"), month, F.lit("-$1")))
+    day = F.when(text.rlike(_NUMERIC_DATE), numeric).when(text.rlike(_ENGLISH_DATE), english)
+    return F.coalesce(day.try_cast("timestamp_ntz"), parse_stamp(text))

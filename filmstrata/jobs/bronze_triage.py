@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from filmstrata import schemas
 from filmstrata.operators.joins import Lookup
 from filmstrata.plans.bronze import bad_lines, failed_files, readable_records
+from filmstrata.sources.parquet import in_few_files
 from filmstrata.sources.table import Table
 from filmstrata.sources.workspace import unique_name
 
@@ -39,5 +40,5 @@ def quarantine_files(lines: DataFrame, folder: str) -> DataFrame:
         lines = held.join(lines, "left_anti", spread_by=["line_no"])
     failed = failed_files(lines)
     if not failed.is_empty():
-        quarantine.append(failed.join(lines, spread_by=["line_no"]))
+        quarantine.append(in_few_files(failed.join(lines, spread_by=["line_no"])))
     return bad_lines(quarantine.read())

@@ -9,7 +9,7 @@ from filmstrata.functions.times import epoch_micros
 from filmstrata.operators.keyed import first_per_key
 from filmstrata.plans.cleaning import with_parsed_stamp
 from filmstrata.plans.snapshots import latest_movies
-from filmstrata.sources.table import DEFAULT_BUCKETS, KeyedTable
+from filmstrata.sources.keyed_table import KeyedTable
 from filmstrata.sources.workspace import materialize
 
 _MOVIE = schemas.pick(
@@ -20,7 +20,7 @@ _MOVIE = schemas.pick(
 class CurrentMovies:
     """One row per movie, stored at `path`. Nothing is ever deleted."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self._table = KeyedTable(spark, path, _MOVIE, ["id"], buckets)
 
     def read(self) -> DataFrame:

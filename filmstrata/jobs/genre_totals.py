@@ -66,10 +66,11 @@ class GenreTotals:
             .withColumn("genres", genres_text("genre_ids", genre_names))
         )
         added = materialize(_totals(snapshots, are_new=True))
-        stored = self._table.read().where(self._table.is_in(self._table.partitions_of(added)))
+        months = self._table.partitions_of(added)
+        stored = self._table.read().where(self._table.is_in(months))
         merged = stored.unionByName(added).groupBy(*_KEY.names, "month")
         sums = (F.sum(name).alias(name) for name in _SUMS.names)
-        self._table.replace(merged.agg(*sums), log=files.table)
+        self._table.replace(months, merged.agg(*sums), log=files.table)
 
 
 def _totals(snapshots: DataFrame, are_new: bool) -> DataFrame:

@@ -12,8 +12,9 @@ from filmstrata.plans.dashboard import FEEDS, Feed, ordered_feed
 from filmstrata.plans.snapshots import latest_movies, recent_snapshots, window_start
 from filmstrata.sources import gold_tables
 from filmstrata.sources.gold_tables import GoldTables
+from filmstrata.sources.parquet import write_over
 from filmstrata.sources.silver_table import SilverTable
-from filmstrata.sources.workspace import materialize, run_together, write_over
+from filmstrata.sources.workspace import materialize, run_together
 
 
 def refresh_gold(silver: SilverTable, gold: GoldTables, as_of: datetime | None = None) -> None:

@@ -12,8 +12,9 @@ from filmstrata.plans.gold import genre_figures
 from filmstrata.plans.history import attribute_periods
 from filmstrata.plans.snapshots import movies_at, trusted_snapshots
 from filmstrata.rules import REFRESH_UTC_HOUR, SCHEDULE_WEEKDAYS
+from filmstrata.sources.parquet import write_over
 from filmstrata.sources.table import Table
-from filmstrata.sources.workspace import materialize, write_over
+from filmstrata.sources.workspace import materialize
 
 
 def scheduled_refreshes(first_day: date, last_day: date) -> list[datetime]:
@@ -44,7 +45,7 @@ def backfill_genre_performance(
     )
     table = Table(silver.sparkSession, path, figures.schema, partition_by=["refresh"])
     folders = [f"refresh={naive_utc(moment):%Y%m%dT%H%M%S%f}" for moment in refreshes]
-    table.replace(figures.withColumn("refresh", F.translate(iso_text("as_of"), "-:.", "")), folders)
+    table.replace(folders, figures.withColumn("refresh", F.translate(iso_text("as_of"), "-:.", "")))
     return table.read().drop("refresh")
 
 
@@ -62,7 +63,8 @@ def add_daily_sketches(silver: DataFrame, path: str) -> DataFrame:
     table = Table(silver.sparkSession, path, sketches.schema, partition_by=["year"])
     table.recover()
     added = materialize(sketches.withColumn("year", F.year("ingestion_date").cast("string")))
-    stored = table.read().where(table.is_in(table.partitions_of(added)))
+    years = table.partitions_of(added)
+    stored = table.read().where(table.is_in(years))
     by_day = stored.unionByName(added).groupBy("ingestion_date", "year")
-    table.replace(by_day.agg(F.hll_union_agg("sketch").alias("sketch")))
+    table.replace(years, by_day.agg(F.hll_union_agg("sketch").alias("sketch")))
     return table.read().drop("year")

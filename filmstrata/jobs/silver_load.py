@@ -7,6 +7,7 @@ file, or a snapshot whichever file it came in.
 import logging
 from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +16,13 @@ from filmstrata import schemas
 from filmstrata.functions.columns import named
 from filmstrata.functions.gates import passes_gate
 from filmstrata.functions.object_keys import folder_date, is_listing_file
-from filmstrata.functions.times import day_of, parse_stamp, utc_now
+from filmstrata.functions.times import day_of, parse_stamp, utc_today
 from filmstrata.operators.joins import Lookup
 from filmstrata.plans import cleaning
 from filmstrata.plans.snapshots import distinct_snapshots
 from filmstrata.rules import STANDARD_GENRES
 from filmstrata.sources.bronze_files import BronzeFiles
+from filmstrata.sources.parquet import in_few_files
 from filmstrata.sources.silver_table import FOLDER_COLUMNS, SilverTable, filed_on_load
 from filmstrata.sources.table import Table
 from filmstrata.sources.workspace import materialize, run_together
@@ -44,22 +46,11 @@ def load_files(
     `output_path`. That report enters Silver's log in the same step as the rows, so no file is
     loaded twice. A failed file adds nothing and is tried again next time, in case it was repaired.
     """
-    load_day = load_day or utc_now().date()
+    load_day = load_day or utc_today()
     silver.recover()
-    waiting = bronze.names().where(is_listing_file("source_file"))
-    if only is None and not silver.has_log():
-        lines = bronze.lines().where(is_listing_file("source_file"))
-    else:
-        settled = silver.read_log().where(F.col("status") != "failed")
-        if only is not None:
-            waiting = waiting.join(only, "source_file", "left_semi")
-        waiting = materialize(waiting.join(settled, "source_file", "left_anti"))
-        lines = bronze.lines(waiting)
-
-    screened = materialize(cleaning.screen_lines(lines))
+    screened = materialize(cleaning.screen_lines(_waiting_lines(bronze, silver, only)))
     output_path = F.when(F.col("status") == "loaded", silver.folder_of(load_day))
-    outcomes = cleaning.file_outcomes(screened, waiting).withColumn("output_path", output_path)
-    report = materialize(outcomes)
+    report = materialize(cleaning.file_outcomes(screened).withColumn("output_path", output_path))
     if report.isEmpty():
         return report
 
@@ -85,7 +76,7 @@ def load_records(
     Silver ends up with each movie's first passing record of each file. If that one arrives after a
     later line of its file, it takes that line's place.
     """
-    load_day = load_day or utc_now().date()
+    load_day = load_day or utc_today()
     silver.recover()
     stamped = cleaning.with_parsed_stamp(cleaning.first_in_file(records))
     incoming = materialize(cleaning.as_silver(stamped, genre_names))
@@ -112,9 +103,9 @@ def load_records(
         silver.append_load(incoming, load_day, report)
         return
     added = filed_on_load(incoming, load_day).drop("stored_line_no")
-    folders = {*folders_to_rewrite, *silver.partitions_of(added)}
-    kept = silver.read().where(silver.is_in(folders)).join(added, _FILE_AND_MOVIE, "left_anti")
-    silver.replace(kept.unionByName(added), folders, report)
+    rewritten = silver.read().where(silver.is_in(folders_to_rewrite))
+    kept = rewritten.join(added, _FILE_AND_MOVIE, "left_anti")
+    silver.replace(folders_to_rewrite, kept.unionByName(added), report)
 
 
 def append_new_snapshots(
@@ -140,13 +131,22 @@ def append_new_snapshots(
         )
         fresh = materialize(cleaning.as_silver(missing, genre_names))
         if not fresh.isEmpty():
-            silver.append_load(fresh, load_day or utc_now().date())
+            silver.append_load(fresh, load_day)
         return fresh
 
-    appended, _ = run_together(silver.spark, [append, lambda: _set_aside(records, set_aside_folder)])
+    set_aside = partial(_set_aside, records, set_aside_folder)
+    appended, _ = run_together(silver.spark, [append, set_aside])
     return appended.select(*schemas.SILVER.names)
 
 
+def _waiting_lines(bronze: BronzeFiles, silver: SilverTable, only: DataFrame | None) -> DataFrame:
+    """The lines of the listing's files that Silver's log has not settled."""
+    if silver.has_log():
+        settled = silver.read_log().where(F.col("status") != "failed")
+        only = (bronze.names() if only is None else only).join(settled, "source_file", "left_anti")
+    return bronze.lines(only).where(is_listing_file("source_file"))
+
+
 def _first_folder_of_same_files(rows: DataFrame, silver: SilverTable) -> date | None:
     """From which day on Silver may hold parts of the files of `rows`; None if all files are new.
 
@@ -164,4 +164,4 @@ def _set_aside(records: DataFrame, folder: str) -> None:
     table = Table(records.sparkSession, folder, schemas.BRONZE_RECORDS)
     table.recover()
     unstamped = records.where(passes_gate() & parse_stamp().isNull())
-    table.append(unstamped.join(table.read(), schemas.LINEAGE.names, "left_anti"))
+    table.append(in_few_files(unstamped.join(table.read(), schemas.LINEAGE.names, "left_anti")))

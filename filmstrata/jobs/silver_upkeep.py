@@ -15,8 +15,8 @@ from filmstrata.plans import cleaning
 from filmstrata.rules import STANDARD_GENRES
 from filmstrata.sources.catalog import Catalog
 from filmstrata.sources.mixed_layouts import read_mixed_parquet
-from filmstrata.sources.silver_table import FOLDER_COLUMNS, SilverTable, filed_day, filed_under
-from filmstrata.sources.workspace import materialize
+from filmstrata.sources.parquet import in_few_files
+from filmstrata.sources.silver_table import SilverTable, filed_by_day, filed_day
 
 
 def reprocess_runs(
@@ -32,13 +32,13 @@ def reprocess_runs(
     runs = Lookup(stamped.select("ingestion_timestamp").distinct(), ["ingestion_timestamp"])
     if runs.is_empty():
         return
-    cleaned = cleaning.as_silver(cleaning.first_in_run(stamped), genre_names)
-    inserted = materialize(filed_under(cleaned, day_of()))
     stored = silver.read_since(runs.table.agg(F.min(day_of())).first()[0])
-    outdated = runs.join(stored, "left_semi", spread_by=["id"])
-    folders = silver.partitions_of(outdated.unionByName(inserted))
+    folders = silver.partitions_of(runs.join(stored, "left_semi", spread_by=["id"]))
     kept = runs.join(stored.where(silver.is_in(folders)), "left_anti", spread_by=["id"])
-    silver.replace(kept.unionByName(inserted), folders)
+    if not runs.is_small():
+        kept = in_few_files(kept, *silver.partition_by)
+    cleaned = cleaning.as_silver(cleaning.first_in_run(stamped), genre_names)
+    silver.replace(folders, kept.unionByName(filed_by_day(cleaned, day_of())))
 
 
 def compact(silver: SilverTable, since: date | None = None) -> None:
@@ -51,9 +51,12 @@ def compact(silver: SilverTable, since: date | None = None) -> None:
     stored, day = silver.read(), day_of()
     if since is not None:
         stored, day = stored.where(filed_day() >= F.lit(since)), F.greatest(day, F.lit(since))
-    distinct = first_per_key(stored.drop(*FOLDER_COLUMNS), schemas.SILVER.names, schemas.LINEAGE.names)
+    # Rows are compared column by column, so those that usually tell them apart go first.
+    columns = list(dict.fromkeys(["ingestion_timestamp", *schemas.SILVER.names]))
+    lineage = schemas.LINEAGE.names
+    distinct = first_per_key(stored.select(*columns, *lineage), columns, lineage)
     folders = silver.partitions() if since is None else silver.partitions_of(stored)
-    silver.replace(filed_under(distinct, day), folders)
+    silver.replace(folders, filed_by_day(distinct, day))
 
 
 def adopt_mixed_files(folder: str, silver: SilverTable, catalog: Catalog) -> DataFrame:
@@ -63,5 +66,5 @@ def adopt_mixed_files(folder: str, silver: SilverTable, catalog: Catalog) -> Dat
     Returns the registered table.
     """
     if silver.is_new():
-        silver.import_history(read_mixed_parquet(silver.spark, folder, schemas.SILVER))
+        silver.append_load(read_mixed_parquet(silver.spark, folder, schemas.SILVER))
     return catalog.sync_silver(silver).select(*schemas.SILVER.names)

@@ -1 +1 @@
-"""Statistical and learned models. Spark makes every pass over the data; only parameters leave it."""
+"""Statistical and learned models. Spark makes every pass over the data and returns parameters."""

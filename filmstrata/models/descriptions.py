@@ -65,7 +65,8 @@ def suggest_genres(movies: DataFrame) -> DataFrame:
 def predict_ratings(movies: DataFrame) -> DataFrame:
     """A rating for every movie, by ridge regression. It stands in where a movie is `unrated`."""
     is_rated = F.col("vote_average").isNotNull() & has_enough_votes()
-    described = materialize(movies.select("id", _role(is_rated, "unrated"), "vote_average", _terms()))
+    role = _role(is_rated, "unrated")
+    described = materialize(movies.select("id", role, "vote_average", _terms()))
     examples = _training(described).withColumn("label", F.col("vote_average"))
     labels = _label_range(examples)
     prediction = F.lit(labels.lowest).cast("double")

@@ -3,10 +3,10 @@
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from filmstrata.functions.columns import looked_up, named, steady_mean
+from filmstrata.functions.columns import looked_up, named, or_zero, steady_mean
 from filmstrata.functions.genres import distinct_genres, named_genres
 from filmstrata.operators.bounded import collect_at_most
 from filmstrata.rules import MAX_GENRES
@@ -37,24 +37,23 @@ def robust_baselines(movies: DataFrame, deviations: float = OUTLIER_DEVIATIONS)
         )
     )
 
-    def summarize(state: dict[str, _Kept]) -> DataFrame:
-        known = looked_up("genre", {genre: list(each) for genre, each in state.items()}, "array<double>")
-        kept = F.when(known.isNull() | popularity.between(known[0], known[1]), popularity)
-        return (
-            values.select("genre", kept.alias("kept"))
-            .groupBy("genre")
-            .agg(*summary)
-            .withColumn("rounds", F.coalesce(known[2].cast("int"), F.lit(0)))
-        )
-
     summary = named(
         movie_count=F.count("*"),
         kept_count=F.count("kept"),
+        rounds=or_zero(F.max("rounds")),
         typical_popularity=steady_mean("kept"),
         spread=F.stddev_pop("kept"),
         lowest=F.min("kept"),
         highest=F.max("kept"),
     )
+    kept = F.when(F.isnull("rounds") | popularity.between(F.col("low"), F.col("high")), popularity)
+
+    def summarize(state: dict[str, _Kept]) -> DataFrame:
+        intervals = {genre: interval._asdict() for genre, interval in state.items()}
+        known = looked_up("genre", intervals, "struct<low: double, high: double, rounds: int>")
+        judged = values.withColumn("known", known).select("*", "known.*").withColumn("kept", kept)
+        return judged.groupBy("genre").agg(*summary)
+
     state: dict[str, _Kept] = {}
     while True:
         genres, narrowed = summarize(state), {}
@@ -65,9 +64,7 @@ def robust_baselines(movies: DataFrame, deviations: float = OUTLIER_DEVIATIONS)
             if (low, high) != (row.lowest, row.highest):
                 narrowed[row.genre] = _Kept(low, high, row.rounds + 1)
         if not narrowed:
-            return genres.select(
-                "genre", "movie_count", "kept_count", "rounds", "typical_popularity", "spread"
-            )
+            return genres.drop("lowest", "highest")
         state.update(narrowed)
 
 
@@ -100,7 +97,7 @@ def rating_effects(movies: DataFrame, penalty: float = EFFECT_PENALTY) -> DataFr
     )
 
 
-def _solve_ridge(cells: list, penalty: float) -> dict[str, float]:
+def _solve_ridge(cells: list[Row], penalty: float) -> dict[str, float]:
     terms = sorted({cell.term for cell in cells})
     place = {term: index for index, term in enumerate(terms)}
     shared_movies = np.diag([penalty if term else 0.0 for term in terms])

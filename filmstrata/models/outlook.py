@@ -64,10 +64,11 @@ def learned_ranking(silver: DataFrame, as_of: datetime) -> DataFrame:
 def backtest_ranking(silver: DataFrame, as_of: datetime) -> DataFrame:
     """How well the learned and the hand-weighted score foretold the last week before `as_of`.
 
-    For each: its correlation with the reward, and the mean reward of the tenth that it ranked first.
+    For each: its correlation with the reward, and the mean reward of its top tenth.
     """
     scored = _scored(silver, as_of - HORIZON).dropna(subset="score_recomendacion")
-    scores = scored.unpivot(["id", "reward"], ["learned_score", "score_recomendacion"], "score_name", "score")
+    rivals = ["learned_score", "score_recomendacion"]
+    scores = scored.unpivot(["id", "reward"], rivals, "score_name", "score")
     ranked = with_descending_rank(scores, ["score_name"], "score", "position", spread_by=["id"])
     tenth = scored.agg(F.ceil(F.count("*") / 10)).scalar()
     return (
@@ -88,7 +89,7 @@ def backtest_ranking(silver: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def trajectories(snapshots: DataFrame, moments: Sequence[datetime]) -> DataFrame:
-    """For each `moment` and movie seen in the window before it: its course then, and the week after.
+    """For each `moment` and movie seen in the window before it: its course, and the week after.
 
     `popularity`, `vote_average` and `vote_count` are the last ones before the moment. Only the
     columns named `later_` look beyond it.

@@ -38,35 +38,41 @@ def similar_titles(movies: DataFrame, count: int = 5, seed: int = 0) -> DataFram
 
 
 def locate_overviews(movies: DataFrame, seed: int = 0) -> DataFrame:
-    """`id`, topic `vector` and `signatures` of every movie that has an overview."""
+    """`id`, `signatures` and `sides` of every movie that has an overview.
+
+    `sides` tells bit by bit on which side of 64 planes the movie lies. The fewer bits two movies
+    differ in, the smaller the angle between them.
+    """
     hashed = F.transform(distinct_words("overview"), lambda word: F.pmod(F.hash(word), _FEATURES))
-    documents = materialize(movies.where(has_text("overview")).select("id", hashed.alias("features")))
+    described = movies.where(has_text("overview"))
+    documents = materialize(described.select("id", hashed.alias("features")))
     random = np.random.default_rng(seed)
     rarity = _rarity(documents)
     topics = _leading_topics(documents, rarity, random)
     views = random.standard_normal((_VIEWS, _TOPICS, 1 << BITS_PER_PLACE))
     views /= np.linalg.norm(views, axis=1, keepdims=True)
     locate = partial(topic_space.locate, rarity=rarity, topics=topics, views=views)
-    return materialize(
-        documents.mapInArrow(locate, "id bigint, vector array<float>, signatures array<bigint>")
-    )
+    located = documents.mapInArrow(locate, "id bigint, signatures array<bigint>, sides bigint")
+    return materialize(located)
 
 
 def nearest_movies(located: DataFrame, count: int) -> DataFrame:
-    """Each movie's `count` best matches. Equally similar ones are told apart by their cosine."""
-    by_view = located.select("*", F.posexplode("signatures").alias("view", "signature"))
+    """Each movie's `count` best matches. Of equally similar neighbours, the closer angle wins."""
+    by_view = located.select("id", "sides", F.posexplode("signatures").alias("view", "signature"))
     pairs = neighbours_in_order(by_view, "view", ["signature", "id"], count)
     scored = pairs.select(
         F.array("earlier.id", "later.id").alias("ids"),
-        *named(similarity=_agreement(), cosine=_cosine()),
+        *named(similarity=_agreement(), angle=F.bit_count(_differences("sides"))),
     )
-    best_first = Window.partitionBy("id").orderBy(F.desc("similarity"), F.desc("cosine"), "similar_id")
+    best_first = Window.partitionBy("id").orderBy(F.desc("similarity"), "angle", "similar_id")
     return (
         scored.select("*", F.posexplode("ids").alias("side", "id"))
-        .select("id", F.get("ids", 1 - F.col("side")).alias("similar_id"), "similarity", "cosine")
-        .withColumn("is_repeat", F.lag("similar_id").over(best_first).eqNullSafe(F.col("similar_id")))
-        .withColumn("position", F.dense_rank().over(best_first))
-        .where((F.col("position") <= count) & ~F.col("is_repeat"))
+        .withColumn("similar_id", F.get("ids", 1 - F.col("side")))
+        .repartition("id")
+        .groupBy("id", "similar_id", "angle")
+        .agg(F.max("similarity").alias("similarity"))
+        .withColumn("position", F.row_number().over(best_first))
+        .where(F.col("position") <= count)
         .select("id", "position", "similar_id", "similarity")
     )
 
@@ -74,15 +80,17 @@ def nearest_movies(located: DataFrame, count: int) -> DataFrame:
 def _rarity(documents: DataFrame) -> np.ndarray:
     """The inverse document frequency of each feature; 0 for one that links no two documents."""
     counts = documents.select(F.explode("features").alias("feature")).groupBy("feature").count()
-    total = documents.agg(F.count("*")).scalar()
-    rarities = counts.where(F.col("count") > 1).select("feature", F.log((total + 1) / F.col("count")))
+    total, count = documents.agg(F.count("*")).scalar(), F.col("count")
+    rarities = counts.where(count > 1).select("feature", F.log((total + 1) / count))
     features, values = (column.to_numpy() for column in rarities.toArrow().columns)
     rarity = np.zeros(_FEATURES)
     rarity[features] = values
     return rarity
 
 
-def _leading_topics(documents: DataFrame, rarity: np.ndarray, random: np.random.Generator) -> np.ndarray:
+def _leading_topics(
+    documents: DataFrame, rarity: np.ndarray, random: np.random.Generator
+) -> np.ndarray:
     """The leading singular vectors by block power iteration, one pass over the documents each.
 
     The very first only says what all overviews have in common, and is left out.
@@ -91,25 +99,21 @@ def _leading_topics(documents: DataFrame, rarity: np.ndarray, random: np.random.
     names = [f"topic_{place}" for place in range(len(topics))]
     schema = ", ".join(["feature bigint", *(f"{name} double" for name in names)])
     for _ in range(_POWER_ITERATIONS):
-        shares = documents.mapInArrow(partial(topic_space.amplify, rarity=rarity, topics=topics), schema)
-        totals = shares.groupBy("feature").sum(*names).toArrow().sort_by("feature")
-        features, *weights = (column.to_numpy() for column in totals.columns)
+        amplify = partial(topic_space.amplify, rarity=rarity, topics=topics)
+        totals = documents.mapInArrow(amplify, schema).groupBy("feature").sum(*names).toArrow()
+        features, *weights = (column.to_numpy() for column in totals.sort_by("feature").columns)
         basis = np.linalg.svd(np.array(weights), full_matrices=False).Vh
         topics = np.zeros_like(topics)
         topics[: len(basis), features] = basis
     return topics[1 : _TOPICS + 1]
 
 
-def _agreement() -> Column:
-    differences = (
-        F.col("earlier.signatures")[view].bitwiseXOR(F.col("later.signatures")[view])
-        for view in range(_VIEWS)
-    )
-    smallest = F.least(*differences)
-    agrees = (smallest < 1 << BITS_PER_PLACE * place for place in range(SIGNATURE_PLACES))
-    return sum(each.cast("int") for each in agrees) / SIGNATURE_PLACES
+def _differences(bits: str) -> Column:
+    return F.col("earlier")[bits].bitwiseXOR(F.col("later")[bits])
 
 
-def _cosine() -> Column:
-    earlier, later = F.col("earlier.vector"), F.col("later.vector")
-    return sum(earlier[topic] * later[topic] for topic in range(_TOPICS))
+def _agreement() -> Column:
+    """The share of their places on which the signatures of a pair agree from the start."""
+    differences = _differences("signature")
+    agrees = (differences < 1 << BITS_PER_PLACE * place for place in range(SIGNATURE_PLACES))
+    return sum(each.cast("int") for each in agrees) / SIGNATURE_PLACES

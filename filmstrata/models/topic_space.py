@@ -37,7 +37,7 @@ class _Documents:
 def amplify(
     batches: Iterator[pa.RecordBatch], rarity: np.ndarray, topics: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    """This task's share of one power iteration: each used `feature` with its weight in each topic."""
+    """This task's share of one power iteration: each used `feature` with its topic weights."""
     total = np.zeros(topics.shape)
     for batch in batches:
         documents = _Documents(batch, rarity)
@@ -51,20 +51,16 @@ def amplify(
 def locate(
     batches: Iterator[pa.RecordBatch], rarity: np.ndarray, topics: np.ndarray, views: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    """Each document's `id`, its unit `vector` over the topics, and its `signatures`, one per view."""
+    """Each document's `id`, its `signatures`, one per view, and its `sides` in the first view."""
     shifts = BITS_PER_PLACE * np.arange(SIGNATURE_PLACES)[::-1]
     for batch in batches:
         documents = _Documents(batch, rarity)
         vectors = np.column_stack([documents.times(topic) for topic in topics])
-        vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), np.finfo(float).tiny)
         rankings = (np.argsort(-vectors @ view, kind="stable") for view in views)
         signatures = [(ranking[:, :SIGNATURE_PLACES] << shifts).sum(axis=1) for ranking in rankings]
+        sides = np.packbits(vectors @ views[0] > 0).view(np.int64)
         yield pa.record_batch(
-            {
-                "id": batch["id"],
-                "vector": _lists(vectors.astype(np.float32)),
-                "signatures": _lists(np.column_stack(signatures)),
-            }
+            {"id": batch["id"], "signatures": _lists(np.column_stack(signatures)), "sides": sides}
         )
 
 

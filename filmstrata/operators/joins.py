@@ -28,18 +28,22 @@ class Lookup:
     def is_empty(self) -> bool:
         return self._size_bytes == 0
 
+    def is_small(self) -> bool:
+        """Whether the table is broadcast, so that joined rows stay in the task that read them."""
+        return self._size_bytes <= _broadcast_limit(self.table.sparkSession)
+
     def join(self, rows: DataFrame, how: str = "inner", *, spread_by: Sequence[str]) -> DataFrame:
         """Join `rows` to the table. The `spread_by` columns tell the rows of one key apart."""
-        if self._size_bytes <= _broadcast_limit(rows.sparkSession):
+        if self.is_small():
             return rows.join(F.broadcast(self.table), self._keys, how)
         # A row of the table is repeated only for the salts that occur with its key, so rare keys
         # cost nothing extra and the repeated table is never larger than `rows`.
-        salted = rows.withColumn("_salt", salt(rows.sparkSession, spread_by))
+        salted = rows.withColumn("_salt", _salt(rows.sparkSession, spread_by))
         repeated = salted.select(*self._keys, "_salt").distinct().join(self.table, self._keys)
         return salted.join(repeated, [*self._keys, "_salt"], how).drop("_salt")
 
 
-def salt(spark: SparkSession, spread_by: Sequence[str]) -> Column:
+def _salt(spark: SparkSession, spread_by: Sequence[str]) -> Column:
     """A number below the shuffle partition count that is the same whenever a task is retried."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return F.pmod(F.xxhash64(*spread_by), F.lit(partitions))

@@ -1,32 +1,56 @@
-"""Strict parsing of text that must be exactly one JSON object."""
+"""Strict parsing of text that must be exactly one JSON object.
+
+Spark's JSON readers stop after the first value and accept whatever follows it. The text is
+therefore parsed as the list `[text, seal]`, where the seal holds a hash of the text: the seal is
+the second element only if the text was one complete value.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StructType
+from pyspark.sql.types import StructType
 
+from filmstrata.functions.columns import evaluated_once
+from filmstrata.schemas import BIGINT, struct
 
-def with_json_object(
-    rows: DataFrame, name: str, text: str, shape: StructType | MapType
-) -> DataFrame:
-    """Add column `name`: column `text` read as `shape`, or null unless it is one JSON object.
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "rejected",
+}
 
-    Absent keys and values of the wrong kind become null fields, and other keys are dropped.
 
-    Spark's JSON readers stop after the first value and accept whatever follows it. The text is
-    therefore parsed as `[text, hash of text]`: the hash is the second element only if the text
-    was one complete value.
+def with_json_object(rows: DataFrame, name: str, text: str, shape: StructType) -> DataFrame:
+    """Add column `name`: column `text` read as `shape`, or null unless it is one JSON object.
+
+    Absent keys and values that do not fit their field become null, and other keys are dropped.
+    The fast, typed reader cannot tell such a value from broken syntax, so the few texts that it
+    rejects are read again without types.
     """
-    seal = F.xxhash64(text)
-    wrapped = F.concat(F.lit("["), F.col(text), F.lit(","), seal.cast("string"), F.lit("]"))
-    is_whole = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
-    value = F.try_variant_get("_sealed", "$[0]", shape.simpleString())
-    return (
-        rows.withColumn("_sealed", _evaluated_once(F.try_parse_json(wrapped)))
-        .withColumn(name, _evaluated_once(F.when(is_whole, value)))
-        .drop("_sealed")
+    sealed_shape = struct(shape, _seal=BIGINT).simpleString()
+    typed = F.from_json(
+        F.concat(F.lit('{"items":'), _sealed(text), F.lit("}")),
+        f"items array<{sealed_shape}>, rejected string",
+        _STRICT,
     )
+    first, second = F.get("_typed.items", 0), F.get("_typed.items", 1)
+    fits = F.isnull("_typed.rejected") & (second["_seal"] == F.xxhash64(text))
+    untyped = _unsealed(F.try_parse_json(_sealed(text)), text, shape.simpleString())
+    value = F.when(fits, first.dropFields("_seal")).otherwise(untyped)
+    return rows.withColumn("_typed", typed).withColumn(name, evaluated_once(value)).drop("_typed")
+
+
+def with_json_members(rows: DataFrame, name: str, text: str) -> DataFrame:
+    """Add column `name`: a variant for each key, or null unless `text` is one JSON object."""
+    members = _unsealed(F.col("_parsed"), text, "map<string, variant>")
+    parsed = rows.withColumn("_parsed", F.try_parse_json(_sealed(text)))
+    return parsed.withColumn(name, evaluated_once(members)).drop("_parsed")
+
+
+def _sealed(text: str) -> Column:
+    seal = F.xxhash64(text).cast("string")
+    return F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal, F.lit("}]"))
 
 
-def _evaluated_once(value: Column) -> Column:
-    """Stop the optimizer from copying an expensive expression into every filter that uses it."""
-    return F.explode(F.array(value))
+def _unsealed(parsed: Column, text: str, data_type: str) -> Column:
+    is_whole = F.try_variant_get(parsed, "$[1]._seal", "bigint") == F.xxhash64(text)
+    return F.when(is_whole, F.try_variant_get(parsed, "$[0]", data_type))

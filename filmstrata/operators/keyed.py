@@ -25,5 +25,6 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame
 
     Every column is its own aggregate, so columns that the caller never uses are not even read.
     """
-    latest = [F.max_by(name, time).alias(name) for name in rows.columns if name not in keys]
+    others = [name for name in rows.columns if name not in keys]
+    latest = [F.expr(f"max_by(`{name}`, `{time}`) AS `{name}`") for name in others]
     return rows.where(F.col(time).isNotNull()).groupBy(*keys).agg(*latest).select(*rows.columns)

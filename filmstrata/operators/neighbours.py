@@ -21,8 +21,8 @@ def neighbours_in_order(rows: DataFrame, group: str, order: Sequence[str], reach
         )
     )
     in_range = Window.partitionBy(group, "_range").orderBy(*order)
-    at_an_end = F.lag(group, reach).over(in_range).isNull() | F.lead(group, reach).over(in_range).isNull()
-    ends = ranged.withColumn("_at_an_end", at_an_end).where("_at_an_end")
+    behind, ahead = F.lag(group, reach).over(in_range), F.lead(group, reach).over(in_range)
+    ends = ranged.withColumn("_at_an_end", behind.isNull() | ahead.isNull()).where("_at_an_end")
     across = _pairs(ends, Window.partitionBy(group).orderBy(*order), reach)
     return _pairs(ranged, in_range, reach).unionByName(across)
 

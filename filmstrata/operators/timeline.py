@@ -1,8 +1,9 @@
 """Operators on each key's history over time.
 
-A window partitioned by the key alone would hand a heavily polled key to a single task. Here every
-history is cut into one-hour slices. Rows are only ever sorted within a slice, and what one slice
-needs from the others travels as one summary row per slice.
+A window partitioned by the key alone would hand a heavily polled key to a single task. So the
+history of each `heavy` key is cut into one-hour slices. Its rows are only sorted within a slice,
+and what one slice needs from the others travels as one summary row per slice. Which keys are
+called heavy changes the plan, never the result.
 """
 
 from collections.abc import Sequence
@@ -11,131 +12,169 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from filmstrata.functions.columns import or_zero
 from filmstrata.functions.times import epoch_micros, micros, time_slice
-from filmstrata.operators.joins import salt
+from filmstrata.operators.joins import Lookup
 
 SLICE = timedelta(hours=1)
 
+# One task sorts this many rows in a blink.
+HEAVY_ROWS = 50_000
+_HEAVIEST = 10_000
+
+
+def heavy_keys(rows: DataFrame, key: str, min_rows: int = HEAVY_ROWS) -> list:
+    """The keys worth slicing. Any other has few rows, or under a ten-thousandth of all rows."""
+    counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
+    heaviest = counts.where(F.col("count") >= min_rows).orderBy(F.desc("count")).limit(_HEAVIEST)
+    return [row[key] for row in heaviest.collect()]
+
 
 def with_previous(
     probes: DataFrame,
     history: DataFrame,
     key: str,
     time: str,
-    values: Sequence[str],
     *,
+    heavy: Sequence,
     spread_by: Sequence[str],
 ) -> DataFrame:
-    """Add struct `previous`: `time` and `values` of the key's last history row strictly earlier.
+    """An as-of join: add to each probe its key's last history row that is strictly earlier.
 
-    History rows with the same key and time must be copies. `spread_by` tells apart probes that
-    share a key and time.
+    That row's columns are prefixed with `previous_`. History rows with the same key and time must
+    be copies. Probes need a key and a time, and `spread_by` tells apart those that share both.
     """
-    salted = probes.withColumn("_salt", salt(probes.sparkSession, spread_by))
-    facts = history.where(F.col(time).isNotNull()).select(key, time, *values)
-    timeline = (
-        facts.unionByName(salted.select(key, time, "_salt"), allowMissingColumns=True)
-        .groupBy(key, time, "_salt")
-        .agg(*(F.first(name).alias(name) for name in values))
-        .select(
-            key,
-            time,
-            "_salt",
-            time_slice(time, SLICE).alias("_slice"),
-            F.when(F.col("_salt").isNull(), F.struct(time, *values)).alias("_fact"),
-        )
-    )
-    # At equal times the probes sort first, so they do not see the fact stamped with them.
-    in_slice = _so_far(key, "_slice").orderBy(time, F.col("_salt").desc_nulls_last())
-    answered = timeline.withColumn("_nearby", F.last("_fact", ignorenulls=True).over(in_slice))
+    previous = (F.col(name).alias(f"previous_{name}") for name in history.columns if name != key)
+    facts = history.dropna(subset=time).select(key, time, F.struct(*previous).alias("_fact"))
+    is_heavy = _is_heavy(key, heavy)
+    light = _merge(probes.where(~is_heavy), facts.where(~is_heavy), [key], time)
+    if not heavy:
+        return light
+
+    def sliced(rows: DataFrame) -> DataFrame:
+        return rows.where(is_heavy).distinct().withColumn("_slice", time_slice(time, SLICE))
+
+    moments, facts = sliced(probes.select(key, time)), sliced(facts)
+    before = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    # Every slice opens with the last fact before it, which has no time and so sorts first.
     carried = (
-        timeline.groupBy(key, "_slice")
-        .agg(F.max("_fact").alias("_last"))
-        .withColumn("_carried", F.last("_last", ignorenulls=True).over(_earlier_slices(key)))
-    )
-    answers = (
-        answered.where(F.col("_salt").isNotNull())
-        .join(carried, [key, "_slice"])
-        .select(key, time, "_salt", F.coalesce("_nearby", "_carried").alias("previous"))
+        facts.unionByName(moments, allowMissingColumns=True)
+        .groupBy(key, "_slice")
+        .agg(F.max_by("_fact", F.when(F.col("_fact").isNotNull(), F.col(time))).alias("_fact"))
+        .withColumn("_fact", F.last("_fact", ignorenulls=True).over(before))
     )
-    return salted.join(answers, [key, time, "_salt"], "left").select(*probes.columns, "previous")
+    known = facts.unionByName(carried, allowMissingColumns=True)
+    answers = Lookup(_merge(moments, known, [key, "_slice"], time).drop("_slice"), [key, time])
+    return light.unionByName(answers.join(probes.where(is_heavy), spread_by=spread_by))
 
 
 def trailing_totals(
-    points: DataFrame, key: str, time: str, value: str, span: timedelta
+    points: DataFrame, key: str, time: str, value: str, span: timedelta, *, heavy: Sequence
 ) -> DataFrame:
     """Add `trailing_sum` and `trailing_count` of `value` over the `span` before each point.
 
     The span includes its start and excludes the point itself. `points` has one row per key and
-    time, without nulls. The span is the head of the point's own slice, the whole slices before it,
-    and the tail of the slice one span ago. Nothing is subtracted, so a huge value that has left
-    the span leaves no rounding error behind.
+    time, without nulls.
+
+    Spark adds a sliding frame up anew for every row, which is quadratic. Here the span is the head
+    of the point's own slice, the tail of the slice one span ago and the whole slices in between;
+    a light key's slices are one span wide and have none in between. Nothing is subtracted, so a
+    huge value that has left the span leaves no rounding error behind.
     """
-    slices, remainder = divmod(span, SLICE)
-    if remainder or slices < 2:
+    if span % SLICE or span < 2 * SLICE:
         raise ValueError(f"the span must be a multiple of {SLICE}, and at least twice as long")
-    placed = points.select(
-        key,
-        time,
-        value,
-        time_slice(time, SLICE).alias("_slice"),
-        F.pmod(epoch_micros(time), F.lit(micros(SLICE))).alias("_offset"),
-    )
-
-    whole_slices = Window.partitionBy(key).orderBy("_slice").rangeBetween(1 - slices, -1)
-    middles = (
-        placed.groupBy(key, "_slice")
-        .agg(F.sum(value).alias("_sum"), F.count("*").alias("_count"))
-        .select(
-            key,
-            "_slice",
-            F.sum("_sum").over(whole_slices).alias("_middle_sum"),
-            F.sum("_count").over(whole_slices).alias("_middle_count"),
-        )
+    is_heavy = _is_heavy(key, heavy)
+    width = F.when(is_heavy, micros(SLICE)).otherwise(micros(span))
+    placed = (
+        points.withColumn("_micros", epoch_micros(time))
+        .withColumn("_offset", F.pmod("_micros", width))
+        .withColumn("_slice", F.col("_micros") - F.col("_offset"))
     )
 
     in_slice = Window.partitionBy(key, "_slice")
     head = in_slice.orderBy("_offset").rangeBetween(Window.unboundedPreceding, -1)
     tail = in_slice.orderBy(F.desc("_offset")).rangeBetween(Window.unboundedPreceding, 0)
-    own, span_ago = (F.when(F.col("_shift") == shift, F.col(value)) for shift in (0, slices))
-    ends = (
-        placed.withColumn("_shift", F.explode(F.lit([0, slices])))
+    shifts = [0, micros(span)]
+    own, span_ago = (F.when(F.col("_shift") == shift, F.col(value)) for shift in shifts)
+    ends = {
+        "trailing_sum": or_zero(F.sum(own).over(head)) + or_zero(F.sum(span_ago).over(tail)),
+        "trailing_count": F.count(own).over(head) + F.count(span_ago).over(tail),
+    }
+    totals = (
+        placed.withColumn("_shift", F.explode(F.lit(shifts)))
         .withColumn("_slice", F.col("_slice") + F.col("_shift"))
-        .withColumns(
+        .withColumns(ends)
+        .where(F.col("_shift") == 0)
+    )
+    if heavy:
+        between = Window.partitionBy(key).orderBy("_slice").rangeBetween(micros(SLICE - span), -1)
+        middles = (
+            placed.where(is_heavy)
+            .groupBy(key, "_slice")
+            .agg(F.sum(value).alias("_sum"), F.count("*").alias("_count"))
+            .withColumns({name: F.sum(name).over(between) for name in ("_sum", "_count")})
+        )
+        totals = totals.join(middles, [key, "_slice"], "left").withColumns(
             {
-                "_ends_sum": _plus(F.sum(own).over(head), F.sum(span_ago).over(tail)),
-                "_ends_count": F.count(own).over(head) + F.count(span_ago).over(tail),
+                "trailing_sum": F.col("trailing_sum") + or_zero("_sum"),
+                "trailing_count": F.col("trailing_count") + or_zero("_count"),
             }
         )
-        .where(F.col("_shift") == 0)
-    )
-    return ends.join(middles, [key, "_slice"]).select(
-        key,
-        time,
-        value,
-        _plus(F.col("_ends_sum"), F.col("_middle_sum")).alias("trailing_sum"),
-        _plus(F.col("_ends_count"), F.col("_middle_count")).alias("trailing_count"),
-    )
+    return totals.select(*points.columns, "trailing_sum", "trailing_count")
 
 
-def validity_periods(points: DataFrame, key: str, time: str, tracked: Sequence[str]) -> DataFrame:
+def validity_periods(
+    points: DataFrame, key: str, time: str, tracked: Sequence[str], *, heavy: Sequence
+) -> DataFrame:
     """One row per stretch of a key's history in which the `tracked` columns stay the same.
 
     Gives `version_no` from 1, `valid_from`, `valid_to` (null for the current stretch) and
     `point_count`. `points` has one row per key and time.
     """
-    in_slice = Window.partitionBy(key, "_slice").orderBy(time)
-    changed = F.lag("_state").over(in_slice) != F.col("_state")
-    pieces = (
-        points.select(
-            key, time, time_slice(time, SLICE).alias("_slice"), F.struct(*tracked).alias("_state")
-        )
-        .withColumn("_changed", changed)
-        .withColumn("_piece", F.count_if("_changed").over(in_slice))
-        .groupBy(key, "_slice", "_piece", "_state")
-        .agg(F.min(time).alias("_start"), F.count("*").alias("_points"))
+    states = points.select(key, time, F.struct(*tracked).alias("_state"))
+    is_heavy = _is_heavy(key, heavy)
+    in_order = Window.partitionBy(key).orderBy("_piece")
+    periods = _stretches(states.where(~is_heavy), [key], time).withColumns(
+        {"version_no": F.col("_piece") + 1, "valid_to": F.lead("valid_from").over(in_order)}
+    )
+    if heavy:
+        sliced = states.where(is_heavy).withColumn("_slice", time_slice(time, SLICE))
+        stitched = _stitch(_stretches(sliced, [key, "_slice"], time), key)
+        periods = periods.drop("_piece").unionByName(stitched)
+    return periods.select(key, "version_no", "_state.*", "valid_from", "valid_to", "point_count")
+
+
+def _is_heavy(key: str, heavy: Sequence) -> Column:
+    return F.col(key).isin(list(heavy))
+
+
+def _merge(probes: DataFrame, facts: DataFrame, groups: Sequence[str], time: str) -> DataFrame:
+    """Sort probes and facts into one order, in which each probe takes the last fact before it."""
+    # At equal times the probes go first, so they do not see the fact stamped with them.
+    in_order = Window.partitionBy(*groups).orderBy(time, F.desc_nulls_last("_is_probe"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        probes.withColumn("_is_probe", F.lit(True))
+        .unionByName(facts, allowMissingColumns=True)
+        .withColumn("_fact", F.last("_fact", ignorenulls=True).over(so_far))
+        .where("_is_probe")
+        .select(*probes.columns, "_fact.*")
     )
 
+
+def _stretches(states: DataFrame, groups: Sequence[str], time: str) -> DataFrame:
+    """The stretches of equal `_state` within each group, numbered from 0 as `_piece`."""
+    in_order = Window.partitionBy(*groups).orderBy(time)
+    return (
+        states.withColumn("_changed", F.lag("_state").over(in_order) != F.col("_state"))
+        .withColumn("_piece", F.count_if("_changed").over(in_order))
+        .groupBy(*groups, "_piece", "_state")
+        .agg(F.min(time).alias("valid_from"), F.count("*").alias("point_count"))
+    )
+
+
+def _stitch(pieces: DataFrame, key: str) -> DataFrame:
+    """Number the stretches of all slices through, joining those that run across a cut."""
     by_slice = Window.partitionBy(key).orderBy("_slice")
     opens_period = ~F.lag("_closing").over(by_slice).eqNullSafe(F.col("_opening"))
     numbering = (
@@ -150,7 +189,6 @@ def validity_periods(points: DataFrame, key: str, time: str, tracked: Sequence[s
             key, "_slice", (F.sum("_started").over(by_slice) - F.col("_changes")).alias("_base")
         )
     )
-
     # Each piece also reports its start to the period before it, which learns its end that way.
     own = F.col("_back") == 0
     return (
@@ -161,21 +199,8 @@ def validity_periods(points: DataFrame, key: str, time: str, tracked: Sequence[s
         .groupBy(key, "version_no")
         .agg(
             F.first(F.when(own, F.col("_state")), ignorenulls=True).alias("_state"),
-            F.min(F.when(own, F.col("_start"))).alias("valid_from"),
-            F.min(F.when(~own, F.col("_start"))).alias("valid_to"),
-            F.sum(F.when(own, F.col("_points"))).alias("point_count"),
+            F.min(F.when(own, F.col("valid_from"))).alias("valid_from"),
+            F.min(F.when(~own, F.col("valid_from"))).alias("valid_to"),
+            F.sum(F.when(own, F.col("point_count"))).alias("point_count"),
         )
-        .select(key, "version_no", "_state.*", "valid_from", "valid_to", "point_count")
     )
-
-
-def _so_far(*partition: str):
-    return Window.partitionBy(*partition).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def _earlier_slices(key: str):
-    return Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _plus(first: Column, second: Column) -> Column:
-    return F.coalesce(first, F.lit(0)) + F.coalesce(second, F.lit(0))

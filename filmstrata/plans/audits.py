@@ -11,14 +11,16 @@ from filmstrata.functions.columns import named, or_zero
 from filmstrata.functions.gates import has_enough_votes, is_stamped
 from filmstrata.functions.genres import genre_mentions
 from filmstrata.functions.scores import audience_score
-from filmstrata.functions.times import day_of, epoch_micros
+from filmstrata.functions.times import day_of, epoch_micros, in_zone
 from filmstrata.operators.bounded import calendar_between
 from filmstrata.plans.cleaning import first_in_file, with_parsed_stamp
 from filmstrata.plans.snapshots import distinct_snapshots
 from filmstrata.rules import SCHEDULE_LOCAL_HOUR, SCHEDULE_WEEKDAYS, SCHEDULE_ZONE, UNKNOWN_GENRE
+from filmstrata.sources.workspace import materialize
 
 MAX_NULL_SHARE = 0.05
 
+_CELL = ("column_name", "text", "real", "whole")
 _FIGURES = ("popularity", "vote_average", "vote_count")
 
 
@@ -27,7 +29,8 @@ def column_profile(table: DataFrame, max_null_share: float = MAX_NULL_SHARE) ->
 
     Equal values are counted before the shuffle, so a value that fills the table costs little.
     """
-    cells = table.select(F.stack(F.lit(len(table.columns)), *_cells(table)).alias(*_CELL))
+    parts = [part for field in table.schema for part in _cell(field)]
+    cells = table.select(F.stack(F.lit(len(table.columns)), *parts).alias(*_CELL))
     values = cells.groupBy(*_CELL).count()
     # Every column gets its row even if the table is empty.
     names = table.sparkSession.range(1).select(F.explode(F.lit(table.columns)).alias("column_name"))
@@ -48,36 +51,27 @@ def column_profile(table: DataFrame, max_null_share: float = MAX_NULL_SHARE) ->
     return profile.select("*", *named(null_share=null_share, passes=null_share <= max_null_share))
 
 
-_CELL = ("column_name", "text", "real", "whole")
-
-
-def _cells(table: DataFrame) -> list[Column]:
-    return [part for field in table.schema for part in _cell(field)]
-
-
 def _cell(field: StructField) -> list[Column]:
-    """A column's name and its value in the slot for its kind, so that nothing is printed as text."""
-    value = F.col(field.name)
-    slot, content = {
-        schemas.STRING: ("text", value),
-        schemas.DOUBLE: ("real", value),
-        schemas.TIMESTAMP: ("whole", epoch_micros(value)),
-        schemas.DATE: ("whole", F.unix_date(value)),
-    }.get(field.dataType, ("whole", value))
-    slots = {"text": "string", "real": "double", "whole": "bigint"}
-    filled = ((content if name == slot else F.lit(None)).cast(kind) for name, kind in slots.items())
-    return [F.lit(field.name), *filled]
+    """A column's name, and its value in the slot for its kind, which spares printing it as text."""
+    value, absent = F.col(field.name), F.lit(None)
+    if field.dataType == schemas.STRING:
+        return [F.lit(field.name), value, absent, absent]
+    if field.dataType == schemas.DOUBLE:
+        return [F.lit(field.name), absent, value, absent]
+    if field.dataType in (schemas.DATE, schemas.TIMESTAMP):
+        value = epoch_micros(value.cast(schemas.TIMESTAMP))
+    return [F.lit(field.name), absent, absent, value.cast("bigint")]
 
 
 def rule_violations(silver: DataFrame, genre_names: Mapping[int, str]) -> DataFrame:
     """How many rows and movies break each rule that the load should have enforced."""
-    known = F.lit(["", UNKNOWN_GENRE, *genre_names.values()])
+    known = ["", UNKNOWN_GENRE, *genre_names.values()]
     row_rules = {
         "few_votes": ~has_enough_votes(),
         "no_stamp": ~is_stamped(),
         "wrong_date": ~F.col("ingestion_date").eqNullSafe(day_of()),
         "wrong_audience_score": ~F.col("audience_score").eqNullSafe(audience_score()),
-        "foreign_genre": F.array_size(F.array_except(genre_mentions(), known)) > 0,
+        "foreign_genre": F.exists(genre_mentions(), lambda genre: ~genre.isin(known)),
     }
     rules = [*row_rules, "replayed"]
     by_snapshot = silver.groupBy("id", "ingestion_timestamp").agg(
@@ -132,22 +126,23 @@ def reconcile_files(records: DataFrame, silver: DataFrame) -> DataFrame:
 def scheduled_days(silver: DataFrame) -> DataFrame:
     """Every day on which the fetcher was due, and whether a run arrived within the due hour."""
     stamp = F.col("ingestion_timestamp")
-    local = F.convert_timezone(F.lit("UTC"), F.lit(SCHEDULE_ZONE), stamp)
+    local = in_zone(stamp, SCHEDULE_ZONE)
     on_time = F.when(F.hour(local) == SCHEDULE_LOCAL_HOUR, stamp)
     is_due = F.weekday("local_date").isin(*SCHEDULE_WEEKDAYS)
-    stamped = silver.where(is_stamped())
-
-    runs = stamped.select(stamp).distinct().withColumn("local_date", day_of(local))
-    run_counts = runs.groupBy("local_date").agg(
-        *named(run_count=F.count("*"), on_time_runs=F.count(on_time), first_on_time=F.min(on_time))
-    )
-    movie_counts = (
-        stamped.groupBy(day_of(local).alias("local_date"))
-        .agg(F.count_distinct("id").alias("movie_count"))
-        .where(is_due)
+    dated = silver.where(is_stamped()).withColumn("local_date", day_of(local))
+
+    runs = dated.select("local_date", stamp).distinct().groupBy("local_date")
+    run_counts = materialize(
+        runs.agg(
+            F.count("*").alias("run_count"),
+            F.count(on_time).alias("on_time_runs"),
+            F.min(on_time).alias("first_on_time"),
+        )
     )
+    due_days = dated.where(is_due).groupBy("local_date")
+    movie_counts = due_days.agg(F.count_distinct("id").alias("movie_count"))
     return (
-        calendar_between(runs, "local_date")
+        calendar_between(run_counts, "local_date")
         .where(is_due)
         .join(run_counts.join(movie_counts, "local_date"), "local_date", "left")
         .fillna(0)

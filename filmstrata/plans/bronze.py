@@ -2,12 +2,12 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StructType, VariantType
+from pyspark.sql.types import StructType
 
 from filmstrata import schemas
 from filmstrata.functions.columns import looked_up, named
 from filmstrata.operators.joins import Lookup
-from filmstrata.operators.json_objects import with_json_object
+from filmstrata.operators.json_objects import with_json_members, with_json_object
 
 _LAST_WHITE_SPACE = 0x3000
 _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(_LAST_WHITE_SPACE + 1))))
@@ -15,20 +15,24 @@ _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(_LAST_WHITE_SPACE + 1)
 # The cheapest shape to parse a line as, when all that matters is whether it is an object.
 _ANY_OBJECT = schemas.pick(schemas.BRONZE_RECORD, "id")
 
-# A JSON value's type, by its first character. All other values are numbers.
-_JSON_TYPES = {'"': "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object", "n": "null"}
+# What JSON calls the types that Spark finds in it. All other types are numbers.
+_JSON_TYPES = {
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "ARRAY": "array",
+    "OBJECT": "object",
+    "VOID": "null",
+}
 
 
-def parse_lines(lines: DataFrame, shape: StructType | MapType = schemas.BRONZE_RECORD) -> DataFrame:
-    """The lines that are not blank, each with its `record`, which is null for a bad line.
+def parse_lines(lines: DataFrame, shape: StructType = schemas.BRONZE_RECORD) -> DataFrame:
+    """Add each line's `record`. It is null if the line is blank, or if it `is_bad`.
 
     Padding and one trailing comma are tolerated. What remains must be exactly one JSON object.
     """
-    trimmed = F.btrim("line_text", F.lit(_WHITE_SPACE))
-    text = F.col("_text")
-    without_comma = F.when(text.endswith(","), F.left(text, F.length(text) - 1)).otherwise(text)
-    filled = lines.withColumn("_text", trimmed).where(text != "").withColumn("_text", without_comma)
-    return with_json_object(filled, "record", "_text", shape).drop("_text")
+    parsed = with_json_object(lines.withColumn("_text", _json_text()), "record", "_text", shape)
+    is_bad = F.col("_text").isNotNull() & F.isnull("record")
+    return parsed.withColumn("is_bad", is_bad).drop("_text")
 
 
 def failed_files(lines: DataFrame) -> Lookup:
@@ -36,20 +40,20 @@ def failed_files(lines: DataFrame) -> Lookup:
     counts = (
         parse_lines(lines, _ANY_OBJECT)
         .groupBy("source_file")
-        .agg(*named(bad_lines=F.count_if(F.isnull("record")), good_lines=F.count("record")))
+        .agg(*named(bad_lines=F.count_if("is_bad"), good_lines=F.count("record")))
     )
     return Lookup(counts.where(F.col("bad_lines") > 0), ["source_file"])
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
     """The lines that make their file fail."""
-    return parse_lines(lines, _ANY_OBJECT).where(F.isnull("record")).drop("record")
+    return parse_lines(lines, _ANY_OBJECT).where("is_bad").select(*lines.columns)
 
 
 def readable_records(lines: DataFrame, failed: Lookup) -> DataFrame:
     """The typed records of all files but the `failed` ones, which cannot be trusted in part."""
-    sound = failed.join(lines, "left_anti", spread_by=["line_no"])
-    return parse_lines(sound).select("source_file", "line_no", "record.*")
+    parsed = parse_lines(failed.join(lines, "left_anti", spread_by=["line_no"]))
+    return parsed.where(F.col("record").isNotNull()).select("source_file", "line_no", "record.*")
 
 
 def schema_drift(lines: DataFrame) -> DataFrame:
@@ -58,20 +62,20 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     An expected key that a record lacks is counted under the type `absent`. Records are first
     reduced to the few layouts of each file, and only those are taken apart key by key.
     """
-    records = parse_lines(lines, MapType(schemas.STRING, VariantType()))
     layouts = (
-        records.where(F.col("record").isNotNull())
+        with_json_members(lines.withColumn("_text", _json_text()), "members", "_text")
+        .where(F.col("members").isNotNull())
         .groupBy(
             "source_file",
-            F.map_keys("record").alias("field_name"),
-            F.transform(F.map_values("record"), _json_type).alias("json_type"),
+            F.map_keys("members").alias("keys"),
+            F.transform(F.map_values("members"), _json_type).alias("json_type"),
         )
         .count()
     )
     expected = schemas.BRONZE_RECORD.names
-    with_absent = layouts.withColumn("field_name", F.array_union("field_name", F.lit(expected)))
     return (
-        with_absent.select("source_file", "count", F.inline(F.arrays_zip("field_name", "json_type")))
+        layouts.withColumn("field_name", F.array_union("keys", F.lit(expected)))
+        .select("source_file", "count", F.inline(F.arrays_zip("field_name", "json_type")))
         .fillna({"json_type": "absent"})
         .groupBy("field_name", "json_type")
         .agg(*named(record_count=F.sum("count"), file_count=F.count_distinct("source_file")))
@@ -79,6 +83,15 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     )
 
 
+def _json_text() -> Column:
+    """A line without its padding and one trailing comma; null if it is blank."""
+    line = F.col("line_text")
+    trimmed = F.btrim(line, F.lit(_WHITE_SPACE))
+    # Trimming walks through the whole line, so the usual line that needs none is spared it.
+    is_bare = line.startswith("{") & line.endswith("}")
+    return F.when(is_bare, line).when(trimmed != "", F.regexp_replace(trimmed, r",\z", ""))
+
+
 def _json_type(value: Column) -> Column:
-    initial = F.substring(F.coalesce(F.to_json(value), F.lit("null")), 1, 1)
-    return F.coalesce(looked_up(initial, _JSON_TYPES, "string"), F.lit("number"))
+    spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
+    return F.coalesce(looked_up(spark_type, _JSON_TYPES, "string"), F.lit("number"))

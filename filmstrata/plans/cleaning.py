@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata import schemas
-from filmstrata.functions.columns import named
+from filmstrata.functions.columns import evaluated_once, named
 from filmstrata.functions.gates import is_stamped, passes_gate
 from filmstrata.functions.genres import genres_text
 from filmstrata.functions.scores import audience_score
@@ -17,7 +17,7 @@ from filmstrata.plans.bronze import parse_lines
 
 def with_parsed_stamp(records: DataFrame) -> DataFrame:
     """Bronze records with `ingestion_timestamp` read as UTC; null where it is unreadable."""
-    return records.withColumn("ingestion_timestamp", parse_stamp())
+    return records.withColumn("ingestion_timestamp", evaluated_once(parse_stamp()))
 
 
 def first_in_file(records: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def first_in_file(records: DataFrame) -> DataFrame:
 
     The gate comes first, so a record that fails does not displace a later one that passes.
     """
-    return first_per_key(records.where(passes_gate()), ["source_file", "id"], ["line_no"])
+    return first_per_key(records.where(passes_gate()), ["id", "source_file"], ["line_no"])
 
 
 def first_in_run(stamped_records: DataFrame) -> DataFrame:
@@ -42,7 +42,8 @@ def as_silver(stamped_records: DataFrame, genre_names: Mapping[int, str]) -> Dat
         "audience_score": audience_score(),
         "ingestion_date": day_of(),
     }
-    return stamped_records.withColumns(derived).select(*schemas.SILVER.names, *schemas.LINEAGE.names)
+    columns = schemas.SILVER.names + schemas.LINEAGE.names
+    return stamped_records.withColumns(derived).select(*columns)
 
 
 def screen_lines(lines: DataFrame) -> DataFrame:
@@ -51,24 +52,20 @@ def screen_lines(lines: DataFrame) -> DataFrame:
     Gives `first_in_file` of their records. Everything else in a file is folded into one more row,
     which has a null `id` and tells in `has_bad_line` whether the file must be rejected.
     """
-    is_bad = F.isnull("record").alias("_is_bad")
-    records = parse_lines(lines).select(*schemas.LINEAGE.names, "record.*", is_bad)
+    records = parse_lines(lines).select(*schemas.LINEAGE.names, "record.*", "is_bad")
     candidates = records.withColumn("id", F.when(passes_gate(), F.col("id")))
     screened = first_per_key(
-        candidates, ["source_file", "id"], ["line_no"], has_bad_line=F.bool_or("_is_bad")
+        candidates, ["id", "source_file"], ["line_no"], has_bad_line=F.bool_or("is_bad")
     )
-    return screened.drop("_is_bad")
+    return screened.drop("is_bad")
 
 
-def file_outcomes(screened: DataFrame, files: DataFrame) -> DataFrame:
-    """The `status` and `records_processed` of each of `files`, given their screened lines."""
-    totals = screened.groupBy("source_file").agg(
-        *named(failed=F.bool_or("has_bad_line"), survivors=F.count("id"))
-    )
-    status = (
-        F.when(F.col("failed"), "failed").when(F.col("survivors") > 0, "loaded").otherwise("empty")
-    )
-    processed = F.when(status == "loaded", F.col("survivors")).otherwise(0)
-    return files.join(totals, "source_file", "left").select(
-        "source_file", *named(status=status, records_processed=processed)
+def file_outcomes(screened: DataFrame) -> DataFrame:
+    """The `status` and `records_processed` of each file, given its screened lines."""
+    failed, survivors = F.bool_or("has_bad_line"), F.count("id")
+    return screened.groupBy("source_file").agg(
+        *named(
+            status=F.when(failed, "failed").when(survivors > 0, "loaded").otherwise("empty"),
+            records_processed=F.when(failed, 0).otherwise(survivors),
+        )
     )

@@ -34,7 +34,7 @@ def film_clusters(movies: DataFrame) -> DataFrame:
         .withColumn("cluster_id", F.coalesce("cluster_id", "id"))
     )
     sized = Lookup(sizes, ["cluster_id"]).join(members, "left", spread_by=["id"])
-    return sized.select("id", "cluster_id", F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"))
+    return sized.select("id", "cluster_id", "cluster_size").fillna({"cluster_size": 1})
 
 
 def _fingerprints() -> Column:

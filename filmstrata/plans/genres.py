@@ -6,6 +6,7 @@ windows and lists grow with the calendar and not with the data.
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from filmstrata.functions.columns import mean_parts, merged_mean, named
 from filmstrata.functions.genres import distinct_genres, named_genres
@@ -13,12 +14,16 @@ from filmstrata.functions.times import week_of
 from filmstrata.operators.keyed import latest_per_key
 from filmstrata.plans.gold import MIN_TREND_DAYS, genre_daily_means, genre_days
 from filmstrata.rules import WINDOW_DAYS
+from filmstrata.schemas import DATE, DOUBLE, struct
 from filmstrata.sources.workspace import materialize
 
 LEVEL_WEIGHT = 0.3
 GROWTH_WEIGHT = 0.1
 
 _WEEK_DAYS = 7
+_SMOOTHED_DAYS = ArrayType(
+    struct(ingestion_date=DATE, observed=DOUBLE, smoothed=DOUBLE, growth=DOUBLE)
+)
 
 
 def daily_series(snapshots: DataFrame) -> DataFrame:
@@ -90,18 +95,14 @@ def smoothed_popularity(
     )
     first_day = F.get("days", 0)
     start = F.array(state(first_day, F.try_element_at("means", first_day), F.lit(0.0)))
-    states = F.aggregate(
-        F.array_remove("days", first_day),
-        start.cast("array<struct<ingestion_date date, observed double, smoothed double, growth double>>"),
-        advance,
-    )
+    states = F.aggregate(F.array_remove("days", first_day), start.cast(_SMOOTHED_DAYS), advance)
     return series.select("genre", F.inline(states)).withColumn(
         "week_ahead", F.col("smoothed") + _WEEK_DAYS * F.col("growth")
     )
 
 
 def weekly_share(snapshots: DataFrame) -> DataFrame:
-    """Each genre's share of the movies listed in a week, its rank, and its share the week before."""
+    """Each genre's share of a week's movies, its rank, and its share the week before."""
     listed = latest_per_key(
         snapshots.withColumn("week_start", week_of()), ["week_start", "id"], "ingestion_timestamp"
     )
@@ -113,12 +114,13 @@ def weekly_share(snapshots: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("movie_count"))
     )
     in_week = Window.partitionBy("week_start")
+    largest_first = in_week.orderBy(F.desc("movie_count"))
     by_week = Window.partitionBy("genre").orderBy(F.unix_date("week_start"))
     week_before = by_week.rangeBetween(-_WEEK_DAYS, -_WEEK_DAYS)
     return (
         counts.withColumn("share", F.col("movie_count") / F.max("movie_count").over(in_week))
         .where(F.col("genre").isNotNull())
-        .withColumn("week_rank", F.rank().over(in_week.orderBy(F.desc("movie_count"))).cast("bigint"))
+        .withColumn("week_rank", F.rank().over(largest_first).cast("bigint"))
         .withColumn("previous_share", F.max("share").over(week_before))
     )
 

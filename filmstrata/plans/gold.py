@@ -83,7 +83,7 @@ def catalog_means(movies: DataFrame) -> DataFrame:
 
 
 def with_catalog_means(movies: DataFrame) -> DataFrame:
-    """Add the two `catalog_means` to every movie, through a scalar subquery."""
+    """Add the two `catalog_means` to every movie by a scalar subquery. Reads `movies` twice."""
     means = catalog_means(movies).select(F.struct("*")).scalar()
     return movies.withColumn("_means", means).select(*movies.columns, "_means.*")
 

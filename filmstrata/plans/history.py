@@ -9,7 +9,7 @@ from filmstrata import schemas
 from filmstrata.functions.columns import named
 from filmstrata.functions.gates import is_stamped
 from filmstrata.functions.times import day_of, epoch_micros, micros
-from filmstrata.operators.timeline import trailing_totals, validity_periods, with_previous
+from filmstrata.operators import timeline
 from filmstrata.plans.cleaning import with_parsed_stamp
 from filmstrata.plans.gold import MIN_TREND_DAYS
 from filmstrata.plans.snapshots import distinct_snapshots
@@ -49,8 +49,9 @@ def spikes(
     """Snapshots whose popularity is more than `factor` times the movie's own recent mean."""
     points = distinct_snapshots(silver.where(F.col("popularity").isNotNull()), "popularity")
     popularity, baseline = F.col("popularity"), F.col("baseline")
+    heavy = timeline.heavy_keys(silver, "id")
     return (
-        trailing_totals(points, "id", _STAMP, "popularity", look_back)
+        timeline.trailing_totals(points, "id", _STAMP, "popularity", look_back, heavy=heavy)
         .where(F.col("trailing_count") >= min_snapshots)
         .select(
             *points.columns,
@@ -65,7 +66,8 @@ def spikes(
 def attribute_periods(silver: DataFrame) -> DataFrame:
     """The periods in which each movie's title and genres stayed the same."""
     tracked = ("title", "genres")
-    periods = validity_periods(distinct_snapshots(silver, *tracked), "id", _STAMP, tracked)
+    points, heavy = distinct_snapshots(silver, *tracked), timeline.heavy_keys(silver, "id")
+    periods = timeline.validity_periods(points, "id", _STAMP, tracked, heavy=heavy)
     return periods.withColumnRenamed("point_count", "snapshot_count")
 
 
@@ -77,14 +79,17 @@ def changes_since_last_snapshot(records: DataFrame, silver: DataFrame) -> DataFr
         .where(F.col("id").isNotNull() & is_stamped())
         .select(*lineage, "id", _STAMP, *figures)
     )
-    return with_previous(incoming, silver, "id", _STAMP, figures, spread_by=lineage).select(
+    known = silver.select("id", _STAMP, *figures)
+    heavy = timeline.heavy_keys(records.select("id").union(silver.select("id")), "id")
+    compared = timeline.with_previous(incoming, known, "id", _STAMP, heavy=heavy, spread_by=lineage)
+    return compared.select(
         *lineage,
         "id",
         _STAMP,
         *named(
-            previous_timestamp=f"previous.{_STAMP}",
-            previous_popularity="previous.popularity",
-            popularity_change=F.col("popularity") - F.col("previous.popularity"),
-            new_votes=F.col("vote_count") - F.col("previous.vote_count"),
+            previous_timestamp=f"previous_{_STAMP}",
+            previous_popularity="previous_popularity",
+            popularity_change=F.col("popularity") - F.col("previous_popularity"),
+            new_votes=F.col("vote_count") - F.col("previous_vote_count"),
         ),
     )

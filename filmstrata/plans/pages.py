@@ -30,20 +30,15 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 
 def assemble_runs(parsed_pages: DataFrame) -> DataFrame:
-    """One row per run with its outcome, and its Bronze `records` if all its pages are good.
+    """One row per run with its outcome and its `pages`, each a list of movies.
 
     A run has one slot per page, so it stays small however often a response was stored.
     """
-
-    def of_page(number: int, value: Column) -> Column:
-        return F.first(F.when(F.col("page_no") == number, value), ignorenulls=True)
-
-    records = F.transform("movies", _bronze_record)
-    slots = parsed_pages.withColumn("records", records).groupBy("run_at").agg(
-        *(of_page(number, F.array_size("movies")).alias(f"size_{number}") for number in _PAGE_NUMBERS),
-        F.concat(*(of_page(number, F.col("records")) for number in _PAGE_NUMBERS)).alias("records"),
-    )
     sizes = {number: F.col(f"size_{number}") for number in _PAGE_NUMBERS}
+    slots = parsed_pages.groupBy("run_at").agg(
+        *(_of_page(number, F.array_size("movies")).alias(f"size_{number}") for number in sizes),
+        F.array(*(_of_page(number, F.col("movies")) for number in sizes)).alias("pages"),
+    )
     first_bad_page = F.coalesce(*(F.when(size.isNull(), number) for number, size in sizes.items()))
     succeeded = first_bad_page.isNull()
     return slots.select(
@@ -55,21 +50,22 @@ def assemble_runs(parsed_pages: DataFrame) -> DataFrame:
             record_count=or_zero(sum(sizes.values())).cast("bigint"),
             output_folder=F.when(succeeded, dated_folder(day_of("run_at"))),
         ),
-        "records",
+        "pages",
     )
 
 
 def run_summary(pages: DataFrame) -> DataFrame:
     """How far every run got, how many records it yields and in which folder they belong."""
-    return assemble_runs(parse_pages(pages)).drop("records")
+    return assemble_runs(parse_pages(pages)).drop("pages")
 
 
 def run_files(runs: DataFrame) -> DataFrame:
-    """Replace each run's `records` by the `name` and NDJSON `text` of its file, null if it failed."""
-    time = F.translate(iso_text("run_at"), ":.", "-_")
+    """Replace each run's `pages` by the `name` and NDJSON `text` of its file, null if it failed."""
+    time = F.translate("_stamp", ":.", "-_")
     name = F.concat("output_folder", F.lit("/data_"), time, F.lit(LISTING_SUFFIX))
-    lines = F.transform("records", lambda record: F.to_json(record, {"ignoreNullFields": "false"}))
-    return runs.withColumns({"name": name, "text": F.array_join(lines, "\n")}).drop("records")
+    text = F.array_join(F.flatten(F.transform("pages", _bronze_lines)), "\n")
+    stamped = runs.withColumn("_stamp", iso_text("run_at"))
+    return stamped.withColumns({"name": name, "text": text}).drop("pages", "_stamp")
 
 
 def with_movie_counts(runs: DataFrame) -> DataFrame:
@@ -80,13 +76,19 @@ def with_movie_counts(runs: DataFrame) -> DataFrame:
         "movie_count": F.array_size(F.array_distinct(ids)).cast("bigint"),
         "repeated_movies": F.array_size(F.array_distinct(repeats)).cast("bigint"),
     }
-    sorted_ids = F.sort_array(F.array_compact(F.col("records.id")))
+    sorted_ids = F.sort_array(F.array_compact(F.flatten("pages")["id"]))
     return runs.withColumn("_ids", sorted_ids).withColumns(counts).drop("_ids")
 
 
-def _bronze_record(movie: Column) -> Column:
-    return F.struct(
-        *(movie[name].alias(name) for name in schemas.MOVIE.names),
-        F.col("page_no").alias("source_page"),
-        F.concat(iso_text("run_at"), F.lit("+00:00")).alias("ingestion_timestamp"),
-    )
+def _of_page(number: int, value: Column) -> Column:
+    return F.first(F.when(F.col("page_no") == number, value), ignorenulls=True)
+
+
+def _bronze_lines(movies: Column, page_index: Column) -> Column:
+    def line(movie: Column) -> Column:
+        record = movie.withField("source_page", page_index + 1).withField(
+            "ingestion_timestamp", F.concat("_stamp", F.lit("+00:00"))
+        )
+        return F.to_json(record, {"ignoreNullFields": "false"})
+
+    return F.transform(movies, line)

@@ -48,9 +48,13 @@ def best_in_each_genre(movies: DataFrame, count: int = 10) -> DataFrame:
 def shortlist(recent: DataFrame) -> DataFrame:
     """Movies that are safe to promote: in a genre that is growing, and not overexposed."""
     growing = genre_endpoints(recent).where(F.col("last_mean") > F.col("first_mean"))
-    safe = with_catalog_means(latest_movies(recent)).where(is_measured() & ~is_overexposed())
-    candidates = safe.withColumn("score", movie_score()).withColumn(
-        "genre", F.explode(distinct_genres())
+    columns = ("id", "title", "genres", "popularity", "vote_average", "vote_count")
+    movies = materialize(latest_movies(recent).select(*columns))
+    candidates = (
+        with_catalog_means(movies)
+        .where(is_measured() & ~is_overexposed())
+        .withColumn("score", movie_score())
+        .withColumn("genre", F.explode(distinct_genres()))
     )
     return (
         Lookup(growing.select("genre"), ["genre"])
@@ -104,7 +108,7 @@ def exposure_quadrants(movies: DataFrame) -> DataFrame:
     """How each genre's movies lie around the catalog's mean popularity and mean rating."""
     popular, poor, measured = is_popular(), is_poorly_rated(), is_measured()
     return (
-        with_catalog_means(movies)
+        with_catalog_means(materialize(movies.select("genres", "popularity", "vote_average")))
         .withColumn("genre", F.explode(distinct_genres()))
         .groupBy("genre")
         .agg(

@@ -5,12 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from filmstrata.jobs.end_to_end import run_lake
-from filmstrata.jobs.gold_refresh import export_feeds, refresh_gold
+from filmstrata.jobs.gold_refresh import export_feeds
 from filmstrata.plans import dashboard, gold
 from filmstrata.queries import inputs
 from filmstrata.queries.inputs import AS_OF
+from filmstrata.schemas import SILVER
 from filmstrata.sources.catalog import SILVER_TABLE
-from filmstrata.sources.dataset import read_genre_names, read_table
+from filmstrata.sources.dataset import read_genre_names, read_table, table_path
 from filmstrata.sources.gold_tables import (
     GENRE_PERFORMANCE,
     GENRE_TREND,
@@ -19,6 +20,7 @@ from filmstrata.sources.gold_tables import (
     OVEREXPOSED_MOVIES,
 )
 from filmstrata.sources.lake import Lake
+from filmstrata.sources.workspace import materialize
 
 
 def gold_genre_performance(
@@ -39,7 +41,8 @@ def gold_overexposed_movies(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Publish the movies that are more popular, yet worse rated, than the average."""
-    movies = inputs.current_movies(spark, data_dir, as_of)
+    columns = GOLD_SCHEMAS[OVEREXPOSED_MOVIES].names
+    movies = materialize(inputs.current_movies(spark, data_dir, as_of).select(*columns))
     return _published(OVEREXPOSED_MOVIES, gold.overexposed_movies(movies))
 
 
@@ -62,11 +65,10 @@ def lake_end_to_end(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 
 
 def catalog_describe(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Deploy Silver and Gold, and list their columns as the catalog knows them."""
-    lake = inputs.lake_with_silver(spark, data_dir)
-    lake.catalog.sync_silver(lake.silver)
-    refresh_gold(lake.silver, lake.gold, as_of)
-    return lake.catalog.describe([SILVER_TABLE, *GOLD_SCHEMAS])
+    """Register Silver, publish Gold, and list their columns as the catalog knows them."""
+    catalog = inputs.lake_with_gold(spark, data_dir, as_of).catalog
+    catalog.register(SILVER_TABLE, table_path(data_dir, "silver_movies"), SILVER)
+    return catalog.describe([SILVER_TABLE, *GOLD_SCHEMAS])
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

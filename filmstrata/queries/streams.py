@@ -27,7 +27,8 @@ def silver_load_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each Bronze file once its notice arrives, and report what became of every key."""
     lake, events = Lake.scratch(spark), stream_table(spark, data_dir, "file_events")
     bronze = BronzeLines(read_table(spark, data_dir, "bronze_lines"))
-    runner, names = StreamRunner(lake.checkpoint_path("arrivals")), read_genre_names(spark, data_dir)
+    runner = StreamRunner(lake.checkpoint_path("arrivals"))
+    names = read_genre_names(spark, data_dir)
     return loads.load_announced_files(events, bronze, lake, runner, names)
 
 

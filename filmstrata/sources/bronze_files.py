@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filmstrata.operators.bounded import collect_at_most
@@ -12,8 +12,8 @@ from filmstrata.rules import LISTING_PREFIX, LISTING_SUFFIX
 from filmstrata.schemas import BRONZE_LINES, BRONZE_RECORD, pick
 from filmstrata.sources import task_files
 from filmstrata.sources.files import Files
-from filmstrata.sources.table import empty_frame
-from filmstrata.sources.workspace import unique_name, write_new
+from filmstrata.sources.parquet import empty_frame, write_new
+from filmstrata.sources.workspace import unique_name
 
 WHOLE_FILE_BYTES = 8 << 20
 
@@ -42,7 +42,7 @@ class BronzeLines:
         return self._lines.select("source_file").distinct()
 
     def lines(self, names: DataFrame | None = None) -> DataFrame:
-        return self._lines if names is None else _only(self._lines, names)
+        return self._lines if names is None else _only(self._lines, _wanted(names))
 
 
 class BronzeFolder:
@@ -93,12 +93,16 @@ class BronzeFolder:
         return reader.options(**_LISTING_OPTIONS).load(self.folder).select(self._source_file())
 
     def lines(self, names: DataFrame | None = None) -> DataFrame:
-        wanted = [self.folder] if names is None else self._folders_of(names)
-        folders = [folder for folder in wanted if self._files.exists(folder)]
+        if names is None:
+            return self._lines_in([self.folder])
+        wanted = _wanted(names)
+        return _only(self._lines_in(self._folders_of(wanted.table)), wanted)
+
+    def _lines_in(self, folders: Sequence[str]) -> DataFrame:
+        folders = [folder for folder in folders if self._files.exists(folder)]
         if not folders:
             return empty_frame(self._spark, BRONZE_LINES)
-        lines = self._small_file_lines(folders).unionByName(self._large_file_lines(folders))
-        return lines if names is None else _only(lines, names)
+        return self._small_file_lines(folders).unionByName(self._large_file_lines(folders))
 
     def _folders_of(self, names: DataFrame) -> list[str]:
         """The day folders that hold the named files, so that the rest of Bronze is not read."""
@@ -113,10 +117,10 @@ class BronzeFolder:
 
     def _small_file_lines(self, folders: Sequence[str]) -> DataFrame:
         """Files read whole, whose lines are numbered without a shuffle."""
-        files = self._reader().text(list(folders), wholetext=True)
-        text = F.regexp_replace("value", r"^\uFEFF|\n\z", "")
+        files = self._reader().format("binaryFile").load(list(folders))
+        text = F.regexp_replace(F.col("content").cast("string"), r"\A\uFEFF|\n\z", "")
         return (
-            files.where(F.col("_metadata.file_size") <= self._whole_file_bytes)
+            files.where(F.col("length") <= self._whole_file_bytes)
             .select(self._source_file(), F.posexplode(F.split(text, "\n")))
             .select(
                 "source_file",
@@ -147,7 +151,7 @@ class BronzeFolder:
             "source_file", line_no.alias("line_no"), "line_text"
         )
 
-    def _reader(self):
+    def _reader(self) -> DataFrameReader:
         return self._spark.read.options(**_LISTING_OPTIONS)
 
     def _source_file(self) -> Column:
@@ -160,6 +164,9 @@ class BronzeFolder:
         return F.concat(F.lit(self._key_prefix), below).alias("source_file")
 
 
-def _only(lines: DataFrame, names: DataFrame) -> DataFrame:
-    wanted = Lookup(names.select("source_file"), ["source_file"])
+def _wanted(names: DataFrame) -> Lookup:
+    return Lookup(names.select("source_file"), ["source_file"])
+
+
+def _only(lines: DataFrame, wanted: Lookup) -> DataFrame:
     return wanted.join(lines, "left_semi", spread_by=["line_no"])

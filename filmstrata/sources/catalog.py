@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from filmstrata.schemas import INT, SILVER, STRING, struct
 from filmstrata.sources.files import Files
@@ -11,6 +12,7 @@ from filmstrata.sources.silver_table import FOLDER_COLUMNS, SilverTable
 
 SILVER_TABLE = "silver_movies"
 
+_FILED_SILVER = struct(SILVER, **dict.fromkeys(FOLDER_COLUMNS, STRING))
 _DESCRIPTION = struct(table_name=STRING, column_name=STRING, position=INT, data_type=STRING)
 
 
@@ -39,23 +41,33 @@ class Catalog:
     def drop(self, table: str) -> None:
         self._spark.sql(f"DROP TABLE IF EXISTS {self.name_of(table)}")
 
-    def sync_silver(self, silver: SilverTable) -> DataFrame:
-        """Register Silver if need be, bring its partitions in step with its folders, read it."""
-        name, files = self.name_of(SILVER_TABLE), Files(self._spark, silver.path)
-        location = files.qualified(silver.path)
-        silver.recover()
-        files.make_folder(location)
-        if self.has(SILVER_TABLE):
+    def register(
+        self, table: str, location: str, schema: StructType, partition_by: Sequence[str] = ()
+    ) -> None:
+        """Make the Parquet files at `location` known as `table`, without touching them.
+
+        Raises if the name is taken by a table somewhere else.
+        """
+        name, files = self.name_of(table), Files(self._spark, location)
+        location = files.qualified(location)
+        if self.has(table):
             details = self._spark.sql(f"DESCRIBE EXTENDED {name}").collect()
             registered = files.qualified(dict(row[:2] for row in details)["Location"])
             if registered != location:
                 raise ValueError(f"{name} is registered at {registered}, not at {location}")
-        else:
-            folders = ", ".join(f"{column} STRING" for column in FOLDER_COLUMNS)
-            self._spark.sql(
-                f"CREATE TABLE {name} ({SILVER.toDDL()}) USING parquet "
-                f"PARTITIONED BY ({folders}) LOCATION {_literal(location)}"
-            )
+            return
+        folders = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        self._spark.sql(
+            f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet "
+            f"{folders} LOCATION {_literal(location)}"
+        )
+
+    def sync_silver(self, silver: SilverTable) -> DataFrame:
+        """Register Silver if need be, bring its partitions in step with its folders, read it."""
+        silver.recover()
+        Files(self._spark, silver.path).make_folder(silver.path)
+        self.register(SILVER_TABLE, silver.path, _FILED_SILVER, FOLDER_COLUMNS)
+        name = self.name_of(SILVER_TABLE)
         self._spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
         return self._spark.table(name)
 
@@ -66,10 +78,9 @@ class Catalog:
         """
         described = []
         for table in filter(self.has, tables):
-            columns = self._spark.catalog.listColumns(self.name_of(table))
-            stored = [column for column in columns if not column.isPartition]
-            for position, column in enumerate(stored, start=1):
-                entry = (table, column.name, position, column.dataType.removesuffix("_ntz"))
+            columns = self._spark.table(self.name_of(table)).drop(*FOLDER_COLUMNS).dtypes
+            for position, (column, data_type) in enumerate(columns, start=1):
+                entry = (table, column, position, data_type.removesuffix("_ntz"))
                 described.append(dict(zip(_DESCRIPTION.names, entry)))
         rows = pa.Table.from_pylist(described) if described else []
         return self._spark.createDataFrame(rows, _DESCRIPTION)

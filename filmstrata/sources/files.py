@@ -22,15 +22,12 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def is_folder(self, path: str) -> bool:
-        return self.exists(path) and self._system.getFileStatus(self._path(path)).isDirectory()
-
     def children(self, folder: str) -> list[str]:
         """The names in `folder`; none if it is missing or a file."""
-        if not self.is_folder(folder):
+        path = self._path(folder)
+        if not self._system.isDirectory(path):
             return []
-        listing = self._system.listStatus(self._path(folder))
-        return sorted(status.getPath().getName() for status in listing)
+        return sorted(status.getPath().getName() for status in self._system.listStatus(path))
 
     def read_text(self, path: str) -> str | None:
         """The content of a small text file; None if it is missing."""
@@ -56,14 +53,14 @@ class Files:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
-    def move_contents(self, source: str, target: str) -> None:
+    def merge_into(self, source: str, target: str) -> None:
         """Move what is in folder `source` into `target`, merging folders of the same name."""
-        for name in self.children(source):
-            if self.is_folder(f"{target}/{name}"):
-                self.move_contents(f"{source}/{name}", f"{target}/{name}")
-            else:
-                self.make_folder(target)
-                self.rename(f"{source}/{name}", f"{target}/{name}")
+        names, present = self.children(source), set(self.children(target))
+        if names:
+            self.make_folder(target)
+        for name in names:
+            move = self.merge_into if name in present else self.rename
+            move(f"{source}/{name}", f"{target}/{name}")
 
     @contextmanager
     def staging_folder(self, parent: str) -> Iterator[str]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from filmstrata import schemas
 from filmstrata.sources.catalog import Catalog
 from filmstrata.sources.files import Files
-from filmstrata.sources.table import read_parquet_or_empty
+from filmstrata.sources.parquet import read_or_empty
 from filmstrata.sources.workspace import run_together
 
 GENRE_PERFORMANCE = "gold_performance_genero"
@@ -43,7 +43,7 @@ class GoldTables:
 
     def read(self, name: str) -> DataFrame:
         """A table's rows; none before its first refresh."""
-        return read_parquet_or_empty(self.spark, self._path(name), GOLD_SCHEMAS[name])
+        return read_or_empty(self.spark, self._path(name), GOLD_SCHEMAS[name])
 
     def row_counts(self) -> DataFrame:
         """`table_name` and `row_count` of the four tables, as read back."""

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
 
 from filmstrata.functions.times import from_instant
 from filmstrata.sources import task_files
-from filmstrata.sources.table import empty_frame
+from filmstrata.sources.parquet import empty_frame
 
 
 def read_mixed_parquet(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmstrata.functions.object_keys import folder_parts
-from filmstrata.functions.times import day_of
+from filmstrata.functions.times import day_of, utc_today
 from filmstrata.schemas import LINEAGE, LOAD_REPORT, SILVER, struct
+from filmstrata.sources.parquet import in_few_files
 from filmstrata.sources.table import Table
 
 FOLDER_COLUMNS = ("year", "month", "day")
@@ -16,49 +17,52 @@ FOLDER_COLUMNS = ("year", "month", "day")
 class SilverTable(Table):
     """Silver rows and their Bronze lineage, in `year=/month=/day=` folders.
 
-    Loads file rows under the day of the load; imports and compaction under the day of the stamp.
-    No row is ever filed under a day before its stamp, which lets readers skip old folders. The
-    table's log holds the outcome of every Bronze file.
+    A load files its rows under the day of the load, which takes no shuffle, and compaction later
+    moves them to the day of their stamp. No row is ever filed under a day before its stamp, which
+    lets readers skip old folders. The table's log holds the outcome of every Bronze file.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(
-            spark,
-            path,
-            struct(SILVER, LINEAGE),
-            partition_by=FOLDER_COLUMNS,
-            sort_by=["id"],
-            log_schema=LOAD_REPORT,
-        )
+        super().__init__(spark, path, struct(SILVER, LINEAGE), FOLDER_COLUMNS, LOAD_REPORT)
 
     def read_since(self, day: date) -> DataFrame:
         """The folders that can hold rows stamped on `day` or later, and any undated files."""
-        return self.read().where(filed_day().isNull() | (filed_day() >= F.lit(day)))
+        filed = filed_day()
+        return self.read().where(filed.isNull() | (filed >= F.lit(day)))
 
     def folder_of(self, day: date) -> str:
         """The location of a day's folder."""
         return f"{self.path}/{day:year=%Y/month=%m/day=%d}/"
 
-    def append_load(self, rows: DataFrame, day: date, report: DataFrame | None = None) -> None:
-        """Add cleaned rows under the `day` of their load, together with the load's `report`."""
-        self.append(filed_on_load(rows, day), log=report)
+    def append_load(
+        self, rows: DataFrame, day: date | None = None, report: DataFrame | None = None
+    ) -> None:
+        """Add cleaned rows under the `day` of their load, by default today, with its `report`."""
+        self.append(filed_on_load(_with_lineage(rows), day or utc_today()), log=report)
 
-    def import_history(self, snapshots: DataFrame) -> None:
-        """Add rows that already have Silver's columns, each under the day of its stamp."""
-        unknown = {field.name: F.lit(None).cast(field.dataType) for field in LINEAGE}
-        self.append(filed_under(snapshots.withColumns(unknown), day_of()))
-
-
-def filed_under(rows: DataFrame, day: Column) -> DataFrame:
-    """`rows` with the folder columns for `day`."""
-    return rows.withColumns(folder_parts(day))
+    def append_history(self, rows: DataFrame) -> None:
+        """Add cleaned rows of past runs, each under the day of its stamp."""
+        self.append(filed_by_day(_with_lineage(rows), day_of()))
 
 
 def filed_on_load(rows: DataFrame, day: date) -> DataFrame:
     """`rows` with the folder columns for a load on `day`, or for their stamp if that is later."""
-    return filed_under(rows, F.greatest(F.lit(day), day_of()))
+    return rows.withColumns(folder_parts(F.greatest(F.lit(day), day_of())))
+
+
+def filed_by_day(rows: DataFrame, day: Column) -> DataFrame:
+    """`rows` with the folder columns for their own `day`, gathered into few files for each."""
+    gathered = in_few_files(rows.withColumn("_day", day), "_day")
+    return gathered.withColumns(folder_parts(F.col("_day"))).drop("_day")
 
 
 def filed_day() -> Column:
     """The date of the folder that a stored row is in; null for the folder of unstamped rows."""
-    return F.concat_ws("-", *FOLDER_COLUMNS).try_cast("date")
+    year, month, day = FOLDER_COLUMNS
+    return F.concat(year, F.lit("-"), month, F.lit("-"), day).try_cast("date")
+
+
+def _with_lineage(rows: DataFrame) -> DataFrame:
+    """Rows that did not come from a Bronze file have a null lineage."""
+    missing = (field for field in LINEAGE if field.name not in rows.columns)
+    return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in missing})

@@ -16,9 +16,7 @@ from pyspark.sql.types import StructType
 from filmstrata.operators.bounded import collect_at_most
 from filmstrata.schemas import STRING, struct
 from filmstrata.sources.files import Files
-from filmstrata.sources.workspace import materialize
-
-DEFAULT_BUCKETS = 8
+from filmstrata.sources.parquet import in_few_files, read_or_empty
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _MAX_PARTITIONS = 100_000
@@ -27,8 +25,9 @@ _MAX_PARTITIONS = 100_000
 class Table:
     """A folder of Parquet files with a fixed schema, partitioned by text columns.
 
-    A change can carry `log` rows, which become visible together with it. Jobs record there which
-    inputs they have consumed.
+    Rows are written by the tasks that hold them; callers whose rows are scattered pass them through
+    `in_few_files`. A change can carry `log` rows, which become visible together with it. Jobs
+    record there which inputs they have consumed.
     """
 
     def __init__(
@@ -37,24 +36,21 @@ class Table:
         path: str,
         schema: StructType,
         partition_by: Sequence[str] = (),
-        sort_by: Sequence[str] = (),
         log_schema: StructType | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = tuple(partition_by)
         self.schema = struct(schema, **dict.fromkeys(self.partition_by, STRING))
-        self._sort_by = tuple(sort_by)
         self._log_schema = log_schema
         self._log_path = f"{self.path}/_log/entries"
         self._files = Files(spark, self.path)
 
     def read(self) -> DataFrame:
         """All rows, with the partition columns; none if nothing has been written yet."""
-        rows = self._scan(self.path, self.schema)
-        for change, replaced in self._pending():
-            staged = self._scan(f"{change}/rows", self.schema)
-            rows = rows.where(~self.is_in(replaced)).unionByName(staged)
+        rows = read_or_empty(self.spark, self.path, self.schema)
+        for change, outdated in self._pending():
+            rows = rows.where(~self.is_in(outdated)).unionByName(self._staged_rows(change))
         return rows
 
     def read_stream(self) -> DataFrame:
@@ -64,12 +60,13 @@ class Table:
 
     def read_log(self) -> DataFrame:
         """The log rows of all changes."""
-        log = self._scan(self._log_path, self._log_schema)
+        log = read_or_empty(self.spark, self._log_path, self._log_schema)
         for change, _ in self._pending():
-            log = log.unionByName(self._scan(f"{change}/log", self._log_schema))
+            log = log.unionByName(read_or_empty(self.spark, f"{change}/log", self._log_schema))
         return log
 
     def has_log(self) -> bool:
+        """Whether any applied change has carried log rows."""
         return self._files.exists(self._log_path)
 
     def version(self) -> str | None:
@@ -96,95 +93,67 @@ class Table:
 
     def append(self, rows: DataFrame, log: DataFrame | None = None) -> None:
         """Add rows, all or none."""
-        self._commit(rows, None, log)
+        self.replace((), rows, log)
 
     def replace(
-        self, rows: DataFrame, partitions: Collection[str] = (), log: DataFrame | None = None
-    ) -> None:
-        """Make `rows` the whole content of their own partitions and of `partitions`.
-
-        `rows` may be derived from this table.
-        """
-        self._commit(rows, partitions, log)
-
-    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Insert or replace one row per non-null key. The keys must determine the partition.
-
-        Only partitions that hold a changed key are rewritten.
-        """
-        self.recover()
-        if not self.partitions():
-            self.append(changes)
-            return
-        changes = materialize(changes.select(*self.schema.names))
-        touched = self.partitions_of(changes)
-        if touched:
-            kept = self.read().where(self.is_in(touched)).join(changes, list(keys), "left_anti")
-            self.replace(kept.unionByName(changes))
-
-    def recover(self) -> None:
-        """Finish a change that an earlier run marked as pending but did not get to apply."""
-        for change, replaced in self._pending():
-            self._apply(change, replaced)
-
-    def _commit(
-        self, rows: DataFrame, partitions: Collection[str] | None, log: DataFrame | None
+        self, partitions: Collection[str], rows: DataFrame, log: DataFrame | None = None
     ) -> None:
+        """Give up what `partitions` hold and add `rows`, which may be derived from this table."""
         with self._files.staging_folder(f"{self.path}/_staged") as change:
-            self._writer(self._arranged(rows)).parquet(f"{change}/rows")
+            self._writer(rows.select(*self.schema.names)).parquet(f"{change}/rows")
             if log is not None:
-                entries = log.select(*self._log_schema.names).hint("rebalance")
+                entries = in_few_files(log.select(*self._log_schema.names))
                 _without_marker(entries.write).parquet(f"{change}/log")
             self.recover()
-            replaced = []
-            if partitions is not None:
-                affected = {*partitions, *self._partition_folders(f"{change}/rows")}
-                if affected.intersection(self.partitions()):
-                    replaced = sorted(affected)
-            self._files.write_text(f"{change}/_DRAFT", json.dumps(replaced))
+            outdated = sorted(set(partitions).intersection(self.partitions())) if partitions else []
+            self._files.write_text(f"{change}/_DRAFT", json.dumps(outdated))
             self._files.rename(f"{change}/_DRAFT", f"{change}/_PENDING")
-            self._apply(change, replaced)
+            self._apply(change, outdated)
 
-    def _apply(self, change: str, replaced: list[str]) -> None:
+    def recover(self) -> None:
+        """Finish a change that an earlier run marked as pending but did not get to apply."""
+        for change, outdated in self._pending():
+            self._apply(change, outdated)
+
+    def _apply(self, change: str, outdated: list[str]) -> None:
         """Bring a staged change into the table. Doing it again, or the rest of it, is harmless."""
         staged = f"{change}/rows"
-        if replaced or self._files.children(staged):
+        if outdated or self._files.children(staged):
             self._files.write_text(f"{self.path}/_VERSION", change.rpartition("/")[2])
-        if replaced:
-            self._overwrite_partitions(staged, replaced)
+        if outdated:
+            filled = set(self._partition_folders(staged))
+            self._overwrite(change, filled.intersection(outdated), set(outdated) - filled)
+            for partition in filled.difference(outdated):
+                self._files.merge_into(f"{staged}/{partition}", f"{self.path}/{partition}")
         else:
-            self._files.move_contents(staged, self.path)
-        self._files.move_contents(f"{change}/log", self._log_path)
+            self._files.merge_into(staged, self.path)
+        self._files.merge_into(f"{change}/log", self._log_path)
         self._files.rename(f"{change}/_PENDING", f"{change}/_APPLIED")
 
-    def _overwrite_partitions(self, staged: str, replaced: list[str]) -> None:
-        rows = self._scan(staged, self.schema)
-        self._writer(rows).mode("overwrite").parquet(self.path)
+    def _overwrite(self, change: str, refilled: set[str], emptied: set[str]) -> None:
+        """Write partitions anew from the staged rows, which stay until all of them are done."""
+        rows = self._staged_rows(change)
+        if refilled:
+            writer = self._writer(rows.where(self.is_in(refilled))).mode("overwrite")
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
         nothing = rows.drop(*self.partition_by).limit(0)
-        emptied = set(replaced).difference(self._partition_folders(staged))
-        for partition in emptied.intersection(self.partitions()):
+        for partition in emptied:
             _without_marker(nothing.write).mode("overwrite").parquet(f"{self.path}/{partition}")
 
     def _pending(self) -> list[tuple[str, list[str]]]:
+        """The folder of each marked change, with the partitions that it makes outdated."""
         folder = f"{self.path}/_staged"
         changes = (f"{folder}/{name}" for name in self._files.children(folder))
         marks = ((change, self._files.read_text(f"{change}/_PENDING")) for change in changes)
         return [(change, json.loads(mark)) for change, mark in marks if mark is not None]
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Few files per partition; Spark splits a partition that is too large for one task."""
-        rows = rows.select(*self.schema.names).hint("rebalance", *self.partition_by)
-        if self._sort_by:
-            rows = rows.sortWithinPartitions(*self.partition_by, *self._sort_by)
-        return rows
+    def _staged_rows(self, change: str) -> DataFrame:
+        return read_or_empty(self.spark, f"{change}/rows", self.schema)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = _without_marker(rows.write).option("partitionOverwriteMode", "dynamic")
+        writer = _without_marker(rows.write)
         return writer.partitionBy(*self.partition_by) if self.partition_by else writer
 
-    def _scan(self, path: str, schema: StructType) -> DataFrame:
-        return read_parquet_or_empty(self.spark, path, schema)
-
     def _partition_folders(self, root: str) -> list[str]:
         folders = [""] if self.partition_by else []
         for name in self.partition_by:
@@ -204,55 +173,5 @@ class Table:
         return F.concat_ws("/", *levels)
 
 
-class KeyedTable:
-    """A table with one row per key, hashed into buckets so that small changes rewrite little.
-
-    The number of buckets is fixed by the first write. Aim for about a gigabyte in each.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        keys: Sequence[str],
-        buckets: int = DEFAULT_BUCKETS,
-    ):
-        self._table = Table(spark, path, schema, partition_by=["bucket"], sort_by=keys)
-        self._keys = keys
-        self._buckets = buckets
-        self._files = Files(spark, path)
-
-    def read(self) -> DataFrame:
-        return self._table.read().drop("bucket")
-
-    def recover(self) -> None:
-        self._table.recover()
-
-    def is_new(self) -> bool:
-        return self._table.is_new()
-
-    def upsert(self, changes: DataFrame) -> None:
-        """Insert or replace one row per non-null key."""
-        setting = f"{self._table.path}/_BUCKETS"
-        if self.is_new():
-            self._files.write_text(setting, str(self._buckets))
-        bucket = F.pmod(F.xxhash64(*self._keys), F.lit(int(self._files.read_text(setting))))
-        self._table.upsert(changes.withColumn("bucket", bucket.cast("string")), self._keys)
-
-
-def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The Parquet files at `path` with a fixed schema; no rows if nothing is there yet."""
-    if not Files(spark, path).exists(path):
-        return empty_frame(spark, schema)
-    return spark.read.schema(schema).parquet(path)
-
-
-def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A frame without rows that the optimizer knows to be empty."""
-    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(1).where(F.lit(False)).select(*nulls)
-
-
 def _without_marker(writer: DataFrameWriter) -> DataFrameWriter:
     return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")

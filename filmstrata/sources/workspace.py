@@ -12,6 +12,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from filmstrata.functions.times import utc_now
+from filmstrata.sources.parquet import write_new
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -60,18 +61,6 @@ def write_scratch(rows: DataFrame) -> DataFrame:
     return write_new(rows, scratch_path(rows.sparkSession, "table"))
 
 
-def write_new(rows: DataFrame, path: str) -> DataFrame:
-    """Write `rows` as Parquet to a path that does not exist yet, and read them back."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def write_over(rows: DataFrame, path: str) -> DataFrame:
-    """Replace a table that can always be computed again in full, and read it back."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side. All end before the first failure is raised."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

@@ -9,6 +9,7 @@ from filmstrata.functions.scores import is_overexposed
 from filmstrata.operators.joins import Lookup
 from filmstrata.plans.gold import catalog_means
 from filmstrata.schemas import BOOLEAN, DOUBLE
+from filmstrata.sources.parquet import in_few_files
 from filmstrata.sources.table import Table
 from filmstrata.streaming.runner import StreamRunner
 
@@ -41,7 +42,8 @@ def alert_on_overexposure(
 
     def store(batch: DataFrame, batch_no: int) -> None:
         marked = ranked.join(batch, "left", spread_by=schemas.LINEAGE.names).fillna(False)
-        alerts.replace(marked.withColumn("batch", F.lit(str(batch_no))))
+        numbered = in_few_files(marked).withColumn("batch", F.lit(str(batch_no)))
+        alerts.replace([f"batch={batch_no}"], numbered)
 
     runner.run(overexposed, store)
     return alerts.read().drop("batch")

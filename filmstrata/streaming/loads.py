@@ -15,8 +15,10 @@ from filmstrata.plans.bucket import announced_objects
 from filmstrata.rules import STANDARD_GENRES
 from filmstrata.schemas import BIGINT, STRING
 from filmstrata.sources.bronze_files import BronzeFiles
+from filmstrata.sources.keyed_table import KeyedTable
 from filmstrata.sources.lake import Lake
-from filmstrata.sources.table import KeyedTable, Table
+from filmstrata.sources.parquet import in_few_files
+from filmstrata.sources.table import Table
 from filmstrata.sources.workspace import materialize, run_together
 from filmstrata.streaming.runner import StreamRunner
 
@@ -134,4 +136,4 @@ def _request_refresh(lake: Lake, loaded: DataFrame) -> None:
     requests.recover()
     unrequested = loaded.join(requests.read(), "source_file", "left_anti")
     if not unrequested.isEmpty():
-        requests.append(unrequested)
+        requests.append(in_few_files(unrequested))

@@ -9,6 +9,7 @@ from filmstrata.functions.times import month_text
 from filmstrata.plans.pages import assemble_runs, parse_pages, run_files, with_movie_counts
 from filmstrata.schemas import BIGINT, INT, TIMESTAMP
 from filmstrata.sources.bronze_files import BronzeFolder
+from filmstrata.sources.parquet import in_few_files
 from filmstrata.sources.table import Table
 from filmstrata.sources.workspace import materialize
 from filmstrata.streaming.runner import StreamRunner
@@ -44,8 +45,8 @@ def land_complete_runs(
         )
         complete = assemble_runs(open_pages).where(F.col("status") == "success")
         landed = bronze.write(run_files(with_movie_counts(complete)))
-        unfinished = open_pages.join(landed, "run_at", "left_anti")
-        waiting.replace(unfinished.withColumn("month", month), months, log=landed)
+        unfinished = open_pages.join(landed, "run_at", "left_anti").withColumn("month", month)
+        waiting.replace(months, in_few_files(unfinished, "month"), log=landed)
 
     runner.run(pages, land)
     return waiting.read_log()

@@ -5,8 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from filmstrata.sources.table import KeyedTable, empty_frame, read_parquet_or_empty
-from filmstrata.sources.workspace import materialize, write_over
+from filmstrata.sources.keyed_table import KeyedTable
+from filmstrata.sources.parquet import empty_frame, read_or_empty, write_over
+from filmstrata.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -57,4 +58,4 @@ class StreamRunner:
         spark = aggregate.sparkSession
         self.run(aggregate, lambda rows, _: write_over(finish(materialize(rows)), path), "complete")
         schema = finish(empty_frame(spark, aggregate.schema)).schema
-        return read_parquet_or_empty(spark, path, schema)
+        return read_or_empty(spark, path, schema)
