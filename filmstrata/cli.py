@@ -8,7 +8,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filmstrata import commands
+from filmstrata.commands import batch, streams
 from filmstrata.queries.index import all_queries, public_functions
 from filmstrata.session import build_session
 
@@ -25,10 +25,13 @@ _OPTIONS = {
     "lake": {"help": "the root folder of the lake"},
     "name": {"choices": list(all_queries()), "metavar": "NAME", "help": "see the list command"},
     "notices": {"help": "the folder in which creation notices arrive as Parquet"},
+    "objects": {"help": "the folder in which bucket listings arrive as Parquet"},
     "pages": {"help": "Parquet with the fetcher's stored responses"},
+    "records": {"help": "the folder in which parsed Bronze records arrive as Parquet"},
     "rejects": {"help": "the folder for reports on what could not be used"},
     "silver": {"help": "the folder of the Silver table"},
     "since": {"type": date.fromisoformat, "help": "the first day"},
+    "snapshots": {"help": "the folder in which new Silver rows arrive as Parquet, each file once"},
     "source": {"help": "the folder of existing Parquet files"},
     "target": {"help": "the folder to write to"},
     "until": {"type": date.fromisoformat, "help": "the last day"},
@@ -65,7 +68,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("filmstrata", description="A lake of popular-movie snapshots.")
     choices = parser.add_subparsers(required=True, metavar="COMMAND")
     choices.add_parser("list", help="Name the ready-made queries.")
-    for name, function in {"query": query, **public_functions(commands)}.items():
+    entry_points = {"query": query, **public_functions(batch), **public_functions(streams)}
+    for name, function in entry_points.items():
         purpose = inspect.getdoc(function)
         command = choices.add_parser(name.replace("_", "-"), help=purpose, description=purpose)
         command.set_defaults(command=function)

@@ -1,25 +1,22 @@
-"""The lake's entry points. Each takes plain locations, and is also a command of the command line."""
+"""Entry points of the batch jobs."""
 
-from collections.abc import Mapping
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from filmstrata import schemas
+from filmstrata.commands import inputs
 from filmstrata.jobs import bronze_triage, gold_refresh, history_tables, silver_load, silver_upkeep
+from filmstrata.jobs.current_movies import CurrentMovies
 from filmstrata.jobs.end_to_end import LayerCounts, run_lake
+from filmstrata.jobs.genre_totals import GenreTotals
 from filmstrata.jobs.ingest import ingest_pages
 from filmstrata.plans.audits import daily_sizes
-from filmstrata.rules import STANDARD_GENRES
 from filmstrata.sources.bronze_files import BronzeFolder
 from filmstrata.sources.catalog import SILVER_TABLE, Catalog
-from filmstrata.sources.dataset import genre_names
 from filmstrata.sources.gold_tables import GOLD_SCHEMAS, GoldTables
 from filmstrata.sources.lake import Lake
 from filmstrata.sources.silver_table import SilverTable, filed_day
-from filmstrata.streaming import loads
-from filmstrata.streaming.pages import land_complete_runs
-from filmstrata.streaming.runner import StreamRunner
 
 
 def run(
@@ -32,7 +29,7 @@ def run(
 ) -> LayerCounts:
     """Take fetched pages through Bronze and Silver to the published Gold tables."""
     responses = spark.read.schema(schemas.API_PAGES).parquet(pages)
-    return run_lake(responses, Lake(spark, lake, database), as_of, _genres(spark, genre_map))
+    return run_lake(responses, Lake(spark, lake, database), as_of, inputs.genres(spark, genre_map))
 
 
 def ingest(spark: SparkSession, pages: str, bronze: str) -> DataFrame:
@@ -44,7 +41,7 @@ def ingest(spark: SparkSession, pages: str, bronze: str) -> DataFrame:
 def load(spark: SparkSession, bronze: str, silver: str, genre_map: str | None = None) -> DataFrame:
     """Load the Bronze files that Silver does not have yet, and report on each."""
     files, table = BronzeFolder(spark, bronze), SilverTable(spark, silver)
-    return silver_load.load_files(files, table, _genres(spark, genre_map))
+    return silver_load.load_files(files, table, inputs.genres(spark, genre_map))
 
 
 def refresh(
@@ -75,10 +72,10 @@ def append(
 ) -> DataFrame:
     """Append only those snapshots that Silver lacks, for files that may have been sent before."""
     return silver_load.append_new_snapshots(
-        _records(spark, bronze, rejects),
+        inputs.records(spark, bronze, rejects),
         SilverTable(spark, silver),
         f"{rejects}/unstamped_records",
-        _genres(spark, genre_map),
+        inputs.genres(spark, genre_map),
     )
 
 
@@ -86,8 +83,8 @@ def reprocess(
     spark: SparkSession, bronze: str, silver: str, rejects: str, genre_map: str | None = None
 ) -> None:
     """Replace what Silver holds for the runs that are found in a Bronze folder."""
-    records, table = _records(spark, bronze, rejects), SilverTable(spark, silver)
-    silver_upkeep.reprocess_runs(records, table, _genres(spark, genre_map))
+    records, table = inputs.records(spark, bronze, rejects), SilverTable(spark, silver)
+    silver_upkeep.reprocess_runs(records, table, inputs.genres(spark, genre_map))
 
 
 def compact(spark: SparkSession, silver: str, since: date | None = None) -> None:
@@ -118,61 +115,30 @@ def backfill(spark: SparkSession, silver: str, since: date, until: date, target:
     return history_tables.backfill_genre_performance(history, refreshes, target)
 
 
-def follow_pages(spark: SparkSession, pages: str, lake: str, every: str | None = None) -> DataFrame:
-    """Land each run in Bronze as soon as its last page appears in a folder of responses."""
-    place = Lake(spark, lake)
-    responses = spark.readStream.schema(schemas.API_PAGES).parquet(pages)
-    runner = StreamRunner(place.checkpoint_path("pages"), every)
-    return land_complete_runs(responses, place.bronze, place.table_path("waiting_pages"), runner)
+def rebuild_periods(spark: SparkSession, silver: str, target: str) -> DataFrame:
+    """Store the periods in which each movie's title and genres were valid."""
+    return history_tables.rebuild_attribute_history(SilverTable(spark, silver).read(), target)
 
 
-def follow_notices(
-    spark: SparkSession,
-    notices: str,
-    lake: str,
-    every: str | None = None,
-    genre_map: str | None = None,
+def merge_movies(
+    spark: SparkSession, bronze: str, silver: str, target: str, rejects: str
 ) -> DataFrame:
-    """Load each Bronze file when its creation notice arrives, and request a Gold refresh."""
-    place = Lake(spark, lake)
-    events = spark.readStream.schema(schemas.FILE_EVENTS).parquet(notices)
-    runner = StreamRunner(place.checkpoint_path("notices"), every)
-    names = _genres(spark, genre_map)
-    return loads.load_announced_files(events, place.bronze, place, runner, names)
-
-
-def follow_requests(
-    spark: SparkSession,
-    lake: str,
-    every: str | None = None,
-    as_of: datetime | None = None,
-    database: str | None = None,
-) -> None:
-    """Refresh Gold whenever loads have asked for it."""
-    place = Lake(spark, lake, database)
-    runner = StreamRunner(place.checkpoint_path("refresh_requests"), every)
-    loads.serve_refresh_requests(place, runner, as_of)
+    """Merge a Bronze folder into the table of each movie's latest record, begun from Silver."""
+    table = CurrentMovies(spark, target)
+    table.start_from(SilverTable(spark, silver).read())
+    return table.merge(inputs.records(spark, bronze, rejects))
 
 
-def follow_bronze(
+def merge_totals(
     spark: SparkSession,
-    lake: str,
-    every: str | None = None,
-    as_of: datetime | None = None,
+    bronze: str,
+    silver: str,
+    target: str,
+    rejects: str,
     genre_map: str | None = None,
-    database: str | None = None,
-) -> None:
-    """Load each file that appears in Bronze and refresh Gold, without any notices."""
-    place = Lake(spark, lake, database)
-    runner = StreamRunner(place.checkpoint_path("bronze"), every)
-    loads.follow_bronze_folder(place, runner, as_of, _genres(spark, genre_map))
-
-
-def _genres(spark: SparkSession, genre_map: str | None) -> Mapping[int, str]:
-    if genre_map is None:
-        return STANDARD_GENRES
-    return genre_names(spark.read.schema(schemas.GENRE_MAP).parquet(genre_map))
-
-
-def _records(spark: SparkSession, bronze: str, rejects: str) -> DataFrame:
-    return bronze_triage.read_records(BronzeFolder(spark, bronze).lines(), rejects)
+) -> DataFrame:
+    """Merge a folder of new Bronze files into the daily genre totals, begun from Silver."""
+    totals = GenreTotals(spark, target)
+    totals.start_from(SilverTable(spark, silver).read())
+    totals.merge(inputs.records(spark, bronze, rejects), inputs.genres(spark, genre_map))
+    return totals.read()

@@ -17,15 +17,20 @@ from filmstrata.sources.silver_table import SilverTable
 from filmstrata.sources.workspace import materialize, run_together
 
 
+def read_window(silver: SilverTable, as_of: datetime) -> DataFrame:
+    """The trusted rows of the rolling window, from only the folders that can reach into it."""
+    return recent_snapshots(silver.read_since(window_start(as_of).date()), as_of)
+
+
 def refresh_gold(silver: SilverTable, gold: GoldTables, as_of: datetime | None = None) -> None:
     """Replace all four Gold tables by their state at one moment, by default now.
 
-    Only the folders of Silver that can reach into the window are read. All of that work is done
-    before the first table is replaced, so a failure in it leaves the old Gold as it was.
+    Silver is read and reduced before the first table is replaced, so a failure in that work leaves
+    the old Gold as it was.
     """
     as_of = as_of or utc_now()
     version = silver.version()
-    recent = recent_snapshots(silver.read_since(window_start(as_of).date()), as_of)
+    recent = read_window(silver, as_of)
     latest = latest_movies(recent.select(*schemas.RANKED_MOVIE.names, "source_file"))
     movies, trend = run_together(
         silver.spark,

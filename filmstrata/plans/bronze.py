@@ -8,6 +8,7 @@ from filmstrata import schemas
 from filmstrata.functions.columns import looked_up, named
 from filmstrata.operators.joins import Lookup
 from filmstrata.operators.json_objects import with_json_members, with_json_object
+from filmstrata.sources.workspace import materialize
 
 _LAST_WHITE_SPACE = 0x3000
 _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(_LAST_WHITE_SPACE + 1))))
@@ -83,6 +84,30 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     )
 
 
+def resent_files(lines: DataFrame) -> DataFrame:
+    """Each file with the same lines as an `original_file`, the first such file by name.
+
+    Files are compared by a 128-bit digest that is folded from their numbered lines in any order,
+    so no file has to be gathered in one task.
+    """
+    halves = {
+        f"digest_{seed}": F.bit_xor(F.xxhash64(F.lit(seed), "line_no", "line_text"))
+        for seed in (1, 2)
+    }
+    files = materialize(lines.groupBy("source_file").agg(*named(line_count=F.count("*"), **halves)))
+    originals = (
+        files.groupBy(*halves)
+        .agg(*named(original_file=F.min("source_file"), copies=F.count("*")))
+        .where(F.col("copies") > 1)
+    )
+    return (
+        Lookup(originals, list(halves))
+        .join(files, spread_by=["source_file"])
+        .where(F.col("source_file") != F.col("original_file"))
+        .select("source_file", "original_file", "line_count")
+    )
+
+
 def _json_text() -> Column:
     """A line without its padding and one trailing comma; null if it is blank."""
     line = F.col("line_text")

@@ -14,6 +14,8 @@ from filmstrata.functions.object_keys import (
 )
 from filmstrata.rules import SILVER_AREA, SILVER_PREFIX
 
+TARGET_FILE_BYTES = 128 << 20
+
 _SILVER_DATA_FILE = rf"\A{re.escape(SILVER_PREFIX)}{DATED_FOLDER_PATTERN}/[^/]+\.parquet\z"
 
 
@@ -56,3 +58,13 @@ def silver_partitions(objects: DataFrame) -> DataFrame:
             )
         )
     )
+
+
+def fragmented_partitions(objects: DataFrame, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """The day folders of Silver that have more files than their size calls for."""
+    needed = F.greatest(F.ceil(F.col("total_bytes") / file_bytes), F.lit(1))
+    return (
+        silver_partitions(objects)
+        .where(F.col("partition_date").isNotNull() & (F.col("file_count") > needed))
+        .select("partition_date", "file_count", "total_bytes", needed.alias("needed_files"))
+    )

@@ -7,6 +7,7 @@ from filmstrata.functions.columns import named
 from filmstrata.functions.gates import has_text
 from filmstrata.operators.components import connected_components
 from filmstrata.operators.joins import Lookup
+from filmstrata.operators.keyed import first_per_key
 from filmstrata.sources.workspace import materialize
 
 
@@ -37,6 +38,14 @@ def film_clusters(movies: DataFrame) -> DataFrame:
     return sized.select("id", "cluster_id", "cluster_size").fillna({"cluster_size": 1})
 
 
+def each_film_once(ranking: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Of each film's `ranked_ids`, the one with the best score; ties go to the smaller id."""
+    score = F.col("score_recomendacion")
+    entries = clusters.join(ranking, "id").select("cluster_id", "id", "title", score)
+    best_first = [score.isNull(), -score, "id"]
+    return first_per_key(entries, ["cluster_id"], best_first, ranked_ids=F.count("*"))
+
+
 def _fingerprints() -> Column:
     """SHA-256 digests of what identifies a film, so that long overviews are not shuffled again."""
     released = F.col("release_date").cast("string")

@@ -63,6 +63,18 @@ def spikes(
     )
 
 
+def vote_drops(silver: DataFrame) -> DataFrame:
+    """Snapshots with fewer votes than the movie's last counted one; votes should only grow."""
+    points = distinct_snapshots(silver.where(F.col("vote_count").isNotNull()), "vote_count")
+    heavy = timeline.heavy_keys(silver, "id")
+    lost = F.col("previous_vote_count") - F.col("vote_count")
+    return (
+        timeline.with_previous(points, points, "id", _STAMP, heavy=heavy, spread_by=[_STAMP])
+        .where(lost > 0)
+        .select(*points.columns, *named(previous_timestamp=f"previous_{_STAMP}", votes_lost=lost))
+    )
+
+
 def attribute_periods(silver: DataFrame) -> DataFrame:
     """The periods in which each movie's title and genres stayed the same."""
     tracked = ("title", "genres")

@@ -15,7 +15,7 @@ _FIRST_ERROR_STATUS = 400
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """`run_at`, `page_no` and the list of `movies` of every response.
+    """Replace the body of every response by its list of `movies`.
 
     The list is null for an error, a timeout, a body that is not one JSON object, and a page beyond
     those of a run. A good page without results has an empty list.
@@ -26,7 +26,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     answers = pages.withColumn("body", F.when(is_answer, F.col("body")))
     movies = F.when(F.col("page").isNotNull(), F.coalesce("page.results", F.array()))
     parsed = with_json_object(answers, "page", "body", schemas.PAGE_BODY)
-    return parsed.select("run_at", "page_no", movies.alias("movies"))
+    return parsed.select("run_at", "page_no", "http_status", movies.alias("movies"))
 
 
 def assemble_runs(parsed_pages: DataFrame) -> DataFrame:
@@ -59,6 +59,25 @@ def run_summary(pages: DataFrame) -> DataFrame:
     return assemble_runs(parse_pages(pages)).drop("pages")
 
 
+def daily_faults(pages: DataFrame) -> DataFrame:
+    """For each day and `cause`, how many of the pages that runs need were bad, in how many runs."""
+    cause = (
+        F.when(F.isnull("http_status"), "timeout")
+        .when(F.col("http_status") >= _FIRST_ERROR_STATUS, "http_error")
+        .when(F.isnull("movies"), "unreadable_body")
+        .otherwise("none")
+    )
+    causes = (F.coalesce(_of_page(number, cause), F.lit("not_fetched")) for number in _PAGE_NUMBERS)
+    return (
+        parse_pages(pages)
+        .groupBy("run_at")
+        .agg(F.array(*causes).alias("causes"))
+        .withColumn("cause", F.explode(F.array_remove("causes", "none")))
+        .groupBy(day_of("run_at").alias("run_date"), "cause")
+        .agg(*named(page_count=F.count("*"), run_count=F.count_distinct("run_at")))
+    )
+
+
 def run_files(runs: DataFrame) -> DataFrame:
     """Replace each run's `pages` by the `name` and NDJSON `text` of its file, null if it failed."""
     time = F.translate("_stamp", ":.", "-_")

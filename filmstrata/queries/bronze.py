@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from filmstrata.jobs.bronze_triage import quarantine_files, read_records
 from filmstrata.jobs.ingest import ingest_pages
 from filmstrata.plans import record_checks
-from filmstrata.plans.bronze import schema_drift
+from filmstrata.plans.bronze import resent_files, schema_drift
 from filmstrata.plans.bucket import announced_objects
 from filmstrata.plans.cleaning import with_parsed_stamp
-from filmstrata.plans.pages import run_summary
+from filmstrata.plans.pages import daily_faults, run_summary
 from filmstrata.queries import inputs
 from filmstrata.sources.dataset import read_genre_names, read_table
 from filmstrata.sources.lake import Lake
@@ -26,6 +26,11 @@ def bronze_ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_summary(read_table(spark, data_dir, "api_pages"))
 
 
+def fetch_failures_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why runs fail: timeouts, error statuses, unreadable bodies and missing pages per day."""
+    return daily_faults(read_table(spark, data_dir, "api_pages"))
+
+
 def bronze_read_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of all readable files, despite blank lines, padding and trailing commas."""
     reports = Lake.scratch(spark).table_path("read_failures")
@@ -43,6 +48,11 @@ def bronze_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_drift(read_table(spark, data_dir, "bronze_lines"))
 
 
+def bronze_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that repeat another under a new name, and so would enter Silver twice."""
+    return resent_files(read_table(spark, data_dir, "bronze_lines"))
+
+
 def arrival_event_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every announced object with its decoded key, and whether it is one for the Silver load."""
     return announced_objects(read_table(spark, data_dir, "file_events"))

@@ -24,6 +24,11 @@ def popularity_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.spikes(inputs.silver(spark, data_dir))
 
 
+def vote_count_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshots in which a movie lost votes, a sign of a purge or a fault at the source."""
+    return history.vote_drops(inputs.silver(spark, data_dir))
+
+
 def movie_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the periods in which each movie's title and genres were valid."""
     path = Lake.scratch(spark).table_path("attribute_history")

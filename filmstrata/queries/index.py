@@ -20,7 +20,6 @@ from filmstrata.queries import (
 
 _MODULES = (bronze, silver, gold, genres, promotion, history, streams, predictions)
 _SQL_FOLDER = files("filmstrata.queries") / "sql"
-_SHARED_SQL = "shared_relations.sql"
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -30,15 +29,20 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
 
 def all_sql() -> dict[str, str]:
     """A DuckDB statement over the dataset's tables for each query whose result SQL can state."""
-    shared = (_SQL_FOLDER / _SHARED_SQL).read_text("utf-8")
     statements = {name: _SQL_FOLDER / f"{name}.sql" for name in all_queries()}
     return {
-        name: f"{shared}SELECT * FROM (\n{file.read_text('utf-8')})"
+        name: with_shared_relations(file.read_text("utf-8"))
         for name, file in statements.items()
         if file.is_file()
     }
 
 
+def with_shared_relations(statement: str) -> str:
+    """`statement`, preceded by the relations that all statements may build on."""
+    shared = (_SQL_FOLDER / "shared_relations.sql").read_text("utf-8")
+    return f"{shared}SELECT * FROM (\n{statement})"
+
+
 def public_functions(module: ModuleType) -> dict[str, Callable]:
     """The public functions that `module` itself defines, in the order of its source."""
     return {

@@ -40,7 +40,7 @@ def all_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
     """A scratch lake whose Silver starts as a copy of the dataset's history."""
     lake = Lake.scratch(spark)
-    lake.silver.append_load(silver(spark, data_dir))
+    lake.silver.start_from(silver(spark, data_dir))
     return lake
 
 

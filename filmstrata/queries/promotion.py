@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filmstrata.jobs.history_tables import refresh_before
 from filmstrata.plans import promotion
+from filmstrata.plans.duplicates import each_film_once, film_clusters
+from filmstrata.plans.gold import movie_ranking
 from filmstrata.queries import inputs
 from filmstrata.queries.inputs import AS_OF
 
@@ -20,6 +22,12 @@ def promotion_shortlist(spark: SparkSession, data_dir: str, as_of: datetime = AS
     return promotion.shortlist(inputs.recent(spark, data_dir, as_of))
 
 
+def distinct_film_ranking(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The ranking with each film once, even if it was entered under several ids."""
+    ranking = movie_ranking(inputs.current_movies(spark, data_dir, as_of))
+    return each_film_once(ranking, film_clusters(inputs.all_movies(spark, data_dir)))
+
+
 def ranking_movers(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """How every movie's place in the ranking changed since the previous scheduled refresh."""
     return promotion.rank_changes(inputs.silver(spark, data_dir), refresh_before(as_of), as_of)

@@ -9,7 +9,7 @@ from filmstrata.jobs.current_movies import CurrentMovies
 from filmstrata.jobs.silver_load import append_new_snapshots, load_files
 from filmstrata.jobs.silver_upkeep import compact, reprocess_runs
 from filmstrata.plans import audits
-from filmstrata.plans.bucket import silver_partitions
+from filmstrata.plans.bucket import fragmented_partitions, silver_partitions
 from filmstrata.plans.snapshots import latest_with_snapshot_count
 from filmstrata.queries import inputs
 from filmstrata.queries.inputs import AS_OF
@@ -72,6 +72,11 @@ def silver_partition_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_partitions(read_table(spark, data_dir, "lake_objects"))
 
 
+def silver_compaction_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day folders with too many small files, which tell from which day on to compact."""
+    return fragmented_partitions(read_table(spark, data_dir, "lake_objects"))
+
+
 def silver_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks and distinct values of every column, and whether it has too many nulls."""
     return audits.column_profile(inputs.silver(spark, data_dir))

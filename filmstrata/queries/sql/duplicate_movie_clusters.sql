@@ -1,24 +1 @@
-WITH RECURSIVE
-films AS (
-    SELECT id, release_date, nullif(lower(trim(title, ' ')), '') AS heading,
-        if(trim(overview, ' ') <> '', overview, NULL) AS story
-    FROM stamped
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY ingestion_timestamp DESC) = 1
-),
-matches AS (
-    SELECT id, min(id) OVER (PARTITION BY release_date, heading) AS other FROM films
-    WHERE release_date IS NOT NULL AND heading IS NOT NULL
-    UNION
-    SELECT id, min(id) OVER (PARTITION BY story) FROM films WHERE story IS NOT NULL
-),
-reach AS (
-    SELECT id, id AS reached FROM films
-    UNION
-    SELECT links.other, reached
-    FROM reach
-    JOIN (FROM matches UNION SELECT other, id FROM matches) AS links USING (id)
-    WHERE reached < links.other
-)
-SELECT id, min(reached) AS cluster_id, count(*) OVER (PARTITION BY min(reached)) AS cluster_size
-FROM reach
-GROUP BY id
+SELECT * FROM film_clusters

@@ -9,5 +9,7 @@ breaks AS (
 )
 SELECT id, min(day) AS first_day, max(day) AS last_day, count(*) AS days_listed,
     min(page) AS best_page, bool_or(is_final) AS ongoing
-FROM (SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY id ORDER BY day) AS spell FROM breaks)
+FROM (
+    SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY id ORDER BY day) AS spell FROM breaks
+)
 GROUP BY id, spell

@@ -2,7 +2,9 @@
 -- and on purpose take another route than the Spark plans wherever there is one.
 WITH
 stamped AS (
-    SELECT *, ingestion_timestamp::DATE AS day, date_trunc('week', ingestion_timestamp)::DATE AS week
+    SELECT *,
+        ingestion_timestamp::DATE AS day,
+        date_trunc('week', ingestion_timestamp)::DATE AS week
     FROM silver_movies
     WHERE ingestion_timestamp IS NOT NULL
 ),
@@ -22,7 +24,9 @@ recent AS (
 ),
 recent_mentions AS (SELECT *, unnest(pieces) AS genre FROM recent),
 movies AS (
-    SELECT *, avg(popularity) OVER () AS catalog_popularity, avg(vote_average) OVER () AS catalog_rating
+    SELECT *,
+        avg(popularity) OVER () AS catalog_popularity,
+        avg(vote_average) OVER () AS catalog_rating
     FROM (
         SELECT * FROM recent
         QUALIFY row_number() OVER (PARTITION BY id ORDER BY ingestion_timestamp DESC) = 1
@@ -77,7 +81,7 @@ page_documents AS (
 filled_lines AS (
     SELECT *,
         regexp_replace(trim(line_text, E' \t\r\n'), ',$', '') AS content,
-        CASE WHEN json_valid(content) AND starts_with(content, '{') THEN content::JSON END AS document
+        if(json_valid(content) AND starts_with(content, '{'), content::JSON, NULL) AS document
     FROM bronze_lines
     WHERE trim(line_text, E' \t\r\n') <> ''
 ),
@@ -122,13 +126,14 @@ cleaned AS (
             ELSE try_cast(trim(stamp_text) AS TIMESTAMP)
         END AS stamp,
         CASE WHEN genre_ids IS NULL THEN 'Unknown' ELSE coalesce(list_aggregate(
-            [coalesce(genre_names[genre_id], 'Unknown') FOR genre_id IN genre_ids], 'string_agg', ', '
+            [coalesce(genre_names[code], 'Unknown') FOR code IN genre_ids], 'string_agg', ', '
         ), '') END AS genres,
-        coalesce(len([1 FOR genre_id IN genre_ids IF genre_names[genre_id] IS NULL]), 0) AS nameless,
+        coalesce(len([1 FOR code IN genre_ids IF genre_names[code] IS NULL]), 0) AS nameless,
         coalesce(trunc(vote_average * 10)::BIGINT, 0) AS audience_score,
         coalesce(vote_count >= 100 AND id IS NOT NULL AND title IS NOT NULL, false) AS passes
     FROM (
-        SELECT *, (SELECT map_from_entries(list((genre_id, genre_name))) FROM genre_map) AS genre_names
+        SELECT *,
+            (SELECT map_from_entries(list((genre_id, genre_name))) FROM genre_map) AS genre_names
         FROM (SELECT 'record' AS kind, * FROM bronze_records UNION ALL BY NAME FROM json_records)
     )
 ),
@@ -145,12 +150,16 @@ first_in_run AS (
 ),
 file_outcomes AS (
     SELECT source_file,
-        CASE WHEN source_file IN (SELECT source_file FROM judged_lines WHERE bad_lines > 0) THEN 'failed'
+        CASE WHEN source_file IN (SELECT source_file FROM judged_lines WHERE bad_lines > 0)
+            THEN 'failed'
             WHEN survivors IS NULL THEN 'empty' ELSE 'loaded' END AS status,
         coalesce(survivors, 0) AS records_processed
     FROM (SELECT DISTINCT source_file FROM bronze_lines)
     LEFT JOIN (
-        SELECT source_file, count(*) AS survivors FROM first_in_file WHERE kind = 'line' GROUP BY ALL
+        SELECT source_file, count(*) AS survivors
+        FROM first_in_file
+        WHERE kind = 'line'
+        GROUP BY ALL
     ) USING (source_file)
     WHERE source_file LIKE '1bronce/movies/popular/%.json'
 ),
@@ -163,4 +172,43 @@ announced AS (
         SELECT *, generate_subscripts(records, 1) AS position, unnest(records) AS entry
         FROM file_events
     )
+),
+film_clusters AS (
+    WITH RECURSIVE
+    films AS (
+        SELECT id, release_date, nullif(lower(trim(title, ' ')), '') AS heading,
+            if(trim(overview, ' ') <> '', overview, NULL) AS story
+        FROM stamped
+        QUALIFY row_number() OVER (PARTITION BY id ORDER BY ingestion_timestamp DESC) = 1
+    ),
+    matches AS (
+        SELECT id, min(id) OVER (PARTITION BY release_date, heading) AS other FROM films
+        WHERE release_date IS NOT NULL AND heading IS NOT NULL
+        UNION
+        SELECT id, min(id) OVER (PARTITION BY story) FROM films WHERE story IS NOT NULL
+    ),
+    reach AS (
+        SELECT id, id AS reached FROM films
+        UNION
+        SELECT links.other, reached
+        FROM reach
+        JOIN (FROM matches UNION SELECT other, id FROM matches) AS links USING (id)
+        WHERE reached < links.other
+    )
+    SELECT id, min(reached) AS cluster_id, count(*) OVER (PARTITION BY min(reached)) AS cluster_size
+    FROM reach
+    GROUP BY id
+),
+silver_partitions AS (
+    SELECT try_strptime(
+            regexp_extract(
+                object_key, '^2silver/movies/(year=\d{4}/month=\d\d/day=\d\d)/[^/]+\.parquet$', 1
+            ),
+            'year=%Y/month=%m/day=%d'
+        )::DATE AS partition_date,
+        count(*) AS file_count, sum(size_bytes)::BIGINT AS total_bytes,
+        max(size_bytes) AS largest_bytes, max(modified_at) AS last_modified
+    FROM lake_objects
+    WHERE starts_with(object_key, '2silver/')
+    GROUP BY partition_date
 )

@@ -1,9 +1 @@
-SELECT try_strptime(
-        regexp_extract(object_key, '^2silver/movies/(year=\d{4}/month=\d\d/day=\d\d)/[^/]+\.parquet$', 1),
-        'year=%Y/month=%m/day=%d'
-    )::DATE AS partition_date,
-    count(*) AS file_count, sum(size_bytes)::BIGINT AS total_bytes,
-    max(size_bytes) AS largest_bytes, max(modified_at) AS last_modified
-FROM lake_objects
-WHERE starts_with(object_key, '2silver/')
-GROUP BY partition_date
+SELECT * FROM silver_partitions

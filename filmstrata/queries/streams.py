@@ -14,13 +14,13 @@ from filmstrata.sources.lake import Lake
 from filmstrata.streaming import live_tables, loads, monitors
 from filmstrata.streaming.alerts import alert_on_overexposure
 from filmstrata.streaming.pages import land_complete_runs
-from filmstrata.streaming.runner import StreamRunner
+from filmstrata.streaming.runner import StreamRunner, sink_in
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each run as soon as its pages are complete, and count its records and movies."""
     lake, pages = Lake.scratch(spark), stream_table(spark, data_dir, "api_pages")
-    return land_complete_runs(pages, lake.bronze, *_sink(lake, "waiting_pages"))
+    return land_complete_runs(pages, lake.bronze, *sink_in(lake, "waiting_pages"))
 
 
 def silver_load_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,38 +45,38 @@ def stream_bronze_to_gold(spark: SparkSession, data_dir: str, as_of: datetime =
 def stream_latest_movie(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live table of every movie's latest figures."""
     silver = stream_table(spark, data_dir, "silver_movies")
-    return live_tables.track_latest_movies(silver, *_sink(Lake.scratch(spark), "latest_movies"))
+    return live_tables.track_latest_movies(silver, *sink_in(Lake.scratch(spark), "latest_movies"))
 
 
 def stream_genre_rolling_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live table of each genre's figures over every window of 30 days."""
     silver = stream_table(spark, data_dir, "silver_movies")
-    return live_tables.track_genre_windows(silver, *_sink(Lake.scratch(spark), "genre_windows"))
+    return live_tables.track_genre_windows(silver, *sink_in(Lake.scratch(spark), "genre_windows"))
 
 
 def stream_vote_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live table of when each movie first gathered enough votes to be trusted."""
     records = stream_table(spark, data_dir, "bronze_records")
-    return live_tables.track_vote_thresholds(records, *_sink(Lake.scratch(spark), "thresholds"))
+    return live_tables.track_vote_thresholds(records, *sink_in(Lake.scratch(spark), "thresholds"))
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live table of missing values per day, with an alert where there are too many."""
     records = stream_table(spark, data_dir, "bronze_records")
-    return monitors.watch_record_quality(records, *_sink(Lake.scratch(spark), "record_quality"))
+    return monitors.watch_record_quality(records, *sink_in(Lake.scratch(spark), "record_quality"))
 
 
 def stream_refresh_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live table of the bursts in which files are announced."""
     events = stream_table(spark, data_dir, "file_events")
-    return monitors.watch_notice_bursts(events, *_sink(Lake.scratch(spark), "notice_bursts"))
+    return monitors.watch_notice_bursts(events, *sink_in(Lake.scratch(spark), "notice_bursts"))
 
 
 def stream_unannounced_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live table of whether each Bronze file was announced on time, late or never."""
     objects = stream_table(spark, data_dir, "lake_objects")
     events = stream_table(spark, data_dir, "file_events")
-    return monitors.watch_announcements(objects, events, *_sink(Lake.scratch(spark), "notices"))
+    return monitors.watch_announcements(objects, events, *sink_in(Lake.scratch(spark), "notices"))
 
 
 def stream_overexposure_alerts(
@@ -85,8 +85,4 @@ def stream_overexposure_alerts(
     """An alert for each arriving record that is overexposed against the current catalog."""
     records = stream_table(spark, data_dir, "bronze_records")
     movies = inputs.current_movies(spark, data_dir, as_of)
-    return alert_on_overexposure(records, movies, *_sink(Lake.scratch(spark), "overexposure"))
-
-
-def _sink(lake: Lake, name: str) -> tuple[str, StreamRunner]:
-    return lake.table_path(name), StreamRunner(lake.checkpoint_path(name))
+    return alert_on_overexposure(records, movies, *sink_in(Lake.scratch(spark), "overexposure"))

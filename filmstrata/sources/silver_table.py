@@ -34,6 +34,11 @@ class SilverTable(Table):
         """The location of a day's folder."""
         return f"{self.path}/{day:year=%Y/month=%m/day=%d}/"
 
+    def start_from(self, rows: DataFrame) -> None:
+        """Fill a new table with cleaned rows, as one load; leave a table in use as it is."""
+        if self.is_new():
+            self.append_load(rows)
+
     def append_load(
         self, rows: DataFrame, day: date | None = None, report: DataFrame | None = None
     ) -> None:

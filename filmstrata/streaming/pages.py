@@ -39,6 +39,7 @@ def land_complete_runs(
         open_pages = materialize(
             parse_pages(batch)
             .where(F.col("movies").isNotNull())
+            .select(*_WAITING_PAGE.names)
             .unionByName(waiting.read().where(waiting.is_in(months)).drop("month"))
             .dropDuplicates(["run_at", "page_no"])
             .join(waiting.read_log(), "run_at", "left_anti")

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from filmstrata.sources.keyed_table import KeyedTable
+from filmstrata.sources.lake import Lake
 from filmstrata.sources.parquet import empty_frame, read_or_empty, write_over
 from filmstrata.sources.workspace import materialize
 
@@ -59,3 +60,8 @@ class StreamRunner:
         self.run(aggregate, lambda rows, _: write_over(finish(materialize(rows)), path), "complete")
         schema = finish(empty_frame(spark, aggregate.schema)).schema
         return read_or_empty(spark, path, schema)
+
+
+def sink_in(lake: Lake, name: str, interval: str | None = None) -> tuple[str, StreamRunner]:
+    """The table folder and the runner for the stream of a lake that is called `name`."""
+    return lake.table_path(name), StreamRunner(lake.checkpoint_path(name), interval)

@@ -55,14 +55,14 @@ _RELEASE_TEXTS = [
     "soon",
 ]
 _TITLES = ["", "  ", "Echo", " echo ", 'Quote " \\ \t', "Line\nbreak \u0085", "ピデガ 🎬", "null"]
-_DAMAGED = ['{"id": 1, "tit', "]", "[]", "null", "oops", '{"id": 1} {"id": 2}', '{"id": 1},,']
+_DAMAGED = ['{"id": 1, "tit', "]", "[]", "null", "oops", "{} {}", "{},{}", '{"id": 1},,']
 
 
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     random = Random(seed)
     start = datetime(2026, 4, 20)
-    stamps = _BOUNDS + [start + random.randrange(43 * 48) * timedelta(minutes=30) for _ in range(45)]
-    stamps = sorted(set(stamps))
+    drawn = (start + random.randrange(43 * 48) * timedelta(minutes=30) for _ in range(45))
+    stamps = sorted({*_BOUNDS, *drawn})
     lines = _bronze_lines(random, stamps)
     files = sorted({row["source_file"] for row in lines})
     return {
@@ -77,8 +77,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
 
 
 def _figures(random: Random) -> dict:
+    drawn = [random.lognormvariate(3, 2), random.uniform(1, 99)]
     return {
-        "popularity": random.choice([None, 0.0, 12.0, 12.0, random.lognormvariate(3, 2), random.uniform(1, 99)]),
+        "popularity": random.choice([None, 0.0, 12.0, 12.0, *drawn]),
         "vote_average": random.choice([None, 0.0, 5.8, 7.89, 10.0, random.uniform(0, 10)]),
         "vote_count": random.choice([None, 0, 99, 100, 100, 199, 350, 350, 12345]),
     }
@@ -109,7 +110,8 @@ def _stamp_text(random: Random, at: datetime) -> str | None:
 
 def _silver(random: Random, stamps: list[datetime]) -> list[dict]:
     sightings = [(id, at) for at in [None, *stamps] for id in random.sample(range(1, 60), 9)]
-    polls = (datetime(2026, 5, 11) + random.randrange(700) * timedelta(minutes=20) for _ in range(300))
+    first_poll = datetime(2026, 5, 11)
+    polls = (first_poll + random.randrange(700) * timedelta(minutes=20) for _ in range(300))
     rows = []
     for id, at in dict.fromkeys(sightings + [(HOT_MOVIE, at) for at in polls]):
         steady = Random(id) if random.random() < 0.7 else random
@@ -147,7 +149,8 @@ def _bronze_records(random: Random, stamps: list[datetime]) -> list[dict]:
 def _bronze_lines(random: Random, stamps: list[datetime]) -> list[dict]:
     names = [key(f"year=2026/month=05/day={day:02}/dätä {day}+%.1") for day in range(10, 34)]
     names += ["1bronce/movies/Popular/a.json", "1bronce/movies/popular/a.JSON", "other/a.json"]
-    rows = lines_of(key("blank"), "", " \t\r") + lines_of(key("comma"), ",") + lines_of(key("bare"), "{}")
+    rows = lines_of(key("blank"), "", " \t\r") + lines_of(key("blank reversed"), " \t\r", "")
+    rows += lines_of(key("comma"), ",") + lines_of(key("bare"), "{}") + lines_of(key("again"), "{}")
     for number, name in enumerate(names):
         at, texts = random.choice(stamps), []
         for _ in range(90 if number == len(_DAMAGED) else random.choice([1, 6, 12])):

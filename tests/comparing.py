@@ -1,4 +1,4 @@
-"""Comparing results as unordered rows, with a tolerance for the order in which doubles are added."""
+"""Comparing results as unordered rows, allowing for the order in which doubles are added."""
 
 import math
 from collections.abc import Iterable
@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from filmstrata.queries.index import with_shared_relations
 from filmstrata.sources.dataset import TABLES, table_path
 
 _SPARK_TYPES = {
@@ -35,6 +36,11 @@ def sql_rows(data_dir: str | Path, sql: str) -> list[tuple]:
     return connect(data_dir).execute(sql).fetchall()
 
 
+def truth(data_dir: str | Path, statement: str) -> list[tuple]:
+    """The rows of a statement that builds on the shared relations."""
+    return sql_rows(data_dir, with_shared_relations(statement))
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str | Path, sql: str) -> None:
     """The same column names, types and rows."""
     described = sql_rows(data_dir, f"DESCRIBE {sql}")

@@ -9,6 +9,9 @@ from filmstrata.sources.workspace import unique_name
 from tests.awkward_dataset import awkward_tables
 from tests.rows import write_dataset
 
+# The tests run thousands of tiny jobs, which end before an optimizing compiler pays off.
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,6 +24,7 @@ def spark(tmp_path_factory):
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "4000")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", _QUICK_JVM)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -66,6 +70,21 @@ def datasets():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample(datasets):
+    return str(datasets / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample(datasets):
+    return str(datasets / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory):
     return write_dataset(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(params=["large_sample", "awkward"])
+def either_dataset(request):
+    return request.getfixturevalue(request.param)

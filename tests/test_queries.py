@@ -24,8 +24,7 @@ def empty(tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_matches_sql_on_the_sample(spark, datasets, name):
-    sample = str(datasets / "sf0.01")
+def test_matches_sql_on_the_sample(spark, sample, name):
     assert_matches_sql(QUERIES[name](spark, sample), sample, SQL[name])
 
 
