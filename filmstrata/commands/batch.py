@@ -83,13 +83,13 @@ def reprocess(
     spark: SparkSession, bronze: str, silver: str, rejects: str, genre_map: str | None = None
 ) -> None:
     """Replace what Silver holds for the runs that are found in a Bronze folder."""
-    records, table = inputs.records(spark, bronze, rejects), SilverTable(spark, silver)
+    records, table = inputs.records(spark, bronze, rejects), inputs.existing_silver(spark, silver)
     silver_upkeep.reprocess_runs(records, table, inputs.genres(spark, genre_map))
 
 
 def compact(spark: SparkSession, silver: str, since: date | None = None) -> None:
     """Rewrite Silver into few files per day, without the rows that replays doubled."""
-    silver_upkeep.compact(SilverTable(spark, silver), since)
+    silver_upkeep.compact(inputs.existing_silver(spark, silver), since)
 
 
 def adopt(spark: SparkSession, source: str, silver: str, database: str | None = None) -> None:
@@ -110,14 +110,15 @@ def describe(spark: SparkSession, database: str | None = None) -> DataFrame:
 
 def backfill(spark: SparkSession, silver: str, since: date, until: date, target: str) -> DataFrame:
     """Store genre performance as it stood at each scheduled refresh between two days."""
-    history = SilverTable(spark, silver).read()
+    history = inputs.existing_silver(spark, silver).read()
     refreshes = history_tables.scheduled_refreshes(since, until)
     return history_tables.backfill_genre_performance(history, refreshes, target)
 
 
 def rebuild_periods(spark: SparkSession, silver: str, target: str) -> DataFrame:
     """Store the periods in which each movie's title and genres were valid."""
-    return history_tables.rebuild_attribute_history(SilverTable(spark, silver).read(), target)
+    history = inputs.existing_silver(spark, silver).read()
+    return history_tables.rebuild_attribute_history(history, target)
 
 
 def merge_movies(
@@ -125,7 +126,7 @@ def merge_movies(
 ) -> DataFrame:
     """Merge a Bronze folder into the table of each movie's latest record, begun from Silver."""
     table = CurrentMovies(spark, target)
-    table.start_from(SilverTable(spark, silver).read())
+    table.start_from(inputs.existing_silver(spark, silver).read())
     return table.merge(inputs.records(spark, bronze, rejects))
 
 
@@ -139,6 +140,6 @@ def merge_totals(
 ) -> DataFrame:
     """Merge a folder of new Bronze files into the daily genre totals, begun from Silver."""
     totals = GenreTotals(spark, target)
-    totals.start_from(SilverTable(spark, silver).read())
+    totals.start_from(inputs.existing_silver(spark, silver).read())
     totals.merge(inputs.records(spark, bronze, rejects), inputs.genres(spark, genre_map))
     return totals.read()

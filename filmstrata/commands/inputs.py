@@ -10,6 +10,7 @@ from filmstrata.jobs.bronze_triage import read_records
 from filmstrata.rules import STANDARD_GENRES
 from filmstrata.sources.bronze_files import BronzeFolder
 from filmstrata.sources.dataset import genre_names
+from filmstrata.sources.silver_table import SilverTable
 
 
 def genres(spark: SparkSession, genre_map: str | None) -> Mapping[int, str]:
@@ -19,6 +20,13 @@ def genres(spark: SparkSession, genre_map: str | None) -> Mapping[int, str]:
     return genre_names(spark.read.schema(schemas.GENRE_MAP).parquet(genre_map))
 
 
+def existing_silver(spark: SparkSession, silver: str) -> SilverTable:
+    """A Silver table that must be there, so that a mistyped location is not taken as empty."""
+    table = SilverTable(spark, silver)
+    table.require_folder()
+    return table
+
+
 def records(spark: SparkSession, bronze: str, rejects: str) -> DataFrame:
     """The records of the readable files in a Bronze folder; the others are listed in `rejects`."""
     return read_records(BronzeFolder(spark, bronze).lines(), rejects)

@@ -9,7 +9,7 @@ from filmstrata.operators.joins import Lookup
 from filmstrata.plans.bronze import bad_lines, failed_files, readable_records
 from filmstrata.sources.parquet import in_few_files
 from filmstrata.sources.table import Table
-from filmstrata.sources.workspace import unique_name
+from filmstrata.workspace import unique_name
 
 log = logging.getLogger(__name__)
 

@@ -10,7 +10,7 @@ from filmstrata.operators.keyed import first_per_key
 from filmstrata.plans.cleaning import with_parsed_stamp
 from filmstrata.plans.snapshots import latest_movies
 from filmstrata.sources.keyed_table import KeyedTable
-from filmstrata.sources.workspace import materialize
+from filmstrata.workspace import materialize
 
 _MOVIE = schemas.pick(
     schemas.SILVER, "id", "title", "popularity", "vote_average", "vote_count", "ingestion_timestamp"

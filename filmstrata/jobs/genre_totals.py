@@ -10,14 +10,14 @@ from filmstrata.functions.columns import named
 from filmstrata.functions.gates import is_stamped
 from filmstrata.functions.genres import genres_text
 from filmstrata.functions.times import month_text
-from filmstrata.operators.joins import Lookup
+from filmstrata.operators.joins import Lookup, not_yet_in
 from filmstrata.plans import cleaning
 from filmstrata.plans.genres import daily_totals
 from filmstrata.plans.snapshots import trusted_snapshots
 from filmstrata.rules import STANDARD_GENRES
 from filmstrata.schemas import BIGINT, DATE, DOUBLE, STRING
 from filmstrata.sources.table import Table
-from filmstrata.sources.workspace import materialize
+from filmstrata.workspace import materialize
 
 _KEY = schemas.struct(genre=STRING, ingestion_date=DATE)
 _SUMS = schemas.struct(
@@ -55,8 +55,7 @@ class GenreTotals:
         """
         self._table.recover()
         names = records.select("source_file").distinct()
-        unmerged = names.join(self._table.read_log(), "source_file", "left_anti")
-        files = Lookup(unmerged, ["source_file"])
+        files = Lookup(not_yet_in(self._table.read_log(), names, "source_file"), ["source_file"])
         if files.is_empty():
             return
         fresh = files.join(records.drop(*_UNUSED_TEXTS), "left_semi", spread_by=["line_no"])

@@ -14,11 +14,12 @@ from filmstrata.sources import gold_tables
 from filmstrata.sources.gold_tables import GoldTables
 from filmstrata.sources.parquet import write_over
 from filmstrata.sources.silver_table import SilverTable
-from filmstrata.sources.workspace import materialize, run_together
+from filmstrata.workspace import materialize, run_together
 
 
 def read_window(silver: SilverTable, as_of: datetime) -> DataFrame:
     """The trusted rows of the rolling window, from only the folders that can reach into it."""
+    silver.require_folder()
     return recent_snapshots(silver.read_since(window_start(as_of).date()), as_of)
 
 
@@ -28,9 +29,8 @@ def refresh_gold(silver: SilverTable, gold: GoldTables, as_of: datetime | None =
     Silver is read and reduced before the first table is replaced, so a failure in that work leaves
     the old Gold as it was.
     """
-    as_of = as_of or utc_now()
     version = silver.version()
-    recent = read_window(silver, as_of)
+    recent = read_window(silver, as_of or utc_now())
     latest = latest_movies(recent.select(*schemas.RANKED_MOVIE.names, "source_file"))
     movies, trend = run_together(
         silver.spark,

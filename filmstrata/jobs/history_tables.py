@@ -14,7 +14,7 @@ from filmstrata.plans.snapshots import movies_at, trusted_snapshots
 from filmstrata.rules import REFRESH_UTC_HOUR, SCHEDULE_WEEKDAYS
 from filmstrata.sources.parquet import write_over
 from filmstrata.sources.table import Table
-from filmstrata.sources.workspace import materialize
+from filmstrata.workspace import materialize
 
 
 def scheduled_refreshes(first_day: date, last_day: date) -> list[datetime]:

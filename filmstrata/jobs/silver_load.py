@@ -17,7 +17,7 @@ from filmstrata.functions.columns import named
 from filmstrata.functions.gates import passes_gate
 from filmstrata.functions.object_keys import folder_date, is_listing_file
 from filmstrata.functions.times import day_of, parse_stamp, utc_today
-from filmstrata.operators.joins import Lookup
+from filmstrata.operators.joins import Lookup, not_yet_in, within_range
 from filmstrata.plans import cleaning
 from filmstrata.plans.snapshots import distinct_snapshots
 from filmstrata.rules import STANDARD_GENRES
@@ -25,7 +25,7 @@ from filmstrata.sources.bronze_files import BronzeFiles
 from filmstrata.sources.parquet import in_few_files
 from filmstrata.sources.silver_table import FOLDER_COLUMNS, SilverTable, filed_on_load
 from filmstrata.sources.table import Table
-from filmstrata.sources.workspace import materialize, run_together
+from filmstrata.workspace import materialize, run_together
 
 log = logging.getLogger(__name__)
 
@@ -143,7 +143,7 @@ def _waiting_lines(bronze: BronzeFiles, silver: SilverTable, only: DataFrame | N
     """The lines of the listing's files that Silver's log has not settled."""
     if silver.has_log():
         settled = silver.read_log().where(F.col("status") != "failed")
-        only = (bronze.names() if only is None else only).join(settled, "source_file", "left_anti")
+        only = not_yet_in(settled, bronze.names() if only is None else only, "source_file")
     return bronze.lines(only).where(is_listing_file("source_file"))
 
 
@@ -156,7 +156,7 @@ def _first_folder_of_same_files(rows: DataFrame, silver: SilverTable) -> date |
         return None
     files = rows.groupBy("source_file").agg(F.min(day_of()).alias("stamp_day"))
     load_day = folder_date(F.substring_index("output_path", "/", -5))
-    seen = silver.read_log().join(files, "source_file")
+    seen = within_range(silver.read_log(), files, "source_file").join(files, "source_file")
     return seen.agg(F.min(F.least(load_day, "stamp_day"))).first()[0]
 
 

@@ -20,7 +20,7 @@ from filmstrata.functions.text import distinct_words
 from filmstrata.operators.bounded import collect_at_most
 from filmstrata.plans.gold import with_catalog_means
 from filmstrata.rules import MAX_GENRES
-from filmstrata.sources.workspace import materialize
+from filmstrata.workspace import materialize
 
 _TEST_EVERY = 5
 _MAX_RATING = 10.0

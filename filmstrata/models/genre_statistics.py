@@ -10,7 +10,7 @@ from filmstrata.functions.columns import looked_up, named, or_zero, steady_mean
 from filmstrata.functions.genres import distinct_genres, named_genres
 from filmstrata.operators.bounded import collect_at_most
 from filmstrata.rules import MAX_GENRES
-from filmstrata.sources.workspace import materialize
+from filmstrata.workspace import materialize
 
 OUTLIER_DEVIATIONS = 3.0
 EFFECT_PENALTY = 1.0

@@ -18,7 +18,7 @@ from filmstrata.functions.times import day_of, timestamp
 from filmstrata.operators.ordering import with_descending_rank
 from filmstrata.plans.snapshots import distinct_snapshots, trusted_snapshots
 from filmstrata.rules import WINDOW_DAYS
-from filmstrata.sources.workspace import materialize
+from filmstrata.workspace import materialize
 
 HORIZON = timedelta(days=7)
 

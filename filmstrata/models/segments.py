@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.functions.columns import named
-from filmstrata.sources.workspace import materialize
+from filmstrata.workspace import materialize
 
 SEGMENTS = 6
 

@@ -22,7 +22,7 @@ from filmstrata.functions.text import distinct_words
 from filmstrata.models import topic_space
 from filmstrata.models.topic_space import BITS_PER_PLACE, SIGNATURE_PLACES
 from filmstrata.operators.neighbours import neighbours_in_order
-from filmstrata.sources.workspace import materialize
+from filmstrata.workspace import materialize
 
 # Words are hashed, which fixes the model that goes to every task at 4 MB.
 _FEATURES = 1 << 15

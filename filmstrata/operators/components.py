@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.operators.joins import Lookup
-from filmstrata.sources.workspace import write_scratch
+from filmstrata.workspace import write_scratch
 
 _EDGE_BYTES = 16
 

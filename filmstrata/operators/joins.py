@@ -1,4 +1,4 @@
-"""Joins from many rows to a table with one row per key."""
+"""Joins that hold up when one side is skewed, or much larger than the other."""
 
 import re
 from collections.abc import Sequence
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from filmstrata.functions.columns import or_zero
-from filmstrata.sources.workspace import materialize
+from filmstrata.workspace import materialize
 
 _BYTE_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40, "p": 1 << 50}
 
@@ -43,6 +43,23 @@ class Lookup:
         return salted.join(repeated, [*self._keys, "_salt"], how).drop("_salt")
 
 
+def within_range(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The part of `stored` that can match `batch`: from the batch's lowest `key` to its highest.
+
+    File names and stamps rise with time, so a batch is joined to a short stretch of a long log.
+    """
+    if not stored.inputFiles():
+        return stored
+    lowest, highest = batch.agg(F.min(key).cast("string"), F.max(key).cast("string")).first()
+    bounds = (F.lit(bound).cast(stored.schema[key].dataType) for bound in (lowest, highest))
+    return stored.where(F.col(key).between(*bounds))
+
+
+def not_yet_in(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of `batch` whose `key` is not in `stored`. Reads `batch` twice."""
+    return batch.join(within_range(stored, batch, key), key, "left_anti")
+
+
 def _salt(spark: SparkSession, spread_by: Sequence[str]) -> Column:
     """A number below the shuffle partition count that is the same whenever a task is retried."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

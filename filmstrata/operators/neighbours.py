@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from filmstrata.sources.workspace import materialize
+from filmstrata.workspace import materialize
 
 
 def neighbours_in_order(rows: DataFrame, group: str, order: Sequence[str], reach: int) -> DataFrame:

@@ -16,7 +16,7 @@ from filmstrata.operators.bounded import calendar_between
 from filmstrata.plans.cleaning import first_in_file, with_parsed_stamp
 from filmstrata.plans.snapshots import distinct_snapshots
 from filmstrata.rules import SCHEDULE_LOCAL_HOUR, SCHEDULE_WEEKDAYS, SCHEDULE_ZONE, UNKNOWN_GENRE
-from filmstrata.sources.workspace import materialize
+from filmstrata.workspace import materialize
 
 MAX_NULL_SHARE = 0.05
 

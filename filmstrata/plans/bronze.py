@@ -8,7 +8,7 @@ from filmstrata import schemas
 from filmstrata.functions.columns import looked_up, named
 from filmstrata.operators.joins import Lookup
 from filmstrata.operators.json_objects import with_json_members, with_json_object
-from filmstrata.sources.workspace import materialize
+from filmstrata.workspace import materialize
 
 _LAST_WHITE_SPACE = 0x3000
 _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(_LAST_WHITE_SPACE + 1))))

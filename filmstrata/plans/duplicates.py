@@ -8,7 +8,7 @@ from filmstrata.functions.gates import has_text
 from filmstrata.operators.components import connected_components
 from filmstrata.operators.joins import Lookup
 from filmstrata.operators.keyed import first_per_key
-from filmstrata.sources.workspace import materialize
+from filmstrata.workspace import materialize
 
 
 def film_clusters(movies: DataFrame) -> DataFrame:

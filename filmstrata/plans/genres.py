@@ -15,7 +15,7 @@ from filmstrata.operators.keyed import latest_per_key
 from filmstrata.plans.gold import MIN_TREND_DAYS, genre_daily_means, genre_days
 from filmstrata.rules import WINDOW_DAYS
 from filmstrata.schemas import DATE, DOUBLE, struct
-from filmstrata.sources.workspace import materialize
+from filmstrata.workspace import materialize
 
 LEVEL_WEIGHT = 0.3
 GROWTH_WEIGHT = 0.1

@@ -14,15 +14,18 @@ _PAGE_NUMBERS = range(1, PAGES_PER_RUN + 1)
 _FIRST_ERROR_STATUS = 400
 
 
+def is_needed_page() -> Column:
+    """Whether a response is to one of the pages that make up a run."""
+    return F.col("page_no").between(1, PAGES_PER_RUN)
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Replace the body of every response by its list of `movies`.
 
     The list is null for an error, a timeout, a body that is not one JSON object, and a page beyond
     those of a run. A good page without results has an empty list.
     """
-    is_answer = F.col("page_no").between(1, PAGES_PER_RUN) & (
-        F.col("http_status") < _FIRST_ERROR_STATUS
-    )
+    is_answer = is_needed_page() & (F.col("http_status") < _FIRST_ERROR_STATUS)
     answers = pages.withColumn("body", F.when(is_answer, F.col("body")))
     movies = F.when(F.col("page").isNotNull(), F.coalesce("page.results", F.array()))
     parsed = with_json_object(answers, "page", "body", schemas.PAGE_BODY)

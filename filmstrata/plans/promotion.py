@@ -23,7 +23,7 @@ from filmstrata.operators.joins import Lookup
 from filmstrata.operators.ordering import exact_quantiles, with_descending_rank
 from filmstrata.plans.gold import genre_endpoints, with_catalog_means
 from filmstrata.plans.snapshots import latest_movies, movies_at
-from filmstrata.sources.workspace import materialize
+from filmstrata.workspace import materialize
 
 NEW_RELEASE_DAYS = 30
 RECENT_RELEASE_DAYS = 365

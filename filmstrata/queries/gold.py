@@ -20,7 +20,7 @@ from filmstrata.sources.gold_tables import (
     OVEREXPOSED_MOVIES,
 )
 from filmstrata.sources.lake import Lake
-from filmstrata.sources.workspace import materialize
+from filmstrata.workspace import materialize
 
 
 def gold_genre_performance(

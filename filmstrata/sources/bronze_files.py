@@ -1,5 +1,6 @@
 """Raw Bronze files, seen as rows of `source_file`, `line_no` and `line_text`."""
 
+import re
 from collections.abc import Sequence
 from typing import Protocol
 
@@ -9,16 +10,17 @@ from pyspark.sql import functions as F
 from filmstrata.operators.bounded import collect_at_most
 from filmstrata.operators.joins import Lookup
 from filmstrata.rules import LISTING_PREFIX, LISTING_SUFFIX
-from filmstrata.schemas import BRONZE_LINES, BRONZE_RECORD, pick
+from filmstrata.schemas import BRONZE_LINES, BRONZE_RECORD
 from filmstrata.sources import task_files
 from filmstrata.sources.files import Files
 from filmstrata.sources.parquet import empty_frame, write_new
-from filmstrata.sources.workspace import unique_name
+from filmstrata.workspace import unique_name
 
 WHOLE_FILE_BYTES = 8 << 20
 
 _MAX_FOLDERS = 100_000
 _LISTING_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{LISTING_SUFFIX}"}
+_SCHEME_AND_HOST = "^[^/]*(//[^/]*)?"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -76,14 +78,10 @@ class BronzeFolder:
 
     def records(self) -> DataFrame:
         """The records of files that the ingest wrote; raises on a damaged line."""
-        if not self._files.exists(self.folder):
-            return empty_frame(self._spark, BRONZE_RECORD)
         reader = self._reader().schema(BRONZE_RECORD).options(lineSep="\n", mode="FAILFAST")
         return reader.json(self.folder)
 
     def names(self) -> DataFrame:
-        if not self._files.exists(self.folder):
-            return empty_frame(self._spark, pick(BRONZE_LINES, "source_file"))
         return self._reader().format("binaryFile").load(self.folder).select(self._source_file())
 
     def new_names(self) -> DataFrame:
@@ -99,7 +97,6 @@ class BronzeFolder:
         return _only(self._lines_in(self._folders_of(wanted.table)), wanted)
 
     def _lines_in(self, folders: Sequence[str]) -> DataFrame:
-        folders = [folder for folder in folders if self._files.exists(folder)]
         if not folders:
             return empty_frame(self._spark, BRONZE_LINES)
         return self._small_file_lines(folders).unionByName(self._large_file_lines(folders))
@@ -113,7 +110,7 @@ class BronzeFolder:
         for (found,) in sorted(collect_at_most(parents.distinct(), _MAX_FOLDERS, "day folders")):
             if not outermost or not found.startswith(outermost[-1]):
                 outermost.append(found)
-        return [f"{self.folder}/{found}" for found in outermost]
+        return list(filter(self._files.exists, (f"{self.folder}/{found}" for found in outermost)))
 
     def _small_file_lines(self, folders: Sequence[str]) -> DataFrame:
         """Files read whole, whose lines are numbered without a shuffle."""
@@ -157,10 +154,8 @@ class BronzeFolder:
     def _source_file(self) -> Column:
         # Spark reports the path as a URI, in which a plus sign stands for itself.
         path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-        without_host = F.regexp_replace(path, "^[^/]*(//[^/]*)?", "")
-        root = self.folder.partition(":")[2]
-        root = root[root.index("/", 2) :] if root.startswith("//") else root
-        below = F.substr(without_host, F.lit(len(root) + 2))
+        root = re.sub(_SCHEME_AND_HOST, "", self.folder)
+        below = F.substr(F.regexp_replace(path, _SCHEME_AND_HOST, ""), F.lit(len(root) + 2))
         return F.concat(F.lit(self._key_prefix), below).alias("source_file")
 
 

@@ -22,6 +22,9 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        return self._system.isFile(self._path(path))
+
     def children(self, folder: str) -> list[str]:
         """The names in `folder`; none if it is missing or a file."""
         path = self._path(folder)
@@ -55,11 +58,11 @@ class Files:
 
     def merge_into(self, source: str, target: str) -> None:
         """Move what is in folder `source` into `target`, merging folders of the same name."""
-        names, present = self.children(source), set(self.children(target))
+        names = self.children(source)
         if names:
             self.make_folder(target)
         for name in names:
-            move = self.merge_into if name in present else self.rename
+            move = self.merge_into if self.exists(f"{target}/{name}") else self.rename
             move(f"{source}/{name}", f"{target}/{name}")
 
     @contextmanager

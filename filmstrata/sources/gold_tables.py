@@ -10,7 +10,7 @@ from filmstrata import schemas
 from filmstrata.sources.catalog import Catalog
 from filmstrata.sources.files import Files
 from filmstrata.sources.parquet import read_or_empty
-from filmstrata.sources.workspace import run_together
+from filmstrata.workspace import run_together
 
 GENRE_PERFORMANCE = "gold_performance_genero"
 MOVIE_RANKING = "gold_ranking_peliculas"
@@ -67,4 +67,4 @@ class GoldTables:
         self.spark.catalog.refreshTable(self.catalog.name_of(name))
 
     def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}"
+        return f"{self.folder}/{name.removeprefix('gold_')}"

@@ -2,21 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from filmstrata.sources.files import Files
 from filmstrata.sources.parquet import in_few_files
 from filmstrata.sources.table import Table
-from filmstrata.sources.workspace import materialize
+from filmstrata.workspace import materialize
 
 
 class KeyedTable:
-    """Rows are hashed into buckets by their key, and an upsert rewrites only those it touches.
+    """Rows lie in buckets by their key, and an upsert rewrites only the buckets it touches.
 
-    The first write fixes the number of `buckets`, by default at one per core of the cluster. Aim
-    for no more than a gigabyte in each.
+    `buckets` is an expression over the key that names its bucket, which pays where keys that change
+    together have something in common. Or it is a number of hash buckets, by default one per core of
+    the cluster; the first write fixes that number. Aim for no more than a gigabyte in each.
     """
 
     def __init__(
@@ -25,12 +26,11 @@ class KeyedTable:
         path: str,
         schema: StructType,
         keys: Sequence[str],
-        buckets: int | None = None,
+        buckets: Column | int | None = None,
     ):
         self._table = Table(spark, path, schema, partition_by=["bucket"])
         self._keys = list(keys)
-        self._buckets = buckets or spark.sparkContext.defaultParallelism
-        self._buckets_path = f"{self._table.path}/_BUCKETS"
+        self._buckets = spark.sparkContext.defaultParallelism if buckets is None else buckets
         self._files = Files(spark, path)
 
     def read(self) -> DataFrame:
@@ -46,7 +46,6 @@ class KeyedTable:
         """Insert or replace the row of each key in `changes`, which has one per non-null key."""
         table = self._table
         if table.is_new():
-            self._files.write_text(self._buckets_path, str(self._buckets))
             table.append(in_few_files(self._with_bucket(changes), "bucket"))
             return
         changes = materialize(self._with_bucket(changes))
@@ -55,6 +54,11 @@ class KeyedTable:
             table.replace(touched, in_few_files(kept.unionByName(changes), "bucket"))
 
     def _with_bucket(self, rows: DataFrame) -> DataFrame:
-        buckets = int(self._files.read_text(self._buckets_path))
-        bucket = F.pmod(F.xxhash64(*self._keys), F.lit(buckets)).cast("string")
-        return rows.withColumn("bucket", bucket).select(*self._table.schema.names)
+        bucket = self._buckets if isinstance(self._buckets, Column) else self._hash_bucket()
+        return rows.withColumn("bucket", bucket.cast("string")).select(*self._table.schema.names)
+
+    def _hash_bucket(self) -> Column:
+        setting = f"{self._table.path}/_BUCKETS"
+        if self._table.is_new():
+            self._files.write_text(setting, str(self._buckets))
+        return F.pmod(F.xxhash64(*self._keys), F.lit(int(self._files.read_text(setting))))

@@ -10,7 +10,7 @@ from filmstrata.sources.catalog import Catalog
 from filmstrata.sources.files import Files
 from filmstrata.sources.gold_tables import GoldTables
 from filmstrata.sources.silver_table import SilverTable
-from filmstrata.sources.workspace import shared_folder, unique_name
+from filmstrata.workspace import shared_folder, unique_name
 
 
 class Lake:

@@ -31,6 +31,19 @@ def write_new(rows: DataFrame, path: str) -> DataFrame:
 
 
 def write_over(rows: DataFrame, path: str) -> DataFrame:
-    """Replace a table that can always be computed again in full, and read it back."""
+    """Replace a table that can always be computed again in full, and read it back.
+
+    Raises if `path` holds anything but an earlier version of that table.
+    """
+    if not _is_free_for(rows, path):
+        raise FileExistsError(f"{path} holds something other than an earlier version of this table")
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _is_free_for(rows: DataFrame, path: str) -> bool:
+    files = Files(rows.sparkSession, path)
+    names = [name for name in files.children(path) if not name.startswith(("_", "."))]
+    if files.is_file(path) or not all(name.endswith(".parquet") for name in names):
+        return False
+    return not names or rows.sparkSession.read.parquet(path).columns == rows.columns

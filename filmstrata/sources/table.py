@@ -8,6 +8,7 @@ already shows the change and the next writer finishes it. A table has one writer
 
 import json
 from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,14 @@ _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _MAX_PARTITIONS = 100_000
 
 
+class _Change(NamedTuple):
+    """Where a change is staged, which partitions it makes outdated, and whether it has rows."""
+
+    folder: str
+    outdated: list[str]
+    has_rows: bool
+
+
 class Table:
     """A folder of Parquet files with a fixed schema, partitioned by text columns.
 
@@ -49,8 +58,8 @@ class Table:
     def read(self) -> DataFrame:
         """All rows, with the partition columns; none if nothing has been written yet."""
         rows = read_or_empty(self.spark, self.path, self.schema)
-        for change, outdated in self._pending():
-            rows = rows.where(~self.is_in(outdated)).unionByName(self._staged_rows(change))
+        for change in self._pending():
+            rows = rows.where(~self.is_in(change.outdated)).unionByName(self._staged_rows(change))
         return rows
 
     def read_stream(self) -> DataFrame:
@@ -61,10 +70,16 @@ class Table:
     def read_log(self) -> DataFrame:
         """The log rows of all changes."""
         log = read_or_empty(self.spark, self._log_path, self._log_schema)
-        for change, _ in self._pending():
-            log = log.unionByName(read_or_empty(self.spark, f"{change}/log", self._log_schema))
+        for change in self._pending():
+            staged = read_or_empty(self.spark, f"{change.folder}/log", self._log_schema)
+            log = log.unionByName(staged)
         return log
 
+    def require_folder(self) -> None:
+        """Raise if there is nothing at the table's path, which would otherwise read as no rows."""
+        if not self._files.exists(self.path):
+            raise FileNotFoundError(f"there is no table at {self.path}")
+
     def has_log(self) -> bool:
         """Whether any applied change has carried log rows."""
         return self._files.exists(self._log_path)
@@ -99,40 +114,53 @@ class Table:
         self, partitions: Collection[str], rows: DataFrame, log: DataFrame | None = None
     ) -> None:
         """Give up what `partitions` hold and add `rows`, which may be derived from this table."""
-        with self._files.staging_folder(f"{self.path}/_staged") as change:
-            self._writer(rows.select(*self.schema.names)).parquet(f"{change}/rows")
+        with self._files.staging_folder(f"{self.path}/_staged") as folder:
+            self._writer(rows.select(*self.schema.names)).parquet(f"{folder}/rows")
             if log is not None:
                 entries = in_few_files(log.select(*self._log_schema.names))
-                _without_marker(entries.write).parquet(f"{change}/log")
+                _without_marker(entries.write).parquet(f"{folder}/log")
             self.recover()
-            outdated = sorted(set(partitions).intersection(self.partitions())) if partitions else []
-            self._files.write_text(f"{change}/_DRAFT", json.dumps(outdated))
-            self._files.rename(f"{change}/_DRAFT", f"{change}/_PENDING")
-            self._apply(change, outdated)
+            self._apply(self._mark(folder, partitions))
 
     def recover(self) -> None:
         """Finish a change that an earlier run marked as pending but did not get to apply."""
-        for change, outdated in self._pending():
-            self._apply(change, outdated)
-
-    def _apply(self, change: str, outdated: list[str]) -> None:
+        for change in self._pending():
+            self._apply(change)
+
+    def _mark(self, folder: str, partitions: Collection[str]) -> _Change:
+        """Commit to a staged change, in one rename."""
+        mark = {
+            "outdated": [each for each in partitions if self._files.exists(f"{self.path}/{each}")],
+            "has_rows": bool(self._files.children(f"{folder}/rows")),
+        }
+        self._files.write_text(f"{folder}/_DRAFT", json.dumps(mark))
+        self._files.rename(f"{folder}/_DRAFT", f"{folder}/_PENDING")
+        return _Change(folder, **mark)
+
+    def _pending(self) -> list[_Change]:
+        staging = f"{self.path}/_staged"
+        folders = (f"{staging}/{name}" for name in self._files.children(staging))
+        marks = {folder: self._files.read_text(f"{folder}/_PENDING") for folder in folders}
+        return [_Change(folder, **json.loads(mark)) for folder, mark in marks.items() if mark]
+
+    def _apply(self, change: _Change) -> None:
         """Bring a staged change into the table. Doing it again, or the rest of it, is harmless."""
-        staged = f"{change}/rows"
-        if outdated or self._files.children(staged):
-            self._files.write_text(f"{self.path}/_VERSION", change.rpartition("/")[2])
-        if outdated:
-            filled = set(self._partition_folders(staged))
-            self._overwrite(change, filled.intersection(outdated), set(outdated) - filled)
-            for partition in filled.difference(outdated):
+        staged = f"{change.folder}/rows"
+        if change.outdated:
+            filled, outdated = set(self._partition_folders(staged)), set(change.outdated)
+            self._overwrite(self._staged_rows(change), outdated & filled, outdated - filled)
+            for partition in filled - outdated:
                 self._files.merge_into(f"{staged}/{partition}", f"{self.path}/{partition}")
         else:
             self._files.merge_into(staged, self.path)
-        self._files.merge_into(f"{change}/log", self._log_path)
-        self._files.rename(f"{change}/_PENDING", f"{change}/_APPLIED")
+        self._files.merge_into(f"{change.folder}/log", self._log_path)
+        # The version comes last: whoever reads the new one also finds all its rows in place.
+        if change.outdated or change.has_rows:
+            self._files.write_text(f"{self.path}/_VERSION", change.folder.rpartition("/")[2])
+        self._files.rename(f"{change.folder}/_PENDING", f"{change.folder}/_APPLIED")
 
-    def _overwrite(self, change: str, refilled: set[str], emptied: set[str]) -> None:
+    def _overwrite(self, rows: DataFrame, refilled: set[str], emptied: set[str]) -> None:
         """Write partitions anew from the staged rows, which stay until all of them are done."""
-        rows = self._staged_rows(change)
         if refilled:
             writer = self._writer(rows.where(self.is_in(refilled))).mode("overwrite")
             writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
@@ -140,15 +168,8 @@ class Table:
         for partition in emptied:
             _without_marker(nothing.write).mode("overwrite").parquet(f"{self.path}/{partition}")
 
-    def _pending(self) -> list[tuple[str, list[str]]]:
-        """The folder of each marked change, with the partitions that it makes outdated."""
-        folder = f"{self.path}/_staged"
-        changes = (f"{folder}/{name}" for name in self._files.children(folder))
-        marks = ((change, self._files.read_text(f"{change}/_PENDING")) for change in changes)
-        return [(change, json.loads(mark)) for change, mark in marks if mark is not None]
-
-    def _staged_rows(self, change: str) -> DataFrame:
-        return read_or_empty(self.spark, f"{change}/rows", self.schema)
+    def _staged_rows(self, change: _Change) -> DataFrame:
+        return read_or_empty(self.spark, f"{change.folder}/rows", self.schema)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = _without_marker(rows.write)

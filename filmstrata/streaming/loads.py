@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from filmstrata import schemas
 from filmstrata.functions.columns import named, or_zero
-from filmstrata.functions.object_keys import is_listing_file
+from filmstrata.functions.object_keys import folder_date, is_listing_file
 from filmstrata.jobs.gold_refresh import refresh_if_stale
 from filmstrata.jobs.silver_load import load_files, load_records
+from filmstrata.operators.joins import not_yet_in, within_range
 from filmstrata.plans.bucket import announced_objects
 from filmstrata.rules import STANDARD_GENRES
 from filmstrata.schemas import BIGINT, STRING
@@ -19,8 +20,8 @@ from filmstrata.sources.keyed_table import KeyedTable
 from filmstrata.sources.lake import Lake
 from filmstrata.sources.parquet import in_few_files
 from filmstrata.sources.table import Table
-from filmstrata.sources.workspace import materialize, run_together
 from filmstrata.streaming.runner import StreamRunner
+from filmstrata.workspace import materialize, run_together
 
 _ARRIVAL = schemas.struct(
     source_file=STRING, announcements=BIGINT, status=STRING, records_processed=BIGINT
@@ -43,7 +44,8 @@ def load_announced_files(
     `failed`, `empty` or `loaded`. Each loaded file adds one row to `refresh_requests`; the load
     does not wait for Gold.
     """
-    arrivals = KeyedTable(lake.spark, lake.table_path("arrivals"), _ARRIVAL, ["source_file"])
+    path, by_day = lake.table_path("arrivals"), folder_date("source_file")
+    arrivals = KeyedTable(lake.spark, path, _ARRIVAL, ["source_file"], by_day)
     announced = (
         announced_objects(events)
         .where(F.col("object_key").isNotNull())
@@ -55,7 +57,8 @@ def load_announced_files(
         keys = materialize(batch)
         load_files(bronze, lake.silver, genre_names, only=keys)
         # The log, unlike the load's own report, also knows the files of an interrupted attempt.
-        attempts = materialize(lake.silver.read_log().join(keys, "source_file", "left_semi"))
+        log = within_range(lake.silver.read_log(), keys, "source_file")
+        attempts = materialize(log.join(keys, "source_file", "left_semi"))
         steps = [
             lambda: arrivals.upsert(_arrival_outcomes(keys, attempts)),
             lambda: _request_refresh(lake, attempts.where(F.col("status") == "loaded")),
@@ -134,6 +137,6 @@ def _arrival_outcomes(keys: DataFrame, attempts: DataFrame) -> DataFrame:
 def _request_refresh(lake: Lake, loaded: DataFrame) -> None:
     requests = refresh_requests(lake)
     requests.recover()
-    unrequested = loaded.join(requests.read(), "source_file", "left_anti")
+    unrequested = not_yet_in(requests.read(), loaded, "source_file")
     if not unrequested.isEmpty():
         requests.append(in_few_files(unrequested))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.functions.columns import named
-from filmstrata.functions.object_keys import is_listing_file
+from filmstrata.functions.object_keys import folder_date, is_listing_file
 from filmstrata.operators.bursts import join_slices, slice_activity
 from filmstrata.plans.bucket import announced_objects
 from filmstrata.plans.record_checks import daily_quality
@@ -57,5 +57,5 @@ def watch_announcements(
         .when(F.col("first_notice") <= F.col("modified_at") + grace, "on_time")
         .otherwise("late")
     )
-    stored = runner.upsert(sightings, path, ["object_key"])
+    stored = runner.upsert(sightings, path, ["object_key"], folder_date("object_key"))
     return stored.where(F.col("modified_at").isNotNull()).withColumn("status", status)

@@ -5,17 +5,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from filmstrata import schemas
-from filmstrata.functions.times import month_text
-from filmstrata.plans.pages import assemble_runs, parse_pages, run_files, with_movie_counts
+from filmstrata.functions.times import day_of
+from filmstrata.operators.joins import within_range
+from filmstrata.plans.pages import (
+    assemble_runs,
+    is_needed_page,
+    parse_pages,
+    run_files,
+    with_movie_counts,
+)
 from filmstrata.schemas import BIGINT, INT, TIMESTAMP
 from filmstrata.sources.bronze_files import BronzeFolder
 from filmstrata.sources.parquet import in_few_files
 from filmstrata.sources.table import Table
-from filmstrata.sources.workspace import materialize
 from filmstrata.streaming.runner import StreamRunner
+from filmstrata.workspace import materialize
 
 _WAITING_PAGE = schemas.struct(run_at=TIMESTAMP, page_no=INT, movies=ArrayType(schemas.MOVIE))
-_LANDED_RUN = schemas.struct(
+
+# The counts are null for a run that failed.
+_CLOSED_RUN = schemas.struct(
     run_at=TIMESTAMP, record_count=BIGINT, movie_count=BIGINT, repeated_movies=BIGINT
 )
 
@@ -26,28 +35,28 @@ def land_complete_runs(
     """Write each run's file once all its pages are good, and return the runs landed so far.
 
     Pages of unfinished runs wait in a table rather than in Spark's state store, which could let go
-    of a finished run only by a watermark. A run leaves that table and enters its log in one step.
+    of a finished run only by a watermark. When a run is landed, or one of its pages turns out bad,
+    it leaves that table and enters its log in one step. A batch touches only its own days.
     """
-    waiting = Table(
-        pages.sparkSession, waiting_path, _WAITING_PAGE, ["month"], log_schema=_LANDED_RUN
-    )
-    month = month_text("run_at")
+    waiting = Table(pages.sparkSession, waiting_path, _WAITING_PAGE, ["day"], _CLOSED_RUN)
+    day = day_of("run_at").cast("string")
 
     def land(batch: DataFrame, _batch_no: int) -> None:
         waiting.recover()
-        months = waiting.partitions_of(batch.withColumn("month", month))
+        days = waiting.partitions_of(batch.withColumn("day", day))
         open_pages = materialize(
-            parse_pages(batch)
-            .where(F.col("movies").isNotNull())
+            parse_pages(batch.where(is_needed_page()))
             .select(*_WAITING_PAGE.names)
-            .unionByName(waiting.read().where(waiting.is_in(months)).drop("month"))
+            .unionByName(waiting.read().where(waiting.is_in(days)).drop("day"))
             .dropDuplicates(["run_at", "page_no"])
-            .join(waiting.read_log(), "run_at", "left_anti")
+            .join(within_range(waiting.read_log(), batch, "run_at"), "run_at", "left_anti")
         )
         complete = assemble_runs(open_pages).where(F.col("status") == "success")
         landed = bronze.write(run_files(with_movie_counts(complete)))
-        unfinished = open_pages.join(landed, "run_at", "left_anti").withColumn("month", month)
-        waiting.replace(months, in_few_files(unfinished, "month"), log=landed)
+        failed = open_pages.where(F.isnull("movies")).select("run_at").distinct()
+        closed = landed.unionByName(failed, allowMissingColumns=True)
+        unfinished = open_pages.join(closed, "run_at", "left_anti").withColumn("day", day)
+        waiting.replace(days, in_few_files(unfinished, "day"), log=closed)
 
     runner.run(pages, land)
-    return waiting.read_log()
+    return waiting.read_log().where(F.col("record_count").isNotNull())

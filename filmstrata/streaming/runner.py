@@ -3,12 +3,12 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from filmstrata.sources.keyed_table import KeyedTable
 from filmstrata.sources.lake import Lake
 from filmstrata.sources.parquet import empty_frame, read_or_empty, write_over
-from filmstrata.sources.workspace import materialize
+from filmstrata.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -40,9 +40,11 @@ class StreamRunner:
         finally:
             query.stop()
 
-    def upsert(self, aggregate: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
+    def upsert(
+        self, aggregate: DataFrame, path: str, keys: Sequence[str], buckets: Column | None = None
+    ) -> DataFrame:
         """Keep a large aggregate in a table by writing only changed rows, and return the table."""
-        table = KeyedTable(aggregate.sparkSession, path, aggregate.schema, keys)
+        table = KeyedTable(aggregate.sparkSession, path, aggregate.schema, keys, buckets)
         self.run(aggregate, lambda changes, _: table.upsert(changes), "update")
         return table.read()
 

@@ -12,7 +12,6 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from filmstrata.functions.times import utc_now
-from filmstrata.sources.parquet import write_new
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -41,11 +40,6 @@ def unique_name(label: str) -> str:
     return f"{label}_{utc_now():%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:16]}"
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path in the shared folder."""
-    return f"{shared_folder(spark)}/{unique_name(label)}"
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, for a result that is read several times or must not change."""
     shared_folder(rows.sparkSession)
@@ -58,7 +52,9 @@ def write_scratch(rows: DataFrame) -> DataFrame:
     A checkpoint inherits the size estimate of its plan, and estimates multiply with every join of
     every iteration until planning stalls. A table has its true size.
     """
-    return write_new(rows, scratch_path(rows.sparkSession, "table"))
+    path = f"{shared_folder(rows.sparkSession)}/{unique_name('table')}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from filmstrata.sources.lake import Lake
-from filmstrata.sources.workspace import unique_name
+from filmstrata.workspace import unique_name
 from tests.awkward_dataset import awkward_tables
 from tests.rows import write_dataset
 

@@ -5,7 +5,7 @@ import pytest
 from filmstrata.cli import main
 from filmstrata.queries.index import all_queries
 from filmstrata.sources.gold_tables import MOVIE_RANKING
-from filmstrata.sources.workspace import unique_name
+from filmstrata.workspace import unique_name
 from tests.comparing import assert_same_rows
 from tests.rows import (
     DAY,

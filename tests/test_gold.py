@@ -19,6 +19,7 @@ from filmstrata.sources.gold_tables import (
     MOVIE_RANKING,
     OVEREXPOSED_MOVIES,
 )
+from filmstrata.sources.silver_table import SilverTable
 from tests.comparing import assert_same_rows
 from tests.rows import DAY, NOON, data_files, frame, movie, put_file, run, snapshot
 from tests.stopping import at_each_stop_point, run_until
@@ -100,6 +101,12 @@ def test_gold_stays_as_it_was_if_silver_cannot_be_read(published):
     assert published.gold.read(MOVIE_RANKING).count() == 3
 
 
+def test_a_mistyped_silver_location_does_not_empty_gold(spark, published):
+    with pytest.raises(FileNotFoundError):
+        refresh_gold(SilverTable(spark, f"{published.root}/silver"), published.gold, AS_OF)
+    assert published.gold.read(MOVIE_RANKING).count() == 3
+
+
 def test_a_refresh_that_fails_midway_is_caught_up(published):
     def failing(rows):
         return rows.where(F.raise_error("cannot build").isNull())

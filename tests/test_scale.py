@@ -5,9 +5,12 @@ import re
 import pytest
 
 from filmstrata.jobs.gold_refresh import read_window
+from filmstrata.operators.joins import not_yet_in
 from filmstrata.plans import cleaning, dashboard, gold, promotion
 from filmstrata.queries import inputs
 from filmstrata.sources.dataset import read_table
+from filmstrata.sources.parquet import write_new
+from tests.comparing import assert_same_rows
 from tests.rows import DAY, NOON, frame, put_file, snapshot
 
 
@@ -54,3 +57,10 @@ def test_top_lists_are_cut_in_every_task(plan_of, movies):
 def test_a_load_parses_once_and_shuffles_once(plan_of, spark, sample):
     plan = plan_of(cleaning.screen_lines(read_table(spark, sample, "bronze_lines")))
     assert plan.count("from_json(") == plan.count("Exchange") == 1
+
+
+def test_a_batch_reads_only_its_own_stretch_of_a_log(plan_of, spark, tmp_path):
+    log = write_new(spark.range(0, 100, 2), str(tmp_path / "log"))
+    fresh = not_yet_in(log, spark.range(40, 45), "id")
+    assert "GreaterThanOrEqual(id,40), LessThanOrEqual(id,44)" in plan_of(fresh, "formatted")
+    assert_same_rows(fresh, [(41,), (43,)])

@@ -7,10 +7,11 @@ import pytest
 
 from filmstrata.schemas import BIGINT, STRING, struct
 from filmstrata.sources.keyed_table import KeyedTable
+from filmstrata.sources.parquet import write_over
 from filmstrata.sources.table import Table
-from filmstrata.sources.workspace import run_together, shared_folder
+from filmstrata.workspace import run_together, shared_folder
 from tests.comparing import assert_same_rows
-from tests.rows import data_files, frame
+from tests.rows import data_files, frame, put_file
 from tests.stopping import Stop, at_each_stop_point, run_until, stopping_at
 
 ITEM = struct(id=BIGINT, name=STRING)
@@ -90,6 +91,17 @@ def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, tmp_path, stop_po
     assert len(files & data_files(tmp_path)) == 3
 
 
+def test_only_an_earlier_version_of_a_table_is_written_over(spark, tmp_path):
+    for rows in ([(1, "old")], [(2, "new")]):
+        assert_same_rows(write_over(frame(spark, ITEM, rows), str(tmp_path / "items")), rows)
+    put_file(tmp_path, "papers/notes.txt", "keep this")
+    files = data_files(tmp_path, "")
+    for name in ("items", "papers", "papers/notes.txt", ""):
+        with pytest.raises(FileExistsError):
+            write_over(frame(spark, NOTE, []), str(tmp_path / name))
+    assert data_files(tmp_path, "") == files
+
+
 def test_actions_side_by_side_all_end_before_a_failure_is_raised(spark):
     counted = []
     with pytest.raises(ZeroDivisionError):
