@@ -80,32 +80,22 @@ def load_records(
     silver.recover()
     stamped = cleaning.with_parsed_stamp(cleaning.first_in_file(records))
     incoming = materialize(cleaning.as_silver(stamped, genre_names))
-    folders_to_rewrite = []
-    if first_day := _first_folder_of_same_files(incoming, silver):
-        stored = silver.read_since(first_day).select(
-            *_FILE_AND_MOVIE, F.col("line_no").alias("stored_line_no"), *FOLDER_COLUMNS
-        )
-        comes_earlier = F.col("line_no") < F.col("stored_line_no")
-        compared = incoming.join(stored, _FILE_AND_MOVIE, "left")
-        incoming = materialize(compared.where(F.isnull("stored_line_no") | comes_earlier))
-        folders_to_rewrite = silver.partitions_of(incoming.where(comes_earlier))
-    if incoming.isEmpty():
+    fresh, displaced_in = _new_or_earlier(incoming, silver)
+    if fresh.isEmpty():
         return
 
-    report = incoming.groupBy("source_file").agg(
+    report = fresh.groupBy("source_file").agg(
         *named(
             status=F.lit("loaded"),
             records_processed=F.count("*"),
             output_path=F.lit(silver.folder_of(load_day)),
         )
     )
-    if not folders_to_rewrite:
-        silver.append_load(incoming, load_day, report)
-        return
-    added = filed_on_load(incoming, load_day).drop("stored_line_no")
-    rewritten = silver.read().where(silver.is_in(folders_to_rewrite))
-    kept = rewritten.join(added, _FILE_AND_MOVIE, "left_anti")
-    silver.replace(folders_to_rewrite, kept.unionByName(added), report)
+    rows = filed_on_load(fresh, load_day)
+    if displaced_in:
+        stored = silver.read().where(silver.is_in(displaced_in))
+        rows = rows.unionByName(stored.join(fresh, _FILE_AND_MOVIE, "left_anti"))
+    silver.replace(displaced_in, rows, report)
 
 
 def append_new_snapshots(
@@ -147,6 +137,20 @@ def _waiting_lines(bronze: BronzeFiles, silver: SilverTable, only: DataFrame | N
     return bronze.lines(only).where(is_listing_file("source_file"))
 
 
+def _new_or_earlier(incoming: DataFrame, silver: SilverTable) -> tuple[DataFrame, list[str]]:
+    """The rows that Silver lacks or has from a later line, and the folders of those later lines."""
+    first_day = _first_folder_of_same_files(incoming, silver)
+    if first_day is None:
+        return incoming, []
+    stored = silver.read_since(first_day).select(
+        *_FILE_AND_MOVIE, F.col("line_no").alias("stored_line_no"), *FOLDER_COLUMNS
+    )
+    comes_earlier = F.col("line_no") < F.col("stored_line_no")
+    compared = incoming.join(stored, _FILE_AND_MOVIE, "left")
+    fresh = materialize(compared.where(F.isnull("stored_line_no") | comes_earlier))
+    return fresh.select(*incoming.columns), silver.partitions_of(fresh.where(comes_earlier))
+
+
 def _first_folder_of_same_files(rows: DataFrame, silver: SilverTable) -> date | None:
     """From which day on Silver may hold parts of the files of `rows`; None if all files are new.
 

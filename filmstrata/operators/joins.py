@@ -48,7 +48,7 @@ def within_range(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
     File names and stamps rise with time, so a batch is joined to a short stretch of a long log.
     """
-    if not stored.inputFiles():
+    if stored.isEmpty():
         return stored
     lowest, highest = batch.agg(F.min(key).cast("string"), F.max(key).cast("string")).first()
     bounds = (F.lit(bound).cast(stored.schema[key].dataType) for bound in (lowest, highest))

@@ -18,6 +18,7 @@ from filmstrata.workspace import unique_name
 
 WHOLE_FILE_BYTES = 8 << 20
 
+_FEW_FILES = 5_000
 _MAX_FOLDERS = 100_000
 _LISTING_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{LISTING_SUFFIX}"}
 _SCHEME_AND_HOST = "^[^/]*(//[^/]*)?"
@@ -92,14 +93,23 @@ class BronzeFolder:
 
     def lines(self, names: DataFrame | None = None) -> DataFrame:
         if names is None:
-            return self._lines_in([self.folder])
+            return self._lines_in([self.folder], F.lit(True))
         wanted = _wanted(names)
-        return _only(self._lines_in(self._folders_of(wanted.table)), wanted)
+        # A short list becomes a filter on paths, which leaves the other files of a day unopened.
+        few = [name for (name,) in wanted.table.take(_FEW_FILES + 1)]
+        may_be_wanted = self._source_file().isin(few) if len(few) <= _FEW_FILES else F.lit(True)
+        return _only(self._lines_in(self._folders_of(wanted.table), may_be_wanted), wanted)
 
-    def _lines_in(self, folders: Sequence[str]) -> DataFrame:
+    def _lines_in(self, folders: Sequence[str], file_filter: Column) -> DataFrame:
         if not folders:
             return empty_frame(self._spark, BRONZE_LINES)
-        return self._small_file_lines(folders).unionByName(self._large_file_lines(folders))
+        is_large = F.col("_metadata.file_size") > self._whole_file_bytes
+        files = self._reader().format("binaryFile").load(list(folders)).where(file_filter)
+        lines = self._split_into_lines(files.where(~is_large))
+        if files.where(is_large).isEmpty():
+            return lines
+        blocks = self._reader().text(list(folders), lineSep="\n").where(file_filter & is_large)
+        return lines.unionByName(self._number_across_blocks(blocks))
 
     def _folders_of(self, names: DataFrame) -> list[str]:
         """The day folders that hold the named files, so that the rest of Bronze is not read."""
@@ -112,32 +122,22 @@ class BronzeFolder:
                 outermost.append(found)
         return list(filter(self._files.exists, (f"{self.folder}/{found}" for found in outermost)))
 
-    def _small_file_lines(self, folders: Sequence[str]) -> DataFrame:
-        """Files read whole, whose lines are numbered without a shuffle."""
-        files = self._reader().format("binaryFile").load(list(folders))
+    def _split_into_lines(self, files: DataFrame) -> DataFrame:
+        """Small files are read whole, so their lines are numbered without a shuffle."""
         text = F.regexp_replace(F.col("content").cast("string"), r"\A\uFEFF|\n\z", "")
-        return (
-            files.where(F.col("length") <= self._whole_file_bytes)
-            .select(self._source_file(), F.posexplode(F.split(text, "\n")))
-            .select(
-                "source_file",
-                (F.col("pos") + 1).cast("bigint").alias("line_no"),
-                F.col("col").alias("line_text"),
-            )
+        return files.select(self._source_file(), F.posexplode(F.split(text, "\n"))).select(
+            "source_file",
+            (F.col("pos") + 1).cast("bigint").alias("line_no"),
+            F.col("col").alias("line_text"),
         )
 
-    def _large_file_lines(self, folders: Sequence[str]) -> DataFrame:
-        """Files read in blocks by many tasks; a block's numbers continue from the blocks before."""
-        lines = (
-            self._reader()
-            .text(list(folders), lineSep="\n")
-            .where(F.col("_metadata.file_size") > self._whole_file_bytes)
-            .select(
-                self._source_file(),
-                F.col("_metadata.file_block_start").alias("block"),
-                F.monotonically_increasing_id().alias("read_order"),
-                F.col("value").alias("line_text"),
-            )
+    def _number_across_blocks(self, text: DataFrame) -> DataFrame:
+        """Large files are read by many tasks; a block's numbers continue from the blocks before."""
+        lines = text.select(
+            self._source_file(),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("read_order"),
+            F.col("value").alias("line_text"),
         )
         so_far = F.sum("count").over(Window.partitionBy("source_file").orderBy("block"))
         blocks = lines.groupBy("source_file", "block").count()

@@ -80,12 +80,13 @@ def test_lines_are_numbered_alike_in_whole_and_in_split_files(
     assert_same_rows(bronze.lines(), [row.values() for row in expected])
 
 
-def test_named_files_are_looked_for_only_in_their_day_folders(spark, tmp_path):
+def test_only_the_named_files_are_opened_and_only_their_days_listed(spark, tmp_path):
     names = [f"year=2026/month=05/day={day}/{name}" for day in (20, 21) for name in "ab"]
     for name in names:
         put_file(tmp_path, f"{name}.json", "{}")
     wanted = [(key(names[0]),), (key("year=2026/month=06/day=01/gone"),), ("elsewhere.json",)]
     lines = BronzeFolder(spark, str(tmp_path)).lines(frame(spark, "source_file string", wanted))
+    (tmp_path / f"{names[1]}.json").unlink()
     assert_same_rows(lines, [(key(names[0]), 1, "{}")])
     assert all("day=20" in file for file in lines.inputFiles())
 
