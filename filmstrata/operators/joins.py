@@ -33,7 +33,11 @@ class Lookup:
         return self._size_bytes <= _broadcast_limit(self.table.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "inner", *, spread_by: Sequence[str]) -> DataFrame:
-        """Join `rows` to the table. The `spread_by` columns tell the rows of one key apart."""
+        """Join `rows` to the table.
+
+        The `spread_by` columns tell the rows of one key apart. Rows that agree in those as well
+        share a salt, and are left to Spark's own splitting of skewed joins.
+        """
         if self.is_small():
             return rows.join(F.broadcast(self.table), self._keys, how)
         # A row of the table is repeated only for the salts that occur with its key, so rare keys

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from filmstrata.workspace import materialize
+from filmstrata.operators.ranges import in_ranges
 
 
 def neighbours_in_order(rows: DataFrame, group: str, order: Sequence[str], reach: int) -> DataFrame:
@@ -15,11 +15,7 @@ def neighbours_in_order(rows: DataFrame, group: str, order: Sequence[str], reach
     are paired up on their own. The rows at the ends of the ranges are then paired once more, which
     repeats a few pairs and adds a few that lie further apart.
     """
-    ranged = materialize(
-        rows.repartitionByRange(group, *order).select(
-            group, *order, F.struct("*").alias("earlier"), F.spark_partition_id().alias("_range")
-        )
-    )
+    ranged = in_ranges(rows, group, *order).withColumn("earlier", F.struct(*rows.columns))
     in_range = Window.partitionBy(group, "_range").orderBy(*order)
     behind, ahead = F.lag(group, reach).over(in_range), F.lead(group, reach).over(in_range)
     ends = ranged.withColumn("_at_an_end", behind.isNull() | ahead.isNull()).where("_at_an_end")

@@ -1,8 +1,7 @@
 """Exact ranks and quantiles without sorting a whole group in one task.
 
-Equal values are counted first. The distinct values are then cut into narrow bands on a
-logarithmic scale: each band is sorted on its own, and only the band totals, about a thousand per
-factor of e, are added up in order.
+Equal values are counted first. The distinct values are then cut into ranges: each range is sorted
+on its own, and only the totals of the ranges are added up in order.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,8 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmstrata.operators.joins import Lookup
-
-_BANDS_PER_E_FOLD = 1024
+from filmstrata.operators.ranges import in_ranges
 
 
 def count_below(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
@@ -21,27 +19,18 @@ def count_below(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame
     `ties` counts the rows with that value, `below` those with a smaller one, and `total` all rows
     of the group that have a value.
     """
-    band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_E_FOLD)
-    counts = (
-        rows.where(F.col(value).isNotNull())
-        .groupBy(*groups, value)
-        .agg(F.count("*").alias("ties"))
-        .withColumn("_band", band)
-    )
+    distinct = rows.where(F.col(value).isNotNull()).groupBy(*groups, value)
+    counts = in_ranges(distinct.agg(F.count("*").alias("ties")), *groups, value)
     in_group = Window.partitionBy(*groups)
-    bands = (
-        counts.groupBy(*groups, "_band")
+    ranges = (
+        counts.groupBy(*groups, "_range")
         .agg(F.sum("ties").alias("_size"))
-        .select(
-            *groups,
-            "_band",
-            (F.sum("_size").over(in_group.orderBy("_band")) - F.col("_size")).alias("_earlier"),
-            F.sum("_size").over(in_group).alias("total"),
-        )
+        .withColumn("_earlier", F.sum("_size").over(in_group.orderBy("_range")) - F.col("_size"))
+        .withColumn("total", F.sum("_size").over(in_group))
     )
-    in_band = Window.partitionBy(*groups, "_band").orderBy(value)
-    below = F.col("_earlier") + F.sum("ties").over(in_band) - F.col("ties")
-    return counts.join(bands, [*groups, "_band"]).select(
+    in_range = Window.partitionBy(*groups, "_range").orderBy(value)
+    below = F.col("_earlier") + F.sum("ties").over(in_range) - F.col("ties")
+    return counts.join(ranges, [*groups, "_range"]).select(
         *groups, value, "ties", below.alias("below"), "total"
     )
 

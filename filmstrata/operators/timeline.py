@@ -1,9 +1,9 @@
 """Operators on each key's history over time.
 
 A window partitioned by the key alone would hand a heavily polled key to a single task. So the
-history of each `heavy` key is cut into one-hour slices. Its rows are only sorted within a slice,
-and what one slice needs from the others travels as one summary row per slice. Which keys are
-called heavy changes the plan, never the result.
+histories of `heavy` keys are cut into ranges. Their rows are only sorted within a range, and what
+one range needs from the others travels as one summary row per range. Which keys are called heavy
+changes the plan, never the result.
 """
 
 from collections.abc import Sequence
@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from filmstrata.functions.columns import or_zero
 from filmstrata.functions.times import epoch_micros, micros, time_slice
 from filmstrata.operators.joins import Lookup
-
-SLICE = timedelta(hours=1)
+from filmstrata.operators.ranges import in_ranges
 
 # One task sorts this many rows in a blink.
 HEAVY_ROWS = 50_000
@@ -24,7 +23,7 @@ _HEAVIEST = 10_000
 
 
 def heavy_keys(rows: DataFrame, key: str, min_rows: int = HEAVY_ROWS) -> list:
-    """The keys worth slicing. Any other has few rows, or under a ten-thousandth of all rows."""
+    """The keys worth cutting. Any other has few rows, or under a ten-thousandth of all rows."""
     counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
     heaviest = counts.where(F.col("count") >= min_rows).orderBy(F.desc("count")).limit(_HEAVIEST)
     return [row[key] for row in heaviest.collect()]
@@ -51,20 +50,20 @@ def with_previous(
     if not heavy:
         return light
 
-    def sliced(rows: DataFrame) -> DataFrame:
-        return rows.where(is_heavy).distinct().withColumn("_slice", time_slice(time, SLICE))
-
-    moments, facts = sliced(probes.select(key, time)), sliced(facts)
-    before = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    # Every slice opens with the last fact before it, which has no time and so sorts first.
+    # Each moment is asked about once, however many probes share it.
+    moments = probes.select(key, time).unionByName(facts, allowMissingColumns=True)
+    ranged = in_ranges(moments.where(is_heavy).distinct(), key, time)
+    is_fact = F.col("_fact").isNotNull()
+    # Every range opens with the last fact before it, which has no time and so sorts first.
+    before = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        facts.unionByName(moments, allowMissingColumns=True)
-        .groupBy(key, "_slice")
-        .agg(F.max_by("_fact", F.when(F.col("_fact").isNotNull(), F.col(time))).alias("_fact"))
+        ranged.groupBy(key, "_range")
+        .agg(F.max_by("_fact", F.when(is_fact, F.col(time))).alias("_fact"))
         .withColumn("_fact", F.last("_fact", ignorenulls=True).over(before))
     )
-    known = facts.unionByName(carried, allowMissingColumns=True)
-    answers = Lookup(_merge(moments, known, [key, "_slice"], time).drop("_slice"), [key, time])
+    known = ranged.where(is_fact).unionByName(carried, allowMissingColumns=True)
+    asked = ranged.where(~is_fact).drop("_fact")
+    answers = Lookup(_merge(asked, known, [key, "_range"], time).drop("_range"), [key, time])
     return light.unionByName(answers.join(probes.where(is_heavy), spread_by=spread_by))
 
 
@@ -76,51 +75,42 @@ def trailing_totals(
     The span includes its start and excludes the point itself. `points` has one row per key and
     time, without nulls.
 
-    Spark adds a sliding frame up anew for every row, which is quadratic. Here the span is the head
-    of the point's own slice, the tail of the slice one span ago and the whole slices in between;
-    a light key's slices are one span wide and have none in between. Nothing is subtracted, so a
-    huge value that has left the span leaves no rounding error behind.
+    Spark adds a sliding frame up anew for every row, which is quadratic. Here time is divided into
+    blocks one span wide, and every point is echoed into the next block. A point's span is then the
+    points before it in its block plus the echoes from its own place on: two running totals. Nothing
+    is subtracted, so a huge value that has left the span leaves no rounding error behind.
     """
-    if span % SLICE or span < 2 * SLICE:
-        raise ValueError(f"the span must be a multiple of {SLICE}, and at least twice as long")
-    is_heavy = _is_heavy(key, heavy)
-    width = F.when(is_heavy, micros(SLICE)).otherwise(micros(span))
+    is_echo = F.col("_echo") == 1
     placed = (
-        points.withColumn("_micros", epoch_micros(time))
-        .withColumn("_offset", F.pmod("_micros", width))
-        .withColumn("_slice", F.col("_micros") - F.col("_offset"))
-    )
-
-    in_slice = Window.partitionBy(key, "_slice")
-    head = in_slice.orderBy("_offset").rangeBetween(Window.unboundedPreceding, -1)
-    tail = in_slice.orderBy(F.desc("_offset")).rangeBetween(Window.unboundedPreceding, 0)
-    shifts = [0, micros(span)]
-    own, span_ago = (F.when(F.col("_shift") == shift, F.col(value)) for shift in shifts)
-    ends = {
-        "trailing_sum": or_zero(F.sum(own).over(head)) + or_zero(F.sum(span_ago).over(tail)),
-        "trailing_count": F.count(own).over(head) + F.count(span_ago).over(tail),
-    }
-    totals = (
-        placed.withColumn("_shift", F.explode(F.lit(shifts)))
-        .withColumn("_slice", F.col("_slice") + F.col("_shift"))
-        .withColumns(ends)
-        .where(F.col("_shift") == 0)
-    )
-    if heavy:
-        between = Window.partitionBy(key).orderBy("_slice").rangeBetween(micros(SLICE - span), -1)
-        middles = (
-            placed.where(is_heavy)
-            .groupBy(key, "_slice")
-            .agg(F.sum(value).alias("_sum"), F.count("*").alias("_count"))
-            .withColumns({name: F.sum(name).over(between) for name in ("_sum", "_count")})
-        )
-        totals = totals.join(middles, [key, "_slice"], "left").withColumns(
+        points.withColumn("_offset", F.pmod(epoch_micros(time), F.lit(micros(span))))
+        .withColumn("_block", time_slice(time, span))
+        .withColumn("_echo", F.explode(F.lit([0, 1])))
+        .withColumns(
             {
-                "trailing_sum": F.col("trailing_sum") + or_zero("_sum"),
-                "trailing_count": F.col("trailing_count") + or_zero("_count"),
+                "_block": F.col("_block") + F.col("_echo"),
+                "_own_sum": F.when(~is_echo, F.col(value)),
+                "_own_count": 1 - F.col("_echo"),
+                "_echo_sum": F.when(is_echo, F.col(value)),
+                "_echo_count": F.col("_echo"),
             }
         )
-    return totals.select(*points.columns, "trailing_sum", "trailing_count")
+    )
+    is_heavy, block = _is_heavy(key, heavy), [key, "_block"]
+    totals = placed.where(~is_heavy).withColumns(_both_ways(block, "_offset", with_ties=True))
+    if heavy:
+        ranged, piece = in_ranges(placed.where(is_heavy), *block, "_offset"), [*block, "_range"]
+        nearby = _both_ways(piece, "_offset", with_ties=True)
+        amounts = ("_own_sum", "_own_count", "_echo_sum", "_echo_count")
+        elsewhere = (
+            ranged.groupBy(*piece)
+            .agg(*(F.sum(name).alias(name) for name in amounts))
+            .withColumns(_both_ways(block, "_range", with_ties=False))
+            .select(*piece, F.struct(*nearby).alias("_elsewhere"))
+        )
+        overall = {name: total + F.col("_elsewhere")[name] for name, total in nearby.items()}
+        joined = ranged.join(elsewhere, piece).withColumns(overall)
+        totals = totals.unionByName(joined.select(*totals.columns))
+    return totals.where(~is_echo).select(*points.columns, "trailing_sum", "trailing_count")
 
 
 def validity_periods(
@@ -138,8 +128,8 @@ def validity_periods(
         {"version_no": F.col("_piece") + 1, "valid_to": F.lead("valid_from").over(in_order)}
     )
     if heavy:
-        sliced = states.where(is_heavy).withColumn("_slice", time_slice(time, SLICE))
-        stitched = _stitch(_stretches(sliced, [key, "_slice"], time), key)
+        ranged = in_ranges(states.where(is_heavy), key, time)
+        stitched = _stitch(_stretches(ranged, [key, "_range"], time), key)
         periods = periods.drop("_piece").unionByName(stitched)
     return periods.select(key, "version_no", "_state.*", "valid_from", "valid_to", "point_count")
 
@@ -162,6 +152,18 @@ def _merge(probes: DataFrame, facts: DataFrame, groups: Sequence[str], time: str
     )
 
 
+def _both_ways(groups: Sequence[str], place: str, *, with_ties: bool) -> dict[str, Column]:
+    """Totals of the points before each `place` and of the echoes after it, or also at it."""
+    in_group, start = Window.partitionBy(*groups), Window.unboundedPreceding
+    before = in_group.orderBy(place).rangeBetween(start, -1)
+    after = in_group.orderBy(F.desc(place)).rangeBetween(start, 0 if with_ties else -1)
+    return {
+        f"trailing_{kind}": or_zero(F.sum(f"_own_{kind}").over(before))
+        + or_zero(F.sum(f"_echo_{kind}").over(after))
+        for kind in ("sum", "count")
+    }
+
+
 def _stretches(states: DataFrame, groups: Sequence[str], time: str) -> DataFrame:
     """The stretches of equal `_state` within each group, numbered from 0 as `_piece`."""
     in_order = Window.partitionBy(*groups).orderBy(time)
@@ -174,11 +176,11 @@ def _stretches(states: DataFrame, groups: Sequence[str], time: str) -> DataFrame
 
 
 def _stitch(pieces: DataFrame, key: str) -> DataFrame:
-    """Number the stretches of all slices through, joining those that run across a cut."""
-    by_slice = Window.partitionBy(key).orderBy("_slice")
-    opens_period = ~F.lag("_closing").over(by_slice).eqNullSafe(F.col("_opening"))
+    """Number the stretches of all ranges through, joining those that run across a cut."""
+    by_range = Window.partitionBy(key).orderBy("_range")
+    opens_period = ~F.lag("_closing").over(by_range).eqNullSafe(F.col("_opening"))
     numbering = (
-        pieces.groupBy(key, "_slice")
+        pieces.groupBy(key, "_range")
         .agg(
             F.min_by("_state", "_piece").alias("_opening"),
             F.max_by("_state", "_piece").alias("_closing"),
@@ -186,13 +188,13 @@ def _stitch(pieces: DataFrame, key: str) -> DataFrame:
         )
         .withColumn("_started", F.col("_changes") + opens_period.cast("bigint"))
         .select(
-            key, "_slice", (F.sum("_started").over(by_slice) - F.col("_changes")).alias("_base")
+            key, "_range", (F.sum("_started").over(by_range) - F.col("_changes")).alias("_base")
         )
     )
     # Each piece also reports its start to the period before it, which learns its end that way.
     own = F.col("_back") == 0
     return (
-        pieces.join(numbering, [key, "_slice"])
+        pieces.join(numbering, [key, "_range"])
         .withColumn("_back", F.explode(F.lit([0, 1])))
         .withColumn("version_no", F.col("_base") + F.col("_piece") - F.col("_back"))
         .where(F.col("version_no") > 0)

@@ -6,6 +6,7 @@ import pytest
 
 from filmstrata.jobs.gold_refresh import read_window
 from filmstrata.operators.joins import not_yet_in
+from filmstrata.operators.ranges import in_ranges
 from filmstrata.plans import cleaning, dashboard, gold, promotion
 from filmstrata.queries import inputs
 from filmstrata.sources.dataset import read_table
@@ -64,3 +65,9 @@ def test_a_batch_reads_only_its_own_stretch_of_a_log(plan_of, spark, tmp_path):
     fresh = not_yet_in(log, spark.range(40, 45), "id")
     assert "GreaterThanOrEqual(id,40), LessThanOrEqual(id,44)" in plan_of(fresh, "formatted")
     assert_same_rows(fresh, [(41,), (43,)])
+
+
+def test_ranges_follow_the_data_however_it_bunches(spark, as_if_large):
+    bunched = spark.range(8000).selectExpr("IF(id < 100, id * 1e9, 5 + id / 1e9) AS value")
+    sizes = in_ranges(bunched, "value").groupBy("_range").count()
+    assert max(row["count"] for row in sizes.collect()) < 2000
