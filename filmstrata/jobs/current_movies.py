@@ -24,6 +24,7 @@ class CurrentMovies:
         self._table = KeyedTable(spark, path, _MOVIE, ["id"], buckets)
 
     def read(self) -> DataFrame:
+        """The stored movies."""
         return self._table.read()
 
     def start_from(self, silver: DataFrame) -> None:

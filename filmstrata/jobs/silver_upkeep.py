@@ -63,7 +63,7 @@ def adopt_mixed_files(folder: str, silver: SilverTable, catalog: Catalog) -> Dat
     """Start Silver from Parquet files that disagree about columns and types, and register it.
 
     The files in `folder` are only read. A Silver table that has rows already is not filled again.
-    Returns the registered table.
+    The rows enter as one load; `compact` then files them by their stamps. Returns the table.
     """
     if silver.is_new():
         silver.append_load(read_mixed_parquet(silver.spark, folder, schemas.SILVER))

@@ -16,7 +16,12 @@ from filmstrata.functions.columns import named, or_zero
 from filmstrata.functions.scores import recommendation_score
 from filmstrata.functions.times import day_of, timestamp
 from filmstrata.operators.ordering import with_descending_rank
-from filmstrata.plans.snapshots import distinct_snapshots, trusted_snapshots
+from filmstrata.plans.snapshots import (
+    distinct_snapshots,
+    latest_movies,
+    recent_snapshots,
+    trusted_snapshots,
+)
 from filmstrata.rules import WINDOW_DAYS
 from filmstrata.workspace import materialize
 
@@ -58,7 +63,9 @@ def learned_ranking(silver: DataFrame, as_of: datetime) -> DataFrame:
     for a movie that drops off the list, so a title that is about to fade ranks low.
     """
     scored = _scored(silver, as_of).drop("reward")
-    return with_descending_rank(scored, [], "learned_score", "position", spread_by=["id"])
+    ranked = with_descending_rank(scored, [], "learned_score", "position", spread_by=["id"])
+    known = recent_snapshots(silver, as_of).where(F.col(_STAMP) < timestamp(as_of))
+    return latest_movies(known).select("id", "title").join(ranked, "id")
 
 
 def backtest_ranking(silver: DataFrame, as_of: datetime) -> DataFrame:

@@ -26,6 +26,7 @@ class Lookup:
         self._size_bytes = _measure(self.table) if size_bytes is None else size_bytes
 
     def is_empty(self) -> bool:
+        """Whether the table has no rows."""
         return self._size_bytes == 0
 
     def is_small(self) -> bool:

@@ -17,7 +17,7 @@ from filmstrata.functions.times import epoch_micros, micros, time_slice
 from filmstrata.operators.joins import Lookup
 from filmstrata.operators.ranges import in_ranges
 
-# One task sorts this many rows in a blink.
+# A key with fewer rows is sorted in one task faster than it could be cut up.
 HEAVY_ROWS = 50_000
 _HEAVIEST = 10_000
 

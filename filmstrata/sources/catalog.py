@@ -36,9 +36,11 @@ class Catalog:
         return ".".join(_quoted(part) for part in (self._database, table) if part)
 
     def has(self, table: str) -> bool:
+        """Whether `table` is registered."""
         return self._spark.catalog.tableExists(self.name_of(table))
 
     def drop(self, table: str) -> None:
+        """Drop `table` if it is registered."""
         self._spark.sql(f"DROP TABLE IF EXISTS {self.name_of(table)}")
 
     def register(

@@ -18,6 +18,7 @@ TABLES = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where one of `TABLES` lies in a dataset."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 

@@ -34,12 +34,15 @@ class KeyedTable:
         self._files = Files(spark, path)
 
     def read(self) -> DataFrame:
+        """One row per key; none if nothing has been written yet."""
         return self._table.read().drop("bucket")
 
     def recover(self) -> None:
+        """Finish an upsert that was interrupted."""
         self._table.recover()
 
     def is_new(self) -> bool:
+        """Whether no rows have been written yet."""
         return self._table.is_new()
 
     def upsert(self, changes: DataFrame) -> None:

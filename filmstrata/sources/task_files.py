@@ -6,7 +6,7 @@ schema. This module is sent to the executors by value, so they need no copy of t
 
 import sys
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -53,7 +53,7 @@ def read_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.append_column("layout", pa.array(layouts, pa.string()))
 
 
-def _resolve(location: str, connect) -> tuple[pyarrow.fs.FileSystem, str]:
+def _resolve(location: str, connect: Callable) -> tuple[pyarrow.fs.FileSystem, str]:
     """Split a qualified Hadoop location, whose path is not URL-encoded, for Arrow."""
     scheme, _, rest = location.partition(":")
     authority, _, path = rest[2:].partition("/") if rest.startswith("//") else ("", "", rest[1:])

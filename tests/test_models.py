@@ -14,7 +14,8 @@ from filmstrata.models.similarity import locate_overviews, nearest_movies, simil
 from filmstrata.models.topic_space import BITS_PER_PLACE, SIGNATURE_PLACES
 from filmstrata.queries import genres, inputs, predictions
 from tests.comparing import assert_same_rows, truth
-from tests.rows import DAY, frame, snapshot
+from tests.learnable_dataset import learnable_history
+from tests.rows import DAY, frame, snapshot, write_dataset
 
 NAMED_GENRES = """
     SELECT id, [
@@ -27,6 +28,16 @@ NAMED_GENRES = """
 """
 
 
+@pytest.fixture(scope="module")
+def learnable(tmp_path_factory):
+    return write_dataset(tmp_path_factory.mktemp("learnable"), silver_movies=learnable_history())
+
+
+@pytest.fixture(params=["learnable", "large_sample"])
+def dataset(request):
+    return request.getfixturevalue(request.param)
+
+
 def described_movies(dataset):
     return {id: set(names) for id, names in truth(dataset, NAMED_GENRES)}
 
@@ -43,9 +54,9 @@ def silver(spark, rows):
     return frame(spark, "silver_movies", list(rows))
 
 
-def test_suggested_genres_beat_the_commonest_genre(spark, sample):
-    named = described_movies(sample)
-    rows = predictions.genre_imputation(spark, sample).collect()
+def test_suggested_genres_beat_the_commonest_genre(spark, dataset):
+    named = described_movies(dataset)
+    rows = predictions.genre_imputation(spark, dataset).collect()
     roles = {id: "test" if id % 5 == 0 else "train" for id in named}
     assert {row.id: row.role for row in rows} == {
         id: role if named[id] else "unlabelled" for id, role in roles.items()
@@ -58,19 +69,19 @@ def test_suggested_genres_beat_the_commonest_genre(spark, sample):
     assert hits >= 0.2 + np.mean([commonest in named[row.id] for row in held_out])
 
 
-def test_predicted_ratings_beat_the_mean(spark, sample):
-    movies = table(predictions.rating_prediction(spark, sample))
+def test_predicted_ratings_beat_the_mean(spark, dataset):
+    movies = table(predictions.rating_prediction(spark, dataset))
     assert movies.predicted_rating.between(0, 10).all()
     learned, held_out = (movies[movies.role == role] for role in ("train", "test"))
     error = root_mean_square(held_out.predicted_rating - held_out.vote_average)
     assert error <= 0.9 * root_mean_square(learned.vote_average.mean() - held_out.vote_average)
 
 
-def test_risk_ranks_overexposed_movies_above_others(spark, large_sample):
-    movies = table(predictions.overexposure_risk(spark, large_sample))
+def test_risk_ranks_overexposed_movies_above_others(spark, dataset):
+    movies = table(predictions.overexposure_risk(spark, dataset))
     assert movies.risk.between(0, 1).all()
     flagged = movies[movies.overexposed.eq(True)]
-    assert set(flagged.id) == {id for (id,) in truth(large_sample, "SELECT id FROM overexposed")}
+    assert set(flagged.id) == {id for (id,) in truth(dataset, "SELECT id FROM overexposed")}
     held_out = movies[movies.role == "test"]
     risky, others = (held_out.risk[held_out.overexposed.eq(flag)] for flag in (True, False))
     assert np.mean(np.sign(np.subtract.outer(risky.values, others.values)) + 1) / 2 >= 0.62
@@ -112,8 +123,8 @@ def test_description_models_cope_with_next_to_nothing_to_learn_from(spark, ids):
     assert table(descriptions.estimate_overexposure(movies)).risk.between(0, 1).all()
 
 
-def test_the_forecast_beats_the_last_popularity(spark, large_sample):
-    known = table(predictions.popularity_forecast(spark, large_sample)).dropna(subset="actual")
+def test_the_forecast_beats_the_last_popularity(spark, dataset):
+    known = table(predictions.popularity_forecast(spark, dataset)).dropna(subset="actual")
     error = root_mean_square(np.log(known.forecast / known.actual))
     assert error <= 0.98 * root_mean_square(np.log(known.last_popularity / known.actual))
 
@@ -148,14 +159,23 @@ def test_nothing_from_the_cutoff_on_affects_the_outlook(spark):
     assert_same_rows(outlooks(past), outlooks(past + future))
 
 
-def test_the_learned_score_foretells_more_than_the_hand_weighted_one(spark, large_sample):
-    rows = predictions.recommendation_backtest(spark, large_sample).collect()
+def test_the_learned_score_foretells_more_than_the_hand_weighted_one(spark, dataset):
+    rows = predictions.recommendation_backtest(spark, dataset).collect()
     learned, hand_weighted = sorted(rows)
     assert learned.score_name == "learned_score"
     assert learned.rank_correlation > hand_weighted.rank_correlation
     assert learned.top_tenth_reward > hand_weighted.top_tenth_reward
 
 
+def test_the_learned_ranking_places_every_current_movie(spark, learnable):
+    ranking = predictions.recommendation_model(spark, learnable)
+    statement = "SELECT id, title, score_recomendacion FROM movies WHERE popularity > 0"
+    expected = truth(learnable, statement)
+    assert_same_rows(ranking.select("id", "title", "score_recomendacion"), expected)
+    movies = table(ranking)
+    assert (movies.position == movies.learned_score.rank(method="min", ascending=False)).all()
+
+
 def test_segments_are_compact_and_settled(spark, either_dataset):
     movies = table(predictions.movie_segments(spark, either_dataset))
     points = movies[["z_popularity", "z_rating", "z_votes"]].to_numpy()
@@ -175,17 +195,18 @@ def test_equal_points_share_a_segment(spark, ratings):
     assert all(row.z_popularity == row.z_votes == 0 for row in found)
 
 
-def test_similar_movies_tend_to_share_a_genre(spark, sample):
-    named = described_movies(sample)
-    rows = predictions.similar_movies(spark, sample).collect()
+def test_similar_movies_tend_to_share_a_genre(spark, dataset):
+    named = described_movies(dataset)
+    rows = predictions.similar_movies(spark, dataset).collect()
     assert Counter(row.id for row in rows) == dict.fromkeys(named, 5)
-    by_chance = np.mean([bool(named[a] & named[b]) for a in named for b in named if a != b])
+    pairs = np.random.default_rng(1).choice(list(named), (50_000, 2))
+    by_chance = np.mean([bool(named[a] & named[b]) for a, b in pairs if a != b])
     assert np.mean([bool(named[row.id] & named[row.similar_id]) for row in rows]) >= by_chance + 0.2
 
 
-def test_the_search_finds_what_comparing_all_pairs_would(spark, datasets, as_if_large):
+def test_the_search_finds_what_comparing_all_pairs_would(spark, learnable, as_if_large):
     copies = silver(spark, (snapshot(-id, overview="Coming soon.") for id in range(1, 41)))
-    located = locate_overviews(inputs.all_movies(spark, str(datasets / "sf0.001")).union(copies))
+    located = locate_overviews(inputs.all_movies(spark, learnable).union(copies))
     signatures = {row.id: row.signatures for row in located.collect()}
 
     def similarity(id, other):

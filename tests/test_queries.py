@@ -3,7 +3,7 @@
 import pytest
 
 from filmstrata.queries.index import all_queries, all_sql
-from tests.comparing import assert_matches_sql, sql_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, sql_rows
 from tests.rows import write_dataset
 
 QUERIES, SQL = all_queries(), all_sql()
@@ -43,3 +43,20 @@ def test_preview_shows_ten_rows_of_the_table(spark, awkward):
     shown = [tuple(row) for row in QUERIES["silver_preview"](spark, awkward).collect()]
     assert len(shown) == 10
     assert all(shown.count(row) <= stored.count(row) for row in shown)
+
+
+def test_the_catalog_describes_silver_and_the_four_gold_tables(spark, awkward):
+    statements = {
+        "silver_movies": "SELECT * FROM silver_movies",
+        "gold_performance_genero": SQL["gold_genre_performance"],
+        "gold_ranking_peliculas": SQL["gold_movie_ranking"],
+        "gold_peliculas_sobreexpuestas": SQL["gold_overexposed_movies"],
+        "gold_tendencia_generos": SQL["gold_genre_trend"],
+    }
+    other_names = {"INTEGER": "int", "VARCHAR": "string"}
+    expected = [
+        (table, column, position, other_names.get(kind, kind.lower()))
+        for table, statement in statements.items()
+        for position, (column, kind, *_) in enumerate(sql_rows(awkward, f"DESCRIBE {statement}"), 1)
+    ]
+    assert_same_rows(QUERIES["catalog_describe"](spark, awkward), expected)
