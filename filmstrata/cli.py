@@ -17,7 +17,7 @@ _SHOWN_ROWS = 50
 _OPTIONS = {
     "as_of": {"type": datetime.fromisoformat, "help": "the moment to describe; UTC if no offset"},
     "bronze": {"help": "the folder of the listing's NDJSON files"},
-    "data": {"help": "the dataset folder"},
+    "data": {"help": "a dataset folder, or the root folder of a lake"},
     "database": {"help": "the catalog database; by default the session's current one"},
     "every": {"help": "keep running at this interval, such as '1 minute'; by default catch up"},
     "genre_map": {"help": "Parquet with genre_id and genre_name; by default the standard genres"},
@@ -33,13 +33,14 @@ _OPTIONS = {
     "since": {"type": date.fromisoformat, "help": "the first day"},
     "snapshots": {"help": "the folder in which new Silver rows arrive as Parquet, each file once"},
     "source": {"help": "the folder of existing Parquet files"},
+    "statement": {"help": "the SQL to run"},
     "target": {"help": "the folder to write to"},
     "until": {"type": date.fromisoformat, "help": "the last day"},
 }
 
 
 def query(spark: SparkSession, name: str, data: str, as_of: datetime | None = None) -> DataFrame:
-    """Run a ready-made query on a dataset."""
+    """Run a ready-made query on a dataset or a lake, without changing it."""
     function = all_queries()[name]
     if as_of and "as_of" not in inspect.signature(function).parameters:
         raise SystemExit(f"{name} does not depend on --as-of")

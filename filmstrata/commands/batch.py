@@ -1,17 +1,19 @@
 """Entry points of the batch jobs."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from filmstrata import schemas
 from filmstrata.commands import inputs
-from filmstrata.jobs import bronze_triage, gold_refresh, history_tables, silver_load, silver_upkeep
+from filmstrata.jobs import bronze_triage, history_tables, serving, silver_load, silver_upkeep
 from filmstrata.jobs.current_movies import CurrentMovies
 from filmstrata.jobs.end_to_end import LayerCounts, run_lake
 from filmstrata.jobs.genre_totals import GenreTotals
+from filmstrata.jobs.gold_refresh import refresh_gold
 from filmstrata.jobs.ingest import ingest_pages
 from filmstrata.plans.audits import daily_sizes
+from filmstrata.rules import WINDOW_DAYS
 from filmstrata.sources.bronze_files import BronzeFolder
 from filmstrata.sources.catalog import SILVER_TABLE, Catalog
 from filmstrata.sources.gold_tables import GOLD_SCHEMAS, GoldTables
@@ -53,13 +55,27 @@ def refresh(
 ) -> DataFrame:
     """Rebuild and publish the four Gold tables, and count their rows."""
     tables = GoldTables(spark, gold, Catalog(spark, database))
-    gold_refresh.refresh_gold(SilverTable(spark, silver), tables, as_of)
+    refresh_gold(SilverTable(spark, silver), tables, as_of)
     return tables.row_counts()
 
 
 def export_feeds(spark: SparkSession, gold: str, target: str) -> None:
     """Write the Gold tables in the order in which the dashboard shows them."""
-    gold_refresh.export_feeds(GoldTables(spark, gold), target)
+    serving.export_feeds(inputs.published_gold(spark, gold), target)
+
+
+def measures(spark: SparkSession, gold: str) -> DataFrame:
+    """Compute the dashboard's five headline measures from the Gold tables."""
+    return serving.headline_measures(inputs.published_gold(spark, gold))
+
+
+def sql(spark: SparkSession, lake: str, statement: str, database: str | None = None) -> DataFrame:
+    """Register the lake's Silver and Gold tables, and run a statement of Spark SQL."""
+    place = Lake(spark, lake, database)
+    place.silver.require_folder()
+    place.catalog.sync_silver(place.silver)
+    place.gold.register()
+    return spark.sql(statement)
 
 
 def quarantine(spark: SparkSession, bronze: str, target: str) -> DataFrame:
@@ -110,7 +126,7 @@ def describe(spark: SparkSession, database: str | None = None) -> DataFrame:
 
 def backfill(spark: SparkSession, silver: str, since: date, until: date, target: str) -> DataFrame:
     """Store genre performance as it stood at each scheduled refresh between two days."""
-    history = inputs.existing_silver(spark, silver).read()
+    history = inputs.existing_silver(spark, silver).read_since(since - timedelta(days=WINDOW_DAYS))
     refreshes = history_tables.scheduled_refreshes(since, until)
     return history_tables.backfill_genre_performance(history, refreshes, target)
 

@@ -5,19 +5,17 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from filmstrata import schemas
 from filmstrata.jobs.bronze_triage import read_records
 from filmstrata.rules import STANDARD_GENRES
 from filmstrata.sources.bronze_files import BronzeFolder
-from filmstrata.sources.dataset import genre_names
+from filmstrata.sources.dataset import read_genre_names
+from filmstrata.sources.gold_tables import GOLD_SCHEMAS, GoldTables
 from filmstrata.sources.silver_table import SilverTable
 
 
 def genres(spark: SparkSession, genre_map: str | None) -> Mapping[int, str]:
     """The names in a genre table, or the standard ones if none is given."""
-    if genre_map is None:
-        return STANDARD_GENRES
-    return genre_names(spark.read.schema(schemas.GENRE_MAP).parquet(genre_map))
+    return STANDARD_GENRES if genre_map is None else read_genre_names(spark, genre_map)
 
 
 def existing_silver(spark: SparkSession, silver: str) -> SilverTable:
@@ -27,6 +25,14 @@ def existing_silver(spark: SparkSession, silver: str) -> SilverTable:
     return table
 
 
+def published_gold(spark: SparkSession, gold: str) -> GoldTables:
+    """Gold tables that must have been published."""
+    tables = GoldTables(spark, gold)
+    if tables.published() != list(GOLD_SCHEMAS):
+        raise FileNotFoundError(f"{gold} does not hold the four Gold tables")
+    return tables
+
+
 def records(spark: SparkSession, bronze: str, rejects: str) -> DataFrame:
     """The records of the readable files in a Bronze folder; the others are listed in `rejects`."""
     return read_records(BronzeFolder(spark, bronze).lines(), rejects)

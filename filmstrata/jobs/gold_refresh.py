@@ -1,4 +1,4 @@
-"""Rebuilding Gold from Silver, and handing it to the dashboard."""
+"""Rebuilding Gold from Silver."""
 
 from datetime import datetime
 from functools import partial
@@ -8,11 +8,9 @@ from pyspark.sql import DataFrame
 from filmstrata import schemas
 from filmstrata.functions.times import utc_now
 from filmstrata.plans import gold as gold_plans
-from filmstrata.plans.dashboard import FEEDS, Feed, ordered_feed
 from filmstrata.plans.snapshots import latest_movies, recent_snapshots, window_start
 from filmstrata.sources import gold_tables
 from filmstrata.sources.gold_tables import GoldTables
-from filmstrata.sources.parquet import write_over
 from filmstrata.sources.silver_table import SilverTable
 from filmstrata.workspace import materialize, run_together
 
@@ -58,16 +56,3 @@ def refresh_if_stale(silver: SilverTable, gold: GoldTables, as_of: datetime | No
     if stale:
         refresh_gold(silver, gold, as_of)
     return stale
-
-
-def export_feeds(gold: GoldTables, folder: str) -> dict[str, DataFrame]:
-    """Write each Gold table, whole and in the dashboard's order, to its own folder in `folder`.
-
-    The order runs through a feed's files in the order of their names. Returns the feeds by name.
-    """
-
-    def export(name: str, feed: Feed) -> DataFrame:
-        return write_over(ordered_feed(gold.read(feed.table), feed), f"{folder}/{name}")
-
-    exports = [partial(export, name, feed) for name, feed in FEEDS.items()]
-    return dict(zip(FEEDS, run_together(gold.spark, exports)))

@@ -1,8 +1,8 @@
-"""Ready-made queries, each a function of a session and a dataset folder.
+"""Ready-made queries, each a function of a session and the folder of a dataset or a lake.
 
 A query that stores something does so in a scratch lake under `spark.checkpoint.dir` and returns
-what it reads back, so any of them can be tried on a dataset without changing it. To work on a
-lasting lake, call the job that the query calls, or use the command line.
+what it reads back, so any of them can be tried without changing its input. To change a lasting
+lake, call the job that the query calls, or use the command line.
 
 The `sql` folder states the same results in DuckDB's SQL, and the tests compare the two.
 """

@@ -10,7 +10,7 @@ from filmstrata.plans.bucket import announced_objects
 from filmstrata.plans.cleaning import with_parsed_stamp
 from filmstrata.plans.pages import daily_faults, run_summary
 from filmstrata.queries import inputs
-from filmstrata.sources.dataset import read_genre_names, read_table
+from filmstrata.sources.dataset import read_table
 from filmstrata.sources.lake import Lake
 
 
@@ -34,23 +34,23 @@ def fetch_failures_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_read_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of all readable files, despite blank lines, padding and trailing commas."""
     reports = Lake.scratch(spark).table_path("read_failures")
-    return read_records(read_table(spark, data_dir, "bronze_lines"), reports)
+    return read_records(inputs.lines(spark, data_dir), reports)
 
 
 def bronze_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set failed files aside for repair, and list the lines that made them fail."""
     folder = Lake.scratch(spark).table_path("quarantine")
-    return quarantine_files(read_table(spark, data_dir, "bronze_lines"), folder)
+    return quarantine_files(inputs.lines(spark, data_dir), folder)
 
 
 def bronze_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which keys and JSON types the source sends, and which expected keys it leaves out."""
-    return schema_drift(read_table(spark, data_dir, "bronze_lines"))
+    return schema_drift(inputs.lines(spark, data_dir))
 
 
 def bronze_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that repeat another under a new name, and so would enter Silver twice."""
-    return resent_files(read_table(spark, data_dir, "bronze_lines"))
+    return resent_files(inputs.lines(spark, data_dir))
 
 
 def arrival_event_routing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,13 +60,13 @@ def arrival_event_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_names_from_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's genre ids as readable names."""
-    names = read_genre_names(spark, data_dir)
+    names = inputs.genre_names(spark, data_dir)
     return record_checks.named_genre_lists(inputs.records(spark, data_dir), names)
 
 
 def unmapped_genre_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genre ids that should be added to the genre map."""
-    names = read_genre_names(spark, data_dir)
+    names = inputs.genre_names(spark, data_dir)
     return record_checks.unmapped_genres(inputs.records(spark, data_dir), names)
 
 

@@ -11,7 +11,6 @@ from filmstrata.plans import estimates, genres
 from filmstrata.plans.snapshots import trusted_snapshots
 from filmstrata.queries import inputs
 from filmstrata.queries.inputs import AS_OF
-from filmstrata.sources.dataset import read_genre_names
 from filmstrata.sources.lake import Lake
 
 BACKFILL_FROM = date(2026, 4, 3)
@@ -60,7 +59,7 @@ def genre_daily_totals_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily genre totals from the history, then merge new Bronze files into them."""
     totals = GenreTotals(spark, Lake.scratch(spark).table_path("genre_totals"))
     totals.start_from(inputs.silver(spark, data_dir))
-    totals.merge(inputs.records(spark, data_dir), read_genre_names(spark, data_dir))
+    totals.merge(inputs.records(spark, data_dir), inputs.genre_names(spark, data_dir))
     return totals.read()
 
 

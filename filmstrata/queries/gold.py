@@ -5,13 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from filmstrata.jobs.end_to_end import run_lake
-from filmstrata.jobs.gold_refresh import export_feeds
+from filmstrata.jobs.serving import export_feeds, headline_measures
 from filmstrata.plans import dashboard, gold
 from filmstrata.queries import inputs
 from filmstrata.queries.inputs import AS_OF
 from filmstrata.schemas import SILVER
 from filmstrata.sources.catalog import SILVER_TABLE
-from filmstrata.sources.dataset import read_genre_names, read_table, table_path
+from filmstrata.sources.dataset import read_table
 from filmstrata.sources.gold_tables import (
     GENRE_PERFORMANCE,
     GENRE_TREND,
@@ -59,7 +59,7 @@ def gold_refresh(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) ->
 def lake_end_to_end(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Take the fetched pages through all three layers of an empty lake, and return its ranking."""
     lake = Lake.scratch(spark)
-    pages, names = read_table(spark, data_dir, "api_pages"), read_genre_names(spark, data_dir)
+    pages, names = read_table(spark, data_dir, "api_pages"), inputs.genre_names(spark, data_dir)
     run_lake(pages, lake, as_of, names)
     return lake.gold.read(MOVIE_RANKING).drop("release_date")
 
@@ -67,15 +67,13 @@ def lake_end_to_end(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 def catalog_describe(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Register Silver, publish Gold, and list their columns as the catalog knows them."""
     catalog = inputs.lake_with_gold(spark, data_dir, as_of).catalog
-    catalog.register(SILVER_TABLE, table_path(data_dir, "silver_movies"), SILVER)
+    catalog.register(SILVER_TABLE, inputs.silver_table(spark, data_dir).path, SILVER)
     return catalog.describe([SILVER_TABLE, *GOLD_SCHEMAS])
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The dashboard's five headline measures, from the published tables."""
-    published = inputs.lake_with_gold(spark, data_dir, as_of).gold
-    tables = map(published.read, (MOVIE_RANKING, GENRE_PERFORMANCE, OVEREXPOSED_MOVIES))
-    return dashboard.headline_measures(*tables)
+    return headline_measures(inputs.lake_with_gold(spark, data_dir, as_of).gold)
 
 
 def dashboard_ordered_feeds(

@@ -1,12 +1,16 @@
-"""What the ready-made queries read from a dataset."""
+"""What the ready-made queries read from `data_dir`, which is a dataset or the root of a lake."""
 
-from datetime import datetime
+from collections.abc import Mapping
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from filmstrata.jobs.gold_refresh import refresh_gold
-from filmstrata.plans.snapshots import latest_movies, recent_snapshots
-from filmstrata.sources.dataset import read_table, table_path
+from filmstrata.plans.bronze import failed_files, readable_records
+from filmstrata.plans.snapshots import latest_movies, recent_snapshots, window_start
+from filmstrata.rules import STANDARD_GENRES
+from filmstrata.schemas import SILVER
+from filmstrata.sources.dataset import has_table, read_genre_names, read_table, table_path
 from filmstrata.sources.lake import Lake
 from filmstrata.sources.silver_table import SilverTable
 
@@ -14,17 +18,48 @@ from filmstrata.sources.silver_table import SilverTable
 AS_OF = datetime(2026, 6, 1, 15, 0)
 
 
-def silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "silver_movies")
+def genre_names(spark: SparkSession, data_dir: str) -> Mapping[int, str]:
+    """The names in the genre map, or the standard ones if there is none."""
+    if has_table(spark, data_dir, "genre_map"):
+        return read_genre_names(spark, table_path(data_dir, "genre_map"))
+    return STANDARD_GENRES
+
+
+def lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw lines of all Bronze files."""
+    if has_table(spark, data_dir, "bronze_lines"):
+        return read_table(spark, data_dir, "bronze_lines")
+    return Lake(spark, data_dir).bronze.lines()
 
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "bronze_records")
+    """The parsed records of the readable Bronze files."""
+    if has_table(spark, data_dir, "bronze_records"):
+        return read_table(spark, data_dir, "bronze_records")
+    raw = lines(spark, data_dir)
+    return readable_records(raw, failed_files(raw))
+
+
+def silver_table(spark: SparkSession, data_dir: str) -> SilverTable:
+    """Where the history is stored. Queries only ever read it."""
+    if has_table(spark, data_dir, "silver_movies"):
+        return SilverTable(spark, table_path(data_dir, "silver_movies"))
+    table = Lake(spark, data_dir).silver
+    table.require_folder()
+    return table
+
+
+def silver(spark: SparkSession, data_dir: str, since: date | None = None) -> DataFrame:
+    """The history. With `since`, a lake's folders before that day are left unread."""
+    if has_table(spark, data_dir, "silver_movies"):
+        return read_table(spark, data_dir, "silver_movies")
+    table = silver_table(spark, data_dir)
+    return (table.read_since(since) if since else table.read()).select(*SILVER.names)
 
 
 def recent(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
     """The trusted snapshots of the rolling window."""
-    return recent_snapshots(silver(spark, data_dir), as_of)
+    return recent_snapshots(silver(spark, data_dir, window_start(as_of).date()), as_of)
 
 
 def current_movies(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
@@ -38,14 +73,14 @@ def all_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
-    """A scratch lake whose Silver starts as a copy of the dataset's history."""
+    """A scratch lake whose Silver starts as a copy of the history."""
     lake = Lake.scratch(spark)
     lake.silver.start_from(silver(spark, data_dir))
     return lake
 
 
 def lake_with_gold(spark: SparkSession, data_dir: str, as_of: datetime) -> Lake:
-    """A scratch lake whose Gold is refreshed straight from the dataset's history."""
+    """A scratch lake whose Gold is refreshed straight from the history."""
     lake = Lake.scratch(spark)
-    refresh_gold(SilverTable(spark, table_path(data_dir, "silver_movies")), lake.gold, as_of)
+    refresh_gold(silver_table(spark, data_dir), lake.gold, as_of)
     return lake

@@ -8,6 +8,7 @@ from filmstrata.jobs.history_tables import refresh_before
 from filmstrata.plans import promotion
 from filmstrata.plans.duplicates import each_film_once, film_clusters
 from filmstrata.plans.gold import movie_ranking
+from filmstrata.plans.snapshots import window_start
 from filmstrata.queries import inputs
 from filmstrata.queries.inputs import AS_OF
 
@@ -30,7 +31,9 @@ def distinct_film_ranking(spark: SparkSession, data_dir: str, as_of: datetime =
 
 def ranking_movers(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """How every movie's place in the ranking changed since the previous scheduled refresh."""
-    return promotion.rank_changes(inputs.silver(spark, data_dir), refresh_before(as_of), as_of)
+    previous = refresh_before(as_of)
+    silver = inputs.silver(spark, data_dir, window_start(previous).date())
+    return promotion.rank_changes(silver, previous, as_of)
 
 
 def overexposed_within_genre(

@@ -14,7 +14,7 @@ from filmstrata.plans.snapshots import latest_with_snapshot_count
 from filmstrata.queries import inputs
 from filmstrata.queries.inputs import AS_OF
 from filmstrata.sources.bronze_files import BronzeLines
-from filmstrata.sources.dataset import read_genre_names, read_table
+from filmstrata.sources.dataset import read_table
 from filmstrata.sources.lake import Lake
 from filmstrata.sources.silver_table import SilverTable
 
@@ -32,14 +32,14 @@ def silver_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_append_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the Bronze snapshots that the history lacks, and return them."""
     lake = inputs.lake_with_silver(spark, data_dir)
-    records, names = inputs.records(spark, data_dir), read_genre_names(spark, data_dir)
+    records, names = inputs.records(spark, data_dir), inputs.genre_names(spark, data_dir)
     return append_new_snapshots(records, lake.silver, lake.table_path("unstamped_records"), names)
 
 
 def silver_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the runs that Bronze holds anew, and list the snapshots of the resulting history."""
     silver = inputs.lake_with_silver(spark, data_dir).silver
-    reprocess_runs(inputs.records(spark, data_dir), silver, read_genre_names(spark, data_dir))
+    reprocess_runs(inputs.records(spark, data_dir), silver, inputs.genre_names(spark, data_dir))
     return audits.snapshot_origins(silver.read())
 
 
@@ -84,7 +84,8 @@ def silver_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the stored history breaks each rule of the load."""
-    return audits.rule_violations(inputs.silver(spark, data_dir), read_genre_names(spark, data_dir))
+    names = inputs.genre_names(spark, data_dir)
+    return audits.rule_violations(inputs.silver(spark, data_dir), names)
 
 
 def bronze_silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +100,6 @@ def schedule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _loaded_silver(spark: SparkSession, data_dir: str) -> SilverTable:
     silver = Lake.scratch(spark).silver
-    bronze = BronzeLines(read_table(spark, data_dir, "bronze_lines"))
-    load_files(bronze, silver, read_genre_names(spark, data_dir))
+    bronze = BronzeLines(inputs.lines(spark, data_dir))
+    load_files(bronze, silver, inputs.genre_names(spark, data_dir))
     return silver

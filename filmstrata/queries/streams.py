@@ -8,7 +8,7 @@ from filmstrata.jobs.gold_refresh import refresh_if_stale
 from filmstrata.queries import inputs
 from filmstrata.queries.inputs import AS_OF
 from filmstrata.sources.bronze_files import BronzeLines
-from filmstrata.sources.dataset import read_genre_names, read_table, stream_table
+from filmstrata.sources.dataset import stream_table
 from filmstrata.sources.gold_tables import MOVIE_RANKING
 from filmstrata.sources.lake import Lake
 from filmstrata.streaming import live_tables, loads, monitors
@@ -26,9 +26,9 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_load_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each Bronze file once its notice arrives, and report what became of every key."""
     lake, events = Lake.scratch(spark), stream_table(spark, data_dir, "file_events")
-    bronze = BronzeLines(read_table(spark, data_dir, "bronze_lines"))
+    bronze = BronzeLines(inputs.lines(spark, data_dir))
     runner = StreamRunner(lake.checkpoint_path("arrivals"))
-    names = read_genre_names(spark, data_dir)
+    names = inputs.genre_names(spark, data_dir)
     return loads.load_announced_files(events, bronze, lake, runner, names)
 
 
@@ -36,8 +36,8 @@ def stream_bronze_to_gold(spark: SparkSession, data_dir: str, as_of: datetime =
     """Add arriving Bronze records to the history, refresh Gold, and return the final ranking."""
     lake = inputs.lake_with_silver(spark, data_dir)
     records = stream_table(spark, data_dir, "bronze_records")
-    runner, names = StreamRunner(lake.checkpoint_path("records")), read_genre_names(spark, data_dir)
-    loads.follow_bronze_records(records, lake, runner, as_of, names)
+    runner = StreamRunner(lake.checkpoint_path("records"))
+    loads.follow_bronze_records(records, lake, runner, as_of, inputs.genre_names(spark, data_dir))
     refresh_if_stale(lake.silver, lake.gold, as_of)
     return lake.gold.read(MOVIE_RANKING).drop("genres", "release_date", "original_language")
 

@@ -66,7 +66,6 @@ class Catalog:
 
     def sync_silver(self, silver: SilverTable) -> DataFrame:
         """Register Silver if need be, bring its partitions in step with its folders, read it."""
-        silver.recover()
         Files(self._spark, silver.path).make_folder(silver.path)
         self.register(SILVER_TABLE, silver.path, _FILED_SILVER, FOLDER_COLUMNS)
         name = self.name_of(SILVER_TABLE)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from filmstrata import schemas
 from filmstrata.operators.bounded import collect_at_most
 from filmstrata.rules import MAX_GENRES
+from filmstrata.sources.files import Files
 
 TABLES = {
     "api_pages": schemas.API_PAGES,
@@ -22,6 +23,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the folder holds one of `TABLES`."""
+    path = table_path(data_dir, name)
+    return Files(spark, path).exists(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of `TABLES`, with its fixed schema."""
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
@@ -39,12 +46,7 @@ def stream_table(
     return reader.parquet(f"{folder}/{{{file_name}}}")
 
 
-def read_genre_names(spark: SparkSession, data_dir: str) -> dict[int, str]:
-    """The dataset's genre names by id."""
-    return genre_names(read_table(spark, data_dir, "genre_map"))
-
-
-def genre_names(genre_map: DataFrame) -> dict[int, str]:
-    """A table of `genre_id` and `genre_name` as a dictionary."""
-    pairs = collect_at_most(genre_map.select("genre_id", "genre_name"), MAX_GENRES, "genres")
-    return dict(sorted(pairs))
+def read_genre_names(spark: SparkSession, path: str) -> dict[int, str]:
+    """The genre map at `path` as names by id."""
+    genre_map = spark.read.schema(schemas.GENRE_MAP).parquet(path)
+    return dict(sorted(collect_at_most(genre_map, MAX_GENRES, "genres")))

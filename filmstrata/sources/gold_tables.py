@@ -41,6 +41,15 @@ class GoldTables:
         """Replace the given tables, files and catalog entries alike. Raises if any one fails."""
         run_together(self.spark, [partial(self._publish, *table) for table in tables.items()])
 
+    def published(self) -> list[str]:
+        """The names of the tables that have files."""
+        return [name for name in GOLD_SCHEMAS if self._files.exists(self._path(name))]
+
+    def register(self) -> None:
+        """Make the published tables known to a catalog that did not see them being published."""
+        for name in self.published():
+            self.catalog.register(name, self._path(name), GOLD_SCHEMAS[name])
+
     def read(self, name: str) -> DataFrame:
         """A table's rows; none before its first refresh."""
         return read_or_empty(self.spark, self._path(name), GOLD_SCHEMAS[name])
@@ -58,6 +67,7 @@ class GoldTables:
         return self._files.read_text(f"{self.folder}/_SILVER_VERSION") or None
 
     def record_silver_version(self, version: str | None) -> None:
+        """Note which Silver the tables show, or None while they are being replaced."""
         if version != self.silver_version():
             self._files.write_text(f"{self.folder}/_SILVER_VERSION", version or "")
 

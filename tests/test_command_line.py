@@ -10,6 +10,7 @@ from tests.comparing import assert_same_rows
 from tests.rows import (
     DAY,
     NOON,
+    data_files,
     deliver,
     key,
     line,
@@ -83,6 +84,27 @@ def test_the_layers_can_be_built_one_by_one(spark, call, lake, pages, database,
     assert spark.read.parquet(str(tmp_path / "feeds" / "ranking")).count() == 2
 
 
+def test_a_lake_answers_queries_and_sql_without_being_changed(call, lake, pages, database):
+    call("run", pages=pages, lake=lake.root, as_of=NOON, database=database)
+    files, other = data_files(lake.root), unique_name("test")
+    assert "Film 2" in call("query", name="top_ten_recommended", data=lake.root, as_of=NOON)
+    assert "Drama" in call("query", name="genre_names_from_ids", data=lake.root)
+    assert "50.0" in call("measures", gold=lake.gold.folder)
+    statement = f"""
+        SELECT concat(count(*), ' snapshots')
+        FROM {other}.gold_ranking_peliculas JOIN {other}.silver_movies USING (id)
+    """
+    assert "3 snapshots" in call("sql", lake=lake.root, statement=statement, database=other)
+    assert data_files(lake.root) == files
+
+
+def test_a_mistyped_location_is_not_taken_as_empty(call, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        call("query", name="top_ten_recommended", data=tmp_path)
+    with pytest.raises(FileNotFoundError):
+        call("measures", gold=tmp_path)
+
+
 def test_a_lake_can_be_maintained(call, lake, pages, database, tmp_path):
     printed = call("run", pages=pages, lake=lake.root, as_of=NOON, database=database)
     assert "silver_rows_added=3" in printed

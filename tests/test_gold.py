@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from filmstrata.jobs.end_to_end import LayerCounts, run_lake
-from filmstrata.jobs.gold_refresh import export_feeds, refresh_gold, refresh_if_stale
+from filmstrata.jobs.gold_refresh import refresh_gold, refresh_if_stale
+from filmstrata.jobs.serving import export_feeds
 from filmstrata.plans import gold
 from filmstrata.plans.snapshots import latest_movies, recent_snapshots
 from filmstrata.sources.gold_tables import (
