@@ -43,7 +43,7 @@ def ingest(spark: SparkSession, pages: str, bronze: str) -> DataFrame:
 def load(spark: SparkSession, bronze: str, silver: str, genre_map: str | None = None) -> DataFrame:
     """Load the Bronze files that Silver does not have yet, and report on each."""
     files, table = BronzeFolder(spark, bronze), SilverTable(spark, silver)
-    return silver_load.load_files(files, table, inputs.genres(spark, genre_map))
+    return silver_load.load_files(files, table, inputs.genres(spark, genre_map)).report
 
 
 def refresh(

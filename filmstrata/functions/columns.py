@@ -33,13 +33,18 @@ def looked_up(key: Column | str, values: Mapping[str, object], value_type: str)
     return F.try_element_at(table, column(key))
 
 
+def clamped(value: Column | str, low: Column | float, high: Column | float) -> Column:
+    """`value`, or the nearer bound if it lies outside them."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
 def steady_mean(value: Column | str) -> Column:
     """A mean to compare values with.
 
     The sum of equal doubles can drift, which would put every one of them strictly above or below
     their own mean. Keeping the mean between the extremes prevents that.
     """
-    return F.least(F.greatest(F.avg(value), F.min(value)), F.max(value))
+    return clamped(F.avg(value), F.min(value), F.max(value))
 
 
 def mean_parts(*names: str) -> list[Column]:

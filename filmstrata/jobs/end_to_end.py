@@ -38,7 +38,7 @@ def run_lake(
     Each layer works out for itself what is left to do, so a rerun after a stop gives the same lake.
     """
     runs = ingest_pages(pages, lake.bronze)
-    files = load_files(lake.bronze, lake.silver, genre_names)
+    files = load_files(lake.bronze, lake.silver, genre_names).report
     refreshed = refresh_if_stale(lake.silver, lake.gold, as_of)
     counts = LayerCounts(
         bronze_records=_total(runs, "record_count"),

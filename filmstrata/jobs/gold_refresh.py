@@ -1,7 +1,6 @@
 """Rebuilding Gold from Silver."""
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -12,7 +11,10 @@ from filmstrata.plans.snapshots import latest_movies, recent_snapshots, window_s
 from filmstrata.sources import gold_tables
 from filmstrata.sources.gold_tables import GoldTables
 from filmstrata.sources.silver_table import SilverTable
-from filmstrata.workspace import materialize, run_together
+from filmstrata.workspace import materialize_together
+
+# What Gold shows of a movie, and the file that decides between rows with the same stamp.
+MOVIE_COLUMNS = (*schemas.RANKED_MOVIE.names, "source_file")
 
 
 def read_window(silver: SilverTable, as_of: datetime) -> DataFrame:
@@ -29,11 +31,15 @@ def refresh_gold(silver: SilverTable, gold: GoldTables, as_of: datetime | None =
     """
     version = silver.version()
     recent = read_window(silver, as_of or utc_now())
-    latest = latest_movies(recent.select(*schemas.RANKED_MOVIE.names, "source_file"))
-    movies, trend = run_together(
-        silver.spark,
-        [partial(materialize, rows) for rows in (latest, gold_plans.genre_trend(recent))],
-    )
+    latest = latest_movies(recent.select(*MOVIE_COLUMNS))
+    movies, trend = materialize_together(latest, gold_plans.genre_trend(recent))
+    publish_gold(gold, movies, trend, version)
+
+
+def publish_gold(
+    gold: GoldTables, movies: DataFrame, trend: DataFrame, version: str | None
+) -> None:
+    """Publish `trend` and the three tables on `movies`, and note the `version` of Silver shown."""
     gold.record_silver_version(None)
     gold.publish(
         {

@@ -8,6 +8,7 @@ import logging
 from collections.abc import Mapping
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,13 @@ log = logging.getLogger(__name__)
 _FILE_AND_MOVIE = ["source_file", "id"]
 
 
+class Load(NamedTuple):
+    """What became of each file in a load, and the rows that Silver gained."""
+
+    report: DataFrame
+    rows: DataFrame
+
+
 def load_files(
     bronze: BronzeFiles,
     silver: SilverTable,
@@ -39,20 +47,18 @@ def load_files(
     *,
     only: DataFrame | None = None,
     load_day: date | None = None,
-) -> DataFrame:
+) -> Load:
     """Load the listing's files that are still waiting, or those of them that `only` names.
 
-    Returns each file's `status` (`loaded`, `empty` or `failed`), `records_processed` and
-    `output_path`. That report enters Silver's log in the same step as the rows, so no file is
-    loaded twice. A failed file adds nothing and is tried again next time, in case it was repaired.
+    The report gives each file's `status` (`loaded`, `empty` or `failed`), `records_processed` and
+    `output_path`. It enters Silver's log in the same step as the rows, so no file is loaded twice.
+    A failed file adds nothing and is tried again next time, in case it was repaired.
     """
     load_day = load_day or utc_today()
     silver.recover()
     screened = materialize(cleaning.screen_lines(_waiting_lines(bronze, silver, only)))
     output_path = F.when(F.col("status") == "loaded", silver.folder_of(load_day))
     report = materialize(cleaning.file_outcomes(screened).withColumn("output_path", output_path))
-    if report.isEmpty():
-        return report
 
     failures = report.where(F.col("status") == "failed").select("source_file")
     failed = Lookup(failures, ["source_file"])
@@ -60,8 +66,9 @@ def load_files(
         log.warning("some Bronze files have bad lines; see the log of %s", silver.path)
     survivors = failed.join(screened.where(F.col("id").isNotNull()), "left_anti", spread_by=["id"])
     rows = cleaning.as_silver(cleaning.with_parsed_stamp(survivors), genre_names)
-    silver.append_load(rows, load_day, report)
-    return report
+    if not report.isEmpty():
+        silver.append_load(rows, load_day, report)
+    return Load(report, rows)
 
 
 def load_records(
@@ -70,11 +77,12 @@ def load_records(
     genre_names: Mapping[int, str] = STANDARD_GENRES,
     *,
     load_day: date | None = None,
-) -> None:
+) -> DataFrame | None:
     """Load parsed Bronze records, which may be any part of their files, in any order.
 
     Silver ends up with each movie's first passing record of each file. If that one arrives after a
-    later line of its file, it takes that line's place.
+    later line of its file, it takes that line's place. Returns the appended rows, or None if some
+    took the place of others.
     """
     load_day = load_day or utc_today()
     silver.recover()
@@ -82,7 +90,7 @@ def load_records(
     incoming = materialize(cleaning.as_silver(stamped, genre_names))
     fresh, displaced_in = _new_or_earlier(incoming, silver)
     if fresh.isEmpty():
-        return
+        return fresh
 
     report = fresh.groupBy("source_file").agg(
         *named(
@@ -96,6 +104,7 @@ def load_records(
         stored = silver.read().where(silver.is_in(displaced_in))
         rows = rows.unionByName(stored.join(fresh, _FILE_AND_MOVIE, "left_anti"))
     silver.replace(displaced_in, rows, report)
+    return None if displaced_in else fresh
 
 
 def append_new_snapshots(

@@ -12,7 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from filmstrata.functions.columns import named
+from filmstrata.functions.columns import clamped, named
 from filmstrata.functions.gates import has_enough_votes, has_text, is_measured
 from filmstrata.functions.genres import named_genres
 from filmstrata.functions.scores import is_overexposed
@@ -75,7 +75,7 @@ def predict_ratings(movies: DataFrame) -> DataFrame:
             solver="normal", regParam=_PRIOR_MOVIES / labels.movies, standardization=False
         )
         described = Pipeline(stages=[_term_counter(), ridge]).fit(examples).transform(described)
-        prediction = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_MAX_RATING))
+        prediction = clamped("prediction", 0.0, _MAX_RATING)
     return described.select("id", "role", "vote_average", prediction.alias("predicted_rating"))
 
 

@@ -12,7 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmstrata.functions.columns import named, or_zero
+from filmstrata.functions.columns import clamped, named, or_zero
 from filmstrata.functions.scores import recommendation_score
 from filmstrata.functions.times import day_of, timestamp
 from filmstrata.operators.ordering import with_descending_rank
@@ -45,7 +45,7 @@ def forecast_popularity(silver: DataFrame, cutoff: datetime) -> DataFrame:
     paths = trajectories(silver, _moments(cutoff))
     change = F.log(F.col("later_popularity") / F.col("popularity"))
     expected = _fit(_before(paths, cutoff), change)
-    bounded = F.least(F.greatest(expected, F.lit(-_MAX_LOG_CHANGE)), F.lit(_MAX_LOG_CHANGE))
+    bounded = clamped(expected, -_MAX_LOG_CHANGE, _MAX_LOG_CHANGE)
     return _at(paths, cutoff).select(
         "id",
         *named(

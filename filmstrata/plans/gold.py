@@ -89,13 +89,15 @@ def with_catalog_means(movies: DataFrame) -> DataFrame:
 
 
 def genre_trend(recent: DataFrame) -> DataFrame:
-    """Which genres gain or lose: popularity on the first and on the last observed day.
+    """Which genres gain or lose. Every snapshot counts here, not only the latest."""
+    return trend_of_days(genre_daily_means(recent))
 
-    Every snapshot counts here, not only the latest. The change is taken between the rounded values.
-    """
+
+def trend_of_days(daily_means: DataFrame) -> DataFrame:
+    """Popularity on the first and the last observed day, and the change between them as rounded."""
     first, last = round_to_cents("first_mean"), round_to_cents("last_mean")
     return (
-        genre_endpoints(recent)
+        genre_endpoints(daily_means)
         .where(F.col("days_observed") >= MIN_TREND_DAYS)
         .select(
             "genre",
@@ -109,17 +111,13 @@ def genre_trend(recent: DataFrame) -> DataFrame:
     )
 
 
-def genre_endpoints(snapshots: DataFrame) -> DataFrame:
+def genre_endpoints(daily_means: DataFrame) -> DataFrame:
     """Each genre's mean popularity on its first and on its last day, even if that is null."""
-    return (
-        genre_daily_means(snapshots)
-        .groupBy("genre")
-        .agg(
-            *named(
-                first_mean=F.min_by("mean_popularity", "ingestion_date"),
-                last_mean=F.max_by("mean_popularity", "ingestion_date"),
-                days_observed=F.count("*"),
-            )
+    return daily_means.groupBy("genre").agg(
+        *named(
+            first_mean=F.min_by("mean_popularity", "ingestion_date"),
+            last_mean=F.max_by("mean_popularity", "ingestion_date"),
+            days_observed=F.count("*"),
         )
     )
 

@@ -21,7 +21,7 @@ from filmstrata.functions.scores import (
 from filmstrata.functions.times import day_of, timestamp
 from filmstrata.operators.joins import Lookup
 from filmstrata.operators.ordering import exact_quantiles, with_descending_rank
-from filmstrata.plans.gold import genre_endpoints, with_catalog_means
+from filmstrata.plans.gold import genre_daily_means, genre_endpoints, with_catalog_means
 from filmstrata.plans.snapshots import latest_movies, movies_at
 from filmstrata.workspace import materialize
 
@@ -47,7 +47,8 @@ def best_in_each_genre(movies: DataFrame, count: int = 10) -> DataFrame:
 
 def shortlist(recent: DataFrame) -> DataFrame:
     """Movies that are safe to promote: in a genre that is growing, and not overexposed."""
-    growing = genre_endpoints(recent).where(F.col("last_mean") > F.col("first_mean"))
+    endpoints = genre_endpoints(genre_daily_means(recent))
+    growing = endpoints.where(F.col("last_mean") > F.col("first_mean"))
     columns = ("id", "title", "genres", "popularity", "vote_average", "vote_count")
     movies = materialize(latest_movies(recent).select(*columns))
     candidates = (

@@ -20,6 +20,7 @@ from filmstrata.sources.keyed_table import KeyedTable
 from filmstrata.sources.lake import Lake
 from filmstrata.sources.parquet import in_few_files
 from filmstrata.sources.table import Table
+from filmstrata.streaming.live_gold import LiveGold
 from filmstrata.streaming.runner import StreamRunner
 from filmstrata.workspace import materialize, run_together
 
@@ -90,10 +91,10 @@ def follow_bronze_folder(
 
     This serves stores that send no creation notices.
     """
+    gold = LiveGold(lake, as_of)
 
-    def load(names: DataFrame, _batch_no: int) -> None:
-        load_files(lake.bronze, lake.silver, genre_names, only=names)
-        refresh_if_stale(lake.silver, lake.gold, as_of)
+    def load(new: DataFrame, _batch_no: int) -> None:
+        gold.refresh_after(lambda: load_files(lake.bronze, lake.silver, genre_names, only=new).rows)
 
     runner.run(lake.bronze.new_names(), load)
 
@@ -110,10 +111,10 @@ def follow_bronze_records(
     A failed refresh stops the stream but keeps the append. The restart finds the rows in Silver
     already and repeats only the refresh.
     """
+    gold = LiveGold(lake, as_of)
 
     def load(batch: DataFrame, _batch_no: int) -> None:
-        load_records(batch, lake.silver, genre_names)
-        refresh_if_stale(lake.silver, lake.gold, as_of)
+        gold.refresh_after(lambda: load_records(batch, lake.silver, genre_names))
 
     runner.run(records, load)
 

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -46,6 +47,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_together(*frames: DataFrame) -> list[DataFrame]:
+    """`materialize` independent frames side by side."""
+    return run_together(frames[0].sparkSession, [partial(materialize, rows) for rows in frames])
+
+
 def write_scratch(rows: DataFrame) -> DataFrame:
     """Like `materialize`, through a Parquet table, for the state of an iterative algorithm.
 

@@ -21,7 +21,7 @@ LOAD_DAY = date(2026, 6, 3)
 def load(lake, **files):
     for name, text in files.items():
         put_file(lake.bronze.folder, f"{name}.json", text)
-    return load_files(lake.bronze, lake.silver, load_day=LOAD_DAY)
+    return load_files(lake.bronze, lake.silver, load_day=LOAD_DAY).report
 
 
 def store(lake, *snapshots):
