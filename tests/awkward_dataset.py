@@ -207,6 +207,8 @@ def _lake_objects(random: Random, files: list[str]) -> list[dict]:
         "year=2026/month=05/day=01/.parquet",
         "year=2026/month=05/day=01/a.parquet\n",
         "year=2026/month=05/day=01/deeper/a.parquet",
+        "year=2026/month=05/day=02/tiny 1.parquet",
+        "year=2026/month=05/day=02/tiny 2.parquet",
         "year=2026/month=02/day=30/a.parquet",
         "year=2026/month=5/day=1/a.parquet",
         "a.parquet",
@@ -216,7 +218,7 @@ def _lake_objects(random: Random, files: list[str]) -> list[dict]:
     return [
         {
             "object_key": name,
-            "size_bytes": random.choice([0, 10, 1 << 40]),
+            "size_bytes": 1 if "tiny" in name else random.choice([0, 10, 1 << 40]),
             "modified_at": first + random.randrange(400) * timedelta(minutes=1),
         }
         for name in keys

@@ -36,6 +36,12 @@ def sql_rows(data_dir: str | Path, sql: str) -> list[tuple]:
     return connect(data_dir).execute(sql).fetchall()
 
 
+def sql_types(data_dir: str | Path, sql: str) -> list[tuple[str, str]]:
+    """The columns of a statement, with their types under Spark's names."""
+    described = sql_rows(data_dir, f"DESCRIBE {sql}")
+    return [(name, _SPARK_TYPES.get(kind, kind)) for name, kind, *_ in described]
+
+
 def truth(data_dir: str | Path, statement: str) -> list[tuple]:
     """The rows of a statement that builds on the shared relations."""
     return sql_rows(data_dir, with_shared_relations(statement))
@@ -43,8 +49,7 @@ def truth(data_dir: str | Path, statement: str) -> list[tuple]:
 
 def assert_matches_sql(result: DataFrame, data_dir: str | Path, sql: str) -> None:
     """The same column names, types and rows."""
-    described = sql_rows(data_dir, f"DESCRIBE {sql}")
-    assert result.dtypes == [(name, _SPARK_TYPES.get(kind, kind)) for name, kind, *_ in described]
+    assert result.dtypes == sql_types(data_dir, sql)
     assert_same_rows(result, sql_rows(data_dir, sql))
 
 

@@ -8,25 +8,15 @@ from filmstrata.sources.lake import Lake
 from filmstrata.workspace import unique_name
 from tests.awkward_dataset import awkward_tables
 from tests.rows import write_dataset
-
-# The tests run thousands of tiny jobs, which end before an optimizing compiler pays off.
-_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+from tests.spark_settings import AS_IF_LARGE, SESSION
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving time, which no result may depend on."""
     session = (
         SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "America/New_York")
+        .config(map=SESSION)
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "4000")
-        .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", _QUICK_JVM)
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
@@ -50,13 +40,7 @@ def settings(spark):
 
 @pytest.fixture
 def as_if_large(settings):
-    """Forbid broadcasts and keep all shuffle partitions, so that small data takes the long way."""
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    settings(AS_IF_LARGE)
 
 
 @pytest.fixture

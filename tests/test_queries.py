@@ -1,10 +1,13 @@
 """Every ready-made query against the SQL that restates it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from filmstrata.queries.index import all_queries, all_sql
-from tests.comparing import assert_matches_sql, assert_same_rows, sql_rows
+from tests.comparing import assert_same_rows, sql_rows, sql_types
 from tests.rows import write_dataset
+from tests.spark_settings import AS_IF_LARGE
 
 QUERIES, SQL = all_queries(), all_sql()
 
@@ -18,24 +21,59 @@ FIXED_ROW_COUNTS = {
 }
 
 
+def run_selected(request, spark, dataset):
+    """The future column types and rows of each query whose selected test uses the calling fixture.
+
+    On small data a query leaves most cores idle, so they run side by side.
+    """
+
+    def run(name):
+        result = QUERIES[name](spark, dataset)
+        return result.dtypes, result.collect()
+
+    selected = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    names = [test.callspec.params["name"] for test in selected]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_the_sample(request, spark, sample):
+    return run_selected(request, spark, sample)
+
+
+@pytest.fixture(scope="module")
+def on_awkward_rows(request, spark, awkward):
+    session = spark.newSession()
+    for key, value in AS_IF_LARGE.items():
+        session.conf.set(key, value)
+    return run_selected(request, session, awkward)
+
+
 @pytest.fixture(scope="module")
-def empty(tmp_path_factory):
-    return write_dataset(tmp_path_factory.mktemp("empty"))
+def on_empty_tables(request, spark, tmp_path_factory):
+    return run_selected(request, spark, write_dataset(tmp_path_factory.mktemp("empty")))
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_matches_sql_on_the_sample(spark, sample, name):
-    assert_matches_sql(QUERIES[name](spark, sample), sample, SQL[name])
+def test_matches_sql_on_the_sample(on_the_sample, sample, name):
+    types, rows = on_the_sample[name].result()
+    assert types == sql_types(sample, SQL[name])
+    assert_same_rows(rows, sql_rows(sample, SQL[name]))
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_matches_sql_on_awkward_rows_without_broadcasts(spark, awkward, as_if_large, name):
-    assert_matches_sql(QUERIES[name](spark, awkward), awkward, SQL[name])
+def test_matches_sql_on_awkward_rows_without_broadcasts(on_awkward_rows, awkward, name):
+    types, rows = on_awkward_rows[name].result()
+    assert types == sql_types(awkward, SQL[name])
+    assert_same_rows(rows, sql_rows(awkward, SQL[name]))
+    assert rows, "the dataset should give every query something to find"
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_runs_on_empty_tables(spark, empty, name):
-    assert len(QUERIES[name](spark, empty).collect()) == FIXED_ROW_COUNTS.get(name, 0)
+def test_runs_on_empty_tables(on_empty_tables, name):
+    _, rows = on_empty_tables[name].result()
+    assert len(rows) == FIXED_ROW_COUNTS.get(name, 0)
 
 
 def test_preview_shows_ten_rows_of_the_table(spark, awkward):
