@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmstrata.plans.pages import assemble_runs, parse_pages, run_files
+from filmstrata.plans.pages import assemble_runs, gather_pages, run_files
 from filmstrata.sources.bronze_files import BronzeFolder
 
 log = logging.getLogger(__name__)
@@ -17,7 +17,7 @@ def ingest_pages(pages: DataFrame, bronze: BronzeFolder) -> DataFrame:
     A file is named after its run, so running this again leaves one copy of each. A run with a bad
     or missing page is reported and writes nothing.
     """
-    report = bronze.write(run_files(assemble_runs(parse_pages(pages))))
+    report = bronze.write(run_files(assemble_runs(gather_pages(pages))))
     if failed := report.where(F.col("status") == "failed").count():
         log.warning("%d runs have a bad page; see the reports in %s", failed, bronze.folder)
     return report

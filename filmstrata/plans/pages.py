@@ -10,39 +10,63 @@ from filmstrata.functions.times import day_of, iso_text
 from filmstrata.operators.json_objects import with_json_object
 from filmstrata.rules import LISTING_SUFFIX, PAGES_PER_RUN
 
+# What stands in a run's `faults` for a good page, and for one without a stored response.
+NO_FAULT = "none"
+NOT_FETCHED = "not_fetched"
+
 _PAGE_NUMBERS = range(1, PAGES_PER_RUN + 1)
 _FIRST_ERROR_STATUS = 400
 
 
-def is_needed_page() -> Column:
-    """Whether a response is to one of the pages that make up a run."""
-    return F.col("page_no").between(1, PAGES_PER_RUN)
+def gather_pages(pages: DataFrame) -> DataFrame:
+    """Each needed response once, with those of a run in one task; a missing one is a row of nulls.
+
+    This is the one shuffle that writing a file per run takes. Parsing after it spares the copies,
+    and spreads the work however few and large the row groups of the source are.
+    """
+    response = F.struct("page_no", "http_status", "body")
+    slots = pages.groupBy("run_at").agg(F.array(*_by_page(response)).alias("slots"))
+    return slots.select("run_at", F.inline("slots"))
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Replace the body of every response by its list of `movies`.
+    """Each response with its `fault`, and with its list of `movies` if it is good.
 
-    The list is null for an error, a timeout, a body that is not one JSON object, and a page beyond
-    those of a run. A good page without results has an empty list.
+    A good page without results has an empty list.
     """
-    is_answer = is_needed_page() & (F.col("http_status") < _FIRST_ERROR_STATUS)
-    answers = pages.withColumn("body", F.when(is_answer, F.col("body")))
+    is_error = F.col("http_status") >= _FIRST_ERROR_STATUS
+    answers = pages.withColumn("body", F.when(~is_error, F.col("body")))
+    fault = (
+        F.when(F.isnull("http_status"), "timeout")
+        .when(is_error, "http_error")
+        .when(F.isnull("page"), "unreadable_body")
+        .otherwise(NO_FAULT)
+    )
     movies = F.when(F.col("page").isNotNull(), F.coalesce("page.results", F.array()))
     parsed = with_json_object(answers, "page", "body", schemas.PAGE_BODY)
-    return parsed.select("run_at", "page_no", "http_status", movies.alias("movies"))
+    return parsed.select("run_at", "page_no", *named(fault=fault, movies=movies))
 
 
-def assemble_runs(parsed_pages: DataFrame) -> DataFrame:
-    """One row per run with its outcome and its `pages`, each a list of movies.
+def assemble_runs(pages: DataFrame) -> DataFrame:
+    """One row per run with its outcome, and page by page its `faults` and its lists of `movies`.
 
     A run has one slot per page, so it stays small however often a response was stored.
     """
-    sizes = {number: F.col(f"size_{number}") for number in _PAGE_NUMBERS}
-    slots = parsed_pages.groupBy("run_at").agg(
-        *(_of_page(number, F.array_size("movies")).alias(f"size_{number}") for number in sizes),
-        F.array(*(_of_page(number, F.col("movies")) for number in sizes)).alias("pages"),
+    faults = (F.coalesce(fault, F.lit(NOT_FETCHED)) for fault in _by_page(F.col("fault")))
+    slots = (
+        parse_pages(pages)
+        .withColumn("size", F.array_size("movies").cast("bigint"))
+        .groupBy("run_at")
+        .agg(
+            *named(
+                faults=F.array(*faults),
+                record_count=or_zero(sum(_by_page(F.col("size")))),
+                movies=F.array(*_by_page(F.col("movies"))),
+            )
+        )
     )
-    first_bad_page = F.coalesce(*(F.when(size.isNull(), number) for number, size in sizes.items()))
+    is_bad = F.transform("faults", lambda fault: fault != NO_FAULT)
+    first_bad_page = F.nullifzero(F.array_position(is_bad, True)).cast("int")
     succeeded = first_bad_page.isNull()
     return slots.select(
         "run_at",
@@ -50,44 +74,36 @@ def assemble_runs(parsed_pages: DataFrame) -> DataFrame:
             status=F.when(succeeded, "success").otherwise("failed"),
             first_bad_page=first_bad_page,
             pages_processed=F.coalesce(first_bad_page - 1, F.lit(PAGES_PER_RUN)),
-            record_count=or_zero(sum(sizes.values())).cast("bigint"),
+            record_count="record_count",
             output_folder=F.when(succeeded, dated_folder(day_of("run_at"))),
         ),
-        "pages",
+        "faults",
+        "movies",
     )
 
 
 def run_summary(pages: DataFrame) -> DataFrame:
     """How far every run got, how many records it yields and in which folder they belong."""
-    return assemble_runs(parse_pages(pages)).drop("pages")
+    return assemble_runs(pages).drop("faults", "movies")
 
 
 def daily_faults(pages: DataFrame) -> DataFrame:
     """For each day and `cause`, how many of the pages that runs need were bad, in how many runs."""
-    cause = (
-        F.when(F.isnull("http_status"), "timeout")
-        .when(F.col("http_status") >= _FIRST_ERROR_STATUS, "http_error")
-        .when(F.isnull("movies"), "unreadable_body")
-        .otherwise("none")
-    )
-    causes = (F.coalesce(_of_page(number, cause), F.lit("not_fetched")) for number in _PAGE_NUMBERS)
     return (
-        parse_pages(pages)
-        .groupBy("run_at")
-        .agg(F.array(*causes).alias("causes"))
-        .withColumn("cause", F.explode(F.array_remove("causes", "none")))
+        assemble_runs(pages)
+        .withColumn("cause", F.explode(F.array_remove("faults", NO_FAULT)))
         .groupBy(day_of("run_at").alias("run_date"), "cause")
         .agg(*named(page_count=F.count("*"), run_count=F.count_distinct("run_at")))
     )
 
 
 def run_files(runs: DataFrame) -> DataFrame:
-    """Replace each run's `pages` by the `name` and NDJSON `text` of its file, null if it failed."""
+    """Replace a run's `movies` by the `name` and NDJSON `text` of its file, null if it failed."""
     time = F.translate("_stamp", ":.", "-_")
     name = F.concat("output_folder", F.lit("/data_"), time, F.lit(LISTING_SUFFIX))
-    text = F.array_join(F.flatten(F.transform("pages", _bronze_lines)), "\n")
+    text = F.array_join(F.flatten(F.transform("movies", _bronze_lines)), "\n")
     stamped = runs.withColumn("_stamp", iso_text("run_at"))
-    return stamped.withColumns({"name": name, "text": text}).drop("pages", "_stamp")
+    return stamped.withColumns({"name": name, "text": text}).drop("movies", "_stamp")
 
 
 def with_movie_counts(runs: DataFrame) -> DataFrame:
@@ -98,12 +114,14 @@ def with_movie_counts(runs: DataFrame) -> DataFrame:
         "movie_count": F.array_size(F.array_distinct(ids)).cast("bigint"),
         "repeated_movies": F.array_size(F.array_distinct(repeats)).cast("bigint"),
     }
-    sorted_ids = F.sort_array(F.array_compact(F.flatten("pages")["id"]))
+    sorted_ids = F.sort_array(F.array_compact(F.flatten("movies")["id"]))
     return runs.withColumn("_ids", sorted_ids).withColumns(counts).drop("_ids")
 
 
-def _of_page(number: int, value: Column) -> Column:
-    return F.first(F.when(F.col("page_no") == number, value), ignorenulls=True)
+def _by_page(value: Column) -> list[Column]:
+    """Aggregates that pick `value` from each of a run's pages in turn."""
+    page_no = F.col("page_no")
+    return [F.first(F.when(page_no == number, value), ignorenulls=True) for number in _PAGE_NUMBERS]
 
 
 def _bronze_lines(movies: Column, page_index: Column) -> Column:

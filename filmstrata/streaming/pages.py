@@ -2,30 +2,27 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from filmstrata import schemas
 from filmstrata.functions.times import day_of
 from filmstrata.operators.joins import within_range
 from filmstrata.plans.pages import (
+    NO_FAULT,
+    NOT_FETCHED,
     assemble_runs,
-    is_needed_page,
-    parse_pages,
+    gather_pages,
     run_files,
     with_movie_counts,
 )
-from filmstrata.schemas import BIGINT, INT, TIMESTAMP
+from filmstrata.schemas import BIGINT, STRING, TIMESTAMP
 from filmstrata.sources.bronze_files import BronzeFolder
 from filmstrata.sources.parquet import in_few_files
 from filmstrata.sources.table import Table
 from filmstrata.streaming.runner import StreamRunner
 from filmstrata.workspace import materialize
 
-_WAITING_PAGE = schemas.struct(run_at=TIMESTAMP, page_no=INT, movies=ArrayType(schemas.MOVIE))
-
-# The counts are null for a run that failed.
 _CLOSED_RUN = schemas.struct(
-    run_at=TIMESTAMP, record_count=BIGINT, movie_count=BIGINT, repeated_movies=BIGINT
+    run_at=TIMESTAMP, status=STRING, record_count=BIGINT, movie_count=BIGINT, repeated_movies=BIGINT
 )
 
 
@@ -38,25 +35,23 @@ def land_complete_runs(
     of a finished run only by a watermark. When a run is landed, or one of its pages turns out bad,
     it leaves that table and enters its log in one step. A batch touches only its own days.
     """
-    waiting = Table(pages.sparkSession, waiting_path, _WAITING_PAGE, ["day"], _CLOSED_RUN)
+    waiting = Table(pages.sparkSession, waiting_path, schemas.API_PAGES, ["day"], _CLOSED_RUN)
     day = day_of("run_at").cast("string")
+    is_complete = F.col("status") == "success"
+    is_spoiled = F.exists("faults", lambda fault: ~fault.isin(NO_FAULT, NOT_FETCHED))
 
     def land(batch: DataFrame, _batch_no: int) -> None:
         waiting.recover()
         days = waiting.partitions_of(batch.withColumn("day", day))
+        earlier = waiting.read().where(waiting.is_in(days)).drop("day")
+        closed_before = within_range(waiting.read_log(), batch, "run_at")
         open_pages = materialize(
-            parse_pages(batch.where(is_needed_page()))
-            .select(*_WAITING_PAGE.names)
-            .unionByName(waiting.read().where(waiting.is_in(days)).drop("day"))
-            .dropDuplicates(["run_at", "page_no"])
-            .join(within_range(waiting.read_log(), batch, "run_at"), "run_at", "left_anti")
+            gather_pages(batch.unionByName(earlier)).join(closed_before, "run_at", "left_anti")
         )
-        complete = assemble_runs(open_pages).where(F.col("status") == "success")
-        landed = bronze.write(run_files(with_movie_counts(complete)))
-        failed = open_pages.where(F.isnull("movies")).select("run_at").distinct()
-        closed = landed.unionByName(failed, allowMissingColumns=True)
-        unfinished = open_pages.join(closed, "run_at", "left_anti").withColumn("day", day)
-        waiting.replace(days, in_few_files(unfinished, "day"), log=closed)
+        decided = assemble_runs(open_pages).where(is_complete | is_spoiled)
+        closed = bronze.write(run_files(with_movie_counts(decided)))
+        unfinished = open_pages.dropna(subset="page_no").join(closed, "run_at", "left_anti")
+        waiting.replace(days, in_few_files(unfinished.withColumn("day", day), "day"), log=closed)
 
     runner.run(pages, land)
-    return waiting.read_log().where(F.col("record_count").isNotNull())
+    return waiting.read_log().where(is_complete).drop("status")

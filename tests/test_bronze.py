@@ -44,12 +44,21 @@ def test_a_run_becomes_one_dated_file_in_listing_order(spark, lake):
     assert "Año" in text
 
 
-@pytest.mark.parametrize("fault", [{"http_status": 429}, {"body": '{"results": ['}, {"page_no": 6}])
-def test_a_run_with_a_bad_page_is_reported_and_writes_nothing(spark, lake, fault):
+@pytest.mark.parametrize(
+    "fault, damage",
+    [
+        ("http_error", {"http_status": 429}),
+        ("timeout", {"http_status": None}),
+        ("unreadable_body", {"body": '{"results": ['}),
+        ("not_fetched", {"page_no": 6}),
+    ],
+)
+def test_a_run_with_a_bad_page_is_reported_and_writes_nothing(spark, lake, fault, damage):
     pages = run(NOON, [movie()])
-    pages[2].update(fault)
+    pages[2].update(damage)
     report = ingest_pages(frame(spark, "api_pages", pages), lake.bronze).first()
     assert (report.status, report.first_bad_page, report.pages_processed) == ("failed", 3, 2)
+    assert report.faults == ["none", "none", fault, "none", "none"]
     assert not data_files(lake.bronze.folder, ".json")
 
 
