@@ -124,7 +124,8 @@ def append_new_snapshots(
     def append() -> DataFrame:
         silver.recover()
         stamped = cleaning.with_parsed_stamp(records)
-        stored = silver.read_since(stamped.agg(F.min(day_of())).first()[0] or date.max)
+        runs = cleaning.runs_of(stamped)
+        stored = runs.narrow(silver.read_for(runs.table))
         missing = cleaning.first_in_run(stamped).join(
             distinct_snapshots(stored), ["id", "ingestion_timestamp"], "left_anti"
         )

@@ -7,9 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata import schemas
-from filmstrata.functions.gates import is_stamped
 from filmstrata.functions.times import day_of
-from filmstrata.operators.joins import Lookup
 from filmstrata.operators.keyed import first_per_key
 from filmstrata.plans import cleaning
 from filmstrata.rules import STANDARD_GENRES
@@ -28,11 +26,11 @@ def reprocess_runs(
     to nothing. Other runs and unstamped rows stay as they are.
     """
     silver.recover()
-    stamped = cleaning.with_parsed_stamp(records).where(is_stamped())
-    runs = Lookup(stamped.select("ingestion_timestamp").distinct(), ["ingestion_timestamp"])
+    stamped = cleaning.with_parsed_stamp(records)
+    runs = cleaning.runs_of(stamped)
     if runs.is_empty():
         return
-    stored = silver.read_since(runs.table.agg(F.min(day_of())).first()[0])
+    stored = silver.read_for(runs.table)
     folders = silver.partitions_of(runs.join(stored, "left_semi", spread_by=["id"]))
     kept = runs.join(stored.where(silver.is_in(folders)), "left_anti", spread_by=["id"])
     if not runs.is_small():

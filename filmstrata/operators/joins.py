@@ -33,6 +33,12 @@ class Lookup:
         """Whether the table is broadcast, so that joined rows stay in the task that read them."""
         return self._size_bytes <= _broadcast_limit(self.table.sparkSession)
 
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Ahead of a join, drop rows whose key is not in the table, if that takes no shuffle."""
+        if not self.is_small():
+            return rows
+        return rows.join(F.broadcast(self.table), self._keys, "left_semi")
+
     def join(self, rows: DataFrame, how: str = "inner", *, spread_by: Sequence[str]) -> DataFrame:
         """Join `rows` to the table.
 

@@ -13,7 +13,7 @@ from filmstrata.functions.genres import genre_mentions
 from filmstrata.functions.scores import audience_score
 from filmstrata.functions.times import day_of, epoch_micros, in_zone
 from filmstrata.operators.bounded import calendar_between
-from filmstrata.plans.cleaning import first_in_file, with_parsed_stamp
+from filmstrata.plans.cleaning import first_in_file, runs_of, with_parsed_stamp
 from filmstrata.plans.snapshots import distinct_snapshots
 from filmstrata.rules import SCHEDULE_LOCAL_HOUR, SCHEDULE_WEEKDAYS, SCHEDULE_ZONE, UNKNOWN_GENRE
 from filmstrata.workspace import materialize
@@ -94,9 +94,10 @@ def rule_violations(silver: DataFrame, genre_names: Mapping[int, str]) -> DataFr
 
 def reconcile_files(records: DataFrame, silver: DataFrame) -> DataFrame:
     """Whether Silver holds what each Bronze file should have added, and with the same figures."""
-    narrow = records.select(*schemas.LINEAGE.names, "id", "title", "ingestion_timestamp", *_FIGURES)
-    expected = with_parsed_stamp(first_in_file(narrow))
-    stored = distinct_snapshots(silver, *_FIGURES).select(
+    needed = records.select(*schemas.LINEAGE.names, "id", "title", "ingestion_timestamp", *_FIGURES)
+    expected = with_parsed_stamp(first_in_file(needed))
+    same_runs = runs_of(with_parsed_stamp(records)).narrow(silver)
+    stored = distinct_snapshots(same_runs, *_FIGURES).select(
         "id", "ingestion_timestamp", F.struct(*_FIGURES).alias("stored")
     )
     traced = expected.join(stored, ["id", "ingestion_timestamp"], "left").select(

@@ -11,6 +11,7 @@ from filmstrata.functions.gates import is_stamped, passes_gate
 from filmstrata.functions.genres import genres_text
 from filmstrata.functions.scores import audience_score
 from filmstrata.functions.times import day_of, parse_release_date, parse_stamp
+from filmstrata.operators.joins import Lookup
 from filmstrata.operators.keyed import first_per_key
 from filmstrata.plans.bronze import parse_lines
 
@@ -20,6 +21,12 @@ def with_parsed_stamp(records: DataFrame) -> DataFrame:
     return records.withColumn("ingestion_timestamp", evaluated_once(parse_stamp()))
 
 
+def runs_of(stamped_records: DataFrame) -> Lookup:
+    """The stamps of the runs that any of the records belong to."""
+    stamps = stamped_records.where(is_stamped()).select("ingestion_timestamp").distinct()
+    return Lookup(stamps, ["ingestion_timestamp"])
+
+
 def first_in_file(records: DataFrame) -> DataFrame:
     """Of the records that pass the gate, each movie's first one in each file.
 

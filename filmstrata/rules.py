@@ -30,25 +30,25 @@ UNKNOWN_GENRE = "Unknown"
 
 # The listing's public genre ids and their names, used when no genre table is supplied.
 STANDARD_GENRES = {
+    28: "Action",
     12: "Adventure",
-    14: "Fantasy",
     16: "Animation",
-    18: "Drama",
-    27: "Horror",
-    28: "Action",
     35: "Comedy",
-    36: "History",
-    37: "Western",
-    53: "Thriller",
     80: "Crime",
     99: "Documentary",
-    878: "Science Fiction",
-    9648: "Mystery",
+    18: "Drama",
+    10751: "Family",
+    14: "Fantasy",
+    36: "History",
+    27: "Horror",
     10402: "Music",
+    9648: "Mystery",
     10749: "Romance",
-    10751: "Family",
-    10752: "War",
+    878: "Science Fiction",
     10770: "TV Movie",
+    53: "Thriller",
+    10752: "War",
+    37: "Western",
 }
 
 # Genres are a short, curated vocabulary. Code that holds one value per genre in memory checks

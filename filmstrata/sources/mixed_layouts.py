@@ -2,15 +2,18 @@
 
 Writers that infer a schema per file turn an integer column into doubles as soon as it holds a
 null, and older files lack newer columns. Spark's schema merging rejects the first kind.
+
+Timestamps in nanoseconds, as pandas writes them, need `spark.sql.legacy.parquet.nanosAsLong`.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DataType, StructField, StructType, TimestampType
 
 from filmstrata.functions.times import from_instant
+from filmstrata.schemas import BIGINT, TIMESTAMP
 from filmstrata.sources import task_files
 from filmstrata.sources.parquet import empty_frame
 
@@ -29,17 +32,20 @@ def read_mixed_parquet(spark: SparkSession, folder: str, schema: StructType) ->
     described = paths.mapInArrow(task_files.read_layouts, "path string, layout string")
     for path, layout in described.collect():
         layouts.setdefault(layout, []).append(path)
-    scans = (conform(spark.read.parquet(*files), schema) for _, files in sorted(layouts.items()))
+    scans = (_conform(spark.read.parquet(*files), schema) for _, files in sorted(layouts.items()))
     return reduce(DataFrame.unionByName, scans, empty_frame(spark, schema))
 
 
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """`rows` with exactly the columns and types of `schema`; missing columns are null."""
     stored = {field.name: field.dataType for field in rows.schema}
-    columns = []
-    for field in schema:
-        value = F.col(field.name) if field.name in stored else F.lit(None)
-        if (stored.get(field.name), field.dataType) == (TimestampType(), TimestampNTZType()):
-            value = from_instant(value)
-        columns.append(value.cast(field.dataType).alias(field.name))
-    return rows.select(*columns)
+    return rows.select(*(_converted(field, stored.get(field.name)) for field in schema))
+
+
+def _converted(field: StructField, stored_type: DataType | None) -> Column:
+    value = F.lit(None) if stored_type is None else F.col(field.name)
+    if field.dataType == TIMESTAMP and stored_type == TimestampType():
+        value = from_instant(value)
+    elif field.dataType == TIMESTAMP and stored_type == BIGINT:
+        value = from_instant(F.timestamp_micros(F.call_function("div", value, F.lit(1000))))
+    return value.cast(field.dataType).alias(field.name)

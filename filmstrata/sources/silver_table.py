@@ -30,6 +30,10 @@ class SilverTable(Table):
         filed = filed_day()
         return self.read().where(filed.isNull() | (filed >= F.lit(day)))
 
+    def read_for(self, stamped: DataFrame) -> DataFrame:
+        """The folders that can hold rows with any of the stamps in `stamped`."""
+        return self.read_since(stamped.agg(F.min(day_of())).first()[0] or date.max)
+
     def folder_of(self, day: date) -> str:
         """The location of a day's folder."""
         return f"{self.path}/{day:year=%Y/month=%m/day=%d}/"

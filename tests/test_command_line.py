@@ -1,5 +1,8 @@
 """The command line, on a lake that it builds from a few pages."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from filmstrata.cli import main
@@ -62,6 +65,12 @@ def test_every_query_is_listed_with_its_purpose(call):
     assert all(purpose.endswith(".") for _, purpose in listed)
 
 
+def test_the_guide_gives_the_same_list(call):
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
+    listed = [tuple(entry.split(maxsplit=1)) for entry in call("list").splitlines()]
+    assert re.findall(r"\| `(\w+)` \| (.*) \|", guide) == listed
+
+
 def test_a_query_takes_a_moment_and_an_output_folder(spark, call, awkward, tmp_path):
     output = tmp_path / "result"
     call("query", name="dashboard_kpis", data=awkward, as_of="2030-01-01T00:00Z", output=output)

@@ -146,12 +146,15 @@ def test_compaction_since_a_day_leaves_earlier_folders_alone(spark, lake):
     assert files_of(lake, NOON - DAY) == earlier
 
 
-def test_files_with_other_columns_and_types_become_one_table(lake, tmp_path):
+def test_files_with_other_columns_and_types_become_one_table(lake, settings, tmp_path):
+    settings({"spark.sql.legacy.parquet.nanosAsLong": "true"})
     at, folder = datetime(2026, 3, 8, 2, 30), tmp_path / "old files"
     layouts = [
         {"id": [1], "vote_count": [150.0], "source_page": [3.0], "overview": pa.nulls(1)},
         {"id": pa.array([2], pa.int32()), "ingestion_timestamp": [at.replace(tzinfo=timezone.utc)]},
         {"vote_count": [250], "id": [3], "ingestion_timestamp": [at], "poster": ["made up"]},
+        {"id": [4], "ingestion_timestamp": pa.array([at], pa.timestamp("ms", "UTC"))},
+        {"id": [5], "ingestion_timestamp": pa.array([at], pa.timestamp("ns", "UTC"))},
     ]
     folder.mkdir()
     for number, columns in enumerate(layouts):
@@ -162,7 +165,7 @@ def test_files_with_other_columns_and_types_become_one_table(lake, tmp_path):
     assert table.schema == schemas.SILVER
     assert_same_rows(
         table.select("id", "vote_count", "source_page", "ingestion_timestamp"),
-        [(1, 150, 3, None), (2, None, None, at), (3, 250, None, at)],
+        [(1, 150, 3, None), (3, 250, None, at), *((id, None, None, at) for id in (2, 4, 5))],
     )
 
 

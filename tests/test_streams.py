@@ -93,6 +93,22 @@ def test_order_batching_and_restarts_change_nothing(spark, lake, monkeypatch, tm
     assert_matches_sql(catch_up(), folder, all_sql()[name])
 
 
+def test_with_an_interval_a_stream_waits_for_more(spark, tmp_path, arrive):
+    seen = []
+
+    def handle(batch, batch_no):
+        seen.extend(row.id for row in batch.collect())
+        if batch_no:
+            raise Stop("seen enough")
+        arrive("bronze_records", [record("b", id=2)])
+
+    runner = StreamRunner(str(tmp_path / "progress"), "100 milliseconds")
+    with pytest.raises(StreamingQueryException, match="seen enough"):
+        runner.run(arrive("bronze_records", [record("a", id=1)]), handle)
+    assert seen == [1, 2]
+    assert not spark.streams.active
+
+
 def test_pages_wait_until_their_run_is_complete(lake, arrive):
     def land(pages):
         return land_complete_runs(arrive("api_pages", pages), lake.bronze, *sink_in(lake, "pages"))
