@@ -109,12 +109,16 @@ def resent_files(lines: DataFrame) -> DataFrame:
 
 
 def _json_text() -> Column:
-    """A line without its padding and one trailing comma; null if it is blank."""
+    """A line without its padding and one trailing comma; null if blank, empty if not UTF-8."""
     line = F.col("line_text")
     trimmed = F.btrim(line, F.lit(_WHITE_SPACE))
     # Trimming walks through the whole line, so the usual line that needs none is spared it.
     is_bare = line.startswith("{") & line.endswith("}")
-    return F.when(is_bare, line).when(trimmed != "", F.regexp_replace(trimmed, r",\z", ""))
+    return (
+        F.when(~F.is_valid_utf8(line), "")
+        .when(is_bare, line)
+        .when(trimmed != "", F.regexp_replace(trimmed, r",\z", ""))
+    )
 
 
 def _json_type(value: Column) -> Column:

@@ -21,6 +21,7 @@ WHOLE_FILE_BYTES = 8 << 20
 _FEW_FILES = 5_000
 _MAX_FOLDERS = 100_000
 _LISTING_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{LISTING_SUFFIX}"}
+_ONE_BYTE_EACH = "ISO-8859-1"
 _SCHEME_AND_HOST = "^[^/]*(//[^/]*)?"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -124,11 +125,19 @@ class BronzeFolder:
 
     def _split_into_lines(self, files: DataFrame) -> DataFrame:
         """Small files are read whole, so their lines are numbered without a shuffle."""
-        text = F.regexp_replace(F.col("content").cast("string"), r"\A\uFEFF|\n\z", "")
-        return files.select(self._source_file(), F.posexplode(F.split(text, "\n"))).select(
-            "source_file",
-            (F.col("pos") + 1).cast("bigint").alias("line_no"),
-            F.col("col").alias("line_text"),
+        # Splitting would paper over invalid UTF-8, so such a file is split byte for byte.
+        content, is_utf8 = F.col("content").cast("string"), F.col("is_utf8")
+        text = F.when(is_utf8, content).otherwise(F.decode("content", _ONE_BYTE_EACH))
+        lines = F.split(F.regexp_replace(text, r"\A\uFEFF|\n\z", ""), "\n")
+        raw_line = F.encode("line", _ONE_BYTE_EACH).cast("string")
+        return (
+            files.withColumn("is_utf8", F.is_valid_utf8(content))
+            .select(self._source_file(), is_utf8, F.posexplode(lines).alias("place", "line"))
+            .select(
+                "source_file",
+                (F.col("place") + 1).cast("bigint").alias("line_no"),
+                F.when(is_utf8, F.col("line")).otherwise(raw_line).alias("line_text"),
+            )
         )
 
     def _number_across_blocks(self, text: DataFrame) -> DataFrame:

@@ -32,6 +32,10 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(path))
 
+    def visible_children(self, folder: str) -> list[str]:
+        """The names in `folder` that Spark's readers do not pass over."""
+        return [name for name in self.children(folder) if not name.startswith(("_", "."))]
+
     def read_text(self, path: str) -> str | None:
         """The content of a small text file; None if it is missing."""
         if not self.exists(path):

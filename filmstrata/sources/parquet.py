@@ -43,7 +43,7 @@ def write_over(rows: DataFrame, path: str) -> DataFrame:
 
 def _is_free_for(rows: DataFrame, path: str) -> bool:
     files = Files(rows.sparkSession, path)
-    names = [name for name in files.children(path) if not name.startswith(("_", "."))]
+    names = files.visible_children(path)
     if files.is_file(path) or not all(name.endswith(".parquet") for name in names):
         return False
     return not names or rows.sparkSession.read.parquet(path).columns == rows.columns

@@ -1,5 +1,6 @@
 """The stored Silver history."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,6 +39,19 @@ class SilverTable(Table):
         """The location of a day's folder."""
         return f"{self.path}/{day:year=%Y/month=%m/day=%d}/"
 
+    def is_new(self) -> bool:
+        """Whether there are no rows yet, not even in day folders that another tool wrote."""
+        return super().is_new() and not self.partitions()
+
+    def replace(
+        self, partitions: Collection[str], rows: DataFrame, log: DataFrame | None = None
+    ) -> None:
+        """As for any table, but refuses one in another layout: day folders would hide its files."""
+        names = self._files.visible_children(self.path)
+        if names and not any(name.startswith("year=") for name in names):
+            raise ValueError(f"{self.path} has no day folders; adopt its files into a new table")
+        super().replace(partitions, rows, log)
+
     def start_from(self, rows: DataFrame) -> None:
         """Fill a new table with cleaned rows, as one load; leave a table in use as it is."""
         if self.is_new():

@@ -45,7 +45,8 @@ def as_if_large(settings):
 
 @pytest.fixture
 def lake(spark, tmp_path):
-    return Lake(spark, str(tmp_path / "lake"), unique_name("test"))
+    """An empty lake, at a path that does not survive careless handling of URLs."""
+    return Lake(spark, str(tmp_path / "the lake+%41"), unique_name("test"))
 
 
 @pytest.fixture(scope="session")

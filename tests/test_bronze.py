@@ -8,6 +8,7 @@ import pytest
 from filmstrata import schemas
 from filmstrata.jobs.bronze_triage import quarantine_files, read_records
 from filmstrata.jobs.ingest import ingest_pages
+from filmstrata.plans.bronze import parse_lines
 from filmstrata.sources.bronze_files import BronzeFolder
 from tests.comparing import assert_same_rows
 from tests.rows import (
@@ -89,6 +90,14 @@ def test_lines_are_numbered_alike_in_whole_and_in_split_files(
     assert_same_rows(bronze.lines(), [row.values() for row in expected])
 
 
+@pytest.mark.parametrize("whole_file_bytes", [0, 1 << 20])
+def test_a_line_in_another_encoding_is_bad_rather_than_garbled(spark, tmp_path, whole_file_bytes):
+    (tmp_path / "a.json").write_bytes(b"\n".join([line(1).encode(), line(2).encode("latin-1")]))
+    lines = BronzeFolder(spark, str(tmp_path), whole_file_bytes=whole_file_bytes).lines()
+    parsed = parse_lines(lines).select("line_no", "is_bad", "record.original_title")
+    assert_same_rows(parsed, [(1, False, "Película 1"), (2, True, None)])
+
+
 def test_only_the_named_files_are_opened_and_only_their_days_listed(spark, tmp_path):
     names = [f"year=2026/month=05/day={day}/{name}" for day in (20, 21) for name in "ab"]
     for name in names:

@@ -169,6 +169,21 @@ def test_files_with_other_columns_and_types_become_one_table(lake, settings, tmp
     )
 
 
+def test_files_outside_day_folders_are_not_hidden_by_a_load(spark, lake):
+    frame(spark, "silver_movies", [snapshot(1)]).write.parquet(lake.silver.path)
+    with pytest.raises(ValueError, match="adopt"):
+        load(lake, a=line(2))
+    assert_same_rows(stored(lake, "id"), [(1,)])
+
+
+def test_day_folders_written_by_others_count_as_a_table_in_use(spark, lake):
+    rows = frame(spark, "silver_movies", [snapshot(1)])
+    rows.write.parquet(lake.silver.folder_of(NOON))
+    lake.silver.start_from(rows)
+    load(lake, a=line(2))
+    assert_same_rows(stored(lake, "id"), [(1,), (2,)])
+
+
 def test_the_catalog_sees_new_folders_after_a_sync(spark, lake):
     store(lake, snapshot(1), snapshot(2, None))
     lake.catalog.sync_silver(lake.silver)
