@@ -75,7 +75,7 @@ def sql(spark: SparkSession, lake: str, statement: str, database: str | None = N
     place.silver.require_folder()
     place.catalog.sync_silver(place.silver)
     place.gold.register()
-    return spark.sql(statement)
+    return place.catalog.sql(statement)
 
 
 def quarantine(spark: SparkSession, bronze: str, target: str) -> DataFrame:

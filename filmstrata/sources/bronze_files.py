@@ -52,20 +52,14 @@ class BronzeLines:
 class BronzeFolder:
     """The NDJSON files under the listing's Bronze folder.
 
-    A file's `source_file` is its object key: `key_prefix` and its path below the folder.
+    A file's `source_file` is its object key: the listing's prefix and its path below the folder.
+    Files of more than `whole_file_bytes` are split between tasks.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        key_prefix: str = LISTING_PREFIX,
-        whole_file_bytes: int = WHOLE_FILE_BYTES,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES):
         self._spark = spark
         self._files = Files(spark, folder)
         self.folder = self._files.qualified(folder)
-        self._key_prefix = key_prefix
         self._whole_file_bytes = whole_file_bytes
 
     def write(self, files: DataFrame) -> DataFrame:
@@ -114,9 +108,9 @@ class BronzeFolder:
 
     def _folders_of(self, names: DataFrame) -> list[str]:
         """The day folders that hold the named files, so that the rest of Bronze is not read."""
-        below = F.substr("source_file", F.lit(len(self._key_prefix) + 1))
+        below = F.substr("source_file", F.lit(len(LISTING_PREFIX) + 1))
         parent = F.regexp_extract(below, r"^((?:\w+=\d+/){0,3})", 1)
-        parents = names.where(F.col("source_file").startswith(self._key_prefix)).select(parent)
+        parents = names.where(F.col("source_file").startswith(LISTING_PREFIX)).select(parent)
         outermost = []
         for (found,) in sorted(collect_at_most(parents.distinct(), _MAX_FOLDERS, "day folders")):
             if not outermost or not found.startswith(outermost[-1]):
@@ -165,7 +159,7 @@ class BronzeFolder:
         path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
         root = re.sub(_SCHEME_AND_HOST, "", self.folder)
         below = F.substr(F.regexp_replace(path, _SCHEME_AND_HOST, ""), F.lit(len(root) + 2))
-        return F.concat(F.lit(self._key_prefix), below).alias("source_file")
+        return F.concat(F.lit(LISTING_PREFIX), below).alias("source_file")
 
 
 def _wanted(names: DataFrame) -> Lookup:

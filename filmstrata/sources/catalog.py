@@ -72,6 +72,15 @@ class Catalog:
         self._spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
         return self._spark.table(name)
 
+    def sql(self, statement: str) -> DataFrame:
+        """Run a statement in which plain table names refer to this database."""
+        current = self._spark.catalog.currentDatabase()
+        self._spark.catalog.setCurrentDatabase(self._database or current)
+        try:
+            return self._spark.sql(statement)
+        finally:
+            self._spark.catalog.setCurrentDatabase(current)
+
     def describe(self, tables: Sequence[str]) -> DataFrame:
         """The columns that the catalog holds for those of `tables` that are registered.
 

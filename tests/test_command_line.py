@@ -99,11 +99,11 @@ def test_a_lake_answers_queries_and_sql_without_being_changed(call, lake, pages,
     assert "Film 2" in call("query", name="top_ten_recommended", data=lake.root, as_of=NOON)
     assert "Drama" in call("query", name="genre_names_from_ids", data=lake.root)
     assert "50.0" in call("measures", gold=lake.gold.folder)
-    statement = f"""
-        SELECT concat(count(*), ' snapshots')
-        FROM {other}.gold_ranking_peliculas JOIN {other}.silver_movies USING (id)
+    statement = """
+        SELECT count(*) || ' snapshots' FROM gold_ranking_peliculas JOIN silver_movies USING (id)
     """
     assert "3 snapshots" in call("sql", lake=lake.root, statement=statement, database=other)
+    assert "silver_movies" in call("sql", lake=lake.root, statement="SHOW TABLES", database=other)
     assert data_files(lake.root) == files
 
 
