@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmstrata import schemas
-from filmstrata.functions.columns import named
+from filmstrata.functions.columns import mean_parts, named
 from filmstrata.functions.gates import is_stamped
 from filmstrata.functions.genres import genres_text
 from filmstrata.functions.times import month_text
 from filmstrata.operators.joins import Lookup, not_yet_in
 from filmstrata.plans import cleaning
-from filmstrata.plans.genres import daily_totals
+from filmstrata.plans.gold import genre_days
 from filmstrata.plans.snapshots import trusted_snapshots
 from filmstrata.rules import STANDARD_GENRES
 from filmstrata.schemas import BIGINT, DATE, DOUBLE, STRING
@@ -23,7 +23,7 @@ _KEY = schemas.struct(genre=STRING, ingestion_date=DATE)
 _SUMS = schemas.struct(
     old_rows=BIGINT, new_rows=BIGINT, popularity_sum=DOUBLE, popularity_count=BIGINT
 )
-_UNUSED_TEXTS = ("original_title", "release_date", "original_language", "overview")
+_NEEDED = ("id", "title", "genre_ids", "popularity", "vote_count", "ingestion_timestamp")
 
 
 class GenreTotals:
@@ -58,7 +58,8 @@ class GenreTotals:
         files = Lookup(not_yet_in(self._table.read_log(), names, "source_file"), ["source_file"])
         if files.is_empty():
             return
-        fresh = files.join(records.drop(*_UNUSED_TEXTS), "left_semi", spread_by=["line_no"])
+        needed = records.select(*schemas.LINEAGE.names, *_NEEDED)
+        fresh = files.join(needed, "left_semi", spread_by=["line_no"])
         snapshots = (
             cleaning.with_parsed_stamp(cleaning.first_in_file(fresh))
             .where(is_stamped())
@@ -73,11 +74,7 @@ class GenreTotals:
 
 
 def _totals(snapshots: DataFrame, are_new: bool) -> DataFrame:
-    rows, none = F.col("row_count"), F.lit(0).cast("bigint")
-    return daily_totals(snapshots).select(
-        *_KEY.names,
-        *named(old_rows=none if are_new else rows, new_rows=rows if are_new else none),
-        "popularity_sum",
-        "popularity_count",
-        month_text("ingestion_date").alias("month"),
-    )
+    rows, none = F.count("*"), F.lit(0).cast("bigint")
+    counts = named(old_rows=none if are_new else rows, new_rows=rows if are_new else none)
+    totals = genre_days(snapshots).groupBy(*_KEY.names).agg(*counts, *mean_parts("popularity"))
+    return totals.withColumn("month", month_text("ingestion_date"))

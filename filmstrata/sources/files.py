@@ -60,14 +60,14 @@ class Files:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
-    def merge_into(self, source: str, target: str) -> None:
-        """Move what is in folder `source` into `target`, merging folders of the same name."""
-        names = self.children(source)
-        if names:
-            self.make_folder(target)
-        for name in names:
-            move = self.merge_into if self.exists(f"{target}/{name}") else self.rename
-            move(f"{source}/{name}", f"{target}/{name}")
+    def move(self, source: str, target: str) -> None:
+        """Move `source` if it is there. A folder is merged into an existing one."""
+        if self.exists(target):
+            for name in self.children(source):
+                self.move(f"{source}/{name}", f"{target}/{name}")
+        elif self.exists(source):
+            self.make_folder(target.rpartition("/")[0])
+            self.rename(source, target)
 
     @contextmanager
     def staging_folder(self, parent: str) -> Iterator[str]:

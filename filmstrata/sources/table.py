@@ -150,10 +150,10 @@ class Table:
             filled, outdated = set(self._partition_folders(staged)), set(change.outdated)
             self._overwrite(self._staged_rows(change), outdated & filled, outdated - filled)
             for partition in filled - outdated:
-                self._files.merge_into(f"{staged}/{partition}", f"{self.path}/{partition}")
+                self._files.move(f"{staged}/{partition}", f"{self.path}/{partition}")
         else:
-            self._files.merge_into(staged, self.path)
-        self._files.merge_into(f"{change.folder}/log", self._log_path)
+            self._files.move(staged, self.path)
+        self._files.move(f"{change.folder}/log", self._log_path)
         # The version comes last: whoever reads the new one also finds all its rows in place.
         if change.outdated or change.has_rows:
             self._files.write_text(f"{self.path}/_VERSION", change.folder.rpartition("/")[2])
