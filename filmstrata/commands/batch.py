@@ -71,11 +71,7 @@ def measures(spark: SparkSession, gold: str) -> DataFrame:
 
 def sql(spark: SparkSession, lake: str, statement: str, database: str | None = None) -> DataFrame:
     """Register the lake's Silver and Gold tables, and run a statement of Spark SQL."""
-    place = Lake(spark, lake, database)
-    place.silver.require_folder()
-    place.catalog.sync_silver(place.silver)
-    place.gold.register()
-    return place.catalog.sql(statement)
+    return Lake(spark, lake, database).register().sql(statement)
 
 
 def quarantine(spark: SparkSession, bronze: str, target: str) -> DataFrame:
@@ -119,9 +115,12 @@ def sync_catalog(spark: SparkSession, silver: str, database: str | None = None)
     return daily_sizes(registered, filed_day())
 
 
-def describe(spark: SparkSession, database: str | None = None) -> DataFrame:
-    """List the columns of the lake's registered tables."""
-    return Catalog(spark, database).describe([SILVER_TABLE, *GOLD_SCHEMAS])
+def describe(
+    spark: SparkSession, lake: str | None = None, database: str | None = None
+) -> DataFrame:
+    """List the columns of Silver and Gold in the catalog, after registering the lake if given."""
+    catalog = Lake(spark, lake, database).register() if lake else Catalog(spark, database)
+    return catalog.describe([SILVER_TABLE, *GOLD_SCHEMAS])
 
 
 def backfill(spark: SparkSession, silver: str, since: date, until: date, target: str) -> DataFrame:

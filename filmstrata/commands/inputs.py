@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from filmstrata.jobs.bronze_triage import read_records
 from filmstrata.rules import STANDARD_GENRES
@@ -36,8 +35,3 @@ def published_gold(spark: SparkSession, gold: str) -> GoldTables:
 def records(spark: SparkSession, bronze: str, rejects: str) -> DataFrame:
     """The records of the readable files in a Bronze folder; the others are listed in `rejects`."""
     return read_records(BronzeFolder(spark, bronze).lines(), rejects)
-
-
-def arriving(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """A stream of the Parquet files that appear in a folder."""
-    return spark.readStream.schema(schema).parquet(folder)

@@ -10,6 +10,7 @@ from filmstrata.functions.times import utc_now
 from filmstrata.jobs.gold_refresh import read_window
 from filmstrata.plans.snapshots import latest_movies
 from filmstrata.sources.lake import Lake
+from filmstrata.sources.parquet import stream_files
 from filmstrata.streaming import live_tables, loads, monitors
 from filmstrata.streaming.alerts import alert_on_overexposure
 from filmstrata.streaming.pages import land_complete_runs
@@ -18,7 +19,7 @@ from filmstrata.streaming.runner import StreamRunner, sink_in
 
 def follow_pages(spark: SparkSession, pages: str, lake: str, every: str | None = None) -> DataFrame:
     """Land each run in Bronze as soon as its last page appears in a folder of responses."""
-    place, responses = Lake(spark, lake), inputs.arriving(spark, pages, schemas.API_PAGES)
+    place, responses = Lake(spark, lake), stream_files(spark, pages, schemas.API_PAGES)
     return land_complete_runs(responses, place.bronze, *sink_in(place, "waiting_pages", every))
 
 
@@ -30,7 +31,7 @@ def follow_notices(
     genre_map: str | None = None,
 ) -> DataFrame:
     """Load each Bronze file when its creation notice arrives, and request a Gold refresh."""
-    place, events = Lake(spark, lake), inputs.arriving(spark, notices, schemas.FILE_EVENTS)
+    place, events = Lake(spark, lake), stream_files(spark, notices, schemas.FILE_EVENTS)
     runner = StreamRunner(place.checkpoint_path("arrivals"), every)
     names = inputs.genres(spark, genre_map)
     return loads.load_announced_files(events, place.bronze, place, runner, names)
@@ -67,7 +68,7 @@ def track_movies(
     spark: SparkSession, snapshots: str, lake: str, every: str | None = None
 ) -> DataFrame:
     """Keep every movie's latest figures as snapshots arrive."""
-    rows, place = inputs.arriving(spark, snapshots, schemas.SILVER), Lake(spark, lake)
+    rows, place = stream_files(spark, snapshots, schemas.SILVER), Lake(spark, lake)
     return live_tables.track_latest_movies(rows, *sink_in(place, "latest_movies", every))
 
 
@@ -75,7 +76,7 @@ def track_genres(
     spark: SparkSession, snapshots: str, lake: str, every: str | None = None
 ) -> DataFrame:
     """Keep each genre's figures over every window of 30 days as snapshots arrive."""
-    rows, place = inputs.arriving(spark, snapshots, schemas.SILVER), Lake(spark, lake)
+    rows, place = stream_files(spark, snapshots, schemas.SILVER), Lake(spark, lake)
     return live_tables.track_genre_windows(rows, *sink_in(place, "genre_windows", every))
 
 
@@ -83,7 +84,7 @@ def track_votes(
     spark: SparkSession, records: str, lake: str, every: str | None = None
 ) -> DataFrame:
     """Keep the moment at which each movie first had enough votes to be trusted."""
-    rows, place = inputs.arriving(spark, records, schemas.BRONZE_RECORDS), Lake(spark, lake)
+    rows, place = stream_files(spark, records, schemas.BRONZE_RECORDS), Lake(spark, lake)
     return live_tables.track_vote_thresholds(rows, *sink_in(place, "vote_thresholds", every))
 
 
@@ -91,7 +92,7 @@ def watch_quality(
     spark: SparkSession, records: str, lake: str, every: str | None = None
 ) -> DataFrame:
     """Count missing values per day in arriving records, with an alert where there are too many."""
-    rows, place = inputs.arriving(spark, records, schemas.BRONZE_RECORDS), Lake(spark, lake)
+    rows, place = stream_files(spark, records, schemas.BRONZE_RECORDS), Lake(spark, lake)
     return monitors.watch_record_quality(rows, *sink_in(place, "record_quality", every))
 
 
@@ -99,7 +100,7 @@ def watch_bursts(
     spark: SparkSession, notices: str, lake: str, every: str | None = None
 ) -> DataFrame:
     """Group creation notices into the bursts that one refresh can serve."""
-    events, place = inputs.arriving(spark, notices, schemas.FILE_EVENTS), Lake(spark, lake)
+    events, place = stream_files(spark, notices, schemas.FILE_EVENTS), Lake(spark, lake)
     return monitors.watch_notice_bursts(events, *sink_in(place, "notice_bursts", every))
 
 
@@ -107,8 +108,8 @@ def watch_announcements(
     spark: SparkSession, objects: str, notices: str, lake: str, every: str | None = None
 ) -> DataFrame:
     """Tell for each Bronze object whether its creation notice came on time, late or never."""
-    listed = inputs.arriving(spark, objects, schemas.LAKE_OBJECTS)
-    events, place = inputs.arriving(spark, notices, schemas.FILE_EVENTS), Lake(spark, lake)
+    listed = stream_files(spark, objects, schemas.LAKE_OBJECTS)
+    events, place = stream_files(spark, notices, schemas.FILE_EVENTS), Lake(spark, lake)
     return monitors.watch_announcements(listed, events, *sink_in(place, "announcements", every))
 
 
@@ -120,6 +121,6 @@ def watch_overexposure(
     as_of: datetime | None = None,
 ) -> DataFrame:
     """Flag arriving records that are overexposed against the lake's current movies."""
-    rows, place = inputs.arriving(spark, records, schemas.BRONZE_RECORDS), Lake(spark, lake)
+    rows, place = stream_files(spark, records, schemas.BRONZE_RECORDS), Lake(spark, lake)
     movies = latest_movies(read_window(place.silver, as_of or utc_now()))
     return alert_on_overexposure(rows, movies, *sink_in(place, "overexposure", every))

@@ -13,7 +13,7 @@ from filmstrata.rules import LISTING_PREFIX, LISTING_SUFFIX
 from filmstrata.schemas import BRONZE_LINES, BRONZE_RECORD
 from filmstrata.sources import task_files
 from filmstrata.sources.files import Files
-from filmstrata.sources.parquet import empty_frame, write_new
+from filmstrata.sources.parquet import BATCH_BYTES, empty_frame, write_new
 from filmstrata.workspace import unique_name
 
 WHOLE_FILE_BYTES = 8 << 20
@@ -84,7 +84,8 @@ class BronzeFolder:
         """A stream with the `source_file` of each file that appears."""
         self._files.make_folder(self.folder)
         reader = self._spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-        return reader.options(**_LISTING_OPTIONS).load(self.folder).select(self._source_file())
+        files = reader.options(**_LISTING_OPTIONS, maxBytesPerTrigger=BATCH_BYTES).load(self.folder)
+        return files.select(self._source_file())
 
     def lines(self, names: DataFrame | None = None) -> DataFrame:
         if names is None:

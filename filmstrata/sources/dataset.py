@@ -6,6 +6,7 @@ from filmstrata import schemas
 from filmstrata.operators.bounded import collect_at_most
 from filmstrata.rules import MAX_GENRES
 from filmstrata.sources.files import Files
+from filmstrata.sources.parquet import BATCH_BYTES, stream_files
 
 TABLES = {
     "api_pages": schemas.API_PAGES,
@@ -35,15 +36,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """One of `TABLES` as a stream of its files, with its fixed schema."""
-    reader = spark.readStream.schema(TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream's path must be a folder or a pattern, and this pattern matches a single file too.
     folder, _, file_name = table_path(data_dir, name).rpartition("/")
-    return reader.parquet(f"{folder}/{{{file_name}}}")
+    return stream_files(spark, f"{folder}/{{{file_name}}}", TABLES[name], batch_bytes)
 
 
 def read_genre_names(spark: SparkSession, path: str) -> dict[int, str]:

@@ -43,6 +43,13 @@ class Lake:
     def gold(self) -> GoldTables:
         return GoldTables(self.spark, f"{self.root}/{GOLD_PREFIX}", self.catalog)
 
+    def register(self) -> Catalog:
+        """Make Silver and the published Gold tables known to the catalog, and return it."""
+        self.silver.require_folder()
+        self.catalog.sync_silver(self.silver)
+        self.gold.register()
+        return self.catalog
+
     def table_path(self, name: str) -> str:
         """The folder of a derived table or report."""
         return f"{self.root}/tables/{name}"

@@ -5,6 +5,9 @@ from pyspark.sql.types import StructType
 
 from filmstrata.sources.files import Files
 
+# A stream works off a backlog in batches of this size, so that a failure repeats only one of them.
+BATCH_BYTES = 256 << 30
+
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The Parquet files at `path`; no rows if nothing is there yet."""
@@ -13,6 +16,13 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return spark.read.schema(schema).parquet(path)
 
 
+def stream_files(
+    spark: SparkSession, path: str, schema: StructType, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """A stream of the Parquet files that appear at `path`. A batch has at least one file."""
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows that the optimizer knows to be empty."""
     nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)

@@ -1,5 +1,5 @@
 """Jobs that follow their input as it arrives.
 
 Late data is normal in this lake and must not be dropped, so no stream sets a watermark. Instead
-each keeps state no larger than its own result: a row per movie, file, day or five minutes.
+each keeps only aggregates as state: a row per movie, file, day or five minutes.
 """

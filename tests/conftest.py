@@ -40,6 +40,7 @@ def settings(spark):
 
 @pytest.fixture
 def as_if_large(settings):
+    """Plan one test's queries as if their data were large."""
     settings(AS_IF_LARGE)
 
 

@@ -104,6 +104,7 @@ def test_a_lake_answers_queries_and_sql_without_being_changed(call, lake, pages,
     """
     assert "3 snapshots" in call("sql", lake=lake.root, statement=statement, database=other)
     assert "silver_movies" in call("sql", lake=lake.root, statement="SHOW TABLES", database=other)
+    assert "dias_observados" in call("describe", lake=lake.root, database=unique_name("test"))
     assert data_files(lake.root) == files
 
 

@@ -15,7 +15,7 @@ from filmstrata.streaming.loads import follow_bronze_records
 from filmstrata.streaming.runner import StreamRunner
 from tests.awkward_dataset import awkward_tables
 from tests.comparing import assert_same_rows
-from tests.rows import DAY, NOON, deliver, frame, record, snapshot
+from tests.rows import DAY, NOON, data_files, deliver, frame, record, snapshot
 
 HOUR = DAY / 24
 
@@ -46,8 +46,9 @@ def test_a_stream_reads_the_window_only_for_its_first_batch(spark, lake, tmp_pat
         rows = [row for row in tables["bronze_records"] if row["source_file"] in files[third::3]]
         deliver(tmp_path, "bronze_records", rows)
 
-    records = stream_table(spark, str(tmp_path), "bronze_records", files_per_batch=1)
+    records = stream_table(spark, str(tmp_path), "bronze_records", batch_bytes=1)
     follow_bronze_records(records, lake, StreamRunner(lake.checkpoint_path("records")), as_of)
+    assert data_files(lake.checkpoint_path("records/commits"), "") == {"0", "1", "2"}
     assert full_reads.call_count == 1
     assert_as_if_refreshed(lake, as_of)
 
