@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from filmstrata.llm.bpe import encode, id_count
 from filmstrata.llm.documents import shuffle_partitions
 from filmstrata.llm.pre_tokens import TOKEN_ID
+from filmstrata.llm.scratch import store
 from filmstrata.llm.vocabulary import Vocabulary
 from filmstrata.operators.bounded import collect_at_most
-from filmstrata.workspace import write_scratch
 
 SEQUENCE_TOKENS = 2048
 
@@ -63,7 +63,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     """
     spread = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shuffle_partitions(pieces)))
     carried = F.struct("*").alias("row")
-    stored = write_scratch(
+    stored = store(
         pieces.drop("sequence_id", "offset").select("length", spread.alias("share"), carried)
     )
     histogram = dict(collect_at_most(stored.groupBy("length").count(), capacity, "lengths"))

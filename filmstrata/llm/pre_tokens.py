@@ -1,6 +1,6 @@
 """Splitting a batch of texts into pre-tokens, with the work for each distinct one done once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,7 +26,7 @@ BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 TOKEN_ID = np.dtype("<u4")
 
 _SLICE_BYTES = 18 << 20
-_WORDS_AT_ONCE = 1 << 16
+_WORDS_AT_ONCE = 1 << 13
 
 
 @dataclass(frozen=True)
@@ -72,8 +72,9 @@ def by_slices(convert: Callable[[pa.Array], pa.Array], values: Column, result_ty
     """`convert` applied to a text or binary column without nulls, a bounded slice at a time."""
 
     @F.arrow_udf(result_type)
-    def converted(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([convert(part) for part in in_slices(batch, _SLICE_BYTES)])
+    def converted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from map(convert, in_slices(batch, _SLICE_BYTES))
 
     return converted(values)
 

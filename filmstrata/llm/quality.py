@@ -18,7 +18,7 @@ from filmstrata.llm.documents import row_key, spare_name
 from filmstrata.llm.labels import sample_labels
 from filmstrata.llm.logistic import Logistic
 from filmstrata.llm.quality_views import FULL_SCALE, WIDTHS, describe, view_matrix
-from filmstrata.workspace import write_scratch
+from filmstrata.llm.scratch import store
 
 THRESHOLD = 0.5
 
@@ -63,7 +63,7 @@ def score_quality(
     `score`. A null text counts as empty, and a row without an id as unlabelled. Without labels of
     both kinds every row gets the smoothed share of good ones, which is 0.5 if there are none.
     """
-    described = write_scratch(describe(docs, settings.metadata_columns))
+    described = store(describe(docs, settings.metadata_columns))
     return apply_model(described, co_train(described, labels, settings))
 
 

@@ -52,4 +52,6 @@ def spans(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
 def in_slices(strings: pa.Array, limit: int) -> Iterator[pa.Array]:
     """`strings` in slices of about `limit` bytes at most, to bound the memory of a task."""
     sizes = pc.binary_length(strings).to_numpy()
-    return (strings[start:end] for start, end in spans(sizes, limit))
+    for start, end in spans(sizes, limit):
+        yield strings[start:end]
+        pa.default_memory_pool().release_unused()

@@ -15,9 +15,9 @@ from xxhash import xxh64_intdigest
 
 from filmstrata.llm.byte_index import LONGEST_LIST, spanning_links
 from filmstrata.llm.documents import or_empty, row_key, spare_name
+from filmstrata.llm.scratch import store
 from filmstrata.operators.components import connected_components
 from filmstrata.operators.joins import Lookup
-from filmstrata.workspace import write_scratch
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -47,7 +47,7 @@ def near_duplicate_groups(
     null only if no row of the group has an id. Further columns are left out.
     """
     hashed = docs.select("doc_id", simhash("text", shingle_words).alias("fingerprint"))
-    return group_fingerprints(write_scratch(hashed), max_distance)
+    return group_fingerprints(store(hashed), max_distance)
 
 
 def group_fingerprints(
@@ -74,7 +74,7 @@ def drop_near_duplicates(
     """
     key = spare_name(docs)
     hashed = docs.select(row_key().alias("key"), simhash("text", shingle_words).alias("fingerprint"))
-    members = _members(write_scratch(hashed), "key", max_distance, LONGEST_LIST)
+    members = _members(store(hashed), "key", max_distance, LONGEST_LIST)
     survivors = members.groupBy("root").agg(F.min("first").alias(key)).drop("root")
     copy = f"{key}copy"
     distinct = (
@@ -90,7 +90,7 @@ def _members(hashed: DataFrame, name: str, max_distance: int, longest_list: int)
 
     Equal fingerprints are folded before the search, so a flood of copies costs one index entry.
     """
-    distinct = write_scratch(
+    distinct = store(
         hashed.groupBy("fingerprint").agg(F.min(name).alias("first"), F.count("*").alias("copies"))
     )
     links = spanning_links(distinct, max_distance, longest_list)
