@@ -5,8 +5,9 @@ of which only the low bits are kept (Li and Koenig, 2010). Both functions are pl
 expressions, so they need no shuffle and no Python on the executors.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,8 +16,8 @@ from filmstrata.functions.columns import column
 from filmstrata.llm.documents import let, or_empty
 
 _WORD_BITS = 64
-# Probes tried one by one before an empty bin goes through its whole probe sequence.
-_QUICK_PROBES = 8
+# After this many probes have missed, few bins are filled, and it is quicker to look among those.
+_QUICK_PROBES = 6
 
 
 @dataclass(frozen=True)
@@ -44,7 +45,7 @@ class OnePermutationMinHash:
         words = F.array_remove(F.split(F.lower(or_empty(text)), r"\s+"), "")
         ascending = F.sort_array(let(words, self._shingle_hashes))
         minima = let(ascending, self._first_of_each_bin)
-        return let(let(minima, self._by_bin), self._densified_and_packed)
+        return let(minima, lambda filled: let(self._by_bin(filled), partial(self._packed, filled)))
 
     def likeness(self, left: Column | str, right: Column | str) -> Column:
         """The estimated Jaccard similarity, 0 to 1, of the shingles behind two fingerprints.
@@ -55,8 +56,6 @@ class OnePermutationMinHash:
         lowest_bits = sum(1 << start for start in range(0, _WORD_BITS, self.bits))
 
         def differing_bins(changed: Column) -> Column:
-            if self.bits == 1:
-                return F.bit_count(changed)
             shifted = (F.shiftrightunsigned(changed, places) for places in range(self.bits))
             return F.bit_count(_union_of(shifted).bitwiseAND(lowest_bits))
 
@@ -98,31 +97,42 @@ class OnePermutationMinHash:
 
         return F.flatten(F.transform(minima, after_gap))
 
-    def _borrowed(self, values: Column, empty_bin: Column) -> Column:
+    def _borrowed(self, minima: Column, values: Column, empty_bin: Column) -> Column:
         """The value of the first filled bin in the probe sequence of `empty_bin`.
 
         The sequence depends only on the bin and the attempt, so all texts probe alike, and its odd
         stride makes it reach every bin. The value is hashed again with the bin's number, or else
         one chance agreement of low bits would repeat in every bin that borrowed it.
         """
+        last = self.bins - 1
 
         def first_filled(seed: Column) -> Column:
-            stride = F.shiftright(seed, 16).bitwiseOR(1)
+            stride = F.shiftright(seed, 16).bitwiseOR(1).bitwiseAND(last)
+            targets = ((seed + attempt * stride).bitwiseAND(last) for attempt in range(_QUICK_PROBES))
 
-            def probe(attempt: Column | int) -> Column:
-                target = (seed + attempt * stride).bitwiseAND(self.bins - 1)
-                return F.get(values, target.cast("int"))
+            def soonest_probed(per_step: Column) -> Column:
+                def with_attempt(value: Column) -> Column:
+                    attempt = ((self._bin_of(value) - seed) * per_step).bitwiseAND(last)
+                    return F.array(attempt, value)
 
-            every_probe = F.transform(_numbers_below(self.bins), probe)
-            return F.coalesce(*map(probe, range(_QUICK_PROBES)), F.array_compact(every_probe)[0])
+                return F.array_min(F.transform(minima, with_attempt))[1]
+
+            probes = (F.get(values, target.cast("int")) for target in targets)
+            return F.coalesce(*probes, let(self._inverse(stride), soonest_probed))
 
         return F.xxhash64(let(F.hash(empty_bin).cast("bigint"), first_filled), empty_bin)
 
-    def _densified_and_packed(self, values: Column) -> Column:
+    def _inverse(self, odd: Column) -> Column:
+        """The inverse modulo the number of bins. Each Newton step doubles the correct bits."""
+        steps = _numbers_below((self.bins.bit_length() // 3).bit_length())
+        return F.aggregate(steps, odd, lambda x, _: (x * (2 - odd * x)).bitwiseAND(self.bins - 1))
+
+    def _packed(self, minima: Column, values: Column) -> Column:
+        """The low bits of every bin's value, its own or a borrowed one."""
         per_word = _WORD_BITS // self.bits
 
         def appended(word: Column, number: Column) -> Column:
-            value = F.coalesce(F.get(values, number), self._borrowed(values, number))
+            value = F.coalesce(F.get(values, number), self._borrowed(minima, values, number))
             return F.shiftleft(word, self.bits).bitwiseOR(value.bitwiseAND(2**self.bits - 1))
 
         def packed(index: Column) -> Column:
@@ -136,5 +146,5 @@ def _numbers_below(limit: int) -> Column:
     return F.sequence(F.lit(0), F.lit(limit - 1))
 
 
-def _union_of(words) -> Column:
+def _union_of(words: Iterable[Column]) -> Column:
     return reduce(lambda union, word: union.bitwiseOR(word), words)
