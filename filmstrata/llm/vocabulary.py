@@ -16,7 +16,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer
+from tokenizers.pre_tokenizers import Split
 
 from filmstrata.llm.merge_tree import MergeTable
 from filmstrata.llm.pre_tokens import BYTE_LEVEL_PATTERN, TOKEN_ID, PreTokens
@@ -35,6 +36,10 @@ _WORD_END_NORMALIZER = {
     ],
 }
 
+# Latin text is split directly, which is ten times faster. Anything else is split by the library:
+# which characters are letters depends on the version of Unicode, and `regex` has a later one.
+_BEYOND_LATIN = f"[^{chr(0)}-{chr(0x24F)}]"
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> Path:
     """A file in `folder`, by default the one that the environment names in TOKENIZER_DIR."""
@@ -83,9 +88,6 @@ def read_ranks(path: str | Path, pattern: str = BYTE_LEVEL_PATTERN) -> Vocabular
         for cut in range(1, len(token))
         if token[:cut] in ranks and token[cut:] in ranks
     )
-    splitter = regex.compile(pattern)
-    if splitter.groups:
-        raise ValueError("a split pattern must not have capturing groups")
     byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
     return Vocabulary(
         spellings=_by_id({rank: token for token, rank in ranks.items()}),
@@ -93,7 +95,7 @@ def read_ranks(path: str | Path, pattern: str = BYTE_LEVEL_PATTERN) -> Vocabular
         last_byte_ids=byte_ids,
         fixed_ids=np.array(list(ranks.values()), TOKEN_ID),
         merges=MergeTable(merges),
-        split=splitter.findall,
+        split=_matches_of(pattern),
         splits_by_word=pattern == BYTE_LEVEL_PATTERN,
     )
 
@@ -128,12 +130,21 @@ def read_tokenizer(path: str | Path) -> Vocabulary:
     )
 
 
-class _Splitter:
-    """The pre-tokens of a word as a tokenizer file defines them.
+def _matches_of(pattern: str) -> Callable[[str], list[str]]:
+    """A function that gives all matches of `pattern` in a text."""
+    direct, by_library = regex.compile(pattern), Split(Regex(pattern), "removed", invert=True)
+    needs_library = re.compile(_BEYOND_LATIN if not direct.groups else "")
 
-    Latin text is split directly, which is ten times faster. Anything else is left to the library,
-    since the result may depend on its version of the Unicode tables.
-    """
+    def matches(text: str) -> list[str]:
+        if needs_library.search(text):
+            return [piece for piece, _ in by_library.pre_tokenize_str(text)]
+        return direct.findall(text)
+
+    return matches
+
+
+class _Splitter:
+    """The pre-tokens of a word as a tokenizer file defines them."""
 
     def __init__(self, settings: dict, library: Tokenizer):
         special = settings["added_tokens"]
@@ -145,7 +156,7 @@ class _Splitter:
         strings = sorted((token["content"] for token in special), key=len, reverse=True)
         any_special = "|".join(map(re.escape, strings)) or "(?!)"
         self._special = re.compile(f"({any_special})")
-        self._needs_library = re.compile(rf"[^\x00-ɏ]|{any_special}")
+        self._needs_library = re.compile(f"{_BEYOND_LATIN}|{any_special}")
         self._pattern = regex.compile(_split_pattern(settings))
         self._normalizes = settings["normalizer"] is not None
         self._normalizer, self._pre_tokenizer = library.normalizer, library.pre_tokenizer
