@@ -1,8 +1,8 @@
 """A toxicity classifier on character n-grams, after Wang and Manning, "Baselines and Bigrams".
 
-A feature is the presence of an n-gram, scaled by its naive Bayes log-count ratio, and a logistic
-regression is trained on those features. Ratios that chance explains are set to zero. Otherwise the
-thousands of ordinary n-grams of a long text would drown the few words that make it toxic.
+A feature is the square root of an n-gram's rate in a text, scaled by its naive Bayes log-count
+ratio, and a logistic regression is trained on those features. Ratios that chance explains are set
+to zero. Otherwise the thousands of ordinary n-grams of a text would drown its few toxic words.
 """
 
 from collections.abc import Iterator
@@ -19,22 +19,25 @@ from pyspark.sql.types import StructType
 from filmstrata.llm.documents import or_empty
 from filmstrata.llm.labels import sample_labels
 from filmstrata.llm.logistic import sigmoid
-from filmstrata.workspace import shared_folder, unique_name, write_scratch
+from filmstrata.llm.scratch import lean_writes, store
+from filmstrata.workspace import shared_folder, unique_name
 
 MAX_LABELLED = 20_000
 THRESHOLD = 0.5
 
-_GRAM_LENGTHS = range(3, 6)
+_GRAM_LENGTHS = range(3, 10)
 _SLOT_BITS = 22
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _SMOOTHING = 0.1
-# The value of the G statistic, with one degree of freedom, that chance exceeds once in 10,000 times.
-_SIGNIFICANT = 15.14
+# Rates are counts per this many characters, and every text counts as longer by as many.
+_RATE_CHARACTERS = 500
+# The value of the G statistic, with one degree of freedom, that chance exceeds once in 1,000 times.
+_SIGNIFICANT = 10.83
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ascending hash `slots` of the telling n-grams, and what each adds to the log-odds."""
+    """The ascending hash `slots` of the telling n-grams, and their weights times their ratios."""
 
     slots: np.ndarray
     weights: np.ndarray
@@ -45,7 +48,7 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def probabilities(texts: pa.Array) -> pa.Array:
-            evidence = [self.weights[found].sum() for found in _features(texts, self.slots)]
+            evidence = [self.weights[at] @ values for at, values in _features(texts, self.slots)]
             return pa.array(sigmoid(np.array(evidence) + self.intercept))
 
         return probabilities(or_empty(text))
@@ -57,17 +60,18 @@ def train_toxicity(
     *,
     label: str = "toxic",
     max_labelled: int = MAX_LABELLED,
-    penalty: float = 1.0,
+    penalty: float = 20.0,
 ) -> ToxicityModel:
     """Fit on the whole texts of at most `max_labelled` documents; see `sample_labels`.
 
-    Copies of a text count once. Without examples of both kinds, or without any telling n-gram, the
-    model gives every text the smoothed share of toxic examples, and with none at all one in four.
+    Copies of a text count once, and the toxic examples together weigh as much as the clean ones.
+    Without examples of both kinds, or without any telling n-gram, the model gives every text the
+    smoothed share of toxic examples, and with none at all one in four.
     """
     tasks = docs.sparkSession.sparkContext.defaultParallelism
     texts = docs.select("doc_id", or_empty().alias("text"))
     labelled = texts.join(sample_labels(labels, label, max_labelled), "doc_id").drop("doc_id")
-    examples = write_scratch(labelled.repartition(tasks, "text").distinct())
+    examples = store(labelled.repartition(tasks, "text").distinct())
     toxic, total = examples.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
     clean = total - toxic
     slots, ratios = np.empty(0, np.int64), np.empty(0)
@@ -75,8 +79,11 @@ def train_toxicity(
         slots, ratios = log_count_ratios(examples, toxic, clean)
     if not len(slots):
         return ToxicityModel(slots, ratios, float(np.log((toxic + 0.5) / (clean + 1.5))))
-    regression = LogisticRegression(regParam=penalty / total, standardization=False, maxIter=50)
-    fitted = regression.fit(_scaled_vectors(examples, slots, ratios))
+    weight = F.when(F.col("label") == 1, clean / toxic).otherwise(1.0)
+    regression = LogisticRegression(
+        regParam=penalty / (2 * clean), weightCol="weight", standardization=False, maxIter=30
+    )
+    fitted = regression.fit(_scaled_vectors(examples, slots, ratios).withColumn("weight", weight))
     return ToxicityModel(slots, ratios * fitted.coefficients.toArray(), fitted.intercept)
 
 
@@ -120,14 +127,16 @@ def log_count_ratios(examples: DataFrame, toxic: int, clean: int) -> tuple[np.nd
 
 
 def gram_slots(text: str) -> np.ndarray:
-    """The hash slot of every n-gram of a text in lower case, with a space added at both ends."""
+    """The hash slot of every n-gram of every word, in lower case and with a space on both sides."""
     characters = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), np.uint32)
     characters = np.maximum(characters, np.uint32(ord(" ")))
-    hashes, slots = characters * _MULTIPLIER, []
-    for length in range(2, _GRAM_LENGTHS.stop):
+    in_word = characters != ord(" ")
+    hashes = (characters[:-1] * _MULTIPLIER ^ characters[1:]) * _MULTIPLIER
+    unbroken, slots = np.ones(len(hashes), bool), []
+    for length in _GRAM_LENGTHS:
         hashes = (hashes[:-1] ^ characters[length - 1 :]) * _MULTIPLIER
-        if length in _GRAM_LENGTHS:
-            slots.append(hashes)
+        unbroken = unbroken[:-1] & in_word[length - 2 : -1]
+        slots.append(hashes.compress(unbroken))
     return np.concatenate(slots) >> (32 - _SLOT_BITS)
 
 
@@ -142,13 +151,15 @@ def _text_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"slot": slots, "clean": clean, "toxic": toxic})
 
 
-def _features(texts: pa.Array, slots: np.ndarray) -> Iterator[np.ndarray]:
-    """For each text, the ascending places in `slots` of those that it holds."""
+def _features(texts: pa.Array, slots: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each text, the ascending places in `slots` of those it holds, and their unscaled values."""
     is_telling = np.zeros(1 << _SLOT_BITS, bool)
     is_telling[slots] = True
-    for text in texts:
-        found = gram_slots(text.as_py())
-        yield np.searchsorted(slots, np.sort(np.unique(found[is_telling.take(found)])))
+    for value in texts:
+        text = value.as_py()
+        grams = gram_slots(text)
+        found, counts = np.unique(grams[is_telling.take(grams)], return_counts=True)
+        yield np.searchsorted(slots, found), np.sqrt(counts / (1 + len(text) / _RATE_CHARACTERS))
 
 
 def _scaled_vectors(examples: DataFrame, slots: np.ndarray, ratios: np.ndarray) -> DataFrame:
@@ -156,9 +167,9 @@ def _scaled_vectors(examples: DataFrame, slots: np.ndarray, ratios: np.ndarray)
 
     @F.arrow_udf("indices array<int>, values array<double>")
     def scaled(texts: pa.Array) -> pa.Array:
-        places = list(_features(texts, slots))
-        indices = pa.array([found.astype(np.int32) for found in places], pa.list_(pa.int32()))
-        values = pa.array([ratios[found] for found in places], pa.list_(pa.float64()))
+        rows = list(_features(texts, slots))
+        indices = pa.array([at.astype(np.int32) for at, _ in rows], pa.list_(pa.int32()))
+        values = pa.array([ratios[at] * rates for at, rates in rows], pa.list_(pa.float64()))
         return pa.StructArray.from_arrays([indices, values], ["indices", "values"])
 
     sparse = F.lit(0).cast("tinyint").alias("type")
@@ -166,6 +177,7 @@ def _scaled_vectors(examples: DataFrame, slots: np.ndarray, ratios: np.ndarray)
     spark = examples.sparkSession
     path = f"{shared_folder(spark)}/{unique_name('vectors')}"
     entries = examples.select("label", scaled("text").alias("entries"))
-    entries.select("label", vector.alias("features")).write.parquet(path)
+    with lean_writes(spark):
+        entries.select("label", vector.alias("features")).write.parquet(path)
     schema = StructType().add("label", "integer").add("features", VectorUDT())
     return spark.read.schema(schema).parquet(path)
