@@ -48,7 +48,7 @@ def spanning_links(
 
 
 def _postings(fingerprints: DataFrame, max_distance: int, longest_list: int) -> DataFrame:
-    """The index. `positions` is a mask of whole bytes, and `bytes` a fingerprint under that mask."""
+    """The index. `positions` is a mask of whole bytes, and `bytes` a fingerprint under it."""
     crowded = fingerprints.select(
         "fingerprint", F.lit(0).cast("bigint").alias("positions"), F.lit(-1).alias("last")
     )

@@ -108,7 +108,7 @@ class OnePermutationMinHash:
 
         def first_filled(seed: Column) -> Column:
             stride = F.shiftright(seed, 16).bitwiseOR(1).bitwiseAND(last)
-            targets = ((seed + attempt * stride).bitwiseAND(last) for attempt in range(_QUICK_PROBES))
+            targets = (seed + attempt * stride for attempt in range(_QUICK_PROBES))
 
             def soonest_probed(per_step: Column) -> Column:
                 def with_attempt(value: Column) -> Column:
@@ -117,7 +117,7 @@ class OnePermutationMinHash:
 
                 return F.array_min(F.transform(minima, with_attempt))[1]
 
-            probes = (F.get(values, target.cast("int")) for target in targets)
+            probes = (F.get(values, target.bitwiseAND(last).cast("int")) for target in targets)
             return F.coalesce(*probes, let(self._inverse(stride), soonest_probed))
 
         return F.xxhash64(let(F.hash(empty_bin).cast("bigint"), first_filled), empty_bin)

@@ -34,7 +34,7 @@ class MergeTable:
         self._rank_by_pair: dict[int, int] = {}
 
     def merge(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Merge each piece until no pair is left. Returns the remaining symbols and their bounds."""
+        """Merge each piece until no pair is left. Returns the symbols and their new bounds."""
         symbols = symbols.astype(np.int32)
         lengths = np.diff(bounds)
         # Every tree has a spare leaf, so that its symbols can be linked in a ring.

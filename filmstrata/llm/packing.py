@@ -100,7 +100,9 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def minimum_slack_bins(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter, int]]:
+def minimum_slack_bins(
+    histogram: Mapping[int, int], capacity: int
+) -> Iterator[tuple[Counter, int]]:
     """Minimum bin slack (Gupta and Ho, 1999): the lengths in a bin, and how many bins look like it.
 
     The fullest combination stays the fullest for as long as its pieces last, so all bins that

@@ -89,7 +89,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each document is good, by each view and by both, from four fifths of the labels."""
+    """How likely each document is good, by each view and both, from four fifths of the labels."""
     held_out = in_fold(CLASSIFIER_TEST_FOLD)
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
     return score_quality(read_corpus_table(spark, data_dir, "documents"), labels).select(

@@ -72,8 +72,8 @@ def drop_near_duplicates(
 
     A null id counts as the smallest. Of rows that agree in id and text, any one stays.
     """
-    key = spare_name(docs)
-    hashed = docs.select(row_key().alias("key"), simhash("text", shingle_words).alias("fingerprint"))
+    key, fingerprint = spare_name(docs), simhash("text", shingle_words)
+    hashed = docs.select(row_key().alias("key"), fingerprint.alias("fingerprint"))
     members = _members(store(hashed), "key", max_distance, LONGEST_LIST)
     survivors = members.groupBy("root").agg(F.min("first").alias(key)).drop("root")
     copy = f"{key}copy"

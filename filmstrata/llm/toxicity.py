@@ -152,7 +152,7 @@ def _text_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _features(texts: pa.Array, slots: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each text, the ascending places in `slots` of those it holds, and their unscaled values."""
+    """Per text, the ascending places in `slots` of those it holds, and their unscaled values."""
     is_telling = np.zeros(1 << _SLOT_BITS, bool)
     is_telling[slots] = True
     for value in texts:

@@ -71,7 +71,8 @@ def top_k(
     )
     # The work lies in the pairs and not in the bytes, so Spark must not merge these partitions.
     tasks = min(2 * index.trees * blocks, 64 * queries.sparkSession.sparkContext.defaultParallelism)
-    left, right = (side.repartition(tasks, "tree", "block").groupBy("tree", "block") for side in sides)
+    pair = ("tree", "block")
+    left, right = (side.repartition(tasks, *pair).groupBy(*pair) for side in sides)
     hits = left.cogroup(right).applyInArrow(partial(_hits, k, skip_own_id), _HITS)
     best_first = Window.partitionBy("query_id", "query_hash").orderBy(F.desc("score"), "vec_id")
     return (

@@ -79,7 +79,7 @@ class Vocabulary:
 
 
 def read_ranks(path: str | Path, pattern: str = BYTE_LEVEL_PATTERN) -> Vocabulary:
-    """A `.tiktoken` file: two neighbours merge if their bytes together have a rank, lowest first."""
+    """A `.tiktoken` file: neighbours merge if their bytes together have a rank, lowest first."""
     entries = map(bytes.split, Path(path).read_bytes().strip().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
     merges = (
