@@ -3,6 +3,8 @@
 Vocabulary files are taken from the folder that the environment names in TOKENIZER_DIR.
 """
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,6 +116,11 @@ def encoding_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reference_sql(name: str) -> str:
+    """The DuckDB statement that restates the query of that name."""
+    return (files("filmstrata.llm") / "sql" / f"{name}.sql").read_text("utf-8")
+
+
 def as_hex(word: Column) -> Column:
     """64 bits as 16 lowercase hexadecimal digits."""
     return F.lower(F.lpad(F.hex(word), 16, "0"))

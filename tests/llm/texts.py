@@ -1,6 +1,5 @@
 """Builders for test documents. All texts here are made up for the tests."""
 
-from importlib.resources import files
 from random import Random
 
 import duckdb
@@ -8,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmstrata.llm.corpus import TABLES
+from filmstrata.llm.queries import reference_sql
 from filmstrata.sources.dataset import table_path
 from tests.rows import frame
 
@@ -46,5 +46,4 @@ def by_sql(data_dir: str, name: str) -> list[tuple]:
     connection = duckdb.connect()
     for table in TABLES:
         connection.execute(f"CREATE VIEW {table} AS FROM '{table_path(data_dir, table)}'")
-    statement = (files("filmstrata.llm") / "sql" / f"{name}.sql").read_text("utf-8")
-    return connection.execute(statement).fetchall()
+    return connection.execute(reference_sql(name)).fetchall()
