@@ -4,9 +4,12 @@ Each model returns the movie's `role`: it learns from `train` movies only, so th
 every fifth id, show how well it does on titles that it has not met.
 """
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizer, HashingTF
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import ElementwiseProduct, HashingTF, Normalizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Row
@@ -17,86 +20,140 @@ from filmstrata.functions.gates import has_enough_votes, has_text, is_measured
 from filmstrata.functions.genres import named_genres
 from filmstrata.functions.scores import is_overexposed
 from filmstrata.functions.text import distinct_words
-from filmstrata.operators.bounded import collect_at_most
+from filmstrata.operators.joins import Lookup
 from filmstrata.plans.gold import with_catalog_means
-from filmstrata.rules import MAX_GENRES
-from filmstrata.workspace import materialize
+from filmstrata.workspace import materialize, run_together
 
 _TEST_EVERY = 5
 _MAX_RATING = 10.0
 
-# The linear models weigh the most common terms. Each weight is pulled towards zero as if this many
-# further movies had shown the term to make no difference.
-_TERMS = 512
+# Each weight is pulled towards zero as if this many further movies had shown it to be zero.
 _PRIOR_MOVIES = 25
+_ITERATIONS = 40
 
+# Facts and words are hashed, each into a vector of their own, so none is dropped or crowded out.
+_FACT_BUCKETS = 1 << 14
 _WORD_BUCKETS = 1 << 15
 _WORD_SMOOTHING = 0.05
 
+# The lengths to try for an overview's vector. The shorter it is, the harder words are penalized.
+_WORD_SCALES = (0.5, 3.0)
+_VALIDATE_EVERY = 4
+
 
 def suggest_genres(movies: DataFrame) -> DataFrame:
-    """The likeliest genre of every movie that has an overview, by naive Bayes on its words."""
+    """The likeliest genre of every movie that has an overview, by naive Bayes on its words.
+
+    The model is a table of words and genres, so there may be any number of genres. A movie chooses
+    among the genres that share a word with it, and otherwise gets the commonest.
+    """
+    slots = F.transform(distinct_words("overview"), lambda w: F.pmod(F.hash(w), _WORD_BUCKETS))
     described = materialize(
         movies.where(has_text("overview")).select(
             "id",
             _role(F.array_size(named_genres()) > 0, "unlabelled"),
-            *named(names=named_genres(), words=distinct_words("overview")),
+            *named(names=named_genres(), words=slots),
         )
     )
-    examples = _training(described).withColumn("genre", F.explode("names"))
-    found = collect_at_most(examples.select("genre").distinct(), MAX_GENRES, "genres")
-    if not found:
-        return described.select("id", "role", F.lit(None).cast("string").alias("predicted_genre"))
-
-    genres = F.lit(sorted(row.genre for row in found))
-    labelled = examples.select(
-        "words",
-        *named(label=F.array_position(genres, F.col("genre")) - 1, share=1 / F.array_size("names")),
+    length = F.array_size("words").alias("length")
+    examples = _training(described).select(
+        "words", length, *named(genre=F.explode("names"), share=1 / F.array_size("names"))
+    )
+    totals = named(movies=F.sum("share"), mentions=F.sum(F.col("share") * F.col("length")))
+    genres = Lookup(examples.groupBy("genre").agg(*totals), ["genre"])
+    evidence = (
+        examples.withColumn("word", F.explode("words"))
+        .groupBy("word", "genre")
+        .agg(F.log1p(F.sum("share") / _WORD_SMOOTHING).alias("evidence"))
+    )
+    words = described.select("id", length, F.explode("words").alias("word"))
+    rivals = (
+        Lookup(evidence, ["word"])
+        .join(words, spread_by=["id"])
+        .groupBy("id", "length", "genre")
+        .agg(F.sum("evidence").alias("evidence"))
+    )
+    per_word = F.log(F.col("mentions") + _WORD_SMOOTHING * _WORD_BUCKETS)
+    score = F.log("movies") + F.col("evidence") - F.col("length") * per_word
+    best = (
+        genres.join(rivals, spread_by=["id"])
+        .groupBy("id")
+        .agg(_highest("genre", score).alias("best"))
+    )
+    commonest = genres.table.agg(_highest("genre", F.col("movies"))).scalar()
+    return described.join(best, "id", "left").select(
+        "id", "role", F.coalesce("best", commonest).alias("predicted_genre")
     )
-    stages = [
-        HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS),
-        NaiveBayes(weightCol="share", smoothing=_WORD_SMOOTHING),
-    ]
-    predicted = Pipeline(stages=stages).fit(labelled).transform(described)
-    genre = F.get(genres, F.col("prediction").cast("int"))
-    return predicted.select("id", "role", genre.alias("predicted_genre"))
 
 
 def predict_ratings(movies: DataFrame) -> DataFrame:
     """A rating for every movie, by ridge regression. It stands in where a movie is `unrated`."""
     is_rated = F.col("vote_average").isNotNull() & has_enough_votes()
-    role = _role(is_rated, "unrated")
-    described = materialize(movies.select("id", role, "vote_average", _terms()))
-    examples = _training(described).withColumn("label", F.col("vote_average"))
-    labels = _label_range(examples)
+    described = _described(movies, _role(is_rated, "unrated"), F.col("vote_average"))
+    labels = _label_range(_training(described))
     prediction = F.lit(labels.lowest).cast("double")
     if labels.lowest != labels.highest:
-        ridge = LinearRegression(
-            solver="normal", regParam=_PRIOR_MOVIES / labels.movies, standardization=False
-        )
-        described = Pipeline(stages=[_term_counter(), ridge]).fit(examples).transform(described)
         prediction = clamped("prediction", 0.0, _MAX_RATING)
-    return described.select("id", "role", "vote_average", prediction.alias("predicted_rating"))
+        described = _predicted(described, partial(LinearRegression, solver="l-bfgs"), prediction)
+    return described.select("id", "role", *named(vote_average="label", predicted_rating=prediction))
 
 
 def estimate_overexposure(movies: DataFrame) -> DataFrame:
     """The `risk` of every current movie being overexposed, by logistic regression."""
-    overexposed = F.when(is_measured(), is_overexposed()).alias("overexposed")
-    described = materialize(
-        with_catalog_means(movies).select(
-            "id", _role(is_measured(), "unlabelled"), overexposed, _terms()
-        )
-    )
-    examples = _training(described).withColumn("label", F.col("overexposed").cast("double"))
-    labels = _label_range(examples)
+    label = F.when(is_measured(), is_overexposed()).cast("double")
+    described = _described(with_catalog_means(movies), _role(is_measured(), "unlabelled"), label)
+    labels = _label_range(_training(described))
     risk = F.lit(0.5 if labels.lowest is None else labels.lowest)
     if labels.lowest != labels.highest:
-        logistic = LogisticRegression(
-            regParam=_PRIOR_MOVIES / labels.movies, standardization=False, tol=1e-3
-        )
-        described = Pipeline(stages=[_term_counter(), logistic]).fit(examples).transform(described)
         risk = vector_to_array("probability")[1]
-    return described.select("id", "role", "overexposed", risk.alias("risk"))
+        described = _predicted(described, LogisticRegression, risk)
+    return described.select("id", "role", *named(overexposed=F.col("label") == 1, risk=risk))
+
+
+def _described(movies: DataFrame, role: Column, label: Column) -> DataFrame:
+    """`id`, `role`, `label` and `description`: the facts, and then the words at unit length."""
+    stages = [
+        HashingTF(inputCol="facts", outputCol="fact_counts", numFeatures=_FACT_BUCKETS),
+        HashingTF(inputCol="words", outputCol="word_counts", numFeatures=_WORD_BUCKETS),
+        Normalizer(inputCol="word_counts", outputCol="word_shares"),
+        VectorAssembler(inputCols=["fact_counts", "word_shares"], outputCol="description"),
+    ]
+    terms = named(label=label, facts=_facts(), words=distinct_words("overview"))
+    vectors = PipelineModel(stages).transform(movies.select("id", role, *terms))
+    # Spark would otherwise carry a name for each of the many thousand slots through every plan.
+    unnamed = F.col("description").alias("description", metadata={"slots": "unnamed"})
+    return materialize(vectors.select("id", "role", "label", unnamed))
+
+
+def _predicted(
+    described: DataFrame, learner: Callable[..., Estimator], prediction: Column
+) -> DataFrame:
+    """Apply a model of the train movies. Some of those first choose the penalty on words."""
+
+    def fitted(examples: DataFrame, word_scale: float) -> PipelineModel:
+        scales = [1.0] * _FACT_BUCKETS + [word_scale] * _WORD_BUCKETS
+        scaling = ElementwiseProduct(
+            scalingVec=scales, inputCol="description", outputCol="features"
+        )
+        penalty = _PRIOR_MOVIES / examples.count()
+        linear = learner(regParam=penalty, standardization=False, maxIter=_ITERATIONS, tol=1e-4)
+        return PipelineModel([scaling, linear.fit(scaling.transform(examples))])
+
+    def validation_error(word_scale: float) -> float:
+        judged = fitted(training.where(~validates), word_scale).transform(training.where(validates))
+        return judged.agg(F.avg((prediction - F.col("label")) ** 2)).first()[0] or 0.0
+
+    training, validates = _training(described), F.xxhash64("id") % _VALIDATE_EVERY == 0
+    labels, word_scale = _label_range(training.where(~validates)), _WORD_SCALES[0]
+    if labels.lowest != labels.highest:
+        trials = [partial(validation_error, scale) for scale in _WORD_SCALES]
+        _, word_scale = min(zip(run_together(described.sparkSession, trials), _WORD_SCALES))
+    return fitted(training, word_scale).transform(described)
+
+
+def _highest(name: str, score: Column) -> Column:
+    """The `name` with the highest score; rounding keeps the order of additions from deciding."""
+    return F.max_by(name, F.struct(F.round(score, 9), name))
 
 
 def _role(has_label: Column, otherwise: str) -> Column:
@@ -114,8 +171,8 @@ def _label_range(examples: DataFrame) -> Row:
     return examples.agg(*summary).first()
 
 
-def _terms() -> Column:
-    """A description as terms such as `genre=Drama` and `decade=199`, and the overview's words."""
+def _facts() -> Column:
+    """What is known beside the overview, as terms such as `genre=Drama` and `decade=199`."""
     released = F.col("release_date").cast("string")
     facts = {
         "language": F.col("original_language"),
@@ -127,9 +184,4 @@ def _terms() -> Column:
     return F.concat(
         F.transform(named_genres(), lambda genre: F.concat(F.lit("genre="), genre)),
         F.array(*(F.concat_ws("", F.lit(f"{name}="), value) for name, value in facts.items())),
-        distinct_words("overview"),
-    ).alias("terms")
-
-
-def _term_counter() -> CountVectorizer:
-    return CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_TERMS)
+    )

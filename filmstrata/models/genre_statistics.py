@@ -1,109 +1,129 @@
 """What is typical of a genre, once outliers and the company it keeps are set aside."""
 
-from typing import NamedTuple
+from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmstrata.functions.columns import looked_up, named, or_zero, steady_mean
+from filmstrata.functions.columns import named, steady_mean
 from filmstrata.functions.genres import distinct_genres, named_genres
-from filmstrata.operators.bounded import collect_at_most
-from filmstrata.rules import MAX_GENRES
-from filmstrata.workspace import materialize
+from filmstrata.operators.joins import Lookup
+from filmstrata.workspace import materialize, write_scratch
 
 OUTLIER_DEVIATIONS = 3.0
 EFFECT_PENALTY = 1.0
 
+# Up to this many pairs of genres are multiplied in memory; more stay in a table.
+LOCAL_CELLS = 1 << 20
 
-class _Kept(NamedTuple):
-    """The values of a genre that have survived `rounds` removals always form one interval."""
-
-    low: float
-    high: float
-    rounds: int
+# Keeps rounding from removing a value that lies exactly at the limit.
+_ROUNDING_MARGIN = 1 + 1e-12
+_SOLVER_TOLERANCE = 1e-14
 
 
 def robust_baselines(movies: DataFrame, deviations: float = OUTLIER_DEVIATIONS) -> DataFrame:
     """Each genre's mean and spread of popularity after removing outliers until none remain.
 
-    Each removal is one aggregation over all genres at once. All that passes from one to the next is
-    an interval per genre, so the plan does not grow and the values are never shuffled or rewritten.
+    Each removal is one aggregation over all genres at once. The surviving values of a genre always
+    form one interval, and a table of those intervals is all that passes from one to the next.
     """
-    popularity = F.col("popularity")
+    popularity, typical = F.col("popularity"), F.col("typical_popularity")
     values = materialize(
         movies.where(popularity.isNotNull()).select(
-            F.explode(distinct_genres()).alias("genre"), popularity
+            "id", F.explode(distinct_genres()).alias("genre"), popularity
         )
     )
+    summary = {
+        "movie_count": F.count("*"),
+        "kept_count": F.count("kept"),
+        "rounds": F.max("rounds"),
+        "typical_popularity": steady_mean("kept"),
+        "spread": F.stddev_pop("kept"),
+    }
+    reach = deviations * _ROUNDING_MARGIN * F.col("spread")
+    low, high = F.greatest("lowest", typical - reach), F.least("highest", typical + reach)
+    narrows = (low > F.col("lowest")) | (high < F.col("highest"))
+    interval = named(low=low, high=high, rounds=F.col("rounds") + narrows.cast("int"))
+
+    judged = values.withColumns({"kept": popularity, "rounds": F.lit(0)})
+    while True:
+        extremes = named(lowest=F.min("kept"), highest=F.max("kept"))
+        genres = write_scratch(judged.groupBy("genre").agg(*named(**summary), *extremes))
+        if genres.where(narrows).isEmpty():
+            return genres.select("genre", *summary)
+        intervals = Lookup(genres.select("genre", *interval), ["genre"])
+        judged = intervals.join(values, spread_by=["id"]).withColumn(
+            "kept", F.when(popularity.between(F.col("low"), F.col("high")), popularity)
+        )
 
-    summary = named(
-        movie_count=F.count("*"),
-        kept_count=F.count("kept"),
-        rounds=or_zero(F.max("rounds")),
-        typical_popularity=steady_mean("kept"),
-        spread=F.stddev_pop("kept"),
-        lowest=F.min("kept"),
-        highest=F.max("kept"),
-    )
-    kept = F.when(F.isnull("rounds") | popularity.between(F.col("low"), F.col("high")), popularity)
-
-    def summarize(state: dict[str, _Kept]) -> DataFrame:
-        intervals = {genre: interval._asdict() for genre, interval in state.items()}
-        known = looked_up("genre", intervals, "struct<low: double, high: double, rounds: int>")
-        judged = values.withColumn("known", known).select("*", "known.*").withColumn("kept", kept)
-        return judged.groupBy("genre").agg(*summary)
 
-    state: dict[str, _Kept] = {}
-    while True:
-        genres, narrowed = summarize(state), {}
-        for row in collect_at_most(genres, MAX_GENRES, "genres"):
-            reach = deviations * row.spread
-            low = max(row.lowest, row.typical_popularity - reach)
-            high = min(row.highest, row.typical_popularity + reach)
-            if (low, high) != (row.lowest, row.highest):
-                narrowed[row.genre] = _Kept(low, high, row.rounds + 1)
-        if not narrowed:
-            return genres.drop("lowest", "highest")
-        state.update(narrowed)
-
-
-def rating_effects(movies: DataFrame, penalty: float = EFFECT_PENALTY) -> DataFrame:
+def rating_effects(
+    movies: DataFrame, penalty: float = EFFECT_PENALTY, local_cells: int = LOCAL_CELLS
+) -> DataFrame:
     """What each genre adds to the `base_rating`, by ridge regression on the genres of a movie.
 
-    Spark adds up the normal equations over the distinct lists of genres. They have one unknown per
-    genre and one for the base, and are solved exactly.
+    Spark adds up the sparse normal equations over the distinct lists of genres. They have one
+    unknown per genre and one for the base, and are solved by conjugate gradients.
     """
+    totals = named(movies=F.sum("movies"), ratings=F.sum("ratings"))
+    # The base is a term that every movie has. It is called '', which no named genre is.
     lists = materialize(
         movies.where(F.col("vote_average").isNotNull())
-        .groupBy(named_genres().alias("names"))
+        .groupBy(F.array_prepend(named_genres(), "").alias("terms"))
         .agg(*named(movies=F.count("*"), ratings=F.sum("vote_average")))
+    ).withColumn("term", F.explode("terms"))
+    terms = lists.groupBy("term").agg(*totals).toArrow().sort_by("term")
+    pairs = lists.withColumn("partner", F.explode("terms"))
+    cells = pairs.groupBy("term", "partner").agg(F.sum("movies").alias("movies"))
+    times = _product_with(materialize(cells), terms["term"], local_cells)
+    ridge = penalty * (np.arange(len(terms)) > 0)
+    effects = _solve(
+        lambda vector: times(vector) + ridge * vector,
+        terms["ratings"].to_numpy(),
+        terms["movies"].to_numpy() + ridge,
     )
-    # The base is a term that every movie has. It is called '', which no named genre is.
-    terms = F.array_prepend("names", "")
-    cells = (
-        lists.withColumn("term", F.explode(terms))
-        .withColumn("partner", F.explode(terms))
-        .groupBy("term", "partner")
-        .agg(*named(movies=F.sum("movies"), ratings=F.sum("ratings")))
-    )
-    effects = _solve_ridge(collect_at_most(cells, MAX_GENRES**2, "pairs of genres"), penalty)
-    return (
-        lists.withColumn("genre", F.explode("names"))
-        .groupBy("genre")
-        .agg(F.sum("movies").alias("movie_count"))
-        .withColumn("effect", looked_up("genre", effects, "double"))
-        .withColumn("base_rating", F.lit(effects.get("")).cast("double"))
+    solved = terms.append_column("effect", pa.array(effects))
+    return movies.sparkSession.createDataFrame(solved.slice(min(1, len(solved)))).select(
+        *named(genre="term", movie_count="movies"),
+        "effect",
+        F.lit(effects[0] if len(effects) else None).cast("double").alias("base_rating"),
     )
 
 
-def _solve_ridge(cells: list[Row], penalty: float) -> dict[str, float]:
-    terms = sorted({cell.term for cell in cells})
-    place = {term: index for index, term in enumerate(terms)}
-    shared_movies = np.diag([penalty if term else 0.0 for term in terms])
-    rating_totals = np.zeros(len(terms))
-    for cell in cells:
-        shared_movies[place[cell.term], place[cell.partner]] += cell.movies
-        if cell.term == cell.partner:
-            rating_totals[place[cell.term]] = cell.ratings
-    return dict(zip(terms, np.linalg.solve(shared_movies, rating_totals).tolist()))
+def _product_with(
+    cells: DataFrame, terms: pa.ChunkedArray, local_cells: int
+) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that multiplies the matrix in `cells` by a vector with a value per term."""
+    place = pd.Index(terms.to_numpy()).get_indexer
+
+    def in_spark(vector: np.ndarray) -> np.ndarray:
+        values = cells.sparkSession.createDataFrame(pa.table({"partner": terms, "value": vector}))
+        product = F.sum(F.col("movies") * F.col("value")).alias("product")
+        sums = cells.join(values, "partner").groupBy("term").agg(product).toArrow()
+        return sums.sort_by("term")["product"].to_numpy()
+
+    if cells.count() > local_cells:
+        return in_spark
+    term, partner, movies = (column.to_numpy() for column in cells.toArrow().columns)
+    rows, columns = place(term), place(partner)
+    return lambda vector: np.bincount(rows, movies * vector[columns])
+
+
+def _solve(
+    times: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray
+) -> np.ndarray:
+    """Conjugate gradients, scaled by the diagonal, for a symmetric positive definite matrix."""
+    solution, residual = np.zeros(len(target)), target.copy()
+    direction = residual / diagonal
+    error = first_error = residual @ direction
+    while error > _SOLVER_TOLERANCE**2 * first_error:
+        image = times(direction)
+        step = error / (direction @ image)
+        solution += step * direction
+        residual -= step * image
+        error, previous = residual @ (residual / diagonal), error
+        direction = residual / diagonal + error / previous * direction
+    return solution

@@ -1,10 +1,9 @@
 """What a movie's last weeks on the list say about its next ones.
 
-Both models here learn from the past of the history itself: they stand at earlier moments, describe
-each movie by what was known then, and compare that with what followed.
+Both models here learn from the past of the history itself: they stand at every earlier week,
+describe each movie by what was known then, and compare that with what followed.
 """
 
-from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.ml.feature import VectorAssembler
@@ -14,8 +13,8 @@ from pyspark.sql import functions as F
 
 from filmstrata.functions.columns import clamped, named, or_zero
 from filmstrata.functions.scores import recommendation_score
-from filmstrata.functions.times import day_of, timestamp
-from filmstrata.operators.ordering import with_descending_rank
+from filmstrata.functions.times import day_of, epoch_micros, micros, timestamp
+from filmstrata.operators.ordering import with_descending_rank, with_mean_rank
 from filmstrata.plans.snapshots import (
     distinct_snapshots,
     latest_movies,
@@ -27,7 +26,6 @@ from filmstrata.workspace import materialize
 
 HORIZON = timedelta(days=7)
 
-_LESSONS = 3
 _RIDGE_MOVIES = 20
 
 # A forecast stays within a factor of e to this power of the last popularity.
@@ -42,7 +40,7 @@ def forecast_popularity(silver: DataFrame, cutoff: datetime) -> DataFrame:
     Nothing stamped from the cutoff on affects the `forecast`. Where the history goes on, `actual`
     tells what happened.
     """
-    paths = trajectories(silver, _moments(cutoff))
+    paths = trajectories(silver, cutoff)
     change = F.log(F.col("later_popularity") / F.col("popularity"))
     expected = _fit(_before(paths, cutoff), change)
     bounded = clamped(expected, -_MAX_LOG_CHANGE, _MAX_LOG_CHANGE)
@@ -57,26 +55,33 @@ def forecast_popularity(silver: DataFrame, cutoff: datetime) -> DataFrame:
 
 
 def learned_ranking(silver: DataFrame, as_of: datetime) -> DataFrame:
-    """The trusted movies before `as_of`, ranked by the reward that is expected of them next week.
+    """The movies of Gold, ranked by the reward that is expected of them in the week from `as_of`.
 
     The reward is a week's mean popularity weighted by the rating, on a logarithmic scale. It is 0
-    for a movie that drops off the list, so a title that is about to fade ranks low.
+    for a movie that drops off the list, so a title that is about to fade ranks low. A movie without
+    a positive popularity before `as_of` has no `learned_score`; such movies share the last place.
     """
-    scored = _scored(silver, as_of).drop("reward")
-    ranked = with_descending_rank(scored, [], "learned_score", "position", spread_by=["id"])
-    known = recent_snapshots(silver, as_of).where(F.col(_STAMP) < timestamp(as_of))
-    return latest_movies(known).select("id", "title").join(ranked, "id")
+    shown = ("id", "title", "popularity", "vote_average", "vote_count")
+    movies = latest_movies(recent_snapshots(silver, as_of)).select(
+        *shown, recommendation_score().alias("score_recomendacion")
+    )
+    learned = _scored(silver, as_of).select("id", "learned_score")
+    scored = materialize(movies.join(learned, "id", "left"))
+    return with_descending_rank(scored, [], "learned_score", "position", spread_by=["id"])
 
 
 def backtest_ranking(silver: DataFrame, as_of: datetime) -> DataFrame:
     """How well the learned and the hand-weighted score foretold the last week before `as_of`.
 
-    For each: its correlation with the reward, and the mean reward of its top tenth.
+    For each: Spearman's correlation with the reward, and the mean reward of its top tenth.
     """
     scored = _scored(silver, as_of - HORIZON).dropna(subset="score_recomendacion")
     rivals = ["learned_score", "score_recomendacion"]
-    scores = scored.unpivot(["id", "reward"], rivals, "score_name", "score")
+    rewards = with_mean_rank(scored, [], "reward", "reward_rank", spread_by=["id"])
+    outcome = ["id", "reward", "reward_rank"]
+    scores = materialize(rewards.unpivot(outcome, rivals, "score_name", "score"))
     ranked = with_descending_rank(scores, ["score_name"], "score", "position", spread_by=["id"])
+    ranked = with_mean_rank(ranked, ["score_name"], "score", "score_rank", spread_by=["id"])
     tenth = scored.agg(F.ceil(F.count("*") / 10)).scalar()
     return (
         ranked.withColumn("top_reward", F.when(F.col("position") <= tenth, F.col("reward")))
@@ -85,8 +90,8 @@ def backtest_ranking(silver: DataFrame, as_of: datetime) -> DataFrame:
             *named(
                 movie_count=F.count("*"),
                 rank_correlation=F.try_divide(
-                    F.covar_pop(-F.col("position"), "reward"),
-                    F.stddev_pop("position") * F.stddev_pop("reward"),
+                    F.covar_pop("score_rank", "reward_rank"),
+                    F.stddev_pop("score_rank") * F.stddev_pop("reward_rank"),
                 ),
                 top_tenth_reward=F.avg("top_reward"),
                 mean_reward=F.avg("reward"),
@@ -95,15 +100,18 @@ def backtest_ranking(silver: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def trajectories(snapshots: DataFrame, moments: Sequence[datetime]) -> DataFrame:
+def trajectories(snapshots: DataFrame, last: datetime) -> DataFrame:
     """For each `moment` and movie seen in the window before it: its course, and the week after.
 
-    `popularity`, `vote_average` and `vote_count` are the last ones before the moment. Only the
-    columns named `later_` look beyond it.
+    The moments are `last` and every week before it, back to the start of the history; a snapshot
+    bears on five or six of them. `popularity`, `vote_average` and `vote_count` are the last ones
+    before the moment. Only the columns named `later_` look beyond it.
     """
     stamp, moment, level = F.col(_STAMP), F.col("moment"), F.log("popularity")
     window = timedelta(days=WINDOW_DAYS)
-    in_reach = stamp.between(timestamp(min(moments) - window), timestamp(max(moments) + HORIZON))
+    in_reach = stamp < timestamp(last + HORIZON)
+    weeks_back = F.ceil((epoch_micros(timestamp(last)) - epoch_micros(stamp)) / micros(HORIZON))
+    weeks = F.sequence(F.greatest(weeks_back - (window // HORIZON + 1), F.lit(0)), weeks_back)
     figures = ("popularity", "vote_average", "vote_count", "release_date")
     points = distinct_snapshots(snapshots.where(in_reach & (F.col("popularity") > 0)), *figures)
 
@@ -114,7 +122,8 @@ def trajectories(snapshots: DataFrame, moments: Sequence[datetime]) -> DataFrame
         return F.avg(F.when(stamp >= moment, F.col(name)))
 
     paths = (
-        points.withColumn("moment", F.explode(F.array(*map(timestamp, moments))))
+        points.withColumn("weeks_back", F.explode(weeks))
+        .withColumn("moment", timestamp(last) - F.lit(HORIZON) * F.col("weeks_back"))
         .where((stamp >= moment - window) & (stamp < moment + HORIZON))
         .groupBy("id", "moment")
         .agg(
@@ -174,14 +183,11 @@ def _fit(lessons: DataFrame, outcome: Column) -> Column:
 
 
 def _scored(silver: DataFrame, moment: datetime) -> DataFrame:
-    paths = trajectories(trusted_snapshots(silver), _moments(moment))
+    paths = trajectories(trusted_snapshots(silver), moment)
     rating = F.coalesce("later_rating", "vote_average")
     reward = or_zero(F.log1p(F.col("later_popularity") * rating / 10))
     return _at(paths, moment).select(
         "id",
-        "popularity",
-        "vote_average",
-        "vote_count",
         *named(
             score_recomendacion=recommendation_score(),
             learned_score=_fit(_before(paths, moment), reward),
@@ -190,11 +196,6 @@ def _scored(silver: DataFrame, moment: datetime) -> DataFrame:
     )
 
 
-def _moments(last: datetime) -> list[datetime]:
-    """`last`, and the earlier moments whose following week is over by then."""
-    return [last - weeks * HORIZON for weeks in range(_LESSONS + 1)]
-
-
 def _before(paths: DataFrame, moment: datetime) -> DataFrame:
     return paths.where(F.col("moment") < timestamp(moment))
 

@@ -1,80 +1,100 @@
 """Movies with similar overviews, found without comparing all pairs.
 
-Latent semantic analysis places every overview in a small space of topics. From there a movie sees a
-fixed set of directions in some order of nearness, and that order is its signature, as in Esuli,
-"PP-Index: Using Permutation Prefixes for Efficient and Scalable Approximate Similarity Search"
-(2009). There are several such views. The `similarity` of two movies is the greatest share of a
-signature on which they agree from its start.
-
-Sorting by signature puts the longest agreements side by side. So a movie's k most similar movies
-are among its k neighbours on either side in some view, and the search is exact and linear.
+Latent semantic analysis places every overview in a small space of topics, and the `similarity` of
+two movies is the cosine there. Overviews with the same words are folded into one beforehand.
+
+Candidates come from several tables of random hyperplanes. Each table is sorted by the sides of its
+planes that an overview lies on, and split into buckets of equal size. A crowded region is thereby
+split on more bits, and no overview is left out. The search is approximate.
 """
 
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.functions.columns import named
 from filmstrata.functions.gates import has_text
 from filmstrata.functions.text import distinct_words
 from filmstrata.models import topic_space
-from filmstrata.models.topic_space import BITS_PER_PLACE, SIGNATURE_PLACES
-from filmstrata.operators.neighbours import neighbours_in_order
+from filmstrata.operators.joins import Lookup
+from filmstrata.operators.keyed import top_per_key
 from filmstrata.workspace import materialize
 
+BUCKET_SIZE = 1024
+
 # Words are hashed, which fixes the model that goes to every task at 4 MB.
 _FEATURES = 1 << 15
 _TOPICS = 24
 _SPARE_TOPICS = 8
 _POWER_ITERATIONS = 3
-_VIEWS = 4
+_TABLES = 8
+_PLANES = 64
 
 
 def similar_titles(movies: DataFrame, count: int = 5, seed: int = 0) -> DataFrame:
     """The `count` most similar other movies for every movie that has an overview."""
-    return nearest_movies(locate_overviews(movies, seed), count)
+    described = describe_overviews(movies)
+    return nearest_movies(described, locate_overviews(described, seed), count)
 
 
-def locate_overviews(movies: DataFrame, seed: int = 0) -> DataFrame:
-    """`id`, `signatures` and `sides` of every movie that has an overview.
+def describe_overviews(movies: DataFrame) -> DataFrame:
+    """`id`, hashed words as `features`, and an `overview` number that equal sets of words share."""
+    hashed = F.transform("words", lambda word: F.pmod(F.hash(word), _FEATURES))
+    return materialize(
+        movies.where(has_text("overview"))
+        .withColumn("words", F.sort_array(distinct_words("overview")))
+        .select("id", *named(overview=F.xxhash64("words"), features=hashed))
+    )
 
-    `sides` tells bit by bit on which side of 64 planes the movie lies. The fewer bits two movies
-    differ in, the smaller the angle between them.
-    """
-    hashed = F.transform(distinct_words("overview"), lambda word: F.pmod(F.hash(word), _FEATURES))
-    described = movies.where(has_text("overview"))
-    documents = materialize(described.select("id", hashed.alias("features")))
+
+def locate_overviews(described: DataFrame, seed: int = 0) -> DataFrame:
+    """The topic `vector` and the `signatures` of every distinct `overview`."""
+    documents = materialize(described.select("overview", "features").dropDuplicates(["overview"]))
     random = np.random.default_rng(seed)
     rarity = _rarity(documents)
     topics = _leading_topics(documents, rarity, random)
-    views = random.standard_normal((_VIEWS, _TOPICS, 1 << BITS_PER_PLACE))
-    views /= np.linalg.norm(views, axis=1, keepdims=True)
-    locate = partial(topic_space.locate, rarity=rarity, topics=topics, views=views)
-    located = documents.mapInArrow(locate, "id bigint, signatures array<bigint>, sides bigint")
-    return materialize(located)
-
-
-def nearest_movies(located: DataFrame, count: int) -> DataFrame:
-    """Each movie's `count` best matches. Of equally similar neighbours, the closer angle wins."""
-    by_view = located.select("id", "sides", F.posexplode("signatures").alias("view", "signature"))
-    pairs = neighbours_in_order(by_view, "view", ["signature", "id"], count)
-    scored = pairs.select(
-        F.array("earlier.id", "later.id").alias("ids"),
-        *named(similarity=_agreement(), angle=F.bit_count(_differences("sides"))),
-    )
-    best_first = Window.partitionBy("id").orderBy(F.desc("similarity"), "angle", "similar_id")
-    return (
-        scored.select("*", F.posexplode("ids").alias("side", "id"))
-        .withColumn("similar_id", F.get("ids", 1 - F.col("side")))
-        .repartition("id")
-        .groupBy("id", "similar_id", "angle")
-        .agg(F.max("similarity").alias("similarity"))
-        .withColumn("position", F.row_number().over(best_first))
-        .where(F.col("position") <= count)
-        .select("id", "position", "similar_id", "similarity")
+    planes = random.standard_normal((_TABLES, _TOPICS, _PLANES))
+    locate = partial(topic_space.locate, rarity=rarity, topics=topics, planes=planes)
+    schema = "overview bigint, vector array<double>, signatures array<bigint>"
+    return materialize(documents.mapInArrow(locate, schema))
+
+
+def nearest_movies(
+    described: DataFrame, located: DataFrame, count: int, bucket_size: int = BUCKET_SIZE
+) -> DataFrame:
+    """Each movie's `count` best matches. Movies with the same words come first, at similarity 1.
+
+    However many movies share an overview, only its first few can be anyone's match.
+    """
+    members, best_first = described.select("overview", "id"), [F.desc("similarity"), "similar_id"]
+    firsts = top_per_key(members, "overview", ["id"], count + 1).drop("position")
+    itself = located.select("overview", *named(other="overview", similarity=F.lit(1.0)))
+    pairs = _closest_overviews(located, count, bucket_size).unionByName(itself)
+    candidates = pairs.join(firsts.toDF("other", "similar_id"), "other").drop("other")
+    matches = top_per_key(candidates, "overview", best_first, count + 1)
+    offers = Lookup(matches.drop("position"), ["overview"]).join(members, spread_by=["id"])
+    chosen = top_per_key(offers.where(F.col("id") != F.col("similar_id")), "id", best_first, count)
+    return chosen.select("id", "position", "similar_id", "similarity")
+
+
+def _closest_overviews(located: DataFrame, count: int, bucket_size: int) -> DataFrame:
+    entries = located.select("*", F.posexplode("signatures").alias("table", "signature"))
+    # No range may be so short that its overviews find too few others.
+    most = int(located.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = min(most, 1 + _TABLES * located.count() // (8 * bucket_size))
+    order = ("table", "signature", "overview")
+    found = (
+        entries.repartitionByRange(ranges, *order)
+        .sortWithinPartitions(*order)
+        .select("overview", "vector")
+        .mapInArrow(
+            partial(topic_space.closest_in_buckets, count=count, bucket_size=bucket_size),
+            "overview bigint, other bigint, similarity double",
+        )
     )
+    return found.groupBy("overview", "other").agg(F.max("similarity").alias("similarity"))
 
 
 def _rarity(documents: DataFrame) -> np.ndarray:
@@ -106,14 +126,3 @@ def _leading_topics(
         topics = np.zeros_like(topics)
         topics[: len(basis), features] = basis
     return topics[1 : _TOPICS + 1]
-
-
-def _differences(bits: str) -> Column:
-    return F.col("earlier")[bits].bitwiseXOR(F.col("later")[bits])
-
-
-def _agreement() -> Column:
-    """The share of their places on which the signatures of a pair agree from the start."""
-    differences = _differences("signature")
-    agrees = (differences < 1 << BITS_PER_PLACE * place for place in range(SIGNATURE_PLACES))
-    return sum(each.cast("int") for each in agrees) / SIGNATURE_PLACES

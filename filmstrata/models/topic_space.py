@@ -1,4 +1,4 @@
-"""The matrix products of latent semantic analysis, on one Arrow batch of documents at a time.
+"""The matrix products of latent semantic analysis and of the search, on Arrow batches.
 
 A document is its list of `features`, the numbers of its hashed words. This module is sent to the
 executors by value, so they need no copy of the package.
@@ -11,10 +11,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
-# A signature lists a document's nearest directions, best first, out of 2^6.
-SIGNATURE_PLACES = 10
-BITS_PER_PLACE = 6
-
 
 class _Documents:
     """A batch as a sparse matrix of TF-IDF weights, with one row of unit length per document."""
@@ -49,21 +45,56 @@ def amplify(
 
 
 def locate(
-    batches: Iterator[pa.RecordBatch], rarity: np.ndarray, topics: np.ndarray, views: np.ndarray
+    batches: Iterator[pa.RecordBatch], rarity: np.ndarray, topics: np.ndarray, planes: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    """Each document's `id`, its `signatures`, one per view, and its `sides` in the first view."""
-    shifts = BITS_PER_PLACE * np.arange(SIGNATURE_PLACES)[::-1]
+    """Each `overview` with its unit `vector`, and per table the sides of 64 planes it lies on."""
     for batch in batches:
         documents = _Documents(batch, rarity)
         vectors = np.column_stack([documents.times(topic) for topic in topics])
-        rankings = (np.argsort(-vectors @ view, kind="stable") for view in views)
-        signatures = [(ranking[:, :SIGNATURE_PLACES] << shifts).sum(axis=1) for ranking in rankings]
-        sides = np.packbits(vectors @ views[0] > 0).view(np.int64)
+        lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+        vectors = vectors / np.where(lengths > 0, lengths, 1)
+        signatures = [np.packbits(vectors @ table > 0).view(">i8") for table in planes]
         yield pa.record_batch(
-            {"id": batch["id"], "signatures": _lists(np.column_stack(signatures)), "sides": sides}
+            {
+                "overview": batch["overview"],
+                "vector": _lists(vectors),
+                "signatures": _lists(np.column_stack(signatures).astype(np.int64)),
+            }
         )
 
 
+def closest_in_buckets(
+    batches: Iterator[pa.RecordBatch], count: int, bucket_size: int
+) -> Iterator[pa.RecordBatch]:
+    """For each `overview`, the `count` others of its bucket with the highest cosine."""
+    for bucket in _buckets(batches, bucket_size):
+        names, rows = np.unique(bucket["overview"], return_index=True)
+        vectors = bucket["vector"].take(rows).flatten().to_numpy().reshape(len(names), -1)
+        cosines = vectors @ vectors.T
+        np.fill_diagonal(cosines, -np.inf)
+        wanted = min(count, len(names) - 1)
+        closest = np.argpartition(-cosines, wanted)[:, :wanted]
+        yield pa.record_batch(
+            {
+                "overview": np.repeat(names, wanted),
+                "other": names[closest].ravel(),
+                "similarity": np.take_along_axis(cosines, closest, 1).ravel().clip(-1, 1),
+            }
+        )
+
+
+def _buckets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """All rows in runs of `size`, each overlapping the next by half; the last takes the rest."""
+    waiting = None
+    for batch in batches:
+        waiting = batch if waiting is None else pa.concat_batches([waiting, batch])
+        while len(waiting) >= size + size // 2:
+            yield waiting.slice(0, size)
+            waiting = waiting.slice(size // 2)
+    if waiting is not None:
+        yield waiting
+
+
 def _lists(matrix: np.ndarray) -> pa.ListArray:
     offsets = np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32)
     return pa.ListArray.from_arrays(offsets, matrix.ravel())

@@ -14,7 +14,7 @@ _BYTE_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40, "p
 
 
 class Lookup:
-    """A table with one row per key and only flat columns, ready to be joined to skewed rows.
+    """A table with few rows per key and only flat columns, ready to be joined to skewed rows.
 
     The table is computed once and measured, unless `size_bytes` bounds it. Up to the session's
     broadcast threshold it is broadcast; beyond that its joins are salted.

@@ -1,12 +1,12 @@
-"""One row per key.
+"""One row, or a few, per key.
 
-These are aggregations, not windows: each task reduces its own rows before the shuffle, so a key
-with a third of all rows sends one row per task.
+Each task reduces its own rows before the shuffle, so a key with a third of all rows sends no more
+per task than any other.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -28,3 +28,9 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame
     others = [name for name in rows.columns if name not in keys]
     latest = [F.expr(f"max_by(`{name}`, `{time}`) AS `{name}`") for name in others]
     return rows.where(F.col(time).isNotNull()).groupBy(*keys).agg(*latest).select(*rows.columns)
+
+
+def top_per_key(rows: DataFrame, key: str, order: Sequence[Column | str], count: int) -> DataFrame:
+    """Each key's first `count` rows in `order`, with their `position` from 1."""
+    position = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    return rows.withColumn("position", position).where(F.col("position") <= count)

@@ -50,6 +50,15 @@ def with_descending_rank(
     return ranked.select(*rows.columns, name)
 
 
+def with_mean_rank(
+    rows: DataFrame, groups: Sequence[str], value: str, name: str, *, spread_by: Sequence[str]
+) -> DataFrame:
+    """Add the ascending rank of a `value` that is not null; ties get the mean of their places."""
+    rank = (F.col("below") + (F.col("ties") + 1) / 2).alias(name)
+    ranks = count_below(rows, groups, value).select(*groups, value, rank)
+    return Lookup(ranks, [*groups, value]).join(rows, spread_by=spread_by)
+
+
 def exact_quantiles(
     rows: DataFrame, groups: Sequence[str], value: str, fractions: Mapping[str, float]
 ) -> DataFrame:

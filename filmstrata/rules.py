@@ -51,8 +51,8 @@ STANDARD_GENRES = {
     37: "Western",
 }
 
-# Genres are a short, curated vocabulary. Code that holds one value per genre in memory checks
-# this bound first, so corrupt input fails with a clear message.
+# The genre map is a short, curated list that becomes a constant of the load's plan. Its size is
+# checked first, so that a corrupt one fails with a clear message.
 MAX_GENRES = 1024
 
 

@@ -8,10 +8,14 @@ import numpy as np
 import pytest
 
 from filmstrata.models import descriptions, outlook
-from filmstrata.models.genre_statistics import robust_baselines
+from filmstrata.models.genre_statistics import rating_effects, robust_baselines
 from filmstrata.models.segments import segment_movies
-from filmstrata.models.similarity import locate_overviews, nearest_movies, similar_titles
-from filmstrata.models.topic_space import BITS_PER_PLACE, SIGNATURE_PLACES
+from filmstrata.models.similarity import (
+    describe_overviews,
+    locate_overviews,
+    nearest_movies,
+    similar_titles,
+)
 from filmstrata.queries import genres, inputs, predictions
 from tests.comparing import assert_same_rows, truth
 from tests.learnable_dataset import learnable_history
@@ -50,6 +54,18 @@ def root_mean_square(errors):
     return np.sqrt(np.mean(errors**2))
 
 
+def error_ratio(movies):
+    learned, held_out = (movies[movies.role == role] for role in ("train", "test"))
+    error = root_mean_square(held_out.predicted_rating - held_out.vote_average)
+    return error / root_mean_square(learned.vote_average.mean() - held_out.vote_average)
+
+
+def area_under_curve(movies):
+    held_out = movies[movies.role == "test"]
+    risky, others = (held_out.risk[held_out.overexposed.eq(flag)] for flag in (True, False))
+    return np.mean(np.sign(np.subtract.outer(risky.values, others.values)) + 1) / 2
+
+
 def silver(spark, rows):
     return frame(spark, "silver_movies", list(rows))
 
@@ -72,9 +88,7 @@ def test_suggested_genres_beat_the_commonest_genre(spark, dataset):
 def test_predicted_ratings_beat_the_mean(spark, dataset):
     movies = table(predictions.rating_prediction(spark, dataset))
     assert movies.predicted_rating.between(0, 10).all()
-    learned, held_out = (movies[movies.role == role] for role in ("train", "test"))
-    error = root_mean_square(held_out.predicted_rating - held_out.vote_average)
-    assert error <= 0.9 * root_mean_square(learned.vote_average.mean() - held_out.vote_average)
+    assert error_ratio(movies) <= 0.9
 
 
 def test_risk_ranks_overexposed_movies_above_others(spark, dataset):
@@ -82,9 +96,29 @@ def test_risk_ranks_overexposed_movies_above_others(spark, dataset):
     assert movies.risk.between(0, 1).all()
     flagged = movies[movies.overexposed.eq(True)]
     assert set(flagged.id) == {id for (id,) in truth(dataset, "SELECT id FROM overexposed")}
-    held_out = movies[movies.role == "test"]
-    risky, others = (held_out.risk[held_out.overexposed.eq(flag)] for flag in (True, False))
-    assert np.mean(np.sign(np.subtract.outer(risky.values, others.values)) + 1) / 2 >= 0.62
+    assert area_under_curve(movies) >= 0.62
+
+
+@pytest.mark.parametrize("telling", ["genres", "overview"])
+def test_long_overviews_crowd_out_neither_a_genre_nor_a_word(spark, telling):
+    random, rows = Random(1), []
+    for id in range(1500):
+        kind = random.randrange(8)
+        movie = {"overview": " ".join(f"filler{n}" for n in random.sample(range(600), 150))}
+        marks = " ".join(f"mark{kind}x{n}" for n in range(8))
+        movie[telling] = f"{movie.get(telling, '')} {marks}"
+        figures = {"vote_average": 2.0 + kind + random.gauss(0, 0.3), "popularity": 90.0 - 9 * kind}
+        rows.append(snapshot(id, **movie, **figures))
+    assert error_ratio(table(descriptions.predict_ratings(silver(spark, rows)))) <= 0.5
+    assert area_under_curve(table(descriptions.estimate_overexposure(silver(spark, rows)))) >= 0.9
+
+
+def test_there_may_be_thousands_of_genres(spark):
+    rows = [snapshot(5 * n + 1, genres=f"Genre {n}", overview=f"w{n} v{n}") for n in range(2000)]
+    movies = silver(spark, rows)
+    assert robust_baselines(movies).count() == rating_effects(movies).count() == 2000
+    suggested = descriptions.suggest_genres(movies).select("id", "predicted_genre")
+    assert_same_rows(suggested, movies.select("id", "genres"))
 
 
 def test_held_out_movies_teach_the_models_nothing(spark):
@@ -143,7 +177,7 @@ def test_every_recent_movie_gets_a_forecast_beside_what_happened(spark, awkward)
     assert all(0 < row.forecast < np.inf for row in rows)
 
 
-def test_nothing_from_the_cutoff_on_affects_the_outlook(spark):
+def test_the_first_week_affects_the_outlook_and_nothing_from_the_cutoff_on_does(spark):
     cutoff, random = datetime(2026, 5, 25), Random(1)
     past = [
         snapshot(id, cutoff - days * DAY, popularity=random.uniform(1, 99))
@@ -153,10 +187,16 @@ def test_nothing_from_the_cutoff_on_affects_the_outlook(spark):
 
     def outlooks(rows):
         forecast = outlook.forecast_popularity(silver(spark, rows), cutoff).drop("actual")
-        return forecast.join(outlook.learned_ranking(silver(spark, rows), cutoff), "id")
+        ranking = outlook.learned_ranking(silver(spark, rows), cutoff)
+        learned = ranking.select("id", "learned_score", "position")
+        return sorted(forecast.join(learned, "id").collect())
 
     future = [snapshot(id, cutoff, popularity=1e6) for id in range(14)]
-    assert_same_rows(outlooks(past), outlooks(past + future))
+    first_week = [snapshot(0, cutoff - days * DAY, popularity=days - 299.0) for days in (300, 307)]
+    usual, with_first_week = outlooks(past), outlooks(past + first_week)
+    assert_same_rows(usual, outlooks(past + future))
+    for name in ("forecast", "learned_score"):
+        assert with_first_week[5][name] != pytest.approx(usual[5][name])
 
 
 def test_the_learned_score_foretells_more_than_the_hand_weighted_one(spark, dataset):
@@ -167,13 +207,13 @@ def test_the_learned_score_foretells_more_than_the_hand_weighted_one(spark, data
     assert learned.top_tenth_reward > hand_weighted.top_tenth_reward
 
 
-def test_the_learned_ranking_places_every_current_movie(spark, learnable):
-    ranking = predictions.recommendation_model(spark, learnable)
-    statement = "SELECT id, title, score_recomendacion FROM movies WHERE popularity > 0"
-    expected = truth(learnable, statement)
+def test_the_learned_ranking_places_every_movie_of_gold(spark, either_dataset):
+    ranking = predictions.recommendation_model(spark, either_dataset)
+    expected = truth(either_dataset, "SELECT id, title, score_recomendacion FROM movies")
     assert_same_rows(ranking.select("id", "title", "score_recomendacion"), expected)
     movies = table(ranking)
-    assert (movies.position == movies.learned_score.rank(method="min", ascending=False)).all()
+    places = movies.learned_score.rank(method="min", ascending=False, na_option="bottom")
+    assert (movies.position == places).all()
 
 
 def test_segments_are_compact_and_settled(spark, either_dataset):
@@ -204,23 +244,26 @@ def test_similar_movies_tend_to_share_a_genre(spark, dataset):
     assert np.mean([bool(named[row.id] & named[row.similar_id]) for row in rows]) >= by_chance + 0.2
 
 
-def test_the_search_finds_what_comparing_all_pairs_would(spark, learnable, as_if_large):
-    copies = silver(spark, (snapshot(-id, overview="Coming soon.") for id in range(1, 41)))
-    located = locate_overviews(inputs.all_movies(spark, learnable).union(copies))
-    signatures = {row.id: row.signatures for row in located.collect()}
+def test_small_buckets_find_most_of_what_comparing_all_pairs_would(spark, learnable, as_if_large):
+    copies = silver(spark, (snapshot(-id, overview="word0x1 word1x1") for id in range(1, 200)))
+    described = describe_overviews(inputs.all_movies(spark, learnable).union(copies))
+    located = locate_overviews(described)
+    movies = {row.id: row for row in described.join(located, "overview").collect()}
 
-    def similarity(id, other):
-        differing_bits = min(a ^ b for a, b in zip(signatures[id], signatures[other])).bit_length()
-        return (SIGNATURE_PLACES + -differing_bits // BITS_PER_PLACE) / SIGNATURE_PLACES
+    def cosine(one, other):
+        return 1.0 if one.overview == other.overview else np.dot(one.vector, other.vector)
 
-    found = table(nearest_movies(located, 5)).sort_values("position").groupby("id")
-    assert set(found.groups) == set(signatures)
+    found = table(nearest_movies(described, located, 5, 16)).sort_values("position").groupby("id")
+    assert set(found.groups) == set(movies)
+    hits = []
     for id, matches in found:
-        best = sorted((similarity(id, other) for other in signatures if other != id), reverse=True)
+        cosines = {other: cosine(movies[id], row) for other, row in movies.items() if other != id}
         assert list(matches.position) == [1, 2, 3, 4, 5]
-        assert len(set(matches.similar_id) - {id}) == 5
-        assert list(matches.similarity) == best[:5]
-        assert [similarity(id, other) for other in matches.similar_id] == best[:5]
+        assert matches.similar_id.is_unique and matches.similarity.is_monotonic_decreasing
+        assert list(matches.similarity) == pytest.approx([cosines[id] for id in matches.similar_id])
+        if id >= 0:
+            hits.extend(matches.similarity >= sorted(cosines.values())[-5] - 1e-9)
+    assert np.mean(hits) >= 0.9
 
 
 @pytest.mark.parametrize("overviews", [["?"], ["?", "one", "other"]], ids=len)
@@ -244,6 +287,18 @@ def test_genre_effects_solve_the_ridge_problem(spark, either_dataset):
     assert_same_rows(genres.genre_rating_effects(spark, either_dataset), expected)
 
 
+def test_genre_effects_are_the_same_if_the_equations_stay_in_a_table(spark):
+    lists = ["Drama", "Drama, War", "War, Farce", None]
+    rows = [snapshot(id, genres=names, vote_average=2.0 * id) for id, names in enumerate(lists)]
+    movies = silver(spark, rows)
+    assert_same_rows(rating_effects(movies, local_cells=0), rating_effects(movies))
+
+
+def test_a_value_at_exactly_three_deviations_stays(spark):
+    rows = [snapshot(id, popularity=value) for id, value in enumerate([14.0] * 9 + [189.0])]
+    assert_same_rows(robust_baselines(silver(spark, rows)), [("Drama", 10, 10, 0, 31.5, 52.5)])
+
+
 def test_removing_an_outlier_uncovers_the_next(spark):
     values = [0.1] * 30 + [50.0, 1e6]
     rows = [snapshot(id, popularity=value) for id, value in enumerate(values)]

@@ -16,8 +16,7 @@ from filmstrata.operators.bursts import join_slices, slice_activity
 from filmstrata.operators.components import connected_components
 from filmstrata.operators.joins import Lookup
 from filmstrata.operators.json_objects import with_json_members, with_json_object
-from filmstrata.operators.neighbours import neighbours_in_order
-from filmstrata.operators.ordering import exact_quantiles, with_descending_rank
+from filmstrata.operators.ordering import exact_quantiles, with_descending_rank, with_mean_rank
 from tests.comparing import assert_same_rows
 from tests.rows import NOON, frame
 
@@ -187,11 +186,7 @@ def test_bursts_run_across_midnights_and_end_after_the_gap(spark, as_if_large):
     )
 
 
-@pytest.mark.parametrize("size", [9, 200])
-def test_neighbours_are_found_across_ranges(spark, as_if_large, size):
-    rows = spark.range(size).withColumn("group", F.col("id") % 2)
-    pairs = neighbours_in_order(rows, "group", ["id"], 3).select("earlier.id", "later.id")
-    near = {(id, id + step) for step in (2, 4, 6) for id in range(size - step)}
-    found = {tuple(pair) for pair in pairs.collect()}
-    assert near <= found
-    assert all(earlier < later and (later - earlier) % 2 == 0 for earlier, later in found)
+def test_tied_values_get_the_mean_of_their_places(spark, as_if_large):
+    rows = frame(spark, "id bigint, value double", list(enumerate([5.0, 1.0, 5.0, 9.0])))
+    ranked = with_mean_rank(rows, [], "value", "rank", spread_by=["id"]).select("id", "rank")
+    assert_same_rows(ranked, enumerate([2.5, 1.0, 2.5, 4.0]))
