@@ -14,10 +14,10 @@ def decode_key(key: Column | str) -> Column:
     return F.try_url_decode(key)
 
 
-def is_listing_file(key: Column | str) -> Column:
-    """Whether a key names a Bronze file of the popular-movies listing. Case matters."""
+def is_listing_file(key: Column | str, prefix: str = LISTING_PREFIX) -> Column:
+    """Whether a key names a Bronze file of the listing under `prefix`. Case matters."""
     key = column(key)
-    return key.isNotNull() & key.startswith(LISTING_PREFIX) & key.endswith(LISTING_SUFFIX)
+    return key.isNotNull() & key.startswith(prefix) & key.endswith(LISTING_SUFFIX)
 
 
 def folder_parts(day: Column) -> dict[str, Column]:

@@ -53,8 +53,13 @@ def bad_lines(lines: DataFrame) -> DataFrame:
 
 def readable_records(lines: DataFrame, failed: Lookup) -> DataFrame:
     """The typed records of all files but the `failed` ones, which cannot be trusted in part."""
-    parsed = parse_lines(failed.join(lines, "left_anti", spread_by=["line_no"]))
-    return parsed.where(F.col("record").isNotNull()).select("source_file", "line_no", "record.*")
+    return good_records(failed.join(lines, "left_anti", spread_by=["line_no"]))
+
+
+def good_records(lines: DataFrame) -> DataFrame:
+    """The typed record of every line that holds one. `lines` may be a stream."""
+    parsed = parse_lines(lines).where(F.col("record").isNotNull())
+    return parsed.select("source_file", "line_no", "record.*")
 
 
 def schema_drift(lines: DataFrame) -> DataFrame:
@@ -84,7 +89,7 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     )
 
 
-def resent_files(lines: DataFrame) -> DataFrame:
+def copied_files(lines: DataFrame) -> DataFrame:
     """Each file with the same lines as an `original_file`, the first such file by name.
 
     Files are compared by a 128-bit digest that is folded from their numbered lines in any order,

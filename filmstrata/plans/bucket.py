@@ -12,19 +12,23 @@ from filmstrata.functions.object_keys import (
     folder_date,
     is_listing_file,
 )
-from filmstrata.rules import SILVER_AREA, SILVER_PREFIX
+from filmstrata.rules import LISTING_PREFIX, SILVER_AREA, SILVER_PREFIX
 
 TARGET_FILE_BYTES = 128 << 20
 
 _SILVER_DATA_FILE = rf"\A{re.escape(SILVER_PREFIX)}{DATED_FOLDER_PATTERN}/[^/]+\.parquet\z"
 
 
-def announced_objects(events: DataFrame) -> DataFrame:
+def announced_objects(
+    events: DataFrame, prefix: str = LISTING_PREFIX, bucket: str | None = None
+) -> DataFrame:
     """One row per object in each notice, `accepted` if it is a Bronze file of the listing.
 
-    `events` may be a stream.
+    `events` may be a stream. If a `bucket` is named, the objects of all others are left out.
     """
     records = events.select("*", F.posexplode("records").alias("place", "record"))
+    if bucket is not None:
+        records = records.where(F.col("record.s3.bucket.name") == bucket)
     return records.select(
         "event_id",
         "received_at",
@@ -34,7 +38,9 @@ def announced_objects(events: DataFrame) -> DataFrame:
             object_key=decode_key("record.s3.object.key"),
         ),
     ).select(
-        "*", *named(accepted=is_listing_file("object_key"), folder_date=folder_date("object_key"))
+        "*",
+        is_listing_file("object_key", prefix).alias("accepted"),
+        folder_date("object_key").alias("folder_date"),
     )
 
 
@@ -61,10 +67,17 @@ def silver_partitions(objects: DataFrame) -> DataFrame:
 
 
 def fragmented_partitions(objects: DataFrame, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """The day folders of Silver that have more files than their size calls for."""
+    """The day folders of Silver whose files under `file_bytes` would fit into fewer files.
+
+    Only those small files are counted, so a huge file beside them cannot hide them.
+    """
     needed = F.greatest(F.ceil(F.col("total_bytes") / file_bytes), F.lit(1))
+    saved = F.col("file_count") - needed
     return (
-        silver_partitions(objects)
-        .where(F.col("partition_date").isNotNull() & (F.col("file_count") > needed))
-        .select("partition_date", "file_count", "total_bytes", needed.alias("needed_files"))
+        silver_partitions(objects.where(F.col("size_bytes") < file_bytes))
+        .where(F.col("partition_date").isNotNull() & (saved > 0))
+        .select(
+            "partition_date",
+            *named(small_files="file_count", small_bytes="total_bytes", files_saved=saved),
+        )
     )

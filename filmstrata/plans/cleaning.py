@@ -9,11 +9,12 @@ from filmstrata import schemas
 from filmstrata.functions.columns import evaluated_once, named
 from filmstrata.functions.gates import is_stamped, passes_gate
 from filmstrata.functions.genres import genres_text
+from filmstrata.functions.object_keys import is_listing_file
 from filmstrata.functions.scores import audience_score
 from filmstrata.functions.times import day_of, parse_release_date, parse_stamp
 from filmstrata.operators.joins import Lookup
 from filmstrata.operators.keyed import first_per_key
-from filmstrata.plans.bronze import parse_lines
+from filmstrata.plans.bronze import copied_files, parse_lines
 
 
 def with_parsed_stamp(records: DataFrame) -> DataFrame:
@@ -76,3 +77,14 @@ def file_outcomes(screened: DataFrame) -> DataFrame:
             records_processed=F.when(failed, 0).otherwise(survivors),
         )
     )
+
+
+def resent_files(lines: DataFrame) -> DataFrame:
+    """The listing's `copied_files` that a load would take in again, with their `doubled_rows`."""
+    listed = lines.where(is_listing_file("source_file"))
+    copies = Lookup(copied_files(listed), ["source_file"])
+    outcomes = file_outcomes(screen_lines(copies.join(listed, "left_semi", spread_by=["line_no"])))
+    doubled = outcomes.where(F.col("status") == "loaded").select(
+        "source_file", F.col("records_processed").alias("doubled_rows")
+    )
+    return copies.table.join(doubled, "source_file")

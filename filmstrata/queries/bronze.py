@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from filmstrata.jobs.bronze_triage import quarantine_files, read_records
 from filmstrata.jobs.ingest import ingest_pages
 from filmstrata.plans import record_checks
-from filmstrata.plans.bronze import resent_files, schema_drift
+from filmstrata.plans.bronze import schema_drift
 from filmstrata.plans.bucket import announced_objects
-from filmstrata.plans.cleaning import with_parsed_stamp
+from filmstrata.plans.cleaning import resent_files, with_parsed_stamp
 from filmstrata.plans.pages import daily_faults, run_summary
 from filmstrata.queries import inputs
 from filmstrata.sources.dataset import read_table

@@ -199,16 +199,19 @@ film_clusters AS (
     FROM reach
     GROUP BY id
 ),
-silver_partitions AS (
+silver_objects AS (
     SELECT try_strptime(
             regexp_extract(
                 object_key, '^2silver/movies/(year=\d{4}/month=\d\d/day=\d\d)/[^/]+\.parquet$', 1
             ),
             'year=%Y/month=%m/day=%d'
-        )::DATE AS partition_date,
-        count(*) AS file_count, sum(size_bytes)::BIGINT AS total_bytes,
-        max(size_bytes) AS largest_bytes, max(modified_at) AS last_modified
+        )::DATE AS partition_date, size_bytes, modified_at
     FROM lake_objects
     WHERE starts_with(object_key, '2silver/')
+),
+silver_partitions AS (
+    SELECT partition_date, count(*) AS file_count, sum(size_bytes)::BIGINT AS total_bytes,
+        max(size_bytes) AS largest_bytes, max(modified_at) AS last_modified
+    FROM silver_objects
     GROUP BY partition_date
 )

@@ -151,6 +151,8 @@ def _bronze_lines(random: Random, stamps: list[datetime]) -> list[dict]:
     names += ["1bronce/movies/Popular/a.json", "1bronce/movies/popular/a.JSON", "other/a.json"]
     rows = lines_of(key("blank"), "", " \t\r") + lines_of(key("blank reversed"), " \t\r", "")
     rows += lines_of(key("comma"), ",") + lines_of(key("bare"), "{}") + lines_of(key("again"), "{}")
+    sound = '{"id": 1, "title": "Twice", "vote_count": 100}'
+    rows += lines_of(key("sent"), sound) + lines_of(key("resent"), sound)
     for number, name in enumerate(names):
         at, texts = random.choice(stamps), []
         for _ in range(90 if number == len(_DAMAGED) else random.choice([1, 6, 12])):
