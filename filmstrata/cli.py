@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filmstrata.commands import batch, streams
 from filmstrata.queries.index import all_queries, public_functions
+from filmstrata.rules import LISTING_PREFIX
 from filmstrata.session import build_session
 
 _SHOWN_ROWS = 50
@@ -17,6 +18,7 @@ _SHOWN_ROWS = 50
 _OPTIONS = {
     "as_of": {"type": datetime.fromisoformat, "help": "the moment to describe; UTC if no offset"},
     "bronze": {"help": "the folder of the listing's NDJSON files"},
+    "bucket": {"help": "heed only the notices about this bucket; by default all"},
     "data": {"help": "a dataset folder, or the root folder of a lake"},
     "database": {"help": "the catalog database; by default the session's current one"},
     "every": {"help": "keep running at this interval, such as '1 minute'; by default catch up"},
@@ -27,11 +29,16 @@ _OPTIONS = {
     "notices": {"help": "the folder in which creation notices arrive as Parquet"},
     "objects": {"help": "the folder in which bucket listings arrive as Parquet"},
     "pages": {"help": "Parquet with the fetcher's stored responses"},
-    "records": {"help": "the folder in which parsed Bronze records arrive as Parquet"},
+    "prefix": {
+        "type": lambda prefix: f"{prefix.strip('/')}/",
+        "default": LISTING_PREFIX,
+        "help": "the folder of the listing's Bronze files within the lake; by default %(default)s",
+    },
+    "records": {"help": "a folder of parsed records as Parquet; by default the lake's Bronze"},
     "rejects": {"help": "the folder for reports on what could not be used"},
     "silver": {"help": "the folder of the Silver table"},
     "since": {"type": date.fromisoformat, "help": "the first day"},
-    "snapshots": {"help": "the folder in which new Silver rows arrive as Parquet, each file once"},
+    "snapshots": {"help": "a folder in which Silver rows arrive; by default the lake's Silver"},
     "source": {"help": "the folder of existing Parquet files"},
     "statement": {"help": "the SQL to run"},
     "target": {"help": "the folder to write to"},

@@ -13,7 +13,7 @@ from filmstrata.jobs.genre_totals import GenreTotals
 from filmstrata.jobs.gold_refresh import refresh_gold
 from filmstrata.jobs.ingest import ingest_pages
 from filmstrata.plans.audits import daily_sizes
-from filmstrata.rules import WINDOW_DAYS
+from filmstrata.rules import LISTING_PREFIX, WINDOW_DAYS
 from filmstrata.sources.bronze_files import BronzeFolder
 from filmstrata.sources.catalog import SILVER_TABLE, Catalog
 from filmstrata.sources.gold_tables import GOLD_SCHEMAS, GoldTables
@@ -28,10 +28,12 @@ def run(
     as_of: datetime | None = None,
     genre_map: str | None = None,
     database: str | None = None,
+    prefix: str = LISTING_PREFIX,
 ) -> LayerCounts:
     """Take fetched pages through Bronze and Silver to the published Gold tables."""
     responses = spark.read.schema(schemas.API_PAGES).parquet(pages)
-    return run_lake(responses, Lake(spark, lake, database), as_of, inputs.genres(spark, genre_map))
+    place = Lake(spark, lake, database, prefix)
+    return run_lake(responses, place, as_of, inputs.genres(spark, genre_map))
 
 
 def ingest(spark: SparkSession, pages: str, bronze: str) -> DataFrame:
@@ -40,9 +42,15 @@ def ingest(spark: SparkSession, pages: str, bronze: str) -> DataFrame:
     return ingest_pages(responses, BronzeFolder(spark, bronze))
 
 
-def load(spark: SparkSession, bronze: str, silver: str, genre_map: str | None = None) -> DataFrame:
+def load(
+    spark: SparkSession,
+    bronze: str,
+    silver: str,
+    genre_map: str | None = None,
+    prefix: str = LISTING_PREFIX,
+) -> DataFrame:
     """Load the Bronze files that Silver does not have yet, and report on each."""
-    files, table = BronzeFolder(spark, bronze), SilverTable(spark, silver)
+    files, table = BronzeFolder(spark, bronze, prefix=prefix), SilverTable(spark, silver)
     return silver_load.load_files(files, table, inputs.genres(spark, genre_map)).report
 
 
@@ -105,7 +113,7 @@ def compact(spark: SparkSession, silver: str, since: date | None = None) -> None
 
 
 def adopt(spark: SparkSession, source: str, silver: str, database: str | None = None) -> None:
-    """Start Silver from existing Parquet files, even if their columns and types differ."""
+    """Add the new Parquet files of another tool, even if their columns and types differ."""
     silver_upkeep.adopt_mixed_files(source, SilverTable(spark, silver), Catalog(spark, database))
 
 

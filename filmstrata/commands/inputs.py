@@ -5,10 +5,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from filmstrata.jobs.bronze_triage import read_records
+from filmstrata.plans.bronze import good_records
 from filmstrata.rules import STANDARD_GENRES
+from filmstrata.schemas import BRONZE_RECORDS
 from filmstrata.sources.bronze_files import BronzeFolder
 from filmstrata.sources.dataset import read_genre_names
+from filmstrata.sources.files import Files
 from filmstrata.sources.gold_tables import GOLD_SCHEMAS, GoldTables
+from filmstrata.sources.lake import Lake
+from filmstrata.sources.parquet import stream_files
 from filmstrata.sources.silver_table import SilverTable
 
 
@@ -35,3 +40,15 @@ def published_gold(spark: SparkSession, gold: str) -> GoldTables:
 def records(spark: SparkSession, bronze: str, rejects: str) -> DataFrame:
     """The records of the readable files in a Bronze folder; the others are listed in `rejects`."""
     return read_records(BronzeFolder(spark, bronze).lines(), rejects)
+
+
+def arriving_records(lake: Lake, folder: str | None) -> DataFrame:
+    """A stream of the good lines in the lake's Bronze, or of Parquet records in another folder."""
+    if is_own(lake, folder, lake.bronze.folder):
+        return good_records(lake.bronze.new_lines())
+    return stream_files(lake.spark, folder, BRONZE_RECORDS)
+
+
+def is_own(lake: Lake, folder: str | None, own: str) -> bool:
+    """Whether a command was given no folder, or the lake's `own` one."""
+    return folder is None or Files(lake.spark, folder).qualified(folder) == own

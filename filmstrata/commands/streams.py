@@ -9,17 +9,26 @@ from filmstrata.commands import inputs
 from filmstrata.functions.times import utc_now
 from filmstrata.jobs.gold_refresh import read_window
 from filmstrata.plans.snapshots import latest_movies
+from filmstrata.rules import LISTING_PREFIX
 from filmstrata.sources.lake import Lake
 from filmstrata.sources.parquet import stream_files
+from filmstrata.sources.silver_table import SilverTable
 from filmstrata.streaming import live_tables, loads, monitors
 from filmstrata.streaming.alerts import alert_on_overexposure
 from filmstrata.streaming.pages import land_complete_runs
 from filmstrata.streaming.runner import StreamRunner, sink_in
 
 
-def follow_pages(spark: SparkSession, pages: str, lake: str, every: str | None = None) -> DataFrame:
+def follow_pages(
+    spark: SparkSession,
+    pages: str,
+    lake: str,
+    every: str | None = None,
+    prefix: str = LISTING_PREFIX,
+) -> DataFrame:
     """Land each run in Bronze as soon as its last page appears in a folder of responses."""
-    place, responses = Lake(spark, lake), stream_files(spark, pages, schemas.API_PAGES)
+    place = Lake(spark, lake, prefix=prefix)
+    responses = stream_files(spark, pages, schemas.API_PAGES)
     return land_complete_runs(responses, place.bronze, *sink_in(place, "waiting_pages", every))
 
 
@@ -29,12 +38,15 @@ def follow_notices(
     lake: str,
     every: str | None = None,
     genre_map: str | None = None,
+    prefix: str = LISTING_PREFIX,
+    bucket: str | None = None,
 ) -> DataFrame:
     """Load each Bronze file when its creation notice arrives, and request a Gold refresh."""
-    place, events = Lake(spark, lake), stream_files(spark, notices, schemas.FILE_EVENTS)
+    place = Lake(spark, lake, prefix=prefix)
+    events = stream_files(spark, notices, schemas.FILE_EVENTS)
     runner = StreamRunner(place.checkpoint_path("arrivals"), every)
     names = inputs.genres(spark, genre_map)
-    return loads.load_announced_files(events, place.bronze, place, runner, names)
+    return loads.load_announced_files(events, place.bronze, place, runner, names, bucket)
 
 
 def follow_requests(
@@ -57,70 +69,99 @@ def follow_bronze(
     as_of: datetime | None = None,
     genre_map: str | None = None,
     database: str | None = None,
+    prefix: str = LISTING_PREFIX,
 ) -> None:
     """Load each file that appears in Bronze and refresh Gold, without any notices."""
-    place = Lake(spark, lake, database)
+    place = Lake(spark, lake, database, prefix)
     runner = StreamRunner(place.checkpoint_path("bronze"), every)
     loads.follow_bronze_folder(place, runner, as_of, inputs.genres(spark, genre_map))
 
 
 def track_movies(
-    spark: SparkSession, snapshots: str, lake: str, every: str | None = None
+    spark: SparkSession, lake: str, snapshots: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep every movie's latest figures as snapshots arrive."""
-    rows, place = stream_files(spark, snapshots, schemas.SILVER), Lake(spark, lake)
+    place = Lake(spark, lake)
+    rows = stream_files(spark, snapshots or place.silver.path, schemas.SILVER)
     return live_tables.track_latest_movies(rows, *sink_in(place, "latest_movies", every))
 
 
 def track_genres(
-    spark: SparkSession, snapshots: str, lake: str, every: str | None = None
+    spark: SparkSession, lake: str, snapshots: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep each genre's figures over every window of 30 days as snapshots arrive."""
-    rows, place = stream_files(spark, snapshots, schemas.SILVER), Lake(spark, lake)
-    return live_tables.track_genre_windows(rows, *sink_in(place, "genre_windows", every))
+    place = Lake(spark, lake)
+    table = SilverTable(spark, snapshots or place.silver.path)
+    sink = sink_in(place, "genre_windows", every)
+    if inputs.is_own(place, snapshots, place.silver.path) or table.partitions():
+        return live_tables.track_table_genre_windows(table, *sink)
+    return live_tables.track_genre_windows(stream_files(spark, snapshots, schemas.SILVER), *sink)
 
 
 def track_votes(
-    spark: SparkSession, records: str, lake: str, every: str | None = None
+    spark: SparkSession,
+    lake: str,
+    records: str | None = None,
+    every: str | None = None,
+    prefix: str = LISTING_PREFIX,
 ) -> DataFrame:
     """Keep the moment at which each movie first had enough votes to be trusted."""
-    rows, place = stream_files(spark, records, schemas.BRONZE_RECORDS), Lake(spark, lake)
+    place = Lake(spark, lake, prefix=prefix)
+    rows = inputs.arriving_records(place, records)
     return live_tables.track_vote_thresholds(rows, *sink_in(place, "vote_thresholds", every))
 
 
 def watch_quality(
-    spark: SparkSession, records: str, lake: str, every: str | None = None
+    spark: SparkSession,
+    lake: str,
+    records: str | None = None,
+    every: str | None = None,
+    prefix: str = LISTING_PREFIX,
 ) -> DataFrame:
     """Count missing values per day in arriving records, with an alert where there are too many."""
-    rows, place = stream_files(spark, records, schemas.BRONZE_RECORDS), Lake(spark, lake)
+    place = Lake(spark, lake, prefix=prefix)
+    rows = inputs.arriving_records(place, records)
     return monitors.watch_record_quality(rows, *sink_in(place, "record_quality", every))
 
 
 def watch_bursts(
-    spark: SparkSession, notices: str, lake: str, every: str | None = None
+    spark: SparkSession,
+    notices: str,
+    lake: str,
+    every: str | None = None,
+    prefix: str = LISTING_PREFIX,
 ) -> DataFrame:
     """Group creation notices into the bursts that one refresh can serve."""
-    events, place = stream_files(spark, notices, schemas.FILE_EVENTS), Lake(spark, lake)
-    return monitors.watch_notice_bursts(events, *sink_in(place, "notice_bursts", every))
+    events = stream_files(spark, notices, schemas.FILE_EVENTS)
+    sink = sink_in(Lake(spark, lake), "notice_bursts", every)
+    return monitors.watch_notice_bursts(events, *sink, prefix=prefix)
 
 
 def watch_announcements(
-    spark: SparkSession, objects: str, notices: str, lake: str, every: str | None = None
+    spark: SparkSession,
+    objects: str,
+    notices: str,
+    lake: str,
+    every: str | None = None,
+    prefix: str = LISTING_PREFIX,
 ) -> DataFrame:
     """Tell for each Bronze object whether its creation notice came on time, late or never."""
     listed = stream_files(spark, objects, schemas.LAKE_OBJECTS)
-    events, place = stream_files(spark, notices, schemas.FILE_EVENTS), Lake(spark, lake)
-    return monitors.watch_announcements(listed, events, *sink_in(place, "announcements", every))
+    events = stream_files(spark, notices, schemas.FILE_EVENTS)
+    sink = sink_in(Lake(spark, lake), "announcements", every)
+    return monitors.watch_announcements(listed, events, *sink, prefix=prefix)
 
 
 def watch_overexposure(
     spark: SparkSession,
-    records: str,
     lake: str,
+    records: str | None = None,
     every: str | None = None,
     as_of: datetime | None = None,
+    prefix: str = LISTING_PREFIX,
 ) -> DataFrame:
     """Flag arriving records that are overexposed against the lake's current movies."""
-    rows, place = stream_files(spark, records, schemas.BRONZE_RECORDS), Lake(spark, lake)
+    place = Lake(spark, lake, prefix=prefix)
+    rows = inputs.arriving_records(place, records)
     movies = latest_movies(read_window(place.silver, as_of or utc_now()))
     return alert_on_overexposure(rows, movies, *sink_in(place, "overexposure", every))

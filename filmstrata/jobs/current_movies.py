@@ -20,8 +20,8 @@ _MOVIE = schemas.pick(
 class CurrentMovies:
     """One row per movie, stored at `path`. Nothing is ever deleted."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
-        self._table = KeyedTable(spark, path, _MOVIE, ["id"], buckets)
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = KeyedTable(spark, path, _MOVIE, ["id"])
 
     def read(self) -> DataFrame:
         """The stored movies."""

@@ -8,9 +8,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filmstrata.functions.columns import or_zero
 from filmstrata.jobs.gold_refresh import refresh_if_stale
 from filmstrata.jobs.ingest import ingest_pages
 from filmstrata.jobs.silver_load import load_files
+from filmstrata.operators.joins import not_yet_in
 from filmstrata.rules import STANDARD_GENRES
 from filmstrata.sources.lake import Lake
 
@@ -33,22 +35,29 @@ def run_lake(
     as_of: datetime | None = None,
     genre_names: Mapping[int, str] = STANDARD_GENRES,
 ) -> LayerCounts:
-    """Land `pages` in Bronze, load Bronze into Silver, and refresh Gold if Silver changed.
+    """Land `pages` in Bronze, load their files into Silver, and refresh Gold if Silver changed.
 
     Each layer works out for itself what is left to do, so a rerun after a stop gives the same lake.
+    Files that others put into Bronze are left to `load_files`.
     """
     runs = ingest_pages(pages, lake.bronze)
-    files = load_files(lake.bronze, lake.silver, genre_names).report
+    key = F.substr("path", F.lit(len(lake.root) + 2)).alias("source_file")
+    landed = runs.dropna(subset="path").select(key)
+    lake.silver.recover()
+    waiting = not_yet_in(lake.silver.read_log(), landed, "source_file")
+    files = load_files(lake.bronze, lake.silver, genre_names, only=waiting).report
     refreshed = refresh_if_stale(lake.silver, lake.gold, as_of)
+    totals = _total(runs, "record_count").union(_total(files, "records_processed"))
+    sizes = dict(totals.union(lake.gold.row_counts()).collect())
     counts = LayerCounts(
-        bronze_records=_total(runs, "record_count"),
-        silver_rows_added=_total(files, "records_processed"),
+        bronze_records=sizes.pop("record_count"),
+        silver_rows_added=sizes.pop("records_processed"),
         gold_refreshed=refreshed,
-        gold_rows=dict(lake.gold.row_counts().collect()),
+        gold_rows=sizes,
     )
     log.info("%s: %s", lake.root, counts)
     return counts
 
 
-def _total(report: DataFrame, name: str) -> int:
-    return report.agg(F.sum(name)).first()[0] or 0
+def _total(report: DataFrame, name: str) -> DataFrame:
+    return report.agg(F.lit(name), or_zero(F.sum(name)))

@@ -56,9 +56,11 @@ def publish_gold(
 def refresh_if_stale(silver: SilverTable, gold: GoldTables, as_of: datetime | None = None) -> bool:
     """Refresh Gold if Silver changed since the last complete refresh, and tell whether it did.
 
-    This also catches up on a refresh that failed after its load had succeeded.
+    This also catches up on a refresh that failed after its load had succeeded. A Silver that only
+    other tools write has no version, so Gold never counts as fresh for it.
     """
-    stale = silver.version() != gold.silver_version()
+    version = silver.version()
+    stale = version != gold.silver_version() if version else not silver.read().isEmpty()
     if stale:
         refresh_gold(silver, gold, as_of)
     return stale

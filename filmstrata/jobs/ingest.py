@@ -5,6 +5,8 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filmstrata import schemas
+from filmstrata.operators.joins import Lookup
 from filmstrata.plans.pages import assemble_runs, gather_pages, run_files
 from filmstrata.sources.bronze_files import BronzeFolder
 
@@ -14,9 +16,24 @@ log = logging.getLogger(__name__)
 def ingest_pages(pages: DataFrame, bronze: BronzeFolder) -> DataFrame:
     """Write one NDJSON file per complete run, and return the outcome and `path` of every run.
 
-    A file is named after its run, so running this again leaves one copy of each. A run with a bad
-    or missing page is reported and writes nothing.
+    A file is named after its run, so running this again leaves one copy of each, and the pages of
+    a run that has landed are not parsed again. A run with a bad or missing page is reported and
+    writes nothing.
     """
+    earlier = bronze.reports(schemas.INGEST_REPORT)
+    if earlier is None:
+        return _land(pages, bronze)
+    landed = earlier.where(F.col("status") == "success").dropDuplicates(["run_at"])
+    runs = pages.select("run_at").distinct()
+    report = landed.join(runs, "run_at", "left_semi")
+    waiting = Lookup(runs.join(landed, "run_at", "left_anti"), ["run_at"])
+    if waiting.is_empty():
+        return report
+    unlanded = waiting.join(pages, "left_semi", spread_by=["page_no"])
+    return report.unionByName(_land(unlanded, bronze))
+
+
+def _land(pages: DataFrame, bronze: BronzeFolder) -> DataFrame:
     report = bronze.write(run_files(assemble_runs(gather_pages(pages))))
     if failed := report.where(F.col("status") == "failed").count():
         log.warning("%d runs have a bad page; see the reports in %s", failed, bronze.folder)

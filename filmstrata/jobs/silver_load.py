@@ -26,7 +26,7 @@ from filmstrata.sources.bronze_files import BronzeFiles
 from filmstrata.sources.parquet import in_few_files
 from filmstrata.sources.silver_table import FOLDER_COLUMNS, SilverTable, filed_on_load
 from filmstrata.sources.table import Table
-from filmstrata.workspace import materialize, run_together
+from filmstrata.workspace import materialize, run_together, write_scratch
 
 log = logging.getLogger(__name__)
 
@@ -52,13 +52,15 @@ def load_files(
 
     The report gives each file's `status` (`loaded`, `empty` or `failed`), `records_processed` and
     `output_path`. It enters Silver's log in the same step as the rows, so no file is loaded twice.
-    A failed file adds nothing and is tried again next time, in case it was repaired.
+    A failed or empty file adds nothing, and is tried again once its size or time has changed.
     """
     load_day = load_day or utc_today()
     silver.recover()
-    screened = materialize(cleaning.screen_lines(_waiting_lines(bronze, silver, only)))
+    files, lines = _waiting(bronze, silver, only)
+    screened = write_scratch(cleaning.screen_lines(lines))
     output_path = F.when(F.col("status") == "loaded", silver.folder_of(load_day))
-    report = materialize(cleaning.file_outcomes(screened).withColumn("output_path", output_path))
+    outcomes = cleaning.file_outcomes(screened).withColumn("output_path", output_path)
+    report = materialize(outcomes.join(files.where(F.isnotnull("revision")), "source_file", "left"))
 
     failures = report.where(F.col("status") == "failed").select("source_file")
     failed = Lookup(failures, ["source_file"])
@@ -68,7 +70,7 @@ def load_files(
     rows = cleaning.as_silver(cleaning.with_parsed_stamp(survivors), genre_names)
     if not report.isEmpty():
         silver.append_load(rows, load_day, report)
-    return Load(report, rows)
+    return Load(report.select(*schemas.LOAD_REPORT.names), rows)
 
 
 def load_records(
@@ -102,8 +104,11 @@ def load_records(
     rows = filed_on_load(fresh, load_day)
     if displaced_in:
         stored = silver.read().where(silver.is_in(displaced_in))
-        rows = rows.unionByName(stored.join(fresh, _FILE_AND_MOVIE, "left_anti"))
-    silver.replace(displaced_in, rows, report)
+        # Imported history has no file, so all of one movie would share a key in the join.
+        is_imported = F.isnull("source_file")
+        kept = stored.where(~is_imported).join(fresh, _FILE_AND_MOVIE, "left_anti")
+        rows = rows.unionByName(kept).unionByName(stored.where(is_imported))
+    silver.replace_on_load(displaced_in, rows, load_day, report)
     return None if displaced_in else fresh
 
 
@@ -139,12 +144,26 @@ def append_new_snapshots(
     return appended.select(*schemas.SILVER.names)
 
 
-def _waiting_lines(bronze: BronzeFiles, silver: SilverTable, only: DataFrame | None) -> DataFrame:
-    """The lines of the listing's files that Silver's log has not settled."""
+def _waiting(
+    bronze: BronzeFiles, silver: SilverTable, only: DataFrame | None
+) -> tuple[DataFrame, DataFrame]:
+    """The listing and the lines of the files that Silver's log has not settled."""
+    entries, status = silver.read_log(), F.col("status")
+    if only is not None:
+        only = materialize(not_yet_in(entries.where(status == "loaded"), only, "source_file"))
+    files = bronze.listing(only)
     if silver.has_log():
-        settled = silver.read_log().where(F.col("status") != "failed")
-        only = not_yet_in(settled, bronze.names() if only is None else only, "source_file")
-    return bronze.lines(only).where(is_listing_file("source_file"))
+        tried = within_range(entries, files, "source_file").select(
+            *named(tried_file="source_file", tried_revision="revision"), status
+        )
+        is_unchanged = F.coalesce(F.col("revision") == F.col("tried_revision"), status == "empty")
+        is_same_file = F.col("source_file") == F.col("tried_file")
+        settles = is_same_file & ((status == "loaded") | is_unchanged)
+        only = files = files.join(tried, settles, "left_anti")
+    # A file of no bytes has no lines, so a blank one stands for it.
+    blanks = files.where("has_no_bytes").select("source_file", F.lit(1), F.lit(""))
+    lines = bronze.lines(only).select(*schemas.BRONZE_LINES.names).union(blanks)
+    return files, lines.where(is_listing_file("source_file", bronze.prefix))
 
 
 def _new_or_earlier(incoming: DataFrame, silver: SilverTable) -> tuple[DataFrame, list[str]]:

@@ -12,9 +12,10 @@ from filmstrata.operators.keyed import first_per_key
 from filmstrata.plans import cleaning
 from filmstrata.rules import STANDARD_GENRES
 from filmstrata.sources.catalog import Catalog
-from filmstrata.sources.mixed_layouts import read_mixed_parquet
+from filmstrata.sources.mixed_layouts import parquet_files, read_mixed_parquet
 from filmstrata.sources.parquet import in_few_files
 from filmstrata.sources.silver_table import SilverTable, filed_by_day, filed_day
+from filmstrata.workspace import materialize
 
 
 def reprocess_runs(
@@ -43,7 +44,8 @@ def compact(silver: SilverTable, since: date | None = None) -> None:
     """Rewrite Silver into few files per day of the stamp, keeping one of each set of equal rows.
 
     With `since`, only the folders from that day on are rewritten, and rows in them that are stamped
-    earlier or not at all gather under that day. Equal rows keep the lineage of the first file.
+    earlier or not at all gather under that day. Equal rows keep the lineage of the first file. The
+    log is gathered into few files as well.
     """
     silver.recover()
     stored, day = silver.read(), day_of()
@@ -55,14 +57,20 @@ def compact(silver: SilverTable, since: date | None = None) -> None:
     distinct = first_per_key(stored.select(*columns, *lineage), columns, lineage)
     folders = silver.partitions() if since is None else silver.partitions_of(stored)
     silver.replace(folders, filed_by_day(distinct, day))
+    silver.compact_log()
 
 
 def adopt_mixed_files(folder: str, silver: SilverTable, catalog: Catalog) -> DataFrame:
-    """Start Silver from Parquet files that disagree about columns and types, and register it.
+    """Take in Parquet files that may disagree about columns and types, and return Silver.
 
-    The files in `folder` are only read. A Silver table that has rows already is not filled again.
-    The rows enter as one load; `compact` then files them by their stamps. Returns the table.
+    The files in `folder` are only read. Their rows go under the days of their stamps and their
+    names into Silver's log, in one step, so the next call takes exactly the files that are new.
     """
-    if silver.is_new():
-        silver.append_load(read_mixed_parquet(silver.spark, folder, schemas.SILVER))
+    silver.recover()
+    files = parquet_files(silver.spark, folder)
+    names = files.select("source_file")
+    new = materialize(names.join(silver.read_log(), "source_file", "left_anti"))
+    if not new.isEmpty():
+        rows = read_mixed_parquet(files, new, schemas.SILVER)
+        silver.append_history(rows, new.withColumn("status", F.lit("adopted")))
     return catalog.sync_silver(silver).select(*schemas.SILVER.names)

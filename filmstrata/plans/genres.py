@@ -154,11 +154,11 @@ def pair_performance(movies: DataFrame) -> DataFrame:
     )
 
 
-def daily_totals(snapshots: DataFrame) -> DataFrame:
+def daily_totals(snapshots: DataFrame, *also_by: str) -> DataFrame:
     """Totals by genre and day that can be added up to longer periods. May be a stream."""
     return (
         genre_days(snapshots)
-        .groupBy("genre", "ingestion_date")
+        .groupBy("genre", "ingestion_date", *also_by)
         .agg(
             *named(row_count=F.count("*"), max_popularity=F.max("popularity")),
             *mean_parts("popularity", "vote_average"),

@@ -40,6 +40,17 @@ MOVIE = struct(
 
 PAGE_BODY = struct(results=T.ArrayType(MOVIE))
 
+INGEST_REPORT = struct(
+    run_at=TIMESTAMP,
+    status=STRING,
+    first_bad_page=INT,
+    pages_processed=INT,
+    record_count=BIGINT,
+    output_folder=STRING,
+    faults=T.ArrayType(STRING),
+    path=STRING,
+)
+
 # One line of a Bronze file.
 BRONZE_RECORD = struct(MOVIE, source_page=INT, ingestion_timestamp=STRING)
 
@@ -74,6 +85,9 @@ LOAD_REPORT = struct(
     output_path=STRING,
 )
 
+# Silver's log also notes the size and time of a file, to tell later whether it has changed.
+LOAD_LOG = struct(LOAD_REPORT, revision=STRING)
+
 GENRE_PERFORMANCE = struct(
     genre=STRING,
     total_peliculas=BIGINT,

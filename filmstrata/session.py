@@ -7,6 +7,11 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.legacy.parquet.nanosAsLong": "true",
+    # Streams keep a row of state per movie, which would not fit on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -18,8 +23,8 @@ SETTINGS = {
 def build_session(cores: int | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session on `cores` local threads, or on whatever `spark-submit` provides.
 
-    The library itself works on any session: it changes no setting and does not depend on the
-    session's time zone.
+    The library itself works on any session: it leaves its settings as they were and does not
+    depend on the session's time zone.
     """
     builder = SparkSession.builder.appName("filmstrata")
     if cores is not None:

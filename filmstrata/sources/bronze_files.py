@@ -1,11 +1,13 @@
 """Raw Bronze files, seen as rows of `source_file`, `line_no` and `line_text`."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import Protocol
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from filmstrata.operators.bounded import collect_at_most
 from filmstrata.operators.joins import Lookup
@@ -13,8 +15,8 @@ from filmstrata.rules import LISTING_PREFIX, LISTING_SUFFIX
 from filmstrata.schemas import BRONZE_LINES, BRONZE_RECORD
 from filmstrata.sources import task_files
 from filmstrata.sources.files import Files
-from filmstrata.sources.parquet import BATCH_BYTES, empty_frame, write_new
-from filmstrata.workspace import unique_name
+from filmstrata.sources.parquet import BATCH_BYTES, empty_frame, stream_whole_files, write_new
+from filmstrata.workspace import materialize, unique_name
 
 WHOLE_FILE_BYTES = 8 << 20
 
@@ -23,27 +25,39 @@ _MAX_FOLDERS = 100_000
 _LISTING_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{LISTING_SUFFIX}"}
 _ONE_BYTE_EACH = "ISO-8859-1"
 _SCHEME_AND_HOST = "^[^/]*(//[^/]*)?"
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_DATE_PART = r"\w+=\d+"
+_FOLDERS = pa.schema({"folder": pa.string(), "skipped": pa.list_(pa.string())})
+_FILES = "path string, size bigint, modified bigint"
 
 
 class BronzeFiles(Protocol):
     """Something that the Silver load can take Bronze files from."""
 
-    def names(self) -> DataFrame:
-        """One `source_file` per file."""
+    prefix: str
+
+    def listing(self, names: DataFrame | None = None) -> DataFrame:
+        """`source_file`, `revision` and `has_no_bytes` of all files, or of those in `names`.
+
+        The revision changes whenever the file does.
+        """
 
     def lines(self, names: DataFrame | None = None) -> DataFrame:
         """The lines of all files, or of those in `names`, which lists each `source_file` once."""
 
 
 class BronzeLines:
-    """Bronze files that are already held as a table of lines."""
+    """Bronze files that are already held as a table of lines. Their revisions are not known."""
+
+    prefix = LISTING_PREFIX
 
     def __init__(self, lines: DataFrame):
         self._lines = lines
 
-    def names(self) -> DataFrame:
-        return self._lines.select("source_file").distinct()
+    def listing(self, names: DataFrame | None = None) -> DataFrame:
+        files = self._lines.select("source_file").distinct()
+        if names is not None:
+            files = files.join(names, "source_file", "left_semi")
+        return files.selectExpr("*", "string(NULL) AS revision", "false AS has_no_bytes")
 
     def lines(self, names: DataFrame | None = None) -> DataFrame:
         return self._lines if names is None else _only(self._lines, _wanted(names))
@@ -56,11 +70,19 @@ class BronzeFolder:
     Files of more than `whole_file_bytes` are split between tasks.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        whole_file_bytes: int = WHOLE_FILE_BYTES,
+        prefix: str = LISTING_PREFIX,
+    ):
+        self.prefix = prefix
         self._spark = spark
         self._files = Files(spark, folder)
         self.folder = self._files.qualified(folder)
         self._whole_file_bytes = whole_file_bytes
+        self._reports = f"{self.folder}/_reports/runs"
 
     def write(self, files: DataFrame) -> DataFrame:
         """Write column `text` to the file that `name` gives below the folder, unless it exists.
@@ -70,22 +92,49 @@ class BronzeFolder:
         """
         located = files.withColumn("path", F.concat(F.lit(f"{self.folder}/"), "name")).drop("name")
         report = located.mapInArrow(task_files.write_texts, located.drop("text").schema)
-        return write_new(report, f"{self.folder}/_reports/{unique_name('ingest')}")
+        return write_new(report, f"{self._reports}/{unique_name('ingest')}")
+
+    def reports(self, schema: StructType) -> DataFrame | None:
+        """The columns in `schema` of all that `write` has returned; None before its first call."""
+        if not self._files.exists(self._reports):
+            return None
+        return self._spark.read.schema(schema).parquet(self._reports, recursiveFileLookup=True)
 
     def records(self) -> DataFrame:
         """The records of files that the ingest wrote; raises on a damaged line."""
         reader = self._reader().schema(BRONZE_RECORD).options(lineSep="\n", mode="FAILFAST")
         return reader.json(self.folder)
 
-    def names(self) -> DataFrame:
-        return self._reader().format("binaryFile").load(self.folder).select(self._source_file())
+    def listing(self, names: DataFrame | None = None) -> DataFrame:
+        """The executors list the day folders, and with `names` only the days that those lie in."""
+        if names is None:
+            parts = list(self._day_folders(self.folder))
+        else:
+            parts = [{"folder": day.rstrip("/"), "skipped": []} for day in self._folders_of(names)]
+        folders = self._spark.createDataFrame(pa.Table.from_pylist(parts, _FOLDERS))
+        found = folders.mapInArrow(task_files.list_files, _FILES)
+        below = F.substr("path", F.lit(len(self.folder) + 2))
+        files = found.where(below.endswith(LISTING_SUFFIX)).select(
+            F.concat(F.lit(self.prefix), below).alias("source_file"),
+            F.format_string("%020d-%d", "modified", "size").alias("revision"),
+            (F.col("size") == 0).alias("has_no_bytes"),
+        )
+        if names is not None:
+            files = files.join(names, "source_file", "left_semi")
+        return materialize(files)
 
     def new_names(self) -> DataFrame:
         """A stream with the `source_file` of each file that appears."""
-        self._files.make_folder(self.folder)
-        reader = self._spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-        files = reader.options(**_LISTING_OPTIONS, maxBytesPerTrigger=BATCH_BYTES).load(self.folder)
-        return files.select(self._source_file())
+        return self._new_files().select(self._source_file())
+
+    def new_lines(self) -> DataFrame:
+        """A stream with the lines of each file that appears, unnumbered in large files."""
+        is_large = F.col("_metadata.file_size") > self._whole_file_bytes
+        numbered = self._split_into_lines(self._new_files().where(~is_large))
+        reader = self._spark.readStream.options(**_LISTING_OPTIONS, maxBytesPerTrigger=BATCH_BYTES)
+        blocks = reader.text(self.folder, lineSep="\n").where(is_large)
+        unnumbered = blocks.select(self._source_file(), F.col("value").alias("line_text"))
+        return numbered.unionByName(unnumbered, allowMissingColumns=True)
 
     def lines(self, names: DataFrame | None = None) -> DataFrame:
         if names is None:
@@ -107,11 +156,22 @@ class BronzeFolder:
         blocks = self._reader().text(list(folders), lineSep="\n").where(file_filter & is_large)
         return lines.unionByName(self._number_across_blocks(blocks))
 
+    def _new_files(self) -> DataFrame:
+        return stream_whole_files(self._spark, self.folder, LISTING_SUFFIX)
+
+    def _day_folders(self, folder: str, levels: int = 3) -> Iterator[dict]:
+        """Every day folder, and every folder above one with the subfolders that are `skipped`."""
+        children = self._files.children(folder) if levels else []
+        dated = [name for name in children if re.fullmatch(_DATE_PART, name)]
+        yield {"folder": folder, "skipped": dated}
+        for name in dated:
+            yield from self._day_folders(f"{folder}/{name}", levels - 1)
+
     def _folders_of(self, names: DataFrame) -> list[str]:
         """The day folders that hold the named files, so that the rest of Bronze is not read."""
-        below = F.substr("source_file", F.lit(len(LISTING_PREFIX) + 1))
-        parent = F.regexp_extract(below, r"^((?:\w+=\d+/){0,3})", 1)
-        parents = names.where(F.col("source_file").startswith(LISTING_PREFIX)).select(parent)
+        below = F.substr("source_file", F.lit(len(self.prefix) + 1))
+        parent = F.regexp_extract(below, f"^((?:{_DATE_PART}/){{0,3}})", 1)
+        parents = names.where(F.col("source_file").startswith(self.prefix)).select(parent)
         outermost = []
         for (found,) in sorted(collect_at_most(parents.distinct(), _MAX_FOLDERS, "day folders")):
             if not outermost or not found.startswith(outermost[-1]):
@@ -160,7 +220,7 @@ class BronzeFolder:
         path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
         root = re.sub(_SCHEME_AND_HOST, "", self.folder)
         below = F.substr(F.regexp_replace(path, _SCHEME_AND_HOST, ""), F.lit(len(root) + 2))
-        return F.concat(F.lit(LISTING_PREFIX), below).alias("source_file")
+        return F.concat(F.lit(self.prefix), below).alias("source_file")
 
 
 def _wanted(names: DataFrame) -> Lookup:

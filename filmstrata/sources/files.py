@@ -2,10 +2,14 @@
 
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# On an object store a rename is a copy, so the files of one folder are renamed side by side.
+_RENAMES_AT_ONCE = 32
+
 
 class Files:
     """Operations on the file system that holds `location`."""
@@ -25,6 +29,10 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def children(self, folder: str) -> list[str]:
         """The names in `folder`; none if it is missing or a file."""
         path = self._path(folder)
@@ -63,8 +71,11 @@ class Files:
     def move(self, source: str, target: str) -> None:
         """Move `source` if it is there. A folder is merged into an existing one."""
         if self.exists(target):
-            for name in self.children(source):
-                self.move(f"{source}/{name}", f"{target}/{name}")
+            names = self.children(source)
+            with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+                moves = [pool.submit(self.move, f"{source}/{n}", f"{target}/{n}") for n in names]
+            for move in moves:
+                move.result()
         elif self.exists(source):
             self.make_folder(target.rpartition("/")[0])
             self.rename(source, target)

@@ -2,22 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from filmstrata.operators.joins import within_range
+from filmstrata.operators.keyed import latest_per_key
 from filmstrata.sources.files import Files
 from filmstrata.sources.parquet import in_few_files
 from filmstrata.sources.table import Table
-from filmstrata.workspace import materialize
+
+MAX_BATCHES = 16
 
 
 class KeyedTable:
-    """Rows lie in buckets by their key, and an upsert rewrites only the buckets it touches.
+    """An upsert adds only its own rows, as a numbered batch, and a key's latest row counts.
 
-    `buckets` is an expression over the key that names its bucket, which pays where keys that change
-    together have something in common. Or it is a number of hash buckets, by default one per core of
-    the cluster; the first write fixes that number. Aim for no more than a gigabyte in each.
+    Once there are more than `max_batches`, the newer half of them is merged into one. An older
+    batch joins in only if it is no larger than those together, so a row is seldom written again.
     """
 
     def __init__(
@@ -26,16 +28,23 @@ class KeyedTable:
         path: str,
         schema: StructType,
         keys: Sequence[str],
-        buckets: Column | int | None = None,
+        max_batches: int = MAX_BATCHES,
     ):
-        self._table = Table(spark, path, schema, partition_by=["bucket"])
+        self._table = Table(spark, path, schema, partition_by=["batch"])
         self._keys = list(keys)
-        self._buckets = spark.sparkContext.defaultParallelism if buckets is None else buckets
+        self._max_batches = max_batches
         self._files = Files(spark, path)
+        if any(not name.startswith("batch=") for name in self._files.visible_children(path)):
+            raise ValueError(f"{path} holds something other than numbered batches")
 
     def read(self) -> DataFrame:
         """One row per key; none if nothing has been written yet."""
-        return self._table.read().drop("bucket")
+        return self._latest(self._table.read())
+
+    def read_for(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the keys in `rows`, which is read twice."""
+        stretch = within_range(self._table.read(), rows, self._keys[0])
+        return self._latest(stretch.join(rows, self._keys, "left_semi"))
 
     def recover(self) -> None:
         """Finish an upsert that was interrupted."""
@@ -45,23 +54,36 @@ class KeyedTable:
         """Whether no rows have been written yet."""
         return self._table.is_new()
 
-    def upsert(self, changes: DataFrame) -> None:
-        """Insert or replace the row of each key in `changes`, which has one per non-null key."""
-        table = self._table
-        if table.is_new():
-            table.append(in_few_files(self._with_bucket(changes), "bucket"))
-            return
-        changes = materialize(self._with_bucket(changes))
-        if touched := table.partitions_of(changes):
-            kept = table.read().where(table.is_in(touched)).join(changes, self._keys, "left_anti")
-            table.replace(touched, in_few_files(kept.unionByName(changes), "bucket"))
-
-    def _with_bucket(self, rows: DataFrame) -> DataFrame:
-        bucket = self._buckets if isinstance(self._buckets, Column) else self._hash_bucket()
-        return rows.withColumn("bucket", bucket.cast("string")).select(*self._table.schema.names)
-
-    def _hash_bucket(self) -> Column:
-        setting = f"{self._table.path}/_BUCKETS"
-        if self._table.is_new():
-            self._files.write_text(setting, str(self._buckets))
-        return F.pmod(F.xxhash64(*self._keys), F.lit(int(self._files.read_text(setting))))
+    def upsert(self, changes: DataFrame, batch_no: int | None = None) -> None:
+        """Insert or replace the row of each key in `changes`, which has one per non-null key.
+
+        A stream passes its `batch_no`, and a batch that the table has already is then ignored.
+        """
+        self.recover()
+        next_no = max(self._batch_numbers(), default=-1) + 1
+        if batch_no is None or batch_no >= next_no:
+            self._table.append(_as_batch(changes, next_no if batch_no is None else batch_no))
+        if len(numbers := self._batch_numbers()) > self._max_batches:
+            self._merge_newest(numbers)
+
+    def _merge_newest(self, numbers: list[int]) -> None:
+        folders, total = [], 0
+        for folder in (f"batch={number}" for number in reversed(numbers)):
+            size = self._files.size(f"{self._table.path}/{folder}")
+            if len(folders) > self._max_batches // 2 and size > total:
+                break
+            folders.append(folder)
+            total += size
+        merged = self._latest(self._table.read().where(self._table.is_in(folders)))
+        self._table.replace(folders, _as_batch(merged, numbers[-1]))
+
+    def _batch_numbers(self) -> list[int]:
+        return sorted(int(name.removeprefix("batch=")) for name in self._table.partitions())
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        numbered = rows.withColumn("batch", F.col("batch").cast("bigint"))
+        return latest_per_key(numbered, self._keys, "batch").drop("batch")
+
+
+def _as_batch(rows: DataFrame, number: int) -> DataFrame:
+    return in_few_files(rows).withColumn("batch", F.lit(str(number)))

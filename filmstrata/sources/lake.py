@@ -14,11 +14,21 @@ from filmstrata.workspace import shared_folder, unique_name
 
 
 class Lake:
-    """The three layers under `root`, with their tables registered in `database`."""
+    """The three layers under `root`, with their tables registered in `database`.
 
-    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
+    The listing's Bronze files lie under `prefix`, with which their object keys begin.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        database: str | None = None,
+        prefix: str = LISTING_PREFIX,
+    ):
         self.spark = spark
         self.root = Files(spark, str(root)).qualified(str(root))
+        self.prefix = f"{prefix.strip('/')}/"
         self._database = database
 
     @classmethod
@@ -33,7 +43,7 @@ class Lake:
 
     @cached_property
     def bronze(self) -> BronzeFolder:
-        return BronzeFolder(self.spark, f"{self.root}/{LISTING_PREFIX}")
+        return BronzeFolder(self.spark, f"{self.root}/{self.prefix}", prefix=self.prefix)
 
     @cached_property
     def silver(self) -> SilverTable:

@@ -6,6 +6,7 @@ null, and older files lack newer columns. Spark's schema merging rejects the fir
 Timestamps in nanoseconds, as pandas writes them, need `spark.sql.legacy.parquet.nanosAsLong`.
 """
 
+import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,33 +14,58 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType, TimestampType
 
 from filmstrata.functions.times import from_instant
+from filmstrata.operators.joins import Lookup
 from filmstrata.schemas import BIGINT, TIMESTAMP
 from filmstrata.sources import task_files
 from filmstrata.sources.parquet import empty_frame
+from filmstrata.workspace import materialize
 
 
-def read_mixed_parquet(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Every row of every Parquet file under `folder`, converted to `schema`.
+def parquet_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each Parquet file below `folder`: its `path`, its `folder`, and its URI as `source_file`."""
+    listing = spark.read.load(
+        folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.parquet"
+    )
+    parent = F.regexp_replace("path", r"/[^/]*\z", "").alias("folder")
+    return listing.select("path", parent, _source_file())
+
+
+def read_mixed_parquet(files: DataFrame, wanted: DataFrame, schema: StructType) -> DataFrame:
+    """Every row of those `parquet_files` whose `source_file` is in `wanted`, converted to `schema`.
 
-    The executors read the footers, and the files of each layout become one scan. Only the file
-    names are collected, as for any scan that Spark plans.
+    The executors read the footers, and each layout becomes one scan. A scan names whole folders,
+    and single files only in a folder that mixes layouts or is wanted in part.
     """
-    listing = spark.read.format("binaryFile").options(
-        recursiveFileLookup=True, pathGlobFilter="*.parquet"
+    spark, chosen = files.sparkSession, files.join(wanted, "source_file", "left_semi")
+    described = materialize(
+        chosen.mapInArrow(task_files.read_layouts, f"{chosen.schema.toDDL()}, layout string")
+    )
+    alike = described.groupBy("folder", "layout").count()
+    whole = alike.join(files.groupBy("folder").count(), ["folder", "count"], "left_semi")
+    places = whole.select("layout", "folder", F.lit("/*.parquet")).union(
+        described.join(whole, "folder", "left_anti").select("layout", "path", F.lit(""))
     )
-    paths = listing.load(folder).select("path")
     layouts: dict[str, list[str]] = {}
-    described = paths.mapInArrow(task_files.read_layouts, "path string, layout string")
-    for path, layout in described.collect():
-        layouts.setdefault(layout, []).append(path)
-    scans = (_conform(spark.read.parquet(*files), schema) for _, files in sorted(layouts.items()))
-    return reduce(DataFrame.unionByName, scans, empty_frame(spark, schema))
+    for layout, place, pattern in places.collect():
+        layouts.setdefault(layout, []).append(re.sub(r"[][{}*?\\]", r"\\\g<0>", place) + pattern)
+    if not layouts:
+        return empty_frame(spark, schema)
+    scans = (_conform(spark.read.parquet(*paths), schema) for _, paths in sorted(layouts.items()))
+    # A file that has appeared in one of the folders since it was listed must wait its turn.
+    listed = Lookup(described.select("source_file"), ["source_file"])
+    rows = listed.join(reduce(DataFrame.union, scans), "left_semi", spread_by=schema.names[:1])
+    return rows.select(*schema.names)
+
+
+def _source_file() -> Column:
+    return F.col("_metadata.file_path").alias("source_file")
 
 
 def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """`rows` with exactly the columns and types of `schema`; missing columns are null."""
+    """`source_file`, and exactly the columns and types of `schema`; missing columns are null."""
     stored = {field.name: field.dataType for field in rows.schema}
-    return rows.select(*(_converted(field, stored.get(field.name)) for field in schema))
+    converted = (_converted(field, stored.get(field.name)) for field in schema)
+    return rows.select(_source_file(), *converted)
 
 
 def _converted(field: StructField, stored_type: DataType | None) -> Column:

@@ -1,6 +1,7 @@
 """Reading and writing plain Parquet folders, always with a known schema."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from filmstrata.sources.files import Files
@@ -8,6 +9,8 @@ from filmstrata.sources.files import Files
 # A stream works off a backlog in batches of this size, so that a failure repeats only one of them.
 BATCH_BYTES = 256 << 30
 
+_WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The Parquet files at `path`; no rows if nothing is there yet."""
@@ -23,6 +26,21 @@ def stream_files(
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
+def stream_whole_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
+    """A stream with a row per file that appears below `folder`; only `content` opens the file."""
+    Files(spark, folder).make_folder(folder)
+    reader = spark.readStream.format("binaryFile").schema(_WHOLE_FILE)
+    reader = reader.options(recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
+    return reader.load(folder, maxBytesPerTrigger=BATCH_BYTES)
+
+
+def with_all_columns(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Exactly the columns of `schema`, with nulls for those that `rows` lacks."""
+    missing = (field for field in schema if field.name not in rows.columns)
+    nulls = {field.name: F.lit(None).cast(field.dataType) for field in missing}
+    return rows.withColumns(nulls).select(*schema.names)
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows that the optimizer knows to be empty."""
     nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)

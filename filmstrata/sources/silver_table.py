@@ -1,35 +1,43 @@
 """The stored Silver history."""
 
 from collections.abc import Collection
-from datetime import date
+from datetime import date, datetime, time
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmstrata.functions.object_keys import folder_parts
-from filmstrata.functions.times import day_of, utc_today
-from filmstrata.schemas import LINEAGE, LOAD_REPORT, SILVER, struct
-from filmstrata.sources.parquet import in_few_files
+from filmstrata.functions.times import day_of, timestamp, utc_today
+from filmstrata.schemas import LINEAGE, LOAD_LOG, SILVER, struct
+from filmstrata.sources.parquet import in_few_files, with_all_columns
 from filmstrata.sources.table import Table
 
 FOLDER_COLUMNS = ("year", "month", "day")
 
+_ROW = struct(SILVER, LINEAGE)
+
 
 class SilverTable(Table):
     """Silver rows and their Bronze lineage, in `year=/month=/day=` folders.
 
     A load files its rows under the day of the load, which takes no shuffle, and compaction later
-    moves them to the day of their stamp. No row is ever filed under a day before its stamp, which
-    lets readers skip old folders. The table's log holds the outcome of every Bronze file.
+    moves them to the day of their stamp. So readers can skip old folders, except the few that are
+    noted under `_ahead` for holding later stamps. The log holds the outcome of every Bronze file.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, struct(SILVER, LINEAGE), FOLDER_COLUMNS, LOAD_REPORT)
+        super().__init__(spark, path, _ROW, FOLDER_COLUMNS, LOAD_LOG)
 
     def read_since(self, day: date) -> DataFrame:
         """The folders that can hold rows stamped on `day` or later, and any undated files."""
+        notes = (name.split("_") for name in self._files.children(f"{self.path}/_ahead"))
+        ahead = {date.fromisoformat(folder) for folder, last in notes if last >= day.isoformat()}
         filed = filed_day()
-        return self.read().where(filed.isNull() | (filed >= F.lit(day)))
+        wanted = filed.isNull() | (filed >= F.lit(day))
+        if ahead:
+            wanted |= filed.isin(*ahead) & (day_of() >= F.lit(day))
+        return self.read().where(wanted)
 
     def read_for(self, stamped: DataFrame) -> DataFrame:
         """The folders that can hold rows with any of the stamps in `stamped`."""
@@ -43,34 +51,45 @@ class SilverTable(Table):
         """Whether there are no rows yet, not even in day folders that another tool wrote."""
         return super().is_new() and not self.partitions()
 
-    def replace(
-        self, partitions: Collection[str], rows: DataFrame, log: DataFrame | None = None
-    ) -> None:
+    def replace(self, partitions: Collection[str], rows: DataFrame, *more, **options) -> None:
         """As for any table, but refuses one in another layout: day folders would hide its files."""
         names = self._files.visible_children(self.path)
         if names and not any(name.startswith("year=") for name in names):
             raise ValueError(f"{self.path} has no day folders; adopt its files into a new table")
-        super().replace(partitions, rows, log)
+        super().replace(partitions, rows, *more, **options)
 
     def start_from(self, rows: DataFrame) -> None:
-        """Fill a new table with cleaned rows, as one load; leave a table in use as it is."""
+        """Fill a new table with the cleaned rows of past runs; leave a table in use as it is."""
         if self.is_new():
-            self.append_load(rows)
+            self.append_history(rows)
 
     def append_load(
         self, rows: DataFrame, day: date | None = None, report: DataFrame | None = None
     ) -> None:
         """Add cleaned rows under the `day` of their load, by default today, with its `report`."""
-        self.append(filed_on_load(_with_lineage(rows), day or utc_today()), log=report)
+        day = day or utc_today()
+        self.replace_on_load((), filed_on_load(with_all_columns(rows, _ROW), day), day, report)
+
+    def replace_on_load(
+        self, partitions: Collection[str], filed: DataFrame, day: date, report: DataFrame | None
+    ) -> None:
+        """`replace` for a load on `day`, which notes if it files later stamps under that day."""
+        self.replace(partitions, filed, report, partial(self._note_if_ahead, day))
 
-    def append_history(self, rows: DataFrame) -> None:
+    def append_history(self, rows: DataFrame, log: DataFrame | None = None) -> None:
         """Add cleaned rows of past runs, each under the day of its stamp."""
-        self.append(filed_by_day(_with_lineage(rows), day_of()))
+        self.append(filed_by_day(with_all_columns(rows, _ROW), day_of()), log)
+
+    def _note_if_ahead(self, day: date, written: DataFrame) -> None:
+        is_later = F.col("ingestion_timestamp") > timestamp(datetime.combine(day, time.max))
+        ahead = written.where(is_later & (filed_day() == F.lit(day)))
+        if last := ahead.agg(F.max(F.least(day_of(), F.lit(date.max)))).first()[0]:
+            self._files.write_text(f"{self.path}/_ahead/{day}_{last}", "")
 
 
 def filed_on_load(rows: DataFrame, day: date) -> DataFrame:
-    """`rows` with the folder columns for a load on `day`, or for their stamp if that is later."""
-    return rows.withColumns(folder_parts(F.greatest(F.lit(day), day_of())))
+    """`rows` with the folder columns for a load on `day`."""
+    return rows.withColumns(folder_parts(F.lit(day)))
 
 
 def filed_by_day(rows: DataFrame, day: Column) -> DataFrame:
@@ -83,9 +102,3 @@ def filed_day() -> Column:
     """The date of the folder that a stored row is in; null for the folder of unstamped rows."""
     year, month, day = FOLDER_COLUMNS
     return F.concat(year, F.lit("-"), month, F.lit("-"), day).try_cast("date")
-
-
-def _with_lineage(rows: DataFrame) -> DataFrame:
-    """Rows that did not come from a Bronze file have a null lineage."""
-    missing = (field for field in LINEAGE if field.name not in rows.columns)
-    return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in missing})

@@ -4,10 +4,12 @@ Spark's own append can leave half of a job's files behind, and its partition ove
 files before the new ones are in place. So a change is first written in full under `_staged`, then
 marked as pending, and only then applied. Before the mark the table is untouched. After it, `read`
 already shows the change and the next writer finishes it. A table has one writer at a time.
+
+Applying a change only renames. A replaced folder is kept under `_replaced`, and never deleted.
 """
 
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -17,19 +19,24 @@ from pyspark.sql.types import StructType
 from filmstrata.operators.bounded import collect_at_most
 from filmstrata.schemas import STRING, struct
 from filmstrata.sources.files import Files
-from filmstrata.sources.parquet import in_few_files, read_or_empty
+from filmstrata.sources.parquet import empty_frame, in_few_files, read_or_empty, with_all_columns
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_LOG_FOLDER = "_log/entries"
 _MAX_PARTITIONS = 100_000
 
 
 class _Change(NamedTuple):
-    """Where a change is staged, which partitions it makes outdated, and whether it has rows."""
+    """Where a change is staged, which folders it makes outdated, and whether it has rows."""
 
     folder: str
     outdated: list[str]
     has_rows: bool
 
+    @property
+    def name(self) -> str:
+        return self.folder.rpartition("/")[2]
+
 
 class Table:
     """A folder of Parquet files with a fixed schema, partitioned by text columns.
@@ -52,14 +59,15 @@ class Table:
         self.partition_by = tuple(partition_by)
         self.schema = struct(schema, **dict.fromkeys(self.partition_by, STRING))
         self._log_schema = log_schema
-        self._log_path = f"{self.path}/_log/entries"
+        self._log_path = f"{self.path}/{_LOG_FOLDER}"
         self._files = Files(spark, self.path)
 
     def read(self) -> DataFrame:
         """All rows, with the partition columns; none if nothing has been written yet."""
         rows = read_or_empty(self.spark, self.path, self.schema)
         for change in self._pending():
-            rows = rows.where(~self.is_in(change.outdated)).unionByName(self._staged_rows(change))
+            current = rows.where(~self.is_in(self._still_outdated(change)))
+            rows = current.unionByName(self._staged_rows(change.folder))
         return rows
 
     def read_stream(self) -> DataFrame:
@@ -72,7 +80,7 @@ class Table:
         log = read_or_empty(self.spark, self._log_path, self._log_schema)
         for change in self._pending():
             staged = read_or_empty(self.spark, f"{change.folder}/log", self._log_schema)
-            log = log.unionByName(staged)
+            log = staged if _LOG_FOLDER in self._still_outdated(change) else log.unionByName(staged)
         return log
 
     def require_folder(self) -> None:
@@ -95,33 +103,64 @@ class Table:
 
     def partitions(self) -> list[str]:
         """The table's partition folders, such as `year=2026/month=01/day=05`."""
-        return self._partition_folders(self.path)
+        folders = [""] if self.partition_by else []
+        for name in self.partition_by:
+            folders = [
+                f"{folder}/{child}"
+                for folder in folders
+                for child in self._files.children(self.path + folder)
+                if child.startswith(f"{name}=")
+            ]
+        return [folder[1:] for folder in folders]
+
+    def partition_name(self) -> Column:
+        """The partition folder of a row."""
+        levels = (
+            F.concat(F.lit(f"{name}="), F.coalesce(name, F.lit(_NULL_FOLDER)))
+            for name in self.partition_by
+        )
+        return F.concat_ws("/", *levels)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partition folders that `rows` belong in."""
-        distinct = rows.select(self._partition_name()).distinct()
+        distinct = rows.select(self.partition_name()).distinct()
         return [row[0] for row in collect_at_most(distinct, _MAX_PARTITIONS, "partitions")]
 
     def is_in(self, partitions: Collection[str]) -> Column:
         """A filter for the given partition folders, which skips all others unread."""
-        return self._partition_name().isin(list(partitions))
+        return self.partition_name().isin(list(partitions))
 
     def append(self, rows: DataFrame, log: DataFrame | None = None) -> None:
         """Add rows, all or none."""
         self.replace((), rows, log)
 
     def replace(
-        self, partitions: Collection[str], rows: DataFrame, log: DataFrame | None = None
+        self,
+        partitions: Collection[str],
+        rows: DataFrame,
+        log: DataFrame | None = None,
+        before_commit: Callable[[DataFrame], None] | None = None,
     ) -> None:
-        """Give up what `partitions` hold and add `rows`, which may be derived from this table."""
+        """Give up what `partitions` hold and add `rows`, which may be derived from this table.
+
+        `before_commit` is shown the rows as they were written, before any reader can see them.
+        """
         with self._files.staging_folder(f"{self.path}/_staged") as folder:
             self._writer(rows.select(*self.schema.names)).parquet(f"{folder}/rows")
             if log is not None:
-                entries = in_few_files(log.select(*self._log_schema.names))
+                entries = in_few_files(with_all_columns(log, self._log_schema))
                 _without_marker(entries.write).parquet(f"{folder}/log")
+            if before_commit:
+                before_commit(self._staged_rows(folder))
             self.recover()
             self._apply(self._mark(folder, partitions))
 
+    def compact_log(self) -> None:
+        """Gather the log, to which every change adds a file, into few files."""
+        self.recover()
+        if len(self._files.children(self._log_path)) > 1:
+            self.replace([_LOG_FOLDER], empty_frame(self.spark, self.schema), self.read_log())
+
     def recover(self) -> None:
         """Finish a change that an earlier run marked as pending but did not get to apply."""
         for change in self._pending():
@@ -145,54 +184,30 @@ class Table:
 
     def _apply(self, change: _Change) -> None:
         """Bring a staged change into the table. Doing it again, or the rest of it, is harmless."""
-        staged = f"{change.folder}/rows"
-        if change.outdated:
-            filled, outdated = set(self._partition_folders(staged)), set(change.outdated)
-            self._overwrite(self._staged_rows(change), outdated & filled, outdated - filled)
-            for partition in filled - outdated:
-                self._files.move(f"{staged}/{partition}", f"{self.path}/{partition}")
-        else:
-            self._files.move(staged, self.path)
+        for folder in self._still_outdated(change):
+            self._files.move(f"{self.path}/{folder}", self._replaced_path(change, folder))
+        self._files.move(f"{change.folder}/rows", self.path)
         self._files.move(f"{change.folder}/log", self._log_path)
         # The version comes last: whoever reads the new one also finds all its rows in place.
-        if change.outdated or change.has_rows:
-            self._files.write_text(f"{self.path}/_VERSION", change.folder.rpartition("/")[2])
+        if change.has_rows or set(change.outdated) - {_LOG_FOLDER}:
+            self._files.write_text(f"{self.path}/_VERSION", change.name)
         self._files.rename(f"{change.folder}/_PENDING", f"{change.folder}/_APPLIED")
 
-    def _overwrite(self, rows: DataFrame, refilled: set[str], emptied: set[str]) -> None:
-        """Write partitions anew from the staged rows, which stay until all of them are done."""
-        if refilled:
-            writer = self._writer(rows.where(self.is_in(refilled))).mode("overwrite")
-            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        nothing = rows.drop(*self.partition_by).limit(0)
-        for partition in emptied:
-            _without_marker(nothing.write).mode("overwrite").parquet(f"{self.path}/{partition}")
+    def _still_outdated(self, change: _Change) -> list[str]:
+        """The outdated folders that have not yet made way for their successors."""
+        is_replaced = (self._files.exists(self._replaced_path(change, f)) for f in change.outdated)
+        return [folder for folder, done in zip(change.outdated, is_replaced) if not done]
+
+    def _replaced_path(self, change: _Change, folder: str) -> str:
+        return f"{self.path}/_replaced/{change.name}/{folder}"
 
-    def _staged_rows(self, change: _Change) -> DataFrame:
-        return read_or_empty(self.spark, f"{change.folder}/rows", self.schema)
+    def _staged_rows(self, folder: str) -> DataFrame:
+        return read_or_empty(self.spark, f"{folder}/rows", self.schema)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = _without_marker(rows.write)
         return writer.partitionBy(*self.partition_by) if self.partition_by else writer
 
-    def _partition_folders(self, root: str) -> list[str]:
-        folders = [""] if self.partition_by else []
-        for name in self.partition_by:
-            folders = [
-                f"{folder}/{child}"
-                for folder in folders
-                for child in self._files.children(root + folder)
-                if child.startswith(f"{name}=")
-            ]
-        return [folder[1:] for folder in folders]
-
-    def _partition_name(self) -> Column:
-        levels = (
-            F.concat(F.lit(f"{name}="), F.coalesce(name, F.lit(_NULL_FOLDER)))
-            for name in self.partition_by
-        )
-        return F.concat_ws("/", *levels)
-
 
 def _without_marker(writer: DataFrameWriter) -> DataFrameWriter:
     return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")

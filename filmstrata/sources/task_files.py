@@ -1,7 +1,8 @@
-"""File access from inside Spark tasks, for the two things Spark's own sources cannot do.
+"""File access from inside Spark tasks, for the things that Spark's own sources cannot do.
 
-Spark chooses the names of the files it writes, and it reads all Parquet files of a scan with one
-schema. This module is sent to the executors by value, so they need no copy of the package.
+Spark chooses the names of the files it writes, passes over files of no bytes, and reads all Parquet
+files of a scan with one schema. This module is sent to the executors by value, so they need no
+copy of the package.
 """
 
 import sys
@@ -40,6 +41,25 @@ def write_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.drop_columns("text")
 
 
+def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """`path`, `size` and `modified` of the visible files below each `folder`.
+
+    Its subfolders that are named in `skipped` are left out.
+    """
+    connect = lru_cache(_connect)
+    for batch in batches:
+        for folder, skipped in zip(batch["folder"].to_pylist(), batch["skipped"].to_pylist()):
+            system, root = _resolve(folder, connect)
+            if files := list(_files_below(system, root, skipped)):
+                yield pa.record_batch(
+                    {
+                        "path": [folder + file.path[len(root) :] for file in files],
+                        "size": [file.size for file in files],
+                        "modified": [file.mtime_ns for file in files],
+                    }
+                )
+
+
 def read_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each Parquet file in column `path`, describe the columns in its footer as `layout`."""
     connect = lru_cache(_connect)
@@ -53,6 +73,15 @@ def read_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.append_column("layout", pa.array(layouts, pa.string()))
 
 
+def _files_below(
+    system: pyarrow.fs.FileSystem, folder: str, skipped: list[str]
+) -> Iterator[pyarrow.fs.FileInfo]:
+    for entry in system.get_file_info(pyarrow.fs.FileSelector(folder)):
+        if entry.base_name.startswith(("_", ".")) or entry.base_name in skipped:
+            continue
+        yield from [entry] if entry.is_file else _files_below(system, entry.path, [])
+
+
 def _resolve(location: str, connect: Callable) -> tuple[pyarrow.fs.FileSystem, str]:
     """Split a qualified Hadoop location, whose path is not URL-encoded, for Arrow."""
     scheme, _, rest = location.partition(":")

@@ -1,5 +1,6 @@
 """Jobs that follow their input as it arrives.
 
 Late data is normal in this lake and must not be dropped, so no stream sets a watermark. Instead
-each keeps only aggregates as state: a row per movie, file, day or five minutes.
+each keeps only aggregates as state: a row per movie, day or five minutes. What is known about each
+file is folded into a table, and takes no state at all.
 """

@@ -1,7 +1,7 @@
 """Tables about movies and genres that follow snapshots arriving late, twice or out of order.
 
-Each is a streaming aggregation whose result does not depend on the order of its rows. Tasks reduce
-their own rows before the shuffle, so a heavily polled movie updates its state once per task.
+Each is an aggregation whose result does not depend on the order of its rows. Tasks reduce their own
+rows before the shuffle, so a heavily polled movie updates its state once per task.
 """
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,9 @@ from filmstrata.functions.gates import has_enough_votes, is_stamped
 from filmstrata.plans.cleaning import with_parsed_stamp
 from filmstrata.plans.genres import daily_totals, rolling_windows
 from filmstrata.plans.snapshots import trusted_snapshots
+from filmstrata.sources.parquet import empty_frame, stream_whole_files, write_over
+from filmstrata.sources.silver_table import FOLDER_COLUMNS, SilverTable
+from filmstrata.sources.table import Table
 from filmstrata.streaming.runner import StreamRunner
 
 _STAMP = "ingestion_timestamp"
@@ -45,6 +48,32 @@ def track_genre_windows(silver: DataFrame, path: str, runner: StreamRunner) -> D
     return runner.rewrite(daily_totals(trusted_snapshots(silver)), path, rolling_windows)
 
 
+def track_table_genre_windows(silver: SilverTable, path: str, runner: StreamRunner) -> DataFrame:
+    """`track_genre_windows` for a Silver table, whose rows may come again under new file names.
+
+    Totals are kept by Silver folder. A new file has those of its folder computed anew, so that
+    neither compaction nor reprocessing counts a row twice.
+    """
+    spark = silver.spark
+    shape = daily_totals(empty_frame(spark, silver.schema)).schema
+    totals = Table(spark, f"{path}_by_folder", shape, FOLDER_COLUMNS)
+    parts = (F.regexp_extract("path", rf".*/{name}=([^/]+)/", 1) for name in FOLDER_COLUMNS)
+    new_files = stream_whole_files(spark, silver.path, ".parquet")
+
+    def publish() -> DataFrame:
+        current = totals.read().where(totals.is_in(silver.partitions()))
+        return write_over(rolling_windows(current), path)
+
+    def recompute(batch: DataFrame, _batch_no: int) -> None:
+        touched = silver.partitions_of(batch)
+        rows = trusted_snapshots(silver.read().where(silver.is_in(touched)))
+        totals.replace(touched, daily_totals(rows, *FOLDER_COLUMNS))
+        publish()
+
+    runner.run(new_files.select(*parts).toDF(*FOLDER_COLUMNS), recompute)
+    return publish()
+
+
 def track_vote_thresholds(records: DataFrame, path: str, runner: StreamRunner) -> DataFrame:
     """Keep each movie's first trusted moment, and return those that were seen below it before.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from filmstrata import schemas
 from filmstrata.functions.columns import named, or_zero
-from filmstrata.functions.object_keys import folder_date, is_listing_file
+from filmstrata.functions.object_keys import is_listing_file
 from filmstrata.jobs.gold_refresh import refresh_if_stale
 from filmstrata.jobs.silver_load import load_files, load_records
 from filmstrata.operators.joins import not_yet_in, within_range
@@ -38,35 +38,39 @@ def load_announced_files(
     lake: Lake,
     runner: StreamRunner,
     genre_names: Mapping[int, str] = STANDARD_GENRES,
+    bucket: str | None = None,
 ) -> DataFrame:
     """Load each file when its creation notice arrives, and return what became of every key.
 
     A key is `ignored` outside the listing's folder, `missing` if there is no such file, or else
     `failed`, `empty` or `loaded`. Each loaded file adds one row to `refresh_requests`; the load
-    does not wait for Gold.
+    does not wait for Gold. If a `bucket` is named, notices about other buckets are passed over.
     """
-    path, by_day = lake.table_path("arrivals"), folder_date("source_file")
-    arrivals = KeyedTable(lake.spark, path, _ARRIVAL, ["source_file"], by_day)
+    arrivals = KeyedTable(lake.spark, lake.table_path("arrivals"), _ARRIVAL, ["source_file"])
     announced = (
-        announced_objects(events)
+        announced_objects(events, bucket=bucket)
         .where(F.col("object_key").isNotNull())
-        .groupBy(F.col("object_key").alias("source_file"))
-        .agg(F.count("*").alias("announcements"))
+        .select(F.col("object_key").alias("source_file"))
     )
 
-    def load(batch: DataFrame, _batch_no: int) -> None:
-        keys = materialize(batch)
+    def load(batch: DataFrame, batch_no: int) -> None:
+        keys = materialize(batch.groupBy("source_file").count())
+        arrivals.recover()
+        earlier = arrivals.read_for(keys).select("source_file", "announcements")
+        counted = keys.join(earlier, "source_file", "left").withColumn(
+            "announcements", F.col("count") + or_zero("announcements")
+        )
         load_files(bronze, lake.silver, genre_names, only=keys)
         # The log, unlike the load's own report, also knows the files of an interrupted attempt.
         log = within_range(lake.silver.read_log(), keys, "source_file")
         attempts = materialize(log.join(keys, "source_file", "left_semi"))
         steps = [
-            lambda: arrivals.upsert(_arrival_outcomes(keys, attempts)),
+            lambda: arrivals.upsert(_arrival_outcomes(counted, attempts, bronze.prefix), batch_no),
             lambda: _request_refresh(lake, attempts.where(F.col("status") == "loaded")),
         ]
         run_together(lake.spark, steps)
 
-    runner.run(announced, load, "update")
+    runner.run(announced, load)
     return arrivals.read()
 
 
@@ -119,15 +123,13 @@ def follow_bronze_records(
     runner.run(records, load)
 
 
-def _arrival_outcomes(keys: DataFrame, attempts: DataFrame) -> DataFrame:
-    """A file that was repaired has several attempts, and the one that did not fail counts."""
+def _arrival_outcomes(keys: DataFrame, attempts: DataFrame, prefix: str) -> DataFrame:
+    """A file that was changed has several attempts. The one that loaded counts, or the latest."""
+    decisive = F.struct(F.col("status") == "loaded", "revision", F.col("status") != "failed")
     outcomes = attempts.groupBy("source_file").agg(
-        *named(
-            outcome=F.max_by("status", F.col("status") != "failed"),
-            rows=F.sum("records_processed"),
-        )
+        *named(outcome=F.max_by("status", decisive), rows=F.sum("records_processed"))
     )
-    untried = F.when(is_listing_file("source_file"), "missing").otherwise("ignored")
+    untried = F.when(is_listing_file("source_file", prefix), "missing").otherwise("ignored")
     return keys.join(outcomes, "source_file", "left").select(
         "source_file",
         "announcements",

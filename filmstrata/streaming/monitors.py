@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.functions.columns import named
-from filmstrata.functions.object_keys import folder_date, is_listing_file
+from filmstrata.functions.object_keys import is_listing_file
 from filmstrata.operators.bursts import join_slices, slice_activity
 from filmstrata.plans.bucket import announced_objects
 from filmstrata.plans.record_checks import daily_quality
+from filmstrata.rules import LISTING_PREFIX
 from filmstrata.streaming.runner import StreamRunner
 
 BURST_GAP = timedelta(minutes=5)
@@ -22,10 +23,15 @@ def watch_record_quality(records: DataFrame, path: str, runner: StreamRunner) ->
 
 
 def watch_notice_bursts(
-    events: DataFrame, path: str, runner: StreamRunner, gap: timedelta = BURST_GAP
+    events: DataFrame,
+    path: str,
+    runner: StreamRunner,
+    gap: timedelta = BURST_GAP,
+    prefix: str = LISTING_PREFIX,
 ) -> DataFrame:
     """Keep the bursts in which the listing's files are announced; one refresh can serve each."""
-    activity = slice_activity(announced_objects(events).where("accepted"), "received_at", gap)
+    accepted = announced_objects(events, prefix).where("accepted")
+    activity = slice_activity(accepted, "received_at", gap)
 
     def bursts(slices: DataFrame) -> DataFrame:
         return join_slices(slices, gap).toDF("burst_start", "burst_end", "notice_count")
@@ -39,23 +45,26 @@ def watch_announcements(
     path: str,
     runner: StreamRunner,
     grace: timedelta = NOTICE_GRACE,
+    prefix: str = LISTING_PREFIX,
 ) -> DataFrame:
     """Tell for each Bronze file whether its notice came `on_time`, `late`, or not at all.
 
-    Both streams feed one aggregation by key. An outer join of the two would need a watermark, and
-    could not take back its verdict when a notice turns up after all.
+    Both streams are folded into one table by key. An outer join of the two would need a watermark,
+    and could not take back its verdict when a notice turns up after all.
     """
     notices = announced_objects(events).select("object_key", "received_at")
     sightings = (
-        objects.unionByName(notices, allowMissingColumns=True)
-        .where(is_listing_file("object_key"))
-        .groupBy("object_key")
-        .agg(*named(modified_at=F.max("modified_at"), first_notice=F.min("received_at")))
+        objects.select("object_key", "modified_at")
+        .unionByName(notices.toDF("object_key", "first_notice"), allowMissingColumns=True)
+        .where(is_listing_file("object_key", prefix))
     )
+    times = named(modified_at=F.max("modified_at"), first_notice=F.min("first_notice"))
     status = (
         F.when(F.isnull("first_notice"), "unannounced")
         .when(F.col("first_notice") <= F.col("modified_at") + grace, "on_time")
         .otherwise("late")
     )
-    stored = runner.upsert(sightings, path, ["object_key"], folder_date("object_key"))
+    stored = runner.fold(
+        sightings, path, "object_key", lambda rows: rows.groupBy("object_key").agg(*times)
+    )
     return stored.where(F.col("modified_at").isNotNull()).withColumn("status", status)

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from filmstrata.sources.keyed_table import KeyedTable
 from filmstrata.sources.lake import Lake
@@ -40,14 +40,29 @@ class StreamRunner:
         finally:
             query.stop()
 
-    def upsert(
-        self, aggregate: DataFrame, path: str, keys: Sequence[str], buckets: Column | None = None
-    ) -> DataFrame:
+    def upsert(self, aggregate: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
         """Keep a large aggregate in a table by writing only changed rows, and return the table."""
-        table = KeyedTable(aggregate.sparkSession, path, aggregate.schema, keys, buckets)
+        table = KeyedTable(aggregate.sparkSession, path, aggregate.schema, keys)
         self.run(aggregate, lambda changes, _: table.upsert(changes), "update")
         return table.read()
 
+    def fold(
+        self, rows: DataFrame, path: str, key: str, reduce: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Keep a row per key in a table, with no state beside it, and return the table.
+
+        `reduce` makes one row per key, with the same columns, from any mix of new and stored rows.
+        """
+        table = KeyedTable(rows.sparkSession, path, rows.schema, [key])
+
+        def fold_in(batch: DataFrame, batch_no: int) -> None:
+            table.recover()
+            new = materialize(reduce(batch))
+            table.upsert(reduce(new.unionByName(table.read_for(new))), batch_no)
+
+        self.run(rows, fold_in)
+        return table.read()
+
     def rewrite(
         self,
         aggregate: DataFrame,

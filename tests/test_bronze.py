@@ -9,7 +9,10 @@ from filmstrata import schemas
 from filmstrata.jobs.bronze_triage import quarantine_files, read_records
 from filmstrata.jobs.ingest import ingest_pages
 from filmstrata.plans.bronze import parse_lines
+from filmstrata.plans.bucket import fragmented_partitions
+from filmstrata.plans.cleaning import resent_files
 from filmstrata.sources.bronze_files import BronzeFolder
+from filmstrata.streaming.runner import StreamRunner
 from tests.comparing import assert_same_rows
 from tests.rows import (
     DAY,
@@ -109,6 +112,47 @@ def test_only_the_named_files_are_opened_and_only_their_days_listed(spark, tmp_p
     assert all("day=20" in file for file in lines.inputFiles())
 
 
+def test_the_listing_has_every_visible_file_once_wherever_it_lies(lake):
+    names = ["top", "year=2026/ä+%41", "year=2026/misc/b", "year=2026/month=05/day=20/hour=1/c"]
+    for name in [*names, "_reports/x", "year=2026/.draft"]:
+        put_file(lake.bronze.folder, f"{name}.json", "" if name == "top" else "{}")
+    listed = lake.bronze.listing().select("source_file", "has_no_bytes")
+    assert_same_rows(listed, [(key(name), name == "top") for name in names])
+
+
+def test_small_and_large_files_arrive_as_one_stream_of_lines(spark, tmp_path):
+    put_file(tmp_path / "bronze", "year=2026/small.json", "{}\n[]")
+    put_file(tmp_path / "bronze", "large.json", line())
+    bronze, seen = BronzeFolder(spark, str(tmp_path / "bronze"), whole_file_bytes=9), []
+    runner = StreamRunner(str(tmp_path / "progress"))
+    runner.run(bronze.new_lines(), lambda batch, _: seen.extend(batch.collect()))
+    small = [(key("year=2026/small"), 1, "{}"), (key("year=2026/small"), 2, "[]")]
+    assert_same_rows(seen, [*small, (key("large"), None, line())])
+
+
+def test_only_copies_that_would_load_count_as_resent(spark):
+    contents = {"sound": [line(1), line(1), line(2)], "blank": [" "], "bad": [line(1), "]"]}
+    lines = [
+        row
+        for name, texts in contents.items()
+        for file in (key(f"{name} 1"), key(f"{name} 2"), f"0 elsewhere/{name}.json")
+        for row in lines_of(file, *texts)
+    ]
+    resent = resent_files(frame(spark, "bronze_lines", lines))
+    assert_same_rows(resent, [(key("sound 2"), key("sound 1"), 3, 2)])
+
+
+def test_a_huge_file_does_not_hide_the_tiny_ones_beside_it(spark):
+    sizes = {20: [8 << 30] + [2048] * 60, 21: [8 << 30, 200 << 20, 2048]}
+    objects = [
+        (f"2silver/movies/year=2026/month=05/day={day}/{number}.parquet", size, NOON)
+        for day in sizes
+        for number, size in enumerate(sizes[day])
+    ]
+    found = fragmented_partitions(frame(spark, "lake_objects", objects))
+    assert_same_rows(found, [(NOON.date(), 60, 60 * 2048, 59)])
+
+
 def test_one_bad_line_fails_its_own_file_and_is_reported(spark, tmp_path):
     lines = lines_of(key("good"), f" {line(1)}, \r", "", line(1))
     lines += lines_of(key("bad"), line(2), line(3)[:-1])

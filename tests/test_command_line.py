@@ -15,6 +15,7 @@ from tests.rows import (
     NOON,
     data_files,
     deliver,
+    frame,
     key,
     line,
     movie,
@@ -160,3 +161,33 @@ def test_monitors_run_side_by_side_in_one_lake(call, folder_of, lake):
     assert "2026-05-21" in call("watch-quality", records=records, lake=root)
     assert "2026-05-20" in call("watch-bursts", notices=notices, lake=root)
     assert "on_time" in call("watch-announcements", objects=objects, notices=notices, lake=root)
+
+
+def test_monitors_follow_what_the_ingest_wrote_under_any_prefix(call, folder_of, lake, database):
+    few_votes, letdown = movie(1, vote_count=9), movie(2, popularity=99.5, vote_average=1.0)
+    pages = folder_of("api_pages", *run(NOON, [few_votes, letdown]), *run(NOON + DAY, [movie(1)]))
+    place = {"lake": lake.root, "prefix": "raw/top-rated"}
+    assert "added=2" in call("run", pages=pages, as_of=NOON, database=database, **place)
+    assert "2026-05-21" in call("track-votes", **place)
+    assert "2026-05-21" in call("watch-quality", **place)
+    assert "raw/top-rated/year=2026" in call("watch-overexposure", as_of=NOON, **place)
+
+
+def test_notices_about_another_bucket_load_nothing(call, folder_of, lake):
+    put_file(lake.bronze.folder, "a.json", line(1))
+    notices = folder_of("file_events", notice(1, NOON, key("a")))
+    assert "a.json" not in call("follow-notices", notices=notices, lake=lake.root, bucket="ours")
+    assert lake.silver.is_new()
+
+
+def test_compaction_between_two_runs_of_a_tracker_doubles_nothing(spark, call, lake):
+    def tracked(*rows):
+        lake.silver.append_load(frame(spark, "silver_movies", rows))
+        call("track-genres", snapshots=lake.silver.path, lake=lake.root)
+        windows = spark.read.parquet(lake.table_path("genre_windows"))
+        return {row.row_count for row in windows.collect()}
+
+    assert tracked(snapshot(1), snapshot(2)) == {2}
+    call("compact", silver=lake.silver.path)
+    assert tracked() == {2}
+    assert tracked(snapshot(3)) == {3}

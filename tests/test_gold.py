@@ -7,11 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from filmstrata.jobs import ingest
 from filmstrata.jobs.end_to_end import LayerCounts, run_lake
 from filmstrata.jobs.gold_refresh import refresh_gold, refresh_if_stale
 from filmstrata.jobs.serving import export_feeds
 from filmstrata.plans import gold
 from filmstrata.plans.snapshots import latest_movies, recent_snapshots
+from filmstrata.sources.bronze_files import BronzeFolder
 from filmstrata.sources.gold_tables import (
     GENRE_PERFORMANCE,
     GENRE_TREND,
@@ -138,7 +140,19 @@ def two_runs(spark):
 def test_the_chain_counts_each_layer_and_then_has_nothing_left_to_do(spark, lake):
     rows = {GENRE_PERFORMANCE: 1, MOVIE_RANKING: 1, OVEREXPOSED_MOVIES: 0, GENRE_TREND: 1}
     assert run_lake(two_runs(spark), lake, AS_OF) == LayerCounts(4, 2, True, rows)
-    assert run_lake(two_runs(spark), lake, AS_OF) == LayerCounts(4, 0, False, rows)
+    listing = patch.object(BronzeFolder, "listing", autospec=True, side_effect=BronzeFolder.listing)
+    with patch.object(ingest, "assemble_runs") as parsed, listing as listed:
+        assert run_lake(two_runs(spark), lake, AS_OF) == LayerCounts(4, 0, False, rows)
+    parsed.assert_not_called()
+    assert listed.call_args.args[1].isEmpty()
+
+
+def test_a_silver_written_by_another_tool_gets_its_gold(spark, lake):
+    for id in (1, 2):
+        rows = frame(spark, "silver_movies", [snapshot(id)])
+        rows.write.parquet(lake.silver.folder_of(NOON), mode="append")
+        assert refresh_if_stale(lake.silver, lake.gold, AS_OF)
+        assert lake.gold.read(MOVIE_RANKING).count() == id
 
 
 @at_each_stop_point

@@ -1,9 +1,12 @@
 """Every ready-made query against the SQL that restates it."""
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 
+from filmstrata.operators import timeline
+from filmstrata.queries import inputs
 from filmstrata.queries.index import all_queries, all_sql
 from tests.comparing import assert_same_rows, sql_rows, sql_types
 from tests.rows import write_dataset
@@ -76,6 +79,21 @@ def test_runs_on_empty_tables(on_empty_tables, name):
     assert len(rows) == FIXED_ROW_COUNTS.get(name, 0)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "popularity_spikes",
+        "vote_count_drops",
+        "movie_attribute_history",
+        "change_since_last_snapshot",
+    ],
+)
+def test_matches_sql_when_some_movies_count_as_heavy(spark, sample, as_if_large, monkeypatch, name):
+    monkeypatch.setattr(timeline, "heavy_keys", partial(timeline.heavy_keys, min_rows=40))
+    assert len(timeline.heavy_keys(inputs.silver(spark, sample), "id")) > 1
+    assert_same_rows(QUERIES[name](spark, sample), sql_rows(sample, SQL[name]))
+
+
 def test_preview_shows_ten_rows_of_the_table(spark, awkward):
     stored = sql_rows(awkward, "SELECT * FROM silver_movies")
     shown = [tuple(row) for row in QUERIES["silver_preview"](spark, awkward).collect()]

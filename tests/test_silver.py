@@ -38,16 +38,17 @@ def files_of(lake, at):
 
 def test_a_load_cleans_gates_and_reports_every_file(lake):
     sound = [line(1, vote_count=99), line(1), line(1, title="Again"), line(2, title=None)]
-    report = load(lake, sound=",\n\n".join(sound), weak=line(None), broken=line(3) + "\n]")
+    report = load(lake, sound=",\n\n".join(sound), weak=line(None), broken=line(3) + "\n]", nil="")
 
     folder = f"{lake.root}/2silver/movies/year=2026/month=06/day=03/"
     outcomes = [
         (key("sound"), "loaded", 1, folder),
         (key("weak"), "empty", 0, None),
+        (key("nil"), "empty", 0, None),
         (key("broken"), "failed", 0, None),
     ]
     assert_same_rows(report, outcomes)
-    assert_same_rows(lake.silver.read_log(), outcomes)
+    assert_same_rows(lake.silver.read_log().drop("revision"), outcomes)
     written = lake.spark.read.parquet(folder).select(*schemas.SILVER.names)
     assert_same_rows(written, frame(lake.spark, "silver_movies", [snapshot(1)]))
 
@@ -66,18 +67,32 @@ def test_a_load_that_stopped_appends_no_file_twice(lake, stop_point):
     assert load(lake).isEmpty()
 
 
-def test_a_repaired_file_is_loaded_the_next_time(lake):
-    load(lake, a=line(1), b=line(2)[:-9])
-    assert_same_rows(load(lake, b=line(2)).select("source_file", "status"), [(key("b"), "loaded")])
-    assert_same_rows(stored(lake, "id"), [(1,), (2,)])
+def test_a_bad_or_empty_file_is_logged_once_and_loaded_when_it_has_changed(lake):
+    load(lake, a=line(1), b=line(2)[:-9], c="")
+    assert load(lake).isEmpty()
+    report = load(lake, a=line(9), b=line(2), c=line(3)).select("source_file", "status")
+    assert_same_rows(report, [(key("b"), "loaded"), (key("c"), "loaded")])
+    assert_same_rows(stored(lake, "id"), [(1,), (2,), (3,)])
 
+    compact(lake.silver)
+    assert lake.silver.read_log().count() == 5
+    assert len(data_files(f"{lake.silver.path}/_log/entries")) == 1
 
-def test_a_row_stamped_after_its_load_is_found_by_its_stamp(lake):
+
+def test_a_row_stamped_ahead_lies_under_its_load_and_is_found_by_its_stamp(spark, lake):
     ahead = datetime(2026, 9, 1, 5)
-    load(lake, a=f"{line(1)}\n{line(2, ahead)}")
+    report = load(lake, a=f"{line(1)}\n{line(2, ahead)}").first()
+    assert report.output_path == lake.silver.folder_of(LOAD_DAY)
+    assert spark.read.parquet(report.output_path).count() == report.records_processed == 2
     assert_same_rows(lake.silver.read_since(ahead.date()).select("id"), [(2,)])
 
 
+def test_a_history_starts_in_the_folders_of_its_stamps(spark, lake):
+    rows = [snapshot(1), snapshot(1, NOON + DAY), snapshot(1, None)]
+    lake.silver.start_from(frame(spark, "silver_movies", rows))
+    assert_same_rows(stored(lake, filed_day()), [(row["ingestion_date"],) for row in rows])
+
+
 def test_an_earlier_line_that_arrives_late_takes_the_place_of_a_later_one(spark, lake):
     batches = [
         [record("a", 5, 1), record("a", 6, 2)],
@@ -169,6 +184,18 @@ def test_files_with_other_columns_and_types_become_one_table(lake, settings, tmp
     )
 
 
+def test_adopting_again_takes_exactly_the_new_files(lake, tmp_path):
+    def adopt(files):
+        for name, id in files.items():
+            path = tmp_path / "theirs" / f"{name}.parquet"
+            path.parent.mkdir(parents=True, exist_ok=True)
+            pq.write_table(pa.table({"id": [id]}), path)
+        return adopt_mixed_files(str(tmp_path / "theirs"), lake.silver, lake.catalog).select("id")
+
+    adopt({"[may] 1/a": 1, "[may] 1/b": 2, "[may] 1/late/c": 3.0})
+    assert_same_rows(adopt({"[may] 1/{d}": 4, "june/e": 5}), [(id,) for id in range(1, 6)])
+
+
 def test_files_outside_day_folders_are_not_hidden_by_a_load(spark, lake):
     frame(spark, "silver_movies", [snapshot(1)]).write.parquet(lake.silver.path)
     with pytest.raises(ValueError, match="adopt"):

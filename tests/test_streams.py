@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from filmstrata.queries.index import all_queries, all_sql
+from filmstrata.session import SETTINGS
 from filmstrata.sources.dataset import stream_table
 from filmstrata.sources.gold_tables import MOVIE_RANKING, GoldTables
 from filmstrata.sources.lake import Lake
@@ -124,9 +125,9 @@ def test_pages_wait_until_their_run_is_complete(lake, arrive):
 def test_a_notice_loads_its_file_once_and_asks_for_one_refresh(lake, arrive):
     # The cut-off line is made up for the test.
     files = {"a b": line(1), "weak": line(2, vote_count=1), "cut": line(3)[:9], "silent": line(4)}
-    for name, text in files.items():
+    for name, text in {**files, "nil": ""}.items():
         put_file(lake.bronze.folder, f"{name}.json", text)
-    events = [notice(1, NOON, *map(key, ["cut", "a b", "weak", "gone"]), "other.json", None)]
+    events = [notice(1, NOON, *map(key, ["cut", "a b", "weak", "nil", "gone"]), "other.json", None)]
     runner = StreamRunner(lake.checkpoint_path("notices"))
     for _ in range(2):
         keys = loads.load_announced_files(arrive("file_events", events), lake.bronze, lake, runner)
@@ -134,11 +135,13 @@ def test_a_notice_loads_its_file_once_and_asks_for_one_refresh(lake, arrive):
     expected = [
         (key("a b"), 2, "loaded", 1),
         (key("weak"), 2, "empty", 0),
+        (key("nil"), 2, "empty", 0),
         (key("cut"), 2, "failed", 0),
         (key("gone"), 2, "missing", 0),
         ("other.json", 2, "ignored", 0),
     ]
     assert_same_rows(keys, expected)
+    assert not data_files(f"{runner.checkpoint}/state", "")
     (request,) = loads.refresh_requests(lake).read().collect()
     assert (request.source_file, request.records_processed) == (key("a b"), 1)
     assert lake.spark.read.parquet(request.output_path).count() == 1
@@ -173,7 +176,9 @@ def test_a_late_notice_joins_two_bursts(lake, arrive):
     assert_same_rows(watch(5), [(NOON, NOON + 10 * MINUTE, 3)])
 
 
-def test_a_late_record_withdraws_a_crossing_of_the_threshold(lake, arrive):
+def test_a_late_record_withdraws_a_crossing_of_the_threshold(lake, arrive, settings):
+    settings({name: value for name, value in SETTINGS.items() if "providerClass" in name})
+
     def track(*records):
         stream = arrive("bronze_records", records)
         return live_tables.track_vote_thresholds(stream, *sink_in(lake, "votes"))

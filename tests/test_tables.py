@@ -59,6 +59,7 @@ def test_a_change_leaves_the_files_of_other_partitions_alone(spark, tmp_path):
     change(table)
     assert {name.split("/")[0] for name in files & data_files(tmp_path)} == {"shelf=a"}
     assert table.version() != version
+    assert data_files(tmp_path / "_replaced" / table.version()) == files - data_files(tmp_path)
 
 
 def test_a_failing_computation_leaves_the_table_as_it_was(spark, tmp_path):
@@ -77,18 +78,30 @@ def test_adding_no_rows_is_no_change(spark, tmp_path):
 
 
 @at_each_stop_point
-def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, tmp_path, stop_point):
-    rows = [(id, "old") for id in range(40)]
-    KeyedTable(spark, str(tmp_path), ITEM, ["id"], buckets=4).upsert(frame(spark, ITEM, rows))
+def test_an_upsert_writes_only_its_own_rows(spark, tmp_path, stop_point):
+    rows, changes = [(id, "old") for id in range(400)], [(id, None) for id in range(20)]
+    table = KeyedTable(spark, str(tmp_path), ITEM, ["id"])
+    table.upsert(frame(spark, ITEM, rows))
     files = data_files(tmp_path)
 
-    reopened = KeyedTable(spark, str(tmp_path), ITEM, ["id"], buckets=99)
-    changes = frame(spark, ITEM, [(0, None)])
-    run_until(stop_point, lambda: reopened.upsert(changes))
-    assert reopened.read().count() == len(rows)
-    reopened.upsert(changes)
-    assert_same_rows(reopened.read(), [(0, None), *rows[1:]])
-    assert len(files & data_files(tmp_path)) == 3
+    run_until(stop_point, lambda: table.upsert(frame(spark, ITEM, changes), batch_no=7))
+    assert table.read().count() == len(rows)
+    table.upsert(frame(spark, ITEM, changes), batch_no=7)
+    assert_same_rows(table.read(), changes + rows[20:])
+    assert files < data_files(tmp_path)
+    assert spark.read.parquet(str(tmp_path)).count() == len(rows) + len(changes)
+
+
+def test_small_batches_are_merged_without_rewriting_a_large_one(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ITEM, ["id"], max_batches=3)
+    expected = {id: f"old {id}" for id in range(5000)}
+    table.upsert(frame(spark, ITEM, list(expected.items())))
+    files = data_files(tmp_path)
+    for number in range(8, 13):
+        expected[number % 3] = f"new {number}"
+        table.upsert(frame(spark, ITEM, [(number % 3, f"new {number}")]), number)
+    assert_same_rows(table.read(), expected.items())
+    assert files < data_files(tmp_path) and len(data_files(tmp_path)) <= 3
 
 
 def test_only_an_earlier_version_of_a_table_is_written_over(spark, tmp_path):
