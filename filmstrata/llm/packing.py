@@ -10,11 +10,11 @@ from collections import Counter
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmstrata.llm.bpe import encode, id_count
-from filmstrata.llm.documents import shuffle_partitions
+from filmstrata.llm.documents import let, shuffle_partitions
 from filmstrata.llm.pre_tokens import TOKEN_ID
 from filmstrata.llm.scratch import store
 from filmstrata.llm.vocabulary import Vocabulary
@@ -41,14 +41,15 @@ def cut_into_pieces(
     ids = F.concat(encode("text", vocabulary), F.lit(struct.pack("<I", end_id)))
     encoded = docs.select("doc_id", ids.alias("ids")).withColumn("total", id_count("ids"))
 
-    def piece_ending_at(end):
+    def piece_ending_at(end: Column, whole: Column) -> Column:
         start = F.greatest(end - capacity, F.lit(0))
         first_byte, size = start * TOKEN_ID.itemsize + 1, (end - start) * TOKEN_ID.itemsize
-        content = F.col("ids").substr(first_byte.cast("int"), size.cast("int"))
+        content = whole.substr(first_byte.cast("int"), size.cast("int"))
         return F.struct(start.alias("start"), (end - start).alias("length"), content.alias("ids"))
 
     ends = F.sequence((F.col("total") - 1) % capacity + 1, F.col("total"), F.lit(capacity))
-    pieces = F.posexplode(F.transform(ends, piece_ending_at)).alias("piece", "cut")
+    cuts = let(F.col("ids"), lambda ids: F.transform(ends, lambda end: piece_ending_at(end, ids)))
+    pieces = F.posexplode(cuts).alias("piece", "cut")
     return encoded.select("doc_id", pieces).select(
         "doc_id", "piece", "cut.start", "cut.length", F.col("cut.ids").alias("token_ids")
     )
