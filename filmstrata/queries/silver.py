@@ -26,7 +26,7 @@ def silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the waiting Bronze files, and read from Silver's log what became of each."""
-    return _loaded_silver(spark, data_dir).read_log().drop("output_path")
+    return _loaded_silver(spark, data_dir).read_log().drop("output_path", "revision")
 
 
 def silver_append_once(spark: SparkSession, data_dir: str) -> DataFrame:

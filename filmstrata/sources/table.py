@@ -184,8 +184,11 @@ class Table:
 
     def _apply(self, change: _Change) -> None:
         """Bring a staged change into the table. Doing it again, or the rest of it, is harmless."""
-        for folder in self._still_outdated(change):
-            self._files.move(f"{self.path}/{folder}", self._replaced_path(change, folder))
+        if outdated := self._still_outdated(change):
+            replaced = f"{self.path}/_replaced/{change.name}"
+            for folder in outdated:
+                self._files.move(f"{self.path}/{folder}", f"{replaced}/{folder}")
+            self._files.write_text(f"{change.folder}/_CLEARED", "")
         self._files.move(f"{change.folder}/rows", self.path)
         self._files.move(f"{change.folder}/log", self._log_path)
         # The version comes last: whoever reads the new one also finds all its rows in place.
@@ -194,12 +197,8 @@ class Table:
         self._files.rename(f"{change.folder}/_PENDING", f"{change.folder}/_APPLIED")
 
     def _still_outdated(self, change: _Change) -> list[str]:
-        """The outdated folders that have not yet made way for their successors."""
-        is_replaced = (self._files.exists(self._replaced_path(change, f)) for f in change.outdated)
-        return [folder for folder, done in zip(change.outdated, is_replaced) if not done]
-
-    def _replaced_path(self, change: _Change, folder: str) -> str:
-        return f"{self.path}/_replaced/{change.name}/{folder}"
+        """The outdated folders, until all of them have made way for their successors."""
+        return [] if self._files.exists(f"{change.folder}/_CLEARED") else change.outdated
 
     def _staged_rows(self, folder: str) -> DataFrame:
         return read_or_empty(self.spark, f"{folder}/rows", self.schema)
