@@ -32,16 +32,16 @@ from filmstrata.llm.parcels import (
     make_parcels,
     map_parcels,
     parcel_rows,
-    shuffles_freed_early,
 )
 from filmstrata.llm.ragged import in_slices
+from filmstrata.llm.scratch import lean_writes
 from filmstrata.sources.files import Files
 from filmstrata.sources.parquet import write_new
 from filmstrata.workspace import shared_folder, write_scratch
 
 # How much text a task turns into n-grams at a time, and how much of the corpus makes one shard.
-BLOCK_BYTES = 9 << 20
-SHARD_BYTES = 16 << 20
+BLOCK_BYTES = 5 << 20
+SHARD_BYTES = 12 << 20
 
 _LEXICON_WORDS = 1 << 20
 _COUNTED = ("grams", "counts", "lower")
@@ -73,7 +73,7 @@ def train_katz(
     lower = NgramTable(0, None, Routing(shards or _shards_for(texts), shared=Entries(nothing)))
     tables, lexicon, folder = [], Lexicon(), shared_folder(spark)
     for _ in range(order):
-        with shuffles_freed_early(spark), Files(spark, folder).staging_folder(folder) as staging:
+        with lean_writes(spark), Files(spark, folder).staging_folder(folder) as staging:
             counted = write_new(_counted(texts, lower, lexicon), f"{staging}/counted")
             spectrum = _counts_of_counts(counted)
             if not tables:
@@ -170,7 +170,8 @@ def _table(counted: DataFrame, lower: NgramTable, ratios: np.ndarray, n_tokens:
     shards = lower.routing.shards
     half_a_shard = max(n_tokens, 1) / (2 * shards)
     spreads = np.ceil(lower.routing.shared.counts / half_a_shard).clip(upper=shards)
-    routing = Routing(shards, by_key(_opening_history(lower.order), [shards]).combine_first(spreads))
+    opening = by_key(_opening_history(lower.order), [shards])
+    routing = Routing(shards, opening.combine_first(spreads))
     wide = _wide_sums(counted, routing.spreads.index, ratios)
 
     def sent_home(parcels: Iterator[Parcel]) -> Iterator[Parcel]:
@@ -248,4 +249,5 @@ def _frequent(rows: DataFrame, least: float) -> Entries:
         return {"key": keys_of(grams)} | values
 
     found = parcel_rows(rows, in_shard, "key bigint, counts bigint, probabilities double").toArrow()
-    return Entries(by_key(found["key"], found["counts"]), by_key(found["key"], found["probabilities"]))
+    keys, counts, probabilities = found.columns
+    return Entries(by_key(keys, counts), by_key(keys, probabilities))

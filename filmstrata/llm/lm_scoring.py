@@ -24,14 +24,13 @@ from filmstrata.llm.parcels import (
     make_parcels,
     map_parcels,
     parcel_rows,
-    shuffles_freed_early,
 )
 from filmstrata.llm.ragged import bounds_of, spans
-from filmstrata.workspace import write_scratch
+from filmstrata.llm.scratch import store
 
 # A request: n-grams in the order of their documents, the `owners`, and how many each of those has.
 _REQUEST = ("grams", "owners", "lengths")
-_TOKENS_AT_ONCE = 1 << 20
+_TOKENS_AT_ONCE = 1 << 19
 _NO_ID = -1
 
 
@@ -51,9 +50,8 @@ def score_documents(docs: DataFrame, model: KatzModel, pseudo_count: float = 0.5
         or_empty().alias("text"),
         F.octet_length(or_empty()).alias("size"),
     )
-    with shuffles_freed_early(docs.sparkSession):
-        scores = _log_probabilities(model.tables, _requests(owned, model.tables[-1], model.lexicon))
-        baseline = _baseline(owned, model, pseudo_count)
+    scores = _log_probabilities(model.tables, _requests(owned, model.tables[-1], model.lexicon))
+    baseline = _baseline(owned, model, pseudo_count)
     # Rows that agree in id and text are one owner, with as many end tokens as there are copies.
     names = ("n_tokens", "n_known", "base_score", "score")
     totals = (
@@ -74,11 +72,12 @@ def score_documents(docs: DataFrame, model: KatzModel, pseudo_count: float = 0.5
 def _log_probabilities(tables: Sequence[NgramTable], requests: DataFrame) -> DataFrame:
     """Parts of the owners' `score`, from the highest of `tables` and recursively from the rest."""
     *lower, highest = tables
-    answers = write_scratch(highest.serve(requests, _seen_or_backed_off, "score", *_REQUEST))
+    answers = store(highest.serve(requests, _seen_or_backed_off, "score", *_REQUEST))
     parts = _owner_rows(answers, "score")
     if not lower:
         return parts
-    unseen = map_parcels(answers.drop("score"), partial(_sent, lower[-1].routing), "shard", *_REQUEST)
+    send_on = partial(_sent, lower[-1].routing)
+    unseen = map_parcels(answers.drop("score"), send_on, "shard", *_REQUEST)
     return parts.union(_log_probabilities(lower, unseen))
 
 
@@ -107,7 +106,7 @@ def _baseline(owned: DataFrame, model: KatzModel, pseudo_count: float) -> DataFr
 
     words = model.tables[0]
     answers = words.serve(_requests(owned, words, model.lexicon), counted, "owners", *names)
-    return _owner_rows(write_scratch(answers), *names)
+    return _owner_rows(store(answers), *names)
 
 
 def _requests(owned: DataFrame, table: NgramTable, lexicon: Lexicon) -> DataFrame:
@@ -130,7 +129,7 @@ def _sent(routing: Routing, requests: Iterator[Parcel]) -> Iterator[Parcel]:
         grams, owners, lengths = (request[name] for name in _REQUEST)
         owner = np.repeat(np.arange(len(lengths)), lengths)
         for shard, some in by_shard(routing.server(grams, keys_of(owners)[owner])):
-            present, counts = np.unique_counts(owner[some])
+            present, counts = np.unique(owner[some], return_counts=True)
             parts = grams.take(some, 1), owners[:, present], counts
             yield {"shard": shard} | dict(zip(_REQUEST, parts))
 

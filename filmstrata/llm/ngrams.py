@@ -35,13 +35,9 @@ def ngrams_of(texts: pa.Array, order: int, lexicon: Lexicon) -> tuple[np.ndarray
     The tokens are the words between ASCII white space, with A to Z in lower case, and then `END`.
     Before a text's first word, histories are filled up with `START`.
     """
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    words = split.flatten().cast(pa.large_binary()).dictionary_encode()
-    distinct = words.dictionary.to_numpy(zero_copy_only=False)
-    codes = np.fromiter(map(xxh64_intdigest, distinct), np.uint64, len(distinct)) | _HASHED
-    is_word = pc.binary_length(split.flatten()).to_numpy() > 0
-    lengths = row_sums(is_word, split.offsets.to_numpy())
-    tokens = lexicon.shortened(codes)[words.indices.to_numpy()[is_word]]
+    tokens, lengths = _word_codes(texts, lexicon)
+    # Arrow would keep the memory of the split words, and NumPy could not reuse it.
+    pa.default_memory_pool().release_unused()
     grams = np.empty((order, len(tokens) + len(texts)), np.uint64)
     grams[-1] = np.insert(tokens, bounds_of(lengths)[1:], END)
     for row in reversed(range(order - 1)):
@@ -68,3 +64,13 @@ def grouped(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     example = np.empty(len(keys), np.int64)
     example[group] = np.arange(len(group))
     return grams.take(example, axis=1), group
+
+
+def _word_codes(texts: pa.Array, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    words = split.flatten().cast(pa.binary()).dictionary_encode()
+    distinct = words.dictionary.to_numpy(zero_copy_only=False)
+    codes = np.fromiter(map(xxh64_intdigest, distinct), np.uint64, len(distinct)) | _HASHED
+    is_word = pc.binary_length(split.flatten()).to_numpy() > 0
+    tokens = lexicon.shortened(codes)[words.indices.to_numpy()[is_word]]
+    return tokens, row_sums(is_word, split.offsets.to_numpy())
