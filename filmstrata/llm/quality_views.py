@@ -24,7 +24,13 @@ FULL_SCALE = 255
 
 _WORD_SLOTS = 60
 _REPETITION_MEASURES = 4
-WIDTHS = {"content": 256 + _WORD_SLOTS + _REPETITION_MEASURES, "metadata": 384}
+_FACT_SLOTS = 128
+_LAYOUT_MEASURES = 6
+_STEPS = 30
+WIDTHS = {
+    "content": 256 + _WORD_SLOTS + _REPETITION_MEASURES,
+    "metadata": _FACT_SLOTS + _LAYOUT_MEASURES * _STEPS,
+}
 
 
 def describe(docs: DataFrame, metadata_columns: Sequence[str]) -> DataFrame:
@@ -39,7 +45,7 @@ def describe(docs: DataFrame, metadata_columns: Sequence[str]) -> DataFrame:
             words = np.fromiter(map(zlib.crc32, text.split()), np.uint32)
             layout = _layout(text, len(words), len(compressor.compress(text)))
             content.append(_content_view(text, words))
-            metadata.append(_metadata_view(own_facts + layout))
+            metadata.append(_metadata_view(own_facts, layout))
         return pa.StructArray.from_arrays([pa.array(content), pa.array(metadata)], list(WIDTHS))
 
     facts = (F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in metadata_columns)
@@ -70,21 +76,24 @@ def _repeats(values: np.ndarray) -> int:
     return np.count_nonzero(values[1:] == values[:-1])
 
 
-def _layout(text: bytes, words: int, compressed: int) -> list[str]:
-    """The page's measures in coarse classes. What is usual for a ratio depends on the size."""
+def _layout(text: bytes, words: int, compressed: int) -> list[float]:
+    """The page's measures on logarithmic scales. Short pages compress less, and so count apart."""
     size = len(text) + 1
-    scale = min(size.bit_length() // 2, 6)
-    line_length = size // (text.count(b"\n") + 1)
+    line_length, word_length = size / (text.count(b"\n") + 1), size / (words + 1)
+    compression = 4 * math.log2(2 * size / compressed)
     return [
-        f"size={size.bit_length()}",
-        f"line length={line_length.bit_length()}@{scale}",
-        f"word length={round(4 * math.log2(size / (words + 1)))}@{scale}",
-        f"compression={round(3 * math.log2(size / compressed))}@{scale}",
+        math.log2(size),
+        2 * math.log2(line_length),
+        6 * math.log2(word_length),
+        *(compression * (size < limit) for limit in (500, 4000, math.inf)),
     ]
 
 
-def _metadata_view(facts: list[str]) -> bytes:
-    features = bytearray(WIDTHS["metadata"])
+def _metadata_view(facts: list[str], layout: list[float]) -> bytes:
+    """A slot per fact, and per measure one feature for each step that it reaches."""
+    features = bytearray(_FACT_SLOTS)
     for fact in facts:
-        features[zlib.crc32(fact.encode()) % len(features)] = FULL_SCALE
+        features[zlib.crc32(fact.encode()) % _FACT_SLOTS] = FULL_SCALE
+    for measure in layout:
+        features += (bytes([FULL_SCALE]) * min(round(measure), _STEPS)).ljust(_STEPS, b"\0")
     return bytes(features)
