@@ -47,7 +47,8 @@ def encoded_here(vocabulary, texts):
 def jumbles(count):
     """Random mixes of the pieces at which splitting can go wrong, and of all of Unicode."""
     random = Random(count)
-    pieces = [*" \n\t\r\x1c\x85\xa0   　́'.sA1é…Σ", "  ", "'ll", "<|endoftext|>"]
+    pieces = [*" \n\t\r\x1c\x85\xa0\u1680\u2003\u2028\u3000\u0301'.sA1é…Σ"]
+    pieces += ["  ", "'ll", "<|endoftext|>"]
     points = [*range(0xD800), *range(0xE000, 0x33500)]
     mixes = ["".join(random.choices(pieces, k=random.randrange(12))) for _ in range(count)]
     return mixes + [f"a{chr(point)}'s 1{chr(point)}'d" for point in random.sample(points, count)]

@@ -17,9 +17,9 @@ ODD_TEXTS = [
     " \t\r\n\v\f ",
     "one",
     "It's  WE'LL\n\n  they've 12345 ... !?  ",
-    "\x00nul\x1c\x1f \x85next \xa0 no\xa0 break  line　 wide  \n",
-    "İstanbul ΟΔΥΣΣΕΥΣ Straße É é ǅ ﬁ ٣٤ ½",
-    "日本語のテキスト 🎬👩‍👩‍👧 ﻿",
+    "\x00nul\x1c\x1f \x85next \xa0 no\xa0 break\u2028 line\u3000 wide \u2003\n",
+    "İstanbul ΟΔΥΣΣΕΥΣ Straße É e\u0301 ǅ ﬁ ٣٤ ½",
+    "日本語のテキスト 🎬👩\u200d👩\u200d👧 \ufeff",
     "a  <|endoftext|> b<|startoftext|><|ENDOFTEXT|> <|endoftext",
 ]
 
