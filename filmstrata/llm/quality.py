@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.llm.documents import row_key, spare_name
@@ -47,7 +47,7 @@ class CoTraining:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A calibrated classifier per view, how they are combined, and how many labels each received."""
+    """A calibrated classifier per view, their combination, and how many labels each received."""
 
     views: dict[str, Logistic]
     combination: Logistic
@@ -133,22 +133,19 @@ def _surest(
 ) -> pa.Table:
     """The documents that each view, as `teacher`, is surest of, with labels in their usual shares.
 
-    Each task passes on only its own surest, and documents that look alike are taught once.
+    The confident ones are dealt into as many groups as are wanted, and each gives its surest. That
+    is a plain aggregation, and a flood of documents that look alike fills only one place.
     """
     odds = F.create_map(*(part for v in _VIEWS for part in (F.lit(v), _log_odds(views[v], v))))
     votes = pool.select("look", *_VIEWS, F.explode(odds).alias("teacher", "odds"))
     confident = votes.where(_probability(F.abs("odds")) >= settings.confidence).withColumn(
         "label", (F.col("odds") > 0).cast("int")
     )
-    surest_first = Window.partitionBy("teacher", "label").orderBy(F.abs("odds").desc(), "look")
     share = F.when(F.col("label") == 1, good_share).otherwise(1 - good_share)
-    chosen = (
-        confident.withColumn("place", F.row_number().over(surest_first))
-        .where(F.col("place") <= settings.per_round)
-        .where(F.col("place") <= F.ceil(share * settings.per_round))
-        .select("teacher", "label", "look", *_VIEWS)
-        .distinct()
-    )
+    group = F.pmod("look", F.greatest(F.floor(share * settings.per_round), F.lit(1)))
+    surest = F.max_by(F.struct("look", *_VIEWS), F.struct(F.abs("odds"), "look")).alias("surest")
+    chosen = confident.groupBy("teacher", "label", group).agg(surest)
+    chosen = chosen.select("teacher", "label", "surest.*")
     return chosen.toArrow().sort_by([("teacher", "ascending"), ("look", "ascending")])
 
 
