@@ -133,14 +133,17 @@ def _surest(
 ) -> pa.Table:
     """The documents that each view, as `teacher`, is surest of, with labels in their usual shares.
 
-    The confident ones are dealt into as many groups as are wanted, and each gives its surest. That
-    is a plain aggregation, and a flood of documents that look alike fills only one place.
+    A view teaches nothing that the other contradicts with more confidence. The candidates are dealt
+    into as many groups as are wanted, and each gives its surest. That is a plain aggregation, and
+    a flood of documents that look alike fills only one place.
     """
-    odds = F.create_map(*(part for v in _VIEWS for part in (F.lit(v), _log_odds(views[v], v))))
-    votes = pool.select("look", *_VIEWS, F.explode(odds).alias("teacher", "odds"))
-    confident = votes.where(_probability(F.abs("odds")) >= settings.confidence).withColumn(
-        "label", (F.col("odds") > 0).cast("int")
+    opinions = F.create_map(*(part for v in _VIEWS for part in (F.lit(v), _log_odds(views[v], v))))
+    votes = pool.withColumn("opinions", opinions).select(
+        "*", F.explode("opinions").alias("teacher", "odds")
     )
+    prevails = F.col("odds") * sum(F.col("opinions")[view] for view in _VIEWS) > 0
+    is_sure = _probability(F.abs("odds")) >= settings.confidence
+    confident = votes.where(is_sure & prevails).withColumn("label", (F.col("odds") > 0).cast("int"))
     share = F.when(F.col("label") == 1, good_share).otherwise(1 - good_share)
     group = F.pmod("look", F.greatest(F.floor(share * settings.per_round), F.lit(1)))
     surest = F.max_by(F.struct("look", *_VIEWS), F.struct(F.abs("odds"), "look")).alias("surest")
