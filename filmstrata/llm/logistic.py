@@ -1,11 +1,12 @@
 """Logistic regression for samples of bounded size."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
 _MAX_STEPS = 30
-_ROWS_AT_ONCE = 4096
+_ROWS_AT_ONCE = 1024
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -20,6 +21,14 @@ class Logistic:
     weights: np.ndarray
     intercept: float = 0.0
 
+    @classmethod
+    def of(cls, coefficients: Sequence[float]) -> "Logistic":
+        """The model with these weights and, last of all, this intercept."""
+        return cls(np.array(coefficients[:-1]), float(coefficients[-1]))
+
+    def coefficients(self) -> np.ndarray:
+        return np.append(self.weights, self.intercept)
+
     def log_odds(self, features: np.ndarray) -> np.ndarray:
         return np.einsum("ij,j->i", features, self.weights) + self.intercept
 
@@ -28,10 +37,10 @@ class Logistic:
         ridge = np.append(np.full(len(self.weights), penalty), 1e-3)
 
         def loss(point: np.ndarray) -> float:
-            odds = _at(point).log_odds(features)
+            odds = Logistic.of(point).log_odds(features)
             return np.sum(np.logaddexp(0, odds) - targets * odds) + ridge @ point**2 / 2
 
-        point = np.append(self.weights, self.intercept)
+        point = self.coefficients()
         for _ in range(_MAX_STEPS):
             slope, curvature = _derivatives(point, features, targets)
             slope += ridge * point
@@ -42,11 +51,7 @@ class Logistic:
             while loss(point - step) > before:
                 step /= 2
             point -= step
-        return _at(point)
-
-
-def _at(point: np.ndarray) -> Logistic:
-    return Logistic(point[:-1], float(point[-1]))
+        return Logistic.of(point)
 
 
 def _derivatives(

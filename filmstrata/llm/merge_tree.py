@@ -25,7 +25,7 @@ class MergeTable:
 
     def __init__(self, merges: Iterable[tuple[int, int, int, int]]):
         """`merges` holds the left symbol, right symbol, rank and merged symbol of every pair."""
-        left, right, ranks, merged = np.array(list(merges), np.int64).reshape(-1, 4).T
+        left, right, ranks, merged = np.fromiter(merges, (np.int64, 4)).T
         self._never = int(ranks.max(initial=0)) + 1
         self._pairs = pd.Index(_pair(left, right))
         self._ranks = np.append(ranks, self._never)

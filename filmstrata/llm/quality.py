@@ -5,12 +5,11 @@ all unlabelled documents and hands those it is surest of to the other, as if the
 In the end each is calibrated on labels that neither was fitted on, and the two are combined.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +26,8 @@ _PENALTIES = {"content": 0.01 * FULL_SCALE**2, "metadata": 0.3 * FULL_SCALE**2}
 # One labelled document in this many is kept for calibration, if that gives enough of each label.
 _CALIBRATION_STEP = 4
 _FEWEST_TO_CALIBRATE = 5
+_SAMPLE_FILES = 4
+_AVERAGE = Logistic(np.full(len(_VIEWS), 1 / len(_VIEWS)))
 
 
 @dataclass(frozen=True)
@@ -47,11 +48,10 @@ class CoTraining:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A calibrated classifier per view, their combination, and how many labels each received."""
+    """A calibrated classifier per view, and how their log-odds are combined."""
 
     views: dict[str, Logistic]
     combination: Logistic
-    pseudo_labels: dict[str, int]
 
 
 def score_quality(
@@ -81,39 +81,36 @@ def drop_low_quality(
 
 
 def co_train(described: DataFrame, labels: DataFrame, settings: CoTraining) -> QualityModel:
-    """Fit on a stored result of `describe`, which is read once per round."""
+    """Fit on a stored result of `describe`, which is read once per round.
+
+    Each view is fitted in a task of its own, and only weights are collected.
+    """
     sample = sample_labels(labels, settings.label, settings.max_labelled)
     first_row = F.min_by(F.struct("label", *_VIEWS), F.struct("row_key", "metadata")).alias("row")
     examples = described.join(sample, "doc_id").groupBy("doc_id").agg(first_row)
-    labelled = examples.select("doc_id", "row.*").toArrow().sort_by("doc_id")
-    good = int(_targets(labelled).sum())
-    prior = float(np.log((good + 1) / (len(labelled) - good + 1)))
+    labelled = store(examples.select("doc_id", "row.*").repartition(_SAMPLE_FILES))
+    is_reserved, is_good = F.xxhash64("doc_id") % _CALIBRATION_STEP == 0, F.col("label") == 1
+    kinds = (is_good, ~is_good, is_good & is_reserved, ~is_good & is_reserved)
+    good, bad, *reserved = labelled.agg(*map(F.count_if, kinds)).first()
+    prior = float(np.log((good + 1) / (bad + 1)))
     views = {view: Logistic(np.zeros(WIDTHS[view]), prior) for view in _VIEWS}
-    average = Logistic(np.full(len(_VIEWS), 1 / len(_VIEWS)))
-    if good in (0, len(labelled)):
-        return QualityModel(views, average, dict.fromkeys(_VIEWS, 0))
-
-    training, calibration = _split(labelled)
-    lessons = {view: [training] for view in _VIEWS}
-    views = {view: _refitted(views[view], view, lessons[view]) for view in _VIEWS}
-    pool = described.join(sample, "doc_id", "left_anti").withColumn("look", F.xxhash64(*_VIEWS))
+    if not good or not bad:
+        return QualityModel(views, _AVERAGE)
+
+    can_calibrate = min(reserved) >= _FEWEST_TO_CALIBRATE
+    training = labelled.where(~is_reserved) if can_calibrate else labelled
+    lessons = training.select(F.lit("labels").alias("teacher"), "label", *_VIEWS)
+    views = _refitted(views, lessons)
+    pool = described.join(F.broadcast(labelled.select("doc_id")), "doc_id", "left_anti")
+    pool = pool.withColumn("look", F.xxhash64(*_VIEWS))
     for _ in range(settings.rounds):
-        taught = _surest(pool, views, good / len(labelled), settings)
-        if not len(taught):
-            break
-        for view in _VIEWS:
-            lessons[view].append(taught.filter(pc.field("teacher") != view))
-            views[view] = _refitted(views[view], view, lessons[view])
-        used = described.sparkSession.createDataFrame(taught.select(["look"]))
-        pool = pool.join(F.broadcast(used), "look", "left_anti")
-
-    received = {view: sum(map(len, lessons[view][1:])) for view in _VIEWS}
-    if not len(calibration):
-        return QualityModel(views, average, received)
-    views = {view: _calibrated(views[view], view, calibration) for view in _VIEWS}
-    odds = [views[view].log_odds(view_matrix(calibration[view], view)) for view in _VIEWS]
-    combination = average.refitted(np.column_stack(odds), _softened(calibration), penalty=1.0)
-    return QualityModel(views, combination, received)
+        taught = store(_surest(pool, views, good / (good + bad), settings).repartition(1))
+        lessons = lessons.unionByName(taught.drop("look"))
+        views = _refitted(views, lessons)
+        pool = pool.join(F.broadcast(taught.select("look")), "look", "left_anti")
+    if not can_calibrate:
+        return QualityModel(views, _AVERAGE)
+    return _calibrated(views, labelled.where(is_reserved))
 
 
 def apply_model(described: DataFrame, model: QualityModel) -> DataFrame:
@@ -130,7 +127,7 @@ def apply_model(described: DataFrame, model: QualityModel) -> DataFrame:
 
 def _surest(
     pool: DataFrame, views: dict[str, Logistic], good_share: float, settings: CoTraining
-) -> pa.Table:
+) -> DataFrame:
     """The documents that each view, as `teacher`, is surest of, with labels in their usual shares.
 
     A view teaches nothing that the other contradicts with more confidence. The candidates are dealt
@@ -148,41 +145,56 @@ def _surest(
     group = F.pmod("look", F.greatest(F.floor(share * settings.per_round), F.lit(1)))
     surest = F.max_by(F.struct("look", *_VIEWS), F.struct(F.abs("odds"), "look")).alias("surest")
     chosen = confident.groupBy("teacher", "label", group).agg(surest)
-    chosen = chosen.select("teacher", "label", "surest.*")
-    return chosen.toArrow().sort_by([("teacher", "ascending"), ("look", "ascending")])
+    return chosen.select("teacher", "label", "surest.*")
+
+
+def _refitted(views: dict[str, Logistic], lessons: DataFrame) -> dict[str, Logistic]:
+    """Each view fitted anew, on all lessons but those that it gave itself."""
+
+    def fit(own: pa.Table) -> dict[str, Logistic]:
+        view = own["task"][0].as_py()
+        features, targets = view_matrix(own["features"], view), own["label"].to_numpy()
+        return {view: views[view].refitted(features, targets, _PENALTIES[view])}
+
+    by_view = lessons.unpivot(["teacher", "label"], _VIEWS, "task", "features")
+    return _fitted_in_tasks(by_view.where(F.col("task") != F.col("teacher")), fit)
 
 
-def _split(labelled: pa.Table) -> tuple[pa.Table, pa.Table]:
-    """The labelled documents to fit on and to calibrate on, with like shares of each label."""
-    by_label = (np.flatnonzero(_targets(labelled) == label) for label in (0, 1))
-    reserved = [rows[::_CALIBRATION_STEP] for rows in by_label]
-    is_reserved = np.zeros(len(labelled), bool)
-    if min(map(len, reserved)) >= _FEWEST_TO_CALIBRATE:
-        is_reserved[np.concatenate(reserved)] = True
-    return labelled.filter(~is_reserved), labelled.filter(is_reserved)
+def _calibrated(views: dict[str, Logistic], reserved: DataFrame) -> QualityModel:
+    """Platt scaling of each view, folded into its weights, and then the weights of the views."""
 
+    def fit(examples: pa.Table) -> dict[str, Logistic]:
+        targets, fitted, columns = _softened(examples["label"].to_numpy()), {}, []
+        for view, model in views.items():
+            odds = model.log_odds(view_matrix(examples[view], view))[:, None]
+            scaling = Logistic(np.zeros(1)).refitted(odds, targets, penalty=1e-3)
+            slope, shift = scaling.coefficients()
+            fitted[view] = Logistic(slope * model.weights, slope * model.intercept + shift)
+            columns.append(scaling.log_odds(odds))
+        return fitted | {"both": _AVERAGE.refitted(np.column_stack(columns), targets, penalty=1.0)}
 
-def _refitted(model: Logistic, view: str, lessons: list[pa.Table]) -> Logistic:
-    features = np.concatenate([view_matrix(lesson[view], view) for lesson in lessons])
-    return model.refitted(features, np.concatenate(list(map(_targets, lessons))), _PENALTIES[view])
+    models = _fitted_in_tasks(reserved.withColumn("task", F.lit("calibration")), fit)
+    return QualityModel({view: models[view] for view in _VIEWS}, models["both"])
 
 
-def _calibrated(model: Logistic, view: str, calibration: pa.Table) -> Logistic:
-    """Platt scaling, folded into the model's own weights."""
-    odds = model.log_odds(view_matrix(calibration[view], view))
-    scaling = Logistic(np.zeros(1)).refitted(odds[:, None], _softened(calibration), penalty=1e-3)
-    slope = float(scaling.weights[0])
-    return Logistic(slope * model.weights, slope * model.intercept + scaling.intercept)
+def _fitted_in_tasks(
+    sample: DataFrame, fit: Callable[[pa.Table], dict[str, Logistic]]
+) -> dict[str, Logistic]:
+    """The named models that `fit` returns for the rows of each `task` of a bounded sample."""
 
+    def as_rows(rows: pa.Table) -> pa.Table:
+        models = fit(rows)
+        coefficients = [model.coefficients() for model in models.values()]
+        return pa.table({"name": list(models), "coefficients": coefficients})
 
-def _targets(examples: pa.Table) -> np.ndarray:
-    return examples["label"].to_numpy()
+    fitted = sample.groupBy("task").applyInArrow(as_rows, "name string, coefficients array<double>")
+    return {name: Logistic.of(coefficients) for name, coefficients in fitted.collect()}
 
 
-def _softened(examples: pa.Table) -> np.ndarray:
+def _softened(labels: np.ndarray) -> np.ndarray:
     """Platt's targets, which keep a perfect separation from giving probabilities of 0 and 1."""
-    bad, good = np.bincount(_targets(examples), minlength=2)
-    return np.where(_targets(examples) == 1, (good + 1) / (good + 2), 1 / (bad + 2))
+    bad, good = np.bincount(labels, minlength=2)
+    return np.where(labels == 1, (good + 1) / (good + 2), 1 / (bad + 2))
 
 
 def _log_odds(model: Logistic, view: str) -> Column:

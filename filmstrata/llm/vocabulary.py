@@ -105,14 +105,13 @@ def read_tokenizer(path: str | Path) -> Vocabulary:
 
     As in that library, the string of a special token inside a text is that token.
     """
-    content = Path(path).read_text(encoding="utf-8")
-    settings = json.loads(content)
-    model = settings["model"]
+    settings = json.loads(Path(path).read_bytes())
+    model = settings.pop("model")
     if model["type"] != "BPE" or any(
         model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges")
     ):
         raise ValueError(f"{path} is not a plain BPE model")
-    split = _Splitter(settings, Tokenizer.from_str(content))
+    split = _Splitter(settings)
     ids, mark = model["vocab"], model.get("end_of_word_suffix") or ""
     pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
     merges = (
@@ -146,7 +145,7 @@ def _matches_of(pattern: str) -> Callable[[str], list[str]]:
 class _Splitter:
     """The pre-tokens of a word as a tokenizer file defines them."""
 
-    def __init__(self, settings: dict, library: Tokenizer):
+    def __init__(self, settings: dict):
         special = settings["added_tokens"]
         if any(
             token["lstrip"] or token["rstrip"] or token["single_word"] or " " in token["content"]
@@ -159,6 +158,8 @@ class _Splitter:
         self._needs_library = re.compile(f"{_BEYOND_LATIN}|{any_special}")
         self._pattern = regex.compile(_split_pattern(settings))
         self._normalizes = settings["normalizer"] is not None
+        no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
+        library = Tokenizer.from_str(json.dumps(settings | no_model))
         self._normalizer, self._pre_tokenizer = library.normalizer, library.pre_tokenizer
 
     def __call__(self, word: str) -> list[str]:
