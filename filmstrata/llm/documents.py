@@ -28,7 +28,9 @@ def id_or_lowest() -> Column:
 
 def row_key() -> Column:
     """A small join key that is never null, and that tells apart different texts under one id."""
-    return F.struct(F.col("doc_id"), F.xxhash64(or_empty()).alias("text_hash"))
+    # With the type that it has when read back from a table, joining it takes no second shuffle.
+    key = F.struct(F.col("doc_id"), F.xxhash64(or_empty()))
+    return key.cast("struct<doc_id: bigint, text_hash: bigint>")
 
 
 def in_fold(fold: int, folds: int = 5) -> Column:
