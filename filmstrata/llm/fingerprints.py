@@ -56,6 +56,8 @@ class OnePermutationMinHash:
         lowest_bits = sum(1 << start for start in range(0, _WORD_BITS, self.bits))
 
         def differing_bins(changed: Column) -> Column:
+            if self.bits == 1:
+                return F.bit_count(changed)
             shifted = (F.shiftrightunsigned(changed, places) for places in range(self.bits))
             return F.bit_count(_union_of(shifted).bitwiseAND(lowest_bits))
 
