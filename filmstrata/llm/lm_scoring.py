@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from filmstrata.llm.documents import or_empty
 from filmstrata.llm.katz import BLOCK_BYTES, KatzModel
 from filmstrata.llm.ngram_tables import Entries, NgramTable, Routing
-from filmstrata.llm.ngrams import END, Lexicon, keys_of, ngrams_of
+from filmstrata.llm.ngrams import END, Lexicon, grouped, keys_of, ngrams_of
 from filmstrata.llm.parcels import (
     Parcel,
     by_shard,
@@ -30,7 +30,10 @@ from filmstrata.llm.scratch import store
 
 # A request: n-grams in the order of their documents, the `owners`, and how many each of those has.
 _REQUEST = ("grams", "owners", "lengths")
+# An answer: `owners`, and for each of them a column of these `sums`.
+_SUMS = ("ends", "n_tokens", "n_known", "base_score", "score")
 _TOKENS_AT_ONCE = 1 << 19
+_OWNERS_AT_ONCE = 1 << 17
 _NO_ID = -1
 
 
@@ -52,32 +55,25 @@ def score_documents(docs: DataFrame, model: KatzModel, pseudo_count: float = 0.5
     )
     scores = _log_probabilities(model.tables, _requests(owned, model.tables[-1], model.lexicon))
     baseline = _baseline(owned, model, pseudo_count)
+    totals = _owner_totals(scores.union(baseline), model.tables[0].routing.shards)
     # Rows that agree in id and text are one owner, with as many end tokens as there are copies.
-    names = ("n_tokens", "n_known", "base_score", "score")
-    totals = (
-        baseline.unionByName(scores, allowMissingColumns=True)
-        .groupBy("id", "variant")
-        .agg(F.sum("ends").alias("copies"), *((F.sum(n) / F.sum("ends")).alias(n) for n in names))
-    )
-    doc_id = F.when(F.col("variant") != _NO_ID, F.col("id"))
+    doc_id, copies = F.when(F.col("variant") != _NO_ID, F.col("id")), F.col("ends")
     return totals.select(
-        F.explode(F.array_repeat(doc_id, F.col("copies").cast("int"))).alias("doc_id"),
-        F.col("n_tokens").cast("bigint"),
-        F.col("n_known").cast("bigint"),
-        "base_score",
-        "score",
+        F.explode(F.array_repeat(doc_id, copies.cast("int"))).alias("doc_id"),
+        *((F.col(name) / copies).cast("bigint").alias(name) for name in ("n_tokens", "n_known")),
+        *((F.col(name) / copies).alias(name) for name in ("base_score", "score")),
     )
 
 
 def _log_probabilities(tables: Sequence[NgramTable], requests: DataFrame) -> DataFrame:
-    """Parts of the owners' `score`, from the highest of `tables` and recursively from the rest."""
+    """Answers with parts of `score`, from the highest of `tables` and recursively from the rest."""
     *lower, highest = tables
-    answers = store(highest.serve(requests, _seen_or_backed_off, "score", *_REQUEST))
-    parts = _owner_rows(answers, "score")
+    answers = store(highest.serve(requests, _seen_or_backed_off, "sums", *_REQUEST))
+    parts = answers.select("owners", "sums")
     if not lower:
         return parts
     send_on = partial(_sent, lower[-1].routing)
-    unseen = map_parcels(answers.drop("score"), send_on, "shard", *_REQUEST)
+    unseen = map_parcels(answers.drop("sums"), send_on, "shard", *_REQUEST)
     return parts.union(_log_probabilities(lower, unseen))
 
 
@@ -87,26 +83,26 @@ def _seen_or_backed_off(entries: Entries, requests: Iterator[Parcel]) -> Iterato
         is_unseen = factors == 0
         unseen = request["grams"][:, is_unseen]
         factors[is_unseen] = entries.backoff(unseen[:-1])
-        yield _by_owner(request, score=np.log10(factors), lengths=is_unseen) | {"grams": unseen[1:]}
+        passed_on = {"grams": unseen[1:], "lengths": _by_owner(request, is_unseen)}
+        yield _answer(request, score=np.log10(factors)) | passed_on
 
 
 def _baseline(owned: DataFrame, model: KatzModel, pseudo_count: float) -> DataFrame:
-    names = ("n_tokens", "n_known", "ends", "base_score")
     total = model.n_tokens + pseudo_count * (model.n_distinct + 1)
 
     def counted(entries: Entries, requests: Iterator[Parcel]) -> Iterator[Parcel]:
         for request in combined(requests, "grams", _TOKENS_AT_ONCE):
             counts = entries.count(request["grams"])
-            yield {"n_tokens": request["lengths"]} | _by_owner(
+            yield _answer(
                 request,
+                n_tokens=np.ones(len(counts)),
                 n_known=counts > 0,
                 ends=request["grams"][0] == END,
                 base_score=np.log10((counts + pseudo_count) / total),
             )
 
     words = model.tables[0]
-    answers = words.serve(_requests(owned, words, model.lexicon), counted, "owners", *names)
-    return _owner_rows(store(answers), *names)
+    return store(words.serve(_requests(owned, words, model.lexicon), counted, "owners", "sums"))
 
 
 def _requests(owned: DataFrame, table: NgramTable, lexicon: Lexicon) -> DataFrame:
@@ -134,16 +130,41 @@ def _sent(routing: Routing, requests: Iterator[Parcel]) -> Iterator[Parcel]:
             yield {"shard": shard} | dict(zip(_REQUEST, parts))
 
 
-def _by_owner(request: Parcel, **per_token: np.ndarray) -> Parcel:
-    starts = bounds_of(request["lengths"])[:-1]
-    sums = {name: np.add.reduceat(values, starts) for name, values in per_token.items()}
-    return {"owners": request["owners"]} | sums
+def _by_owner(request: Parcel, per_token: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(per_token, bounds_of(request["lengths"])[:-1])
+
+
+def _answer(request: Parcel, **per_token: np.ndarray) -> Parcel:
+    sums = np.zeros((len(_SUMS), len(request["lengths"])))
+    for name, values in per_token.items():
+        sums[_SUMS.index(name)] = _by_owner(request, values)
+    return {"owners": request["owners"], "sums": sums}
+
+
+def _owner_totals(answers: DataFrame, shards: int) -> DataFrame:
+    """One row per owner. Each task adds up its own answers before they are dealt out by owner."""
+
+    def dealt(parcels: Iterator[Parcel]) -> Iterator[Parcel]:
+        for total in _added_up(parcels, limit=3 * _OWNERS_AT_ONCE):
+            for shard, some in by_shard(keys_of(total["owners"]) % shards):
+                yield {"shard": shard} | {name: part.take(some, 1) for name, part in total.items()}
+
+    def columns(total: Parcel) -> dict[str, np.ndarray]:
+        return dict(zip(("id", "variant", *_SUMS), (*total["owners"], *total["sums"])))
 
+    parts = map_parcels(answers, dealt, "shard", "owners", "sums")
+    schema = ", ".join(["id bigint", "variant bigint", *(f"{name} double" for name in _SUMS)])
+    return parcel_rows(parts.repartitionById(shards, "shard"), columns, schema, _added_up)
 
-def _owner_rows(answers: DataFrame, *names: str) -> DataFrame:
-    def columns(answer: Parcel) -> dict[str, np.ndarray]:
-        owners = dict(zip(("id", "variant"), answer["owners"]))
-        return owners | {name: answer[name].astype(float) for name in names}
 
-    schema = ", ".join(["id bigint", "variant bigint", *(f"{name} double" for name in names)])
-    return parcel_rows(answers.select("owners", *names), columns, schema)
+def _added_up(answers: Iterator[Parcel], limit: float = np.inf) -> Iterator[Parcel]:
+    """Answers merged into one with each owner once, and into a new one after `limit` owners."""
+    running = []
+    for block in combined(answers, "owners", _OWNERS_AT_ONCE):
+        (both,) = combined([*running, block], "owners")
+        owners, group = grouped(both["owners"])
+        sums = np.stack([np.bincount(group, row) for row in both.pop("sums")])
+        running = [{"owners": owners, "sums": sums}]
+        if owners.shape[1] >= limit:
+            yield running.pop()
+    yield from running

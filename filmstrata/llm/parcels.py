@@ -70,11 +70,14 @@ def map_parcels(
 
 
 def parcel_rows(
-    parcels: DataFrame, columns: Callable[[Parcel], dict[str, np.ndarray]], schema: str
+    parcels: DataFrame,
+    columns: Callable[[Parcel], dict[str, np.ndarray]],
+    schema: str,
+    change: Callable[[Iterator[Parcel]], Iterable[Parcel]] = iter,
 ) -> DataFrame:
-    """Ordinary rows: for each parcel, the `columns` made from it."""
+    """Ordinary rows: the `columns` made from each parcel, after a `change` as in `map_parcels`."""
     return parcels.mapInArrow(
-        lambda batches: (pa.record_batch(columns(parcel)) for parcel in _opened(batches)), schema
+        lambda batches: map(pa.record_batch, map(columns, change(_opened(batches)))), schema
     )
 
 
