@@ -71,7 +71,7 @@ def train_toxicity(
     tasks = docs.sparkSession.sparkContext.defaultParallelism
     texts = docs.select("doc_id", or_empty().alias("text"))
     labelled = texts.join(sample_labels(labels, label, max_labelled), "doc_id").drop("doc_id")
-    examples = store(labelled.repartition(tasks, "text").distinct())
+    examples = store(labelled.distinct().repartition(tasks, "text"))
     toxic, total = examples.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
     clean = total - toxic
     slots, ratios = np.empty(0, np.int64), np.empty(0)
