@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from filmstrata.functions.columns import named
 from filmstrata.operators.joins import Lookup
 from filmstrata.operators.ranges import in_ranges
 
@@ -50,6 +51,32 @@ def with_descending_rank(
     return ranked.select(*rows.columns, name)
 
 
+def with_rank_across_parts(
+    rows: DataFrame, groups: Sequence[str], value: str, name: str, *, part: str
+) -> DataFrame:
+    """`with_descending_rank` for rows that a sort by `value` has already cut into parts.
+
+    Each part is ranked on its own, and only its size and its two ends meet those of the others. A
+    tie may run through any number of parts, and the names in column `part` need not be in order.
+    """
+    keys, figure = [*groups, part], F.coalesce(F.col(value), F.lit(float("-inf")))
+    own_rank, last_rank, earlier = F.col("_rank"), F.col("_last_rank"), F.col("_earlier")
+    in_part = Window.partitionBy(*keys).orderBy(figure.desc())
+    ranked = rows.withColumn("_rank", F.rank().over(in_part))
+    ends = named(_high=F.max(figure), _low=F.min(figure), _last_rank=F.max(own_rank))
+    parts = ranked.groupBy(*keys).agg(F.count("*").alias("_size"), *ends)
+    in_order = Window.partitionBy(*groups).orderBy(F.desc("_high"), F.desc("_low"), part)
+    continues_tie = F.lag("_low").over(in_order).eqNullSafe(F.col("_high"))
+    latest_tie = F.max("_new_tie").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = (
+        parts.withColumn("_earlier", F.sum("_size").over(in_order) - F.col("_size"))
+        .withColumn("_new_tie", F.when(~continues_tie | (last_rank > 1), earlier + last_rank))
+        .withColumn("_first", F.when(continues_tie, latest_tie).otherwise(earlier + 1))
+    )
+    rank = F.when(own_rank == 1, F.col("_first")).otherwise(earlier + own_rank)
+    return ranked.join(starts, keys).select(*rows.columns, rank.alias(name))
+
+
 def with_mean_rank(
     rows: DataFrame, groups: Sequence[str], value: str, name: str, *, spread_by: Sequence[str]
 ) -> DataFrame:

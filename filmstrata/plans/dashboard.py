@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from filmstrata.functions.columns import mean_parts, merged_mean, named
 from filmstrata.functions.genres import distinct_genres, genre_mentions
-from filmstrata.operators.ordering import with_descending_rank
+from filmstrata.operators.ordering import with_rank_across_parts
 from filmstrata.sources import gold_tables
 
 
@@ -54,19 +54,23 @@ def ordered_feed(table: DataFrame, feed: Feed) -> DataFrame:
 
 
 def feed_positions(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """The place of every row in its feed. Ties share a position and leave a gap."""
+    """The place of every row in its feed. Ties share a position and leave a gap.
+
+    Each feed is an `ordered_feed` read back from its files, which serve as the ranges of its sort.
+    """
     entries = (
         rows.select(
             *named(
                 feed=F.lit(name),
                 item=F.col(FEEDS[name].item).cast("string"),
                 sort_value=FEEDS[name].figure,
+                file="_metadata.file_name",
             )
         )
         for name, rows in feeds.items()
     )
     stacked = reduce(DataFrame.unionByName, entries)
-    ranked = with_descending_rank(stacked, ["feed"], "sort_value", "position", spread_by=["item"])
+    ranked = with_rank_across_parts(stacked, ["feed"], "sort_value", "position", part="file")
     return ranked.select("feed", "item", "position", "sort_value")
 
 

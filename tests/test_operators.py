@@ -16,7 +16,12 @@ from filmstrata.operators.bursts import join_slices, slice_activity
 from filmstrata.operators.components import connected_components
 from filmstrata.operators.joins import Lookup
 from filmstrata.operators.json_objects import with_json_members, with_json_object
-from filmstrata.operators.ordering import exact_quantiles, with_descending_rank, with_mean_rank
+from filmstrata.operators.ordering import (
+    exact_quantiles,
+    with_descending_rank,
+    with_mean_rank,
+    with_rank_across_parts,
+)
 from tests.comparing import assert_same_rows
 from tests.rows import NOON, frame
 
@@ -113,6 +118,19 @@ def test_ranks_and_quantiles_are_exact(spark, as_if_large):
     assert_same_rows(exact_quantiles(rows, [], "value", fractions), [expected])
 
 
+def test_ties_that_run_through_several_sorted_parts_share_a_rank(spark, as_if_large):
+    random, expected = Random(1), []
+    for group in range(30):
+        present = [random.choice([-0.0, 0.0, 5.0, random.uniform(-9, 9)]) for _ in range(group * 2)]
+        part = 0
+        for value in sorted(present, reverse=True) + [None] * random.randrange(9):
+            part = random.getrandbits(60) if random.random() < 0.3 else part
+            rank = 1 + sum(value is None or other > value for other in present)
+            expected.append((group, part, value, rank))
+    rows = frame(spark, "feed long, part long, value double", [row[:3] for row in expected])
+    assert_same_rows(with_rank_across_parts(rows, ["feed"], "value", "rank", part="part"), expected)
+
+
 def test_heavy_keys_are_those_with_many_rows(spark):
     rows = frame(spark, "key long", [(key,) for key in [1, 2, 2, 3, 3, 3, None, None]])
     assert timeline.heavy_keys(rows, "key", min_rows=2) == [3, 2]
