@@ -10,7 +10,7 @@ from filmstrata.plans import gold as gold_plans
 from filmstrata.plans.snapshots import latest_movies, recent_snapshots, window_start
 from filmstrata.sources import gold_tables
 from filmstrata.sources.gold_tables import GoldTables
-from filmstrata.sources.silver_table import SilverTable
+from filmstrata.sources.silver_table import Extent, SilverTable
 from filmstrata.workspace import materialize_together
 
 # What Gold shows of a movie, and the file that decides between rows with the same stamp.
@@ -29,15 +29,20 @@ def refresh_gold(silver: SilverTable, gold: GoldTables, as_of: datetime | None =
     Silver is read and reduced before the first table is replaced, so a failure in that work leaves
     the old Gold as it was.
     """
-    version = silver.version()
-    recent = read_window(silver, as_of or utc_now())
+    as_of = as_of or utc_now()
+    version, extent = silver.version(), silver.extent_since(window_start(as_of).date())
+    recent = read_window(silver, as_of)
     latest = latest_movies(recent.select(*MOVIE_COLUMNS))
     movies, trend = materialize_together(latest, gold_plans.genre_trend(recent))
-    publish_gold(gold, movies, trend, version)
+    publish_gold(gold, movies, trend, version, extent)
 
 
 def publish_gold(
-    gold: GoldTables, movies: DataFrame, trend: DataFrame, version: str | None
+    gold: GoldTables,
+    movies: DataFrame,
+    trend: DataFrame,
+    version: str | None,
+    extent: Extent | None = None,
 ) -> None:
     """Publish `trend` and the three tables on `movies`, and note the `version` of Silver shown."""
     gold.record_silver_version(None)
@@ -50,17 +55,26 @@ def publish_gold(
         }
     )
     gold.catalog.drop(gold_tables.LEGACY_TABLE)
-    gold.record_silver_version(version)
+    gold.record_silver_version(version, extent)
 
 
 def refresh_if_stale(silver: SilverTable, gold: GoldTables, as_of: datetime | None = None) -> bool:
     """Refresh Gold if Silver changed since the last complete refresh, and tell whether it did.
 
-    This also catches up on a refresh that failed after its load had succeeded. A Silver that only
-    other tools write has no version, so Gold never counts as fresh for it.
+    This also catches up on a refresh that failed after its load had succeeded, and on files that
+    another tool put into the day folders that `refresh_gold` read. A Silver that only other tools
+    write has no version, so Gold never counts as fresh for it.
     """
-    version = silver.version()
-    stale = version != gold.silver_version() if version else not silver.read().isEmpty()
-    if stale:
+    if stale := _is_stale(silver, gold):
         refresh_gold(silver, gold, as_of)
     return stale
+
+
+def _is_stale(silver: SilverTable, gold: GoldTables) -> bool:
+    version = silver.version()
+    if not version:
+        return not silver.read().isEmpty()
+    if version != gold.silver_version():
+        return True
+    shown = gold.silver_extent()
+    return shown is not None and shown != silver.extent_since(shown.first_day)

@@ -1,6 +1,7 @@
 """The published Gold tables. Their names and columns are what the dashboard connects to."""
 
 from collections.abc import Mapping
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from filmstrata import schemas
 from filmstrata.sources.catalog import Catalog
 from filmstrata.sources.files import Files
 from filmstrata.sources.parquet import read_or_empty
+from filmstrata.sources.silver_table import Extent
 from filmstrata.workspace import run_together
 
 GENRE_PERFORMANCE = "gold_performance_genero"
@@ -64,12 +66,23 @@ class GoldTables:
 
     def silver_version(self) -> str | None:
         """The version of Silver behind the last complete refresh."""
-        return self._files.read_text(f"{self.folder}/_SILVER_VERSION") or None
+        return next(iter(self._silver_note()), None)
 
-    def record_silver_version(self, version: str | None) -> None:
+    def silver_extent(self) -> Extent | None:
+        """The extent of Silver behind the last complete refresh, if that refresh measured it."""
+        match self._silver_note():
+            case [_, first_day, size]:
+                return Extent(date.fromisoformat(first_day), int(size))
+        return None
+
+    def record_silver_version(self, version: str | None, extent: Extent | None = None) -> None:
         """Note which Silver the tables show, or None while they are being replaced."""
-        if version != self.silver_version():
-            self._files.write_text(f"{self.folder}/_SILVER_VERSION", version or "")
+        note = [version, *map(str, extent or ())] if version else []
+        if note != self._silver_note():
+            self._files.write_text(f"{self.folder}/_SILVER_VERSION", "\n".join(note))
+
+    def _silver_note(self) -> list[str]:
+        return (self._files.read_text(f"{self.folder}/_SILVER_VERSION") or "").splitlines()
 
     def _publish(self, name: str, rows: DataFrame) -> None:
         writer = rows.select(*GOLD_SCHEMAS[name].names).write.format("parquet").mode("overwrite")

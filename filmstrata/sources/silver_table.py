@@ -3,6 +3,7 @@
 from collections.abc import Collection
 from datetime import date, datetime, time
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,13 @@ FOLDER_COLUMNS = ("year", "month", "day")
 _ROW = struct(SILVER, LINEAGE)
 
 
+class Extent(NamedTuple):
+    """How many bytes lay in the day folders from `first_day` on."""
+
+    first_day: date
+    size: int
+
+
 class SilverTable(Table):
     """Silver rows and their Bronze lineage, in `year=/month=/day=` folders.
 
@@ -47,6 +55,12 @@ class SilverTable(Table):
         """The location of a day's folder."""
         return f"{self.path}/{day:year=%Y/month=%m/day=%d}/"
 
+    def extent_since(self, day: date) -> Extent:
+        """Unlike the version, this changes when another tool adds or removes a file."""
+        folders = (f"{self.path}/{partition}/" for partition in self.partitions())
+        recent = (folder for folder in folders if folder >= self.folder_of(day))
+        return Extent(day, sum(map(self._files.size, recent)))
+
     def is_new(self) -> bool:
         """Whether there are no rows yet, not even in day folders that another tool wrote."""
         return super().is_new() and not self.partitions()

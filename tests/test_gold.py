@@ -155,6 +155,16 @@ def test_a_silver_written_by_another_tool_gets_its_gold(spark, lake):
         assert lake.gold.read(MOVIE_RANKING).count() == id
 
 
+def test_a_foreign_file_makes_gold_stale_only_within_the_window(spark, published):
+    for id, day, is_noticed in [(7, NOON - DAY, False), (8, NOON, True), (9, AS_OF + DAY, True)]:
+        rows = frame(spark, "silver_movies", [snapshot(id, day)])
+        rows.write.parquet(published.silver.folder_of(day), mode="append")
+        assert refresh_if_stale(published.silver, published.gold, AS_OF) == is_noticed
+        assert not refresh_if_stale(published.silver, published.gold, AS_OF + DAY)
+    ranked = published.gold.read(MOVIE_RANKING).select("id")
+    assert_same_rows(ranked, [(1,), (2,), (3,), (8,), (9,)])
+
+
 @at_each_stop_point
 def test_the_chain_completes_after_a_stop(spark, lake, stop_point):
     chain = partial(run_lake, two_runs(spark), lake, AS_OF)
