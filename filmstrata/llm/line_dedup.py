@@ -17,6 +17,7 @@ from filmstrata.llm.documents import (
     shuffle_partitions,
     spare_name,
 )
+from filmstrata.llm.floods import join_verdicts, stored_place
 from filmstrata.workspace import write_scratch
 
 _HASH = ["hash_high", "hash_low"]
@@ -61,7 +62,7 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, *, with_counts: bool = Fa
     """
     found = spare_name(docs)
     packed = bitmaps.select(F.struct("row_key", "keep").alias(found))
-    joined = docs.join(packed, row_key() == F.col(found)["row_key"], "left")
+    joined = join_verdicts(docs, packed, F.col(found)["row_key"], "left")
     keep = F.col(found)["keep"]
     lines = F.split(or_empty(), "\n")
     dropped = F.aggregate(
@@ -92,13 +93,14 @@ def _occurrences(docs: DataFrame, turn: Column, min_length: int) -> DataFrame:
 def _with_first_turn(occurrences: DataFrame) -> DataFrame:
     """Add each line's `first_turn` and `n_documents`, in one pass over sorted ranges of hashes.
 
-    A line that would overfill a range is cut into slices by document. No slice sees all of it, so
-    its two figures are aggregated beforehand and handed to every slice.
+    A line that would overfill a range is cut into slices. No slice sees all of it, so its two
+    figures are aggregated beforehand and handed to every slice.
     """
     slices = shuffle_partitions(occurrences)
     is_common = F.col("common_first").isNotNull()
-    sliced = occurrences.join(F.broadcast(_common_lines(occurrences)), _HASH, "left").withColumn(
-        "slice", F.when(is_common, F.pmod(F.xxhash64("row_key"), F.lit(slices))).otherwise(0)
+    dealt = occurrences.withColumn("slice", F.pmod(stored_place(), F.lit(slices)))
+    sliced = dealt.join(F.broadcast(_common_lines(occurrences)), _HASH, "left").withColumn(
+        "slice", F.when(is_common, F.col("slice")).otherwise(0)
     )
     stream = sliced.repartitionByRange(*_HASH, "slice").sortWithinPartitions(
         *_HASH, "slice", "turn", "position"

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.llm.documents import or_empty
+from filmstrata.llm.floods import flooded_keys
 from filmstrata.llm.katz import BLOCK_BYTES, KatzModel
 from filmstrata.llm.ngram_tables import Entries, NgramTable, Routing
 from filmstrata.llm.ngrams import END, Lexicon, grouped, keys_of, ngrams_of
@@ -45,19 +46,12 @@ def score_documents(docs: DataFrame, model: KatzModel, pseudo_count: float = 0.5
     `base_score` by its unigram counts alone, each raised by `pseudo_count`. A null or empty text
     is just its end token. Further columns are left out.
     """
-    text_hash = F.xxhash64(or_empty())
-    has_id = F.col("doc_id").isNotNull()
-    owned = docs.select(
-        F.coalesce(F.col("doc_id").cast("bigint"), text_hash).alias("id"),
-        F.when(has_id, F.shiftrightunsigned(text_hash, 32)).otherwise(_NO_ID).alias("variant"),
-        or_empty().alias("text"),
-        F.octet_length(or_empty()).alias("size"),
-    )
+    owned = _with_owners(docs)
     scores = _log_probabilities(model.tables, _requests(owned, model.tables[-1], model.lexicon))
     baseline = _baseline(owned, model, pseudo_count)
     totals = _owner_totals(scores.union(baseline), model.tables[0].routing.shards)
-    # Rows that agree in id and text are one owner, with as many end tokens as there are copies.
-    doc_id, copies = F.when(F.col("variant") != _NO_ID, F.col("id")), F.col("ends")
+    # An owner stands for as many equal rows as it has end tokens.
+    doc_id, copies = F.when(F.col("variant") >= 0, F.col("id")), F.col("ends")
     return totals.select(
         F.explode(F.array_repeat(doc_id, copies.cast("int"))).alias("doc_id"),
         *((F.col(name) / copies).cast("bigint").alias(name) for name in ("n_tokens", "n_known")),
@@ -65,6 +59,26 @@ def score_documents(docs: DataFrame, model: KatzModel, pseudo_count: float = 0.5
     )
 
 
+def _with_owners(docs: DataFrame) -> DataFrame:
+    """Each text under its owner: an `id` and a `variant`, which is negative if the row has no id.
+
+    Rows that agree in id and text are one owner. A flood of them is one owner per task, and that
+    split is stored so that every pass finds the same.
+    """
+    text_hash = F.xxhash64(or_empty())
+    has_id = F.col("doc_id").isNotNull()
+    owned = docs.select(
+        F.coalesce(F.col("doc_id").cast("bigint"), text_hash).alias("id"),
+        F.when(has_id, F.shiftrightunsigned(text_hash, 32)).otherwise(_NO_ID).alias("variant"),
+        or_empty().alias("text"),
+        F.octet_length(or_empty()).alias("size"),
+    )
+    if not flooded_keys(docs):
+        return owned
+    task = F.shiftleft(F.spark_partition_id().cast("bigint"), 32)
+    return store(owned.withColumn("variant", F.col("variant").bitwiseXOR(task)))
+
+
 def _log_probabilities(tables: Sequence[NgramTable], requests: DataFrame) -> DataFrame:
     """Answers with parts of `score`, from the highest of `tables` and recursively from the rest."""
     *lower, highest = tables

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from filmstrata.llm.bpe import encode, id_count
 from filmstrata.llm.documents import let, shuffle_partitions
+from filmstrata.llm.floods import heavy_hashes, stored_place
 from filmstrata.llm.pre_tokens import TOKEN_ID
 from filmstrata.llm.scratch import store
 from filmstrata.llm.vocabulary import Vocabulary
@@ -62,11 +63,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     error. Other columns are carried along, except those that the two new ones replace. Repeated
     rows each get a place of their own, and no rows give no rows.
     """
-    spread = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shuffle_partitions(pieces)))
     carried = F.struct("*").alias("row")
-    stored = store(
-        pieces.drop("sequence_id", "offset").select("length", spread.alias("share"), carried)
-    )
+    stored = store(pieces.drop("sequence_id", "offset").select("length", carried))
     histogram = dict(collect_at_most(stored.groupBy("length").count(), capacity, "lengths"))
     if not all(length in range(1, capacity + 1) for length in histogram):
         raise ValueError(f"every length must be between 1 and {capacity}")
@@ -74,7 +72,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     places = F.broadcast(pieces.sparkSession.createDataFrame(plan))
     rank = F.col("rank")
     return (
-        _ranked_by_length(stored)
+        _ranked_by_length(_in_shares(stored))
         .join(places, "length")
         .where((rank >= F.col("first_rank")) & (rank < F.col("end_rank")))
         .select(
@@ -156,6 +154,15 @@ def _places(histogram: Mapping[int, int], capacity: int) -> Iterator[dict[str, i
         sequence += repeats
 
 
+def _in_shares(stored: DataFrame) -> DataFrame:
+    """Add `place`, and `share`: by a piece's id and number, or in a flood by that place."""
+    name, place = F.xxhash64("row.doc_id", "row.piece"), stored_place()
+    if floods := heavy_hashes(stored, name):
+        name = F.when(name.isin(floods), place).otherwise(name)
+    share = F.pmod(name, F.lit(shuffle_partitions(stored)))
+    return stored.withColumns({"place": place, "share": share})
+
+
 def _ranked_by_length(stored: DataFrame) -> DataFrame:
     """Add `rank`, from 0, among the rows of one length. Each share of them is numbered apart."""
     running = F.sum("count").over(Window.partitionBy("length").orderBy("share"))
@@ -164,7 +171,8 @@ def _ranked_by_length(stored: DataFrame) -> DataFrame:
         .count()
         .select("length", "share", (running - F.col("count")).alias("earlier"))
     )
-    in_share = Window.partitionBy("length", "share").orderBy("row.doc_id", "row.piece")
+    # With `place`, a retried task numbers different pieces under one id as the lost task did.
+    in_share = Window.partitionBy("length", "share").orderBy("row.doc_id", "row.piece", "place")
     return stored.join(earlier, ["length", "share"]).withColumn(
         "rank", F.col("earlier") + F.row_number().over(in_share) - 1
     )

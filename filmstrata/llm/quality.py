@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmstrata.llm.documents import row_key, spare_name
+from filmstrata.llm.documents import spare_name
+from filmstrata.llm.floods import join_verdicts
 from filmstrata.llm.labels import sample_labels
 from filmstrata.llm.logistic import Logistic
 from filmstrata.llm.quality_views import FULL_SCALE, WIDTHS, describe, view_matrix
@@ -77,7 +78,7 @@ def drop_low_quality(
     key = spare_name(docs)
     rejected = score_quality(docs, labels, settings).where(F.col("score") < threshold)
     keys = rejected.select(F.col("row_key").alias(key)).distinct()
-    return docs.join(keys, row_key() == F.col(key), "left_anti")
+    return join_verdicts(docs, keys, F.col(key), "left_anti")
 
 
 def co_train(described: DataFrame, labels: DataFrame, settings: CoTraining) -> QualityModel:

@@ -15,6 +15,7 @@ from xxhash import xxh64_intdigest
 
 from filmstrata.llm.byte_index import LONGEST_LIST, spanning_links
 from filmstrata.llm.documents import or_empty, row_key, spare_name
+from filmstrata.llm.floods import stored_place
 from filmstrata.llm.scratch import store
 from filmstrata.operators.components import connected_components
 from filmstrata.operators.joins import Lookup
@@ -47,20 +48,23 @@ def near_duplicate_groups(
     null only if no row of the group has an id. Further columns are left out.
     """
     hashed = docs.select("doc_id", simhash("text", shingle_words).alias("fingerprint"))
-    return group_fingerprints(store(hashed), max_distance)
+    return group_fingerprints(store(hashed).withColumn("place", stored_place()), max_distance)
 
 
 def group_fingerprints(
     hashed: DataFrame, max_distance: int = MAX_DISTANCE, longest_list: int = LONGEST_LIST
 ) -> DataFrame:
-    """`near_duplicate_groups` for a stored table of `doc_id` and `fingerprint`."""
+    """`near_duplicate_groups` for a stored table of `doc_id` and `fingerprint`.
+
+    Further columns serve only to spread the rows of one fingerprint over the tasks.
+    """
     members = _members(hashed, "doc_id", max_distance, longest_list)
     smallest = members.groupBy("root").agg(
         F.min("first").alias("component_id"), F.sum("copies").alias("size")
     )
     groups = Lookup(smallest.where(F.col("size") > 1).drop("size"), ["root"])
     shared = groups.join(members, spread_by=["fingerprint"]).select("fingerprint", "component_id")
-    found = Lookup(shared, ["fingerprint"]).join(hashed, "left", spread_by=["doc_id"])
+    found = Lookup(shared, ["fingerprint"]).join(hashed, "left", spread_by=hashed.columns)
     component = F.coalesce("component_id", "doc_id").alias("component_id")
     return found.select("doc_id", "fingerprint", component)
 

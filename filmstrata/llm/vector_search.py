@@ -1,8 +1,8 @@
 """Exact top-k search by inner product over a forest of M-trees.
 
 Vectors are a DataFrame with an integer `vec_id` and an `embedding`. They are dealt by hash to
-trees of bounded size, so that copies of one vector spread out like any others. Every block of
-queries searches every tree, and the best hits of the trees are merged.
+trees of bounded size, so that copies of one vector spread out like any others, even under one id.
+Every block of queries searches every tree, and the best hits of the trees are merged.
 
 A row takes no part if its id or vector is null or a component is null or not finite. Vectors of
 unequal length are filled up with zeros. Further columns are left out.
@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from filmstrata.llm.floods import heavy_hashes, stored_place
 from filmstrata.llm.mtree import NO_ENTRY, MTree
 from filmstrata.workspace import write_scratch
 
@@ -40,6 +41,8 @@ def build_index(vectors: DataFrame, *, tree_size: int = 8192, page_size: int = 3
     if page_size < 2:
         raise ValueError("a page needs at least two entries")
     usable = _usable(vectors)
+    if heavy_hashes(vectors, F.xxhash64("vec_id")):
+        usable = write_scratch(usable).withColumn("row_hash", stored_place())
     trees = _parts(usable, tree_size)
     dealt = usable.withColumn("tree", F.pmod("row_hash", F.lit(trees))).repartition(trees, "tree")
     entries = dealt.groupBy("tree").applyInArrow(lambda rows: _entries(rows, page_size), _ENTRIES)
