@@ -136,8 +136,9 @@ def _surest(
     a flood of documents that look alike fills only one place.
     """
     opinions = F.create_map(*(part for v in _VIEWS for part in (F.lit(v), _log_odds(views[v], v))))
+    # For a plain `explode` Spark adds a filter on the map, which scores every document once more.
     votes = pool.withColumn("opinions", opinions).select(
-        "*", F.explode("opinions").alias("teacher", "odds")
+        "*", F.explode_outer("opinions").alias("teacher", "odds")
     )
     prevails = F.col("odds") * sum(F.col("opinions")[view] for view in _VIEWS) > 0
     is_sure = _probability(F.abs("odds")) >= settings.confidence

@@ -1,12 +1,13 @@
 """The two classifiers on held-out documents. The insults and the junk are made up for the tests."""
 
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from filmstrata.llm import queries
+from filmstrata.llm import quality, queries
 from filmstrata.llm.labels import sample_labels
 from filmstrata.llm.quality import (
     CoTraining,
@@ -113,6 +114,15 @@ def test_the_metadata_view_teaches_the_content_view_a_kind_of_junk_without_label
     assert min(content_scores(0)) > 0.5 > max(content_scores(2))
 
 
+def test_a_round_of_co_training_needs_one_python_worker_a_task(spark, capsys):
+    pages = frame(spark, PAGES, [(id, text, None, None) for id, text in enumerate(ODD_TEXTS)])
+    described = write_scratch(describe(pages, ["source"]))
+    with patch.object(quality, "store", side_effect=quality.store) as stored:
+        co_train(described, labels_of(spark, "quality", [0, 1]), CoTraining(rounds=1))
+    stored.call_args.args[0].explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_odd_long_and_repeated_pages_are_scored_and_junk_is_dropped(spark, as_if_large):
     random = Random(1)
     texts = [prose(random, random.randrange(5, 300)) for _ in range(120)]
